@@ -1,0 +1,10 @@
+"""Support for the few steps that run Python inside Spark tasks."""
+
+import sys
+
+from pyspark import cloudpickle
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the tasks, so that executors need no copy of this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
