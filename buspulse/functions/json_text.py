@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-_STRICT_SYNTAX = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flawed')"
 _DECIMAL_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
@@ -17,19 +17,20 @@ def decode_json(rows: DataFrame, text_column: str, schema: StructType, quotable:
     that is absent or of the wrong JSON type is null and leaves the others intact. The numbers named
     in ``quotable`` may also come in quotes.
     """
-    # The parser stops at the end of the first value. A member placed after the text is reached only
-    # if the text is neither cut off nor followed by anything else.
-    framed = f"""concat('{{"body":', `{text_column}`, ',"closed":true}}')"""
-    parsed = f"from_json({framed}, 'body {_lenient_struct(schema, quotable)}, closed boolean', {_STRICT_SYNTAX})"
-    fields = ", ".join(
-        f"'{field.name}', if(_parsed.closed, {_checked('_parsed.body', field, quotable)}, null)" for field in schema
-    )
-    is_object = "_parsed.closed is not null and _parsed.body is not null"
+    # The parser stops at the end of the first value, so the text goes into a frame that closes only if
+    # it is neither cut off nor followed by anything else.
+    framed = f"""concat('{{"values":[', `{text_column}`, '],"closed":true}}')"""
+    frame = f"values array<{_lenient_struct(schema, quotable)}>, closed boolean, flawed string"
+    # The parser steps over syntax errors as it does over wrong types. In the rare case that it met
+    # either, a second pass that converts nothing tells them apart.
+    is_closed = f"if(_frame.flawed is null, _frame.closed, from_json({framed}, 'closed boolean', {_OPTIONS}).closed)"
+    body = f"if(size(_frame.values) = 1 and {is_closed}, _frame.values[0], null)"
+    fields = ", ".join(f"'{field.name}', {_checked('_body', field, quotable)}" for field in schema)
     # One-row generators keep Catalyst from copying the parser into every filter on a decoded field.
     return (
-        rows.selectExpr("*", f"explode(array({parsed})) as _parsed")
-        .selectExpr("*", f"inline(array(named_struct('is_object', {is_object}, {fields})))")
-        .drop("_parsed")
+        rows.selectExpr("*", f"explode(array(from_json({framed}, '{frame}', {_OPTIONS}))) as _frame")
+        .selectExpr("* except (_frame)", f"{body} as _body")
+        .selectExpr("* except (_body)", f"inline(array(named_struct('is_object', _body is not null, {fields})))")
     )
 
 

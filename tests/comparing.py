@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 
@@ -23,6 +24,14 @@ def run_sql(tables: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def table_rows(tables: str, name: str) -> list[dict]:
+    return rows_of(pq.read_table(f"{tables}/{name}.parquet"))
+
+
+def sql_rows(tables: str, sql: str) -> list[dict]:
+    return rows_of(run_sql(tables, sql))
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[dict]:
     """Rows as dictionaries, with every timestamp in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -31,6 +40,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[dict]:
 
 def assert_matches_sql(result: DataFrame, tables: str, sql: str) -> None:
     actual, expected = result.toArrow(), run_sql(tables, sql)
+    assert expected.num_rows > 0, "the tables give this query nothing to do"
     assert actual.column_names == expected.column_names
     assert_same_rows(rows_of(actual), rows_of(expected))
 
