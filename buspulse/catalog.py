@@ -23,7 +23,7 @@ from buspulse.streaming.counters import RunningSumJob, SlidingCountJob, WordTota
 from buspulse.streaming.dashboard import AlarmFeedJob, AlarmTransitionJob, DashboardJob
 from buspulse.streaming.health import ClosedWindowJob, WindowAlarmJob
 from buspulse.streaming.ingest import ChattyPlatesJob, EventDedupJob, IngestJob, RedeliveryMonitor
-from buspulse.streaming.lateness import LateAwareWindowJob, WindowFiringJob
+from buspulse.streaming.lateness import DueWindowAlarmJob, LateAwareWindowJob, WindowFiringJob
 from buspulse.streaming.monitor import MonitoredWindowAlarmJob
 from buspulse.streaming.short_windows import ShortWindowJob, SpeedWindowJob
 from buspulse.streaming.storage import (
@@ -33,16 +33,18 @@ from buspulse.streaming.storage import (
     WindowStorageJob,
     WindowUpsertJob,
 )
-from buspulse.streaming.system import FleetSystem
+from buspulse.streaming.system import FleetSystem, LiveFleetSystem
 from buspulse.streaming.tracking import EventContextJob, LatestStateJob, MinuteBoardJob, SilenceAlertJob
 
 STREAM_JOBS = {
     "system": FleetSystem,
+    "live-system": LiveFleetSystem,
     "ingest": IngestJob,
     "redelivery-monitor": RedeliveryMonitor,
     "event-dedup": EventDedupJob,
     "chatty-plates": ChattyPlatesJob,
     "window-alarms": WindowAlarmJob,
+    "due-window-alarms": DueWindowAlarmJob,
     "monitored-window-alarms": MonitoredWindowAlarmJob,
     "closed-windows": ClosedWindowJob,
     "late-aware-windows": LateAwareWindowJob,

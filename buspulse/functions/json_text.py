@@ -34,6 +34,11 @@ def decode_json(rows: DataFrame, text_column: str, schema: StructType, quotable:
     )
 
 
+def has_unknown_member(json_object: Column, schema: StructType) -> Column:
+    """Whether the text of a JSON object uses a member name that occurs nowhere in ``schema``."""
+    return json_object.rlike(rf'[{{,]\s*+"(?!(?:{"|".join(sorted(_names(schema)))})")[^"]*+"\s*+:')
+
+
 def with_member(json_object: Column, name: str, number: Column) -> Column:
     """The text of a JSON object whose top-level member ``name`` is now ``number``; all else survives."""
     members = F.from_json(json_object, "map<string, variant>")
@@ -41,6 +46,10 @@ def with_member(json_object: Column, name: str, number: Column) -> Column:
     return F.to_json(F.transform_values(members, lambda key, old: F.when(key == name, replacement).otherwise(old)))
 
 
+def _names(schema: StructType) -> set[str]:
+    return set(schema.names).union(*[_names(field.dataType) for field in schema if isinstance(field.dataType, StructType)])
+
+
 def _needs_check(field: StructField, quotable: Collection[str]) -> bool:
     """``from_json`` is strict about numbers and booleans, but turns any value into a string."""
     if isinstance(field.dataType, StructType):

@@ -29,10 +29,11 @@ def is_singular(covariances: np.ndarray) -> bool:
 
 
 def linear(columns: Sequence[str], weights: Sequence[float], intercept: float) -> Column:
-    terms = [f"{float(weight)!r}D * {name}" for name, weight in zip(columns, weights, strict=True)]
+    terms = [f"{float(weight)!r}D * {name}" for name, weight in zip(columns, weights, strict=True) if weight]
     return F.expr(" + ".join([*terms, f"{float(intercept)!r}D"]))
 
 
 def squared_mahalanobis(columns: Sequence[str], means: np.ndarray, covariances: np.ndarray) -> Column:
     whitening = np.linalg.inv(np.linalg.cholesky(covariances))
-    return sum(linear(columns, weights, -weights @ means) ** 2 for weights in whitening)
+    deviations = [linear(columns, weights, -weights @ means) for weights in whitening]
+    return sum(deviation * deviation for deviation in deviations)

@@ -6,7 +6,7 @@ per slice meets the other slices of its key. The results are those of the uncut
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
@@ -114,6 +114,11 @@ class Break:
             lambda before, after: self.between(before, after) | other.between(before, after),
         )
 
+    def opens_run(self, rows: WindowSpec) -> Column:
+        """Whether a break precedes the row. False for the first row of a slice, which cannot tell."""
+        before, after = _shifted(self.columns, rows, -1), _shifted(self.columns, rows, 0)
+        return (F.row_number().over(rows) > 1) & self.between(before, after)
+
 
 def on_change(*columns: str) -> Break:
     """A run ends where one of ``columns`` changes. Null equals null."""
@@ -134,12 +139,6 @@ class _RunScan(Scan):
         lasts = {f"last_{name}": F.max_by(name, order) for name in self.breaks.columns}
         return {"within": F.max(within), **firsts, **lasts}
 
-    def _row_opens_run(self, rows: WindowSpec) -> Column:
-        """False for the first row of a slice, on which ``_slice_opens_run`` decides."""
-        before = {name: F.lag(name).over(rows) for name in self.breaks.columns}
-        after = {name: F.col(name) for name in self.breaks.columns}
-        return (F.row_number().over(rows) > 1) & self.breaks.between(before, after)
-
     def _slice_opens_run(self, summary: Values, slices: WindowSpec) -> Column:
         before = {name: F.lag(summary[f"last_{name}"]).over(slices) for name in self.breaks.columns}
         after = {name: summary[f"first_{name}"] for name in self.breaks.columns}
@@ -150,7 +149,7 @@ class RunNumber(_RunScan):
     """The number of the row's run, from 1."""
 
     def within(self, rows):
-        return F.count_if(self._row_opens_run(rows)).over(_so_far(rows))
+        return F.count_if(self.breaks.opens_run(rows)).over(_so_far(rows))
 
     def across(self, summary, slices):
         return F.sum(self._runs_opened(summary, slices)).over(_so_far(slices)) - summary["within"]
@@ -181,7 +180,7 @@ class RunStart(_RunScan):
         self.position = F.col(position)
 
     def within(self, rows):
-        return F.max(F.when(self._row_opens_run(rows), self.position)).over(_so_far(rows))
+        return F.max(F.when(self.breaks.opens_run(rows), self.position)).over(_so_far(rows))
 
     def summary(self, within, order):
         return {**super().summary(within, order), "start": F.min(self.position)}
@@ -231,6 +230,48 @@ class SlicedOrder:
         joined = local.join(carried.hint("merge"), slice_keys)
         return joined.select(*rows.columns, *[column.alias(name) for name, column in combined.items()])
 
+    def runs(self, rows: DataFrame, breaks: Break, min_length: int = 1, **merges: Callable[[str], Column]) -> DataFrame:
+        """One row per run of at least ``min_length`` rows.
+
+        It has the keys, the columns whose change ends a run, the ``length``, and three values of the
+        first order column: ``first``, ``last`` and ``next``, where the following run begins. ``merges``
+        maps further columns to ``sum``, ``min`` or ``max``. Each slice is reduced to pieces of runs,
+        and only its first and last piece meet those of other slices.
+        """
+        position, first, last = self.order[0], F.col("first"), F.col("last")
+        constant = [name for name in breaks.columns if name != position]
+        totals = {"first": F.min, "last": F.max, "length": F.sum, "next": lambda name: F.max_by(name, "last"), **merges}
+        aggregates = [merge(name).alias(name) for name, merge in totals.items()]
+
+        in_slice = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
+        here, ahead = _shifted(breaks.columns, in_slice, 0), _shifted(breaks.columns, in_slice, 1)
+        opens = breaks.opens_run(in_slice)
+        as_piece = {"first": F.col(position), "last": F.col(position), "length": F.lit(1)}
+        as_piece |= {"next": F.lead(position).over(in_slice), "_piece": F.count_if(opens).over(_so_far(in_slice))}
+        is_single = opens & as_piece["next"].isNotNull() & breaks.between(here, ahead)
+        at_edge = (F.col("_piece") == 0) | F.col("next").isNull()
+        pieces = (
+            rows.withColumn(_SLICE, self._slice_of(F.col(position)))
+            .withColumns({**as_piece, "_too_short": is_single & F.lit(min_length > 1)})
+            .where("not _too_short")
+            .groupBy(*self.keys, _SLICE, "_piece", *constant)
+            .agg(*aggregates)
+            .where(at_edge | (F.col("length") >= min_length))
+            .withColumn(_SLICE, F.when(~at_edge, F.col(_SLICE)))
+        )
+
+        among_pieces = Window.partitionBy(*self.keys, _SLICE).orderBy("first", "_piece")
+        before = _shifted(constant, among_pieces, -1) | {position: F.lag(last).over(among_pieces)}
+        continues = (F.col("_piece") == 0) & ~breaks.between(before, here | {position: first})
+        return (
+            pieces.withColumn("_run", F.count_if(~continues).over(_so_far(among_pieces)))
+            .withColumn("next", F.coalesce("next", F.lead(first).over(among_pieces)))
+            .groupBy(*self.keys, _SLICE, "_run", *constant)
+            .agg(*aggregates)
+            .where(F.col("length") >= min_length)
+            .drop(_SLICE, "_run")
+        )
+
     def with_previous(self, rows: DataFrame, *columns: str, within: int) -> DataFrame:
         """Add ``previous_<column>`` for ``columns`` and for the first order column.
 
@@ -260,7 +301,8 @@ class SlicedOrder:
         )
 
     def _slice_of(self, position: Column) -> Column:
-        return F.floor(position / self.slice_width)
+        # Declared non-null, or a join on it would add a filter to only one of its two sides.
+        return F.zeroifnull(F.floor(position / self.slice_width))
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         others = [name for name in rows.columns if name not in self.keys]
@@ -270,6 +312,10 @@ class SlicedOrder:
         return shuffled.select(*self.keys, _SLICE, F.inline(F.array(F.struct(*others))))
 
 
+def _shifted(columns: Iterable[str], rows: WindowSpec, ahead: int) -> dict[str, Column]:
+    return {name: F.lead(name, ahead).over(rows) if ahead else F.col(name) for name in columns}
+
+
 def _nearest(direction: str, value: Column) -> Column:
     """``lag`` or ``lead`` by one row with ``IGNORE NULLS``, which the Python wrappers do not offer."""
     return F.call_function(direction, value, F.lit(1), F.lit(None), F.lit(True))

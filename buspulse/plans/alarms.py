@@ -15,7 +15,7 @@ from buspulse.operators.health import (
     window_measures,
     with_alarms,
 )
-from buspulse.operators.ordered import RunningSum, RunStart, SlicedOrder, on_gap
+from buspulse.operators.ordered import RunningSum, SlicedOrder, on_gap
 from buspulse.operators.payloads import ARRIVAL_ORDER, decode_summaries, is_complete
 from buspulse.operators.rows import all_of, last_per_key, named, spread
 from buspulse.operators.windows import HEALTH_WINDOWS
@@ -77,18 +77,16 @@ def threshold_sweep(spark: SparkSession, tables: str, output: str | None = None)
 def alarm_episodes(spark: SparkSession, tables: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """One row per unbroken series of windows in which a bus had the same alarm, with its worst measure."""
     alarms = raised_alarms(with_alarms(_stored_measures(spark, tables), thresholds), keep=WINDOW_KEY)
-    series = RunStart("window_start", on_gap("window_start", HEALTH_WINDOWS.slide_ms))
+    extremes = alarms.withColumns({"lowest": F.col("measure"), "highest": F.col("measure")})
+    series = _ALARMED_WINDOWS.runs(extremes, on_gap("window_start", HEALTH_WINDOWS.slide_ms), lowest=F.min, highest=F.max)
     is_low = F.col("alarm").isin([alarm.name for alarm in ALARMS if alarm.raised_when_low])
     episode = named(
-        episode_end=F.timestamp_millis(F.max(HEALTH_WINDOWS.end())),
-        windows=F.count("*"),
-        worst=F.when(is_low, F.min("measure")).otherwise(F.max("measure")),
-    )
-    return (
-        _ALARMED_WINDOWS.scan(alarms, first_start=series)
-        .groupBy("license_plate", "alarm", F.timestamp_millis("first_start").alias("episode_start"))
-        .agg(*episode)
+        episode_start=F.timestamp_millis("first"),
+        episode_end=F.timestamp_millis(F.col("last") + HEALTH_WINDOWS.size_ms),
+        windows=F.col("length"),
+        worst=F.when(is_low, F.col("lowest")).otherwise(F.col("highest")),
     )
+    return series.select("license_plate", "alarm", *episode)
 
 
 def worst_vehicles(spark: SparkSession, tables: str, places: int = WORKSHOP_PLACES) -> DataFrame:

@@ -67,12 +67,14 @@ def payload_field_census(spark: SparkSession, tables: str) -> DataFrame:
 
     Payloads are grouped by their shape inside the JVM. Python then walks one example of each shape.
     """
+    # In this frame, text that follows an object changes the shape. Text that has none stands for itself.
+    framed = F.try_parse_json(F.concat(F.lit('{"value":'), "payload", F.lit(',"closed":true}')))
     # The precision of numbers is no part of a shape; the first alternative skips over quoted names.
-    shape = F.regexp_replace(F.schema_of_variant(F.try_parse_json("payload")), r"(`[^`]*`)|DECIMAL\(\d+,\d+\)", "$1")
+    shape = F.regexp_replace(F.schema_of_variant(framed), r"(`[^`]*`)|\(\d+,\d+\)", "$1")
     seen = named(records=F.sum("records"), first_seen=F.min("first_seen"), last_seen=F.max("last_seen"))
     return (
-        decode(read_table(spark, tables, "topic_records"), "license_plate")
-        .where("is_object")
+        read_table(spark, tables, "topic_records")
+        .where("payload is not null")
         .selectExpr("topic", "payload", "1 as records", "broker_time as first_seen", "broker_time as last_seen")
         .groupBy(F.md5(F.coalesce(shape, "payload")), "topic")
         .agg(F.first("payload").alias("example"), *seen)
@@ -121,10 +123,19 @@ def _members(objects: pa.Array) -> pa.Array:
     """The distinct paths and JSON types in each JSON object, at any depth. Arrays are not entered."""
     found = []
     for text in objects.to_pylist():
-        members, unvisited = set(), [("", json.loads(text))]
+        members, unvisited = set(), [("", _object_or_empty(text))]
         while unvisited:
             prefix, node = unvisited.pop()
             members.update((prefix + name, _JSON_TYPES[type(value)]) for name, value in node.items())
             unvisited += [(f"{prefix}{name}.", value) for name, value in node.items() if isinstance(value, dict)]
         found.append(list(members))
     return pa.array(found, to_arrow_type(_MEMBERS))
+
+
+def _object_or_empty(text: str) -> dict:
+    try:
+        # Python would accept NaN and Infinity, which are not JSON; ``int`` refuses them.
+        value = json.loads(text, parse_constant=int)
+    except ValueError:
+        return {}
+    return value if isinstance(value, dict) else {}

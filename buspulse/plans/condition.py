@@ -17,7 +17,7 @@ from buspulse.functions.metrics import (
 )
 from buspulse.functions.times import HOUR_US, MINUTE_US, local_date
 from buspulse.operators.history import BUS_HISTORY, distinct_readings, reading_time, status_steps, with_trips
-from buspulse.operators.ordered import FirstAfter, RunStart, on_change
+from buspulse.operators.ordered import on_change
 from buspulse.operators.rows import named, quantiles, spread
 from buspulse.schemas import DOUBLE, LONG, TEXT, struct_of
 from buspulse.sources.tables import from_rows, read_table
@@ -75,17 +75,15 @@ def status_history(spark: SparkSession, tables: str) -> DataFrame:
     levels = {component: status_level(component) for component in COMPONENTS}
     history = distinct_readings(read_table(spark, tables, "readings"), **levels)
     cases = {name: {"level": F.col(name), "where": F.col(name).isNotNull()} for name in COMPONENTS}
-    reports = BUS_HISTORY.per("component").scan(
-        spread(history, "component", cases, keep=["license_plate", "time_us"]),
-        since_us=RunStart("time_us", on_change("level")),
-        next_us=FirstAfter("time_us"),
-    )
+    reports = spread(history, "component", cases, keep=["license_plate", "time_us"])
     interval = named(
-        valid_to=F.timestamp_micros(F.max_by("next_us", "time_us")),
-        status=status_name(F.min("level")),
-        records=F.count("*"),
+        valid_from=F.timestamp_micros("first"),
+        valid_to=F.timestamp_micros("next"),
+        status=status_name(F.col("level")),
+        records=F.col("length"),
     )
-    return reports.groupBy("license_plate", "component", F.timestamp_micros("since_us").alias("valid_from")).agg(*interval)
+    runs = BUS_HISTORY.per("component").runs(reports, on_change("level"))
+    return runs.select("license_plate", "component", *interval)
 
 
 def status_failure_outlook(spark: SparkSession, tables: str, reports: int = OUTLOOK_REPORTS) -> DataFrame:

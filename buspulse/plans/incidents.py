@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 from buspulse.functions.geo import distance_m, is_fix
 from buspulse.functions.metrics import metric
-from buspulse.functions.times import HOUR_US, MINUTE_US, SECOND_US, floor_to, truncated
+from buspulse.functions.times import HOUR_US, MINUTE_MS, MINUTE_US, SECOND_US, floor_to, truncated
 from buspulse.operators.health import has_alarm, reading_figures, window_measures, with_alarms
 from buspulse.operators.history import BUS_HISTORY, with_plate
 from buspulse.operators.ordered import LastBefore, SlicedOrder
 from buspulse.operators.proximity import Reach, close_clusters, join_close, site
 from buspulse.operators.rows import named, with_group_totals
+from buspulse.operators.windows import HEALTH_WINDOWS
 from buspulse.sources.tables import read_table
 from buspulse.thresholds import ALARMS, DEFAULT_THRESHOLDS, Thresholds
 
-WARNING_PERIOD_US = 10 * MINUTE_US
+WARNING_SPAN_MS = 10 * MINUTE_MS
 RELIEF_REACH = Reach(metres=1000.0, micros=MINUTE_US)
 INCIDENT_REACH = Reach(metres=1000.0, micros=30 * MINUTE_US)
 
@@ -99,23 +100,27 @@ def post_critical_activity(spark: SparkSession, tables: str) -> DataFrame:
 def alarms_before_critical(spark: SparkSession, tables: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """The alarmed windows in the ten minutes before each critical event, and how early the first one ended.
 
-    An event looks into two ten-minute periods, and so meets at most 240 windows.
+    Time is cut into periods so long that an event's own and the one before hold all that concerns it.
+    Only their readings are windowed, and an event meets only their few hundred windows.
     """
-    measures = window_measures(reading_figures(read_table(spark, tables, "readings")))
-    end_us = F.col("window_end") * 1000
-    alarmed = with_alarms(measures, thresholds).where(has_alarm()).withColumnRenamed("license_plate", "alarmed_plate")
-    own_period = floor_to(F.col("time_us"), WARNING_PERIOD_US)
-    events = _events(spark, tables).withColumn("period", F.explode(F.array(own_period - WARNING_PERIOD_US, own_period)))
-    lead_us = F.col("time_us") - end_us
+    period_ms = WARNING_SPAN_MS + HEALTH_WINDOWS.size_ms
+    own_period = floor_to(F.unix_millis("event_time"), period_ms)
+    events = _events(spark, tables).withColumn("period", F.explode(F.array(own_period - period_ms, own_period)))
+    figures = reading_figures(read_table(spark, tables, "readings"))
+    relevant = figures.withColumn("period", floor_to(F.col("event_ms"), period_ms)).join(
+        events, ["license_plate", "period"], "left_semi"
+    )
+    alarmed = with_alarms(window_measures(relevant), thresholds).where(has_alarm())
+    lead_us = F.col("time_us") - F.col("window_end") * 1000
     gave_warning = (
         (F.col("license_plate") == F.col("alarmed_plate"))
-        & (F.col("period") == floor_to(end_us, WARNING_PERIOD_US))
+        & (F.col("period") == floor_to(F.col("window_end"), period_ms))
         & (lead_us >= 0)
-        & (lead_us < WARNING_PERIOD_US)
+        & (lead_us < WARNING_SPAN_MS * 1000)
     )
     counts = [F.count_if(alarm.flag).alias(f"{alarm.name}_windows") for alarm in ALARMS]
     return (
-        events.join(alarmed.hint("merge"), gave_warning, "left")
+        events.join(alarmed.withColumnRenamed("license_plate", "alarmed_plate"), gave_warning, "left")
         .groupBy("event_id", "event_type")
         .agg(*counts, (F.max(lead_us) / SECOND_US).alias("warning_seconds"))
     )

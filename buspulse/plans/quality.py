@@ -16,7 +16,7 @@ from buspulse.operators.history import (
     with_plate,
     with_previous_report,
 )
-from buspulse.operators.ordered import MaxBefore, RunStart, SlicedOrder, on_change
+from buspulse.operators.ordered import MaxBefore, SlicedOrder, on_change
 from buspulse.operators.rows import any_of, named, spread
 from buspulse.sources.folders import output_folder
 from buspulse.sources.outputs import save
@@ -89,16 +89,10 @@ def stuck_sensors(spark: SparkSession, tables: str) -> DataFrame:
     history = distinct_readings(read_table(spark, tables, "readings"), **sensors)
     cases = {name: {"stuck_value": F.col(name), "where": F.col(name).isNotNull()} for name in sensors}
     values = spread(history, "metric", cases, keep=["license_plate", "time_us"])
-    runs = BUS_HISTORY.per("metric").scan(values, from_us=RunStart("time_us", PAUSE | on_change("stuck_value")))
-    span = named(stuck_from=F.timestamp_micros("from_us"), stuck_until=F.timestamp_micros("until_us"))
-    return (
-        # Most runs are a single row. Leaving out the first row of each keeps those out of the shuffle.
-        runs.where("time_us > from_us")
-        .groupBy("license_plate", "metric", "from_us", "stuck_value")
-        .agg(*named(until_us=F.max("time_us"), records=F.count("*") + 1))
-        .where((F.col("records") >= STUCK_RECORDS) & (F.col("until_us") - F.col("from_us") >= STUCK_SPAN_US))
-        .select("license_plate", "metric", *span, "records", "stuck_value")
-    )
+    runs = BUS_HISTORY.per("metric").runs(values, PAUSE | on_change("stuck_value"), min_length=STUCK_RECORDS)
+    span = named(stuck_from=F.timestamp_micros("first"), stuck_until=F.timestamp_micros("last"), records=F.col("length"))
+    lasting = runs.where(F.col("last") - F.col("first") >= STUCK_SPAN_US)
+    return lasting.select("license_plate", "metric", *span, "stuck_value")
 
 
 def sensor_completeness(spark: SparkSession, tables: str) -> DataFrame:

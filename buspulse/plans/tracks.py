@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from buspulse.fleet import VALID_RANGES
 from buspulse.operators.history import BUS_HISTORY, distinct_fixes, reading_time, with_previous_report
-from buspulse.operators.ordered import FirstAfter, LastBefore, RunStart, on_change
+from buspulse.operators.ordered import LastBefore, on_change
 from buspulse.operators.rows import all_of, named, spread
 from buspulse.operators.simplify import simplify_tracks
 from buspulse.sources.tables import read_table
@@ -35,14 +35,14 @@ def direction_reversals(spark: SparkSession, tables: str) -> DataFrame:
 def service_area_exits(spark: SparkSession, tables: str) -> DataFrame:
     """Each stay of a bus outside the service area, and when it was next seen inside."""
     inside = all_of(F.col(axis).between(*VALID_RANGES[f"gps.{axis}"]) for axis in DIRECTIONS)
-    fixes = distinct_fixes(read_table(spark, tables, "readings")).select("license_plate", "time_us", inside.alias("inside"))
-    stays = BUS_HISTORY.scan(fixes, since_us=RunStart("time_us", on_change("inside")), next_us=FirstAfter("time_us"))
+    fixes = distinct_fixes(read_table(spark, tables, "readings")).withColumn("inside", inside)
     stay = named(
-        last_outside_at=F.timestamp_micros(F.max("time_us")),
-        returned_at=F.timestamp_micros(F.max_by("next_us", "time_us")),
-        fixes=F.count("*"),
+        left_at=F.timestamp_micros("first"),
+        last_outside_at=F.timestamp_micros("last"),
+        returned_at=F.timestamp_micros("next"),
+        fixes=F.col("length"),
     )
-    return stays.where("not inside").groupBy("license_plate", F.timestamp_micros("since_us").alias("left_at")).agg(*stay)
+    return BUS_HISTORY.runs(fixes, on_change("inside")).where("not inside").select("license_plate", *stay)
 
 
 def track_simplification(spark: SparkSession, tables: str, tolerance_m: float = TRACK_TOLERANCE_M) -> DataFrame:

@@ -18,6 +18,8 @@ from buspulse.sources.folders import Location, OwnFolder
 
 BATCH = "batch"
 _SCHEMA_FILE = "_schema.json"
+# The rename marks a batch as complete, so it needs no marker file.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 class _BatchedTable:
@@ -40,7 +42,7 @@ class _BatchedTable:
             batch_id = self.next_batch_id()
         staging = self.folder.new_subfolder("_staging")
         try:
-            rows.write.format(self.file_format).partitionBy(*self.partition_by).save((staging / "rows").path)
+            rows.write.save((staging / "rows").path, self.file_format, partitionBy=self.partition_by, **_WRITE_OPTIONS)
             if not self.exists():
                 (staging / _SCHEMA_FILE).write_text(rows.schema.json())
                 (staging / _SCHEMA_FILE).move_to(self.folder / _SCHEMA_FILE)

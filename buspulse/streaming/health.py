@@ -33,8 +33,9 @@ _IDS_PER_PARTITION = 2**33
 class WindowAlarmJob(StreamJob):
     """Publish each bus's sliding one-minute figures and alarms, and revise them when records come late.
 
-    A window's state is a handful of sums, and records are added up before the shuffle. Each batch of
-    results is computed once and goes to the result table, both topics and the four alarm feeds.
+    A window is published as soon as it has a record, and again with every batch that changes it. Its
+    state is a handful of sums, and records are added up before the shuffle. Each batch of results is
+    computed once and goes to the result table, both topics and the four alarm feeds.
     """
 
     subscription = (PROCESSING_TOPICS,)
@@ -51,18 +52,17 @@ class WindowAlarmJob(StreamJob):
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
         """Start the query that computes the windows, and after it the one that fills the quarantine."""
-        results = summaries(with_measures(_window_figures(stream)), self._thresholds)
         unusable = rejects(decode_events(stream.where(on_topics(*self.subscription))), event_fault())
-        return [
-            self.workspace.start("windows", results, self._publish, mode="update"),
-            self.workspace.start("quarantine", unusable, self.quarantine.append),
-        ]
+        return [self._start_windows(stream), self.workspace.start("quarantine", unusable, self.quarantine.append)]
 
     def result(self) -> DataFrame:
         return self.windows.read()
 
-    def _publish(self, results: DataFrame, batch_id: int) -> None:
-        with cached(results):
+    def _start_windows(self, stream: DataFrame) -> StreamingQuery:
+        return self.workspace.start("windows", _window_figures(stream), self._publish, mode="update")
+
+    def _publish(self, windows: DataFrame, batch_id: int) -> None:
+        with cached(summaries(with_measures(windows), self._thresholds)) as results:
             self.windows.upsert(results, batch_id)
             self.topics.publish(_summary_records(results, batch_id), batch_id)
             self.alarm_feeds.append(raised_alarms(results, keep=results.columns), batch_id)

@@ -4,6 +4,9 @@ Spark's watermark moves between batches only, so what it drops depends on the ba
 give each record the clock that it met on arrival, and so yield the same rows under any batching.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,10 +17,35 @@ from buspulse.operators.payloads import ARRIVAL_ORDER
 from buspulse.operators.rows import cached, last_per_key, named
 from buspulse.operators.windows import HEALTH_WINDOWS, with_clock
 from buspulse.sources.outputs import AppendTable, RevisionTable
+from buspulse.streaming.health import WindowAlarmJob
 from buspulse.streaming.job import CarriedState, EventClock, StreamJob, Workspace
 from buspulse.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
 
+class _OpenWindows:
+    """The figures of the windows that still accept records, from batch to batch."""
+
+    def __init__(self, workspace: Workspace) -> None:
+        self._clock = EventClock(workspace)
+        self._state = CarriedState(workspace, "open_windows")
+
+    @contextmanager
+    def updated_with(self, figures: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        """The windows after a batch of records, flagged as ``unchanged``, ``was_due`` and ``is_due``."""
+        with cached(figures):
+            before, after = self._clock.advance(figures, batch_id)
+            entries = _accepted_entries(figures, before).drop("event_ms", "clock_ms", *ARRIVAL_ORDER)
+            flags = named(
+                unchanged=F.every("carried"),
+                was_due=HEALTH_WINDOWS.is_due(F.lit(before)),
+                is_due=HEALTH_WINDOWS.is_due(F.lit(after)),
+            )
+            merged = self._state.plus(entries, batch_id).groupBy(*WINDOW_KEY).agg(*merged_figures(), *flags)
+            with cached(merged) as windows:
+                yield windows
+                self._state.save(windows.where(HEALTH_WINDOWS.is_open(F.lit(after))).select(*entries.columns), batch_id)
+
+
 class LateAwareWindowJob(StreamJob):
     """Keep the current result of every window, from exactly the records that came in time for it."""
 
@@ -27,8 +55,7 @@ class LateAwareWindowJob(StreamJob):
         super().__init__(workspace)
         self.windows = RevisionTable(workspace.output / "windows", WINDOW_KEY)
         self._thresholds = thresholds
-        self._clock = EventClock(workspace)
-        self._open_windows = CarriedState(workspace, "open_windows")
+        self._open_windows = _OpenWindows(workspace)
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
         return [self.workspace.start("windows", record_figures(stream), self._update)]
@@ -37,17 +64,8 @@ class LateAwareWindowJob(StreamJob):
         return self.windows.read()
 
     def _update(self, figures: DataFrame, batch_id: int) -> None:
-        with cached(figures):
-            before, after = self._clock.advance(figures, batch_id)
-            entries = _accepted_entries(figures, before).drop("event_ms", "clock_ms", *ARRIVAL_ORDER)
-            windows = (
-                self._open_windows.plus(entries, batch_id)
-                .groupBy(*WINDOW_KEY)
-                .agg(*merged_figures(), F.every("carried").alias("carried"))
-            )
-            with cached(windows):
-                self.windows.upsert(summaries(with_measures(windows.where("not carried")), self._thresholds), batch_id)
-                self._open_windows.save(windows.where(HEALTH_WINDOWS.is_open(F.lit(after))), batch_id)
+        with self._open_windows.updated_with(figures, batch_id) as windows:
+            self.windows.upsert(summaries(with_measures(windows.where("not unchanged")), self._thresholds), batch_id)
 
 
 def late_aware_windows(spark: SparkSession, tables: str) -> DataFrame:
@@ -55,6 +73,28 @@ def late_aware_windows(spark: SparkSession, tables: str) -> DataFrame:
     return LateAwareWindowJob.result_for(spark, tables)
 
 
+class DueWindowAlarmJob(WindowAlarmJob):
+    """Run the core job, but hold each window back until it is due.
+
+    No alarm is then raised on a part of a minute, and only late records cause revisions. The price is
+    that the last windows of a backlog wait for further records.
+    """
+
+    def _start_windows(self, stream: DataFrame) -> StreamingQuery:
+        open_windows = _OpenWindows(self.workspace)
+
+        def publish_due(figures: DataFrame, batch_id: int) -> None:
+            with open_windows.updated_with(figures, batch_id) as windows:
+                self._publish(windows.where("is_due and not (was_due and unchanged)"), batch_id)
+
+        return self.workspace.start("due_windows", record_figures(stream), publish_due)
+
+
+def due_window_alarms(spark: SparkSession, tables: str) -> DataFrame:
+    """The last published result of every window that has fallen due by the end of the broker log."""
+    return DueWindowAlarmJob.result_for(spark, tables)
+
+
 class WindowFiringJob(StreamJob):
     """Log every emission of a window: once when it is due, and again for each late record that it accepts."""
 

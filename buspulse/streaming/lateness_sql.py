@@ -7,6 +7,8 @@ _ACCEPTED = f"(FROM {in_windows(CLOCKED_TELEMETRY)} WHERE coalesce(clock_ms, 0)
 
 LATE_AWARE_WINDOWS_SQL = f"SELECT {SUMMARY_COLUMNS} FROM {health(_ACCEPTED)}"
 
+DUE_WINDOW_ALARMS_SQL = f"{LATE_AWARE_WINDOWS_SQL} WHERE w_end + 15000 <= (SELECT max(event_ms) FROM {TELEMETRY})"
+
 WINDOW_FIRINGS_SQL = f"""
 SELECT license_plate, w_start AS window_start,
     row_number() OVER (PARTITION BY license_plate, w_start ORDER BY records) AS firing_no,

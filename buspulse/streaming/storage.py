@@ -32,9 +32,7 @@ class StorageJob(StreamJob):
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
         classified = classify(stream.where(on_topics(*self.subscription)), self.kinds)
-        # Only the quarantine needs the raw text, so the cache of a batch can do without most of it.
-        lean = classified.withColumn("payload", F.when(F.col("fault").isNotNull(), F.col("payload"))).drop("headers")
-        return [self.workspace.start("documents", lean, self._store)]
+        return [self.workspace.start("documents", classified, self._store)]
 
     def result(self) -> DataFrame:
         return self.collections.read().selectExpr(

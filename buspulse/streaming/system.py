@@ -1,5 +1,7 @@
 """The whole system in one run: ingest, window alarms and storage, chained through their topics."""
 
+from typing import ClassVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,6 +10,7 @@ from buspulse.operators.rows import any_of, named
 from buspulse.streaming.health import WindowAlarmJob
 from buspulse.streaming.ingest import IngestJob
 from buspulse.streaming.job import StreamJob, Workspace, await_all
+from buspulse.streaming.lateness import DueWindowAlarmJob
 from buspulse.streaming.storage import StorageJob
 from buspulse.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
@@ -21,11 +24,12 @@ class FleetSystem(StreamJob):
     """
 
     source = "inbound_messages"
+    alarm_job: ClassVar[type[WindowAlarmJob]] = WindowAlarmJob
 
     def __init__(self, workspace: Workspace, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> None:
         super().__init__(workspace)
         self.ingest = IngestJob(workspace.stage("ingest"))
-        self.alarms = WindowAlarmJob(workspace.stage("alarms"), thresholds=thresholds)
+        self.alarms = self.alarm_job(workspace.stage("alarms"), thresholds=thresholds)
         self.storage = StorageJob(workspace.stage("storage"))
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
@@ -54,3 +58,9 @@ class FleetSystem(StreamJob):
 def fleet_end_to_end(spark: SparkSession, tables: str) -> DataFrame:
     """What each collection holds per day after the inbound messages have passed through the whole system."""
     return FleetSystem.result_for(spark, tables)
+
+
+class LiveFleetSystem(FleetSystem):
+    """Run the whole system on a feed that goes on, publishing and storing a window only once it is due."""
+
+    alarm_job = DueWindowAlarmJob

@@ -9,11 +9,12 @@ from buspulse.functions.geo import is_fix
 from buspulse.functions.metrics import is_failing, metric, metrics, powertrain_code, powertrain_name, valid_metric
 from buspulse.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, floor_to
 from buspulse.functions.topics import on_topics
+from buspulse.operators.health import WINDOW_KEY
 from buspulse.operators.lookback import trailing_aggregates
 from buspulse.operators.ordered import FirstAfter, SlicedOrder
 from buspulse.operators.payloads import decode_events, is_usable, metric_paths, usable_telemetry
 from buspulse.operators.rows import cached, last_per_key, named
-from buspulse.operators.windows import HEALTH_WINDOWS
+from buspulse.operators.windows import HEALTH_WINDOWS, SlidingWindows
 from buspulse.sources.outputs import AppendTable, RevisionTable, SnapshotTable
 from buspulse.streaming.job import CarriedState, EventClock, StreamJob, Workspace
 
@@ -62,21 +63,23 @@ def vehicle_latest_state(spark: SparkSession, tables: str) -> DataFrame:
 class MinuteBoardJob(StreamJob):
     """Keep fleet totals per minute and powertrain, in which each bus counts with its last report.
 
-    Both tables are partitioned by hour, and a batch recomputes only the hours that it touches.
+    A minute is revised until event time is ``lateness_ms`` past its end. The board has one row per
+    minute with a line for each powertrain, so that a revision can also take a line away.
     """
 
     subscription = (PROCESSING_TOPICS,)
 
-    def __init__(self, workspace: Workspace) -> None:
+    def __init__(self, workspace: Workspace, lateness_ms: int = HEALTH_WINDOWS.grace_ms) -> None:
         super().__init__(workspace)
-        self.bus_minutes = SnapshotTable(workspace.output / "bus_minutes", partition_by=["epoch_hour"])
-        self.board = SnapshotTable(workspace.output / "board", partition_by=["epoch_hour"])
+        self.board = RevisionTable(workspace.output / "board", ["minute_start"])
+        self._minutes = SlidingWindows(MINUTE_MS, MINUTE_MS, lateness_ms=lateness_ms)
+        self._clock = EventClock(workspace)
+        self._last_reports = CarriedState(workspace, "last_reports")
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
         report = named(
-            minute_start=F.timestamp_millis(floor_to(F.col("event_ms"), MINUTE_MS)),
-            epoch_hour=F.floor(F.col("event_ms") / HOUR_MS),
-            powertrain_code=powertrain_code(),
+            window_start=floor_to(F.col("event_ms"), MINUTE_MS),
+            code=powertrain_code(),
             moving=metric("speed") > 0,
             passengers=F.zeroifnull(valid_metric("num_psg")),
             failing=is_failing("engine") | is_failing("brake"),
@@ -86,23 +89,31 @@ class MinuteBoardJob(StreamJob):
         return [self.workspace.start("board", reports, self._update)]
 
     def result(self) -> DataFrame:
-        return self.board.read().drop("epoch_hour")
+        return self.board.read().select("minute_start", F.inline("lines"))
 
     def _update(self, reports: DataFrame, batch_id: int) -> None:
         with cached(reports):
-            self.bus_minutes.merge(reports, batch_id, self._last_reports)
-        totals = named(
+            before, after = self._clock.advance(reports, batch_id)
+            timely = self._last_reports.plus(reports.where(self._minutes.is_open(F.lit(before))), batch_id)
+            with cached(last_per_key(timely, WINDOW_KEY, ["event_ms", "record_id"])) as last_reports:
+                self.board.upsert(self._totals(last_reports), batch_id)
+                self._last_reports.save(last_reports.where(self._minutes.is_open(F.lit(after))), batch_id)
+
+    @staticmethod
+    def _totals(last_reports: DataFrame) -> DataFrame:
+        line = named(
+            powertrain=powertrain_name(F.col("code")),
             buses=F.count("*"),
             moving=F.count_if("moving"),
             passengers=F.sum("passengers"),
             failing=F.count_if("failing"),
         )
-        line = ["epoch_hour", "minute_start", powertrain_name(F.col("powertrain_code")).alias("powertrain")]
-        self.board.replace(self.bus_minutes.replaced_by(batch_id).groupBy(*line).agg(*totals), batch_id)
-
-    @staticmethod
-    def _last_reports(reports: DataFrame) -> DataFrame:
-        return last_per_key(reports, ["license_plate", "minute_start"], ["event_ms", "record_id"])
+        return (
+            last_reports.groupBy(F.timestamp_millis("window_start").alias("minute_start"), "code")
+            .agg(F.struct(*line).alias("line"))
+            .groupBy("minute_start")
+            .agg(F.collect_list("line").alias("lines"))
+        )
 
 
 def fleet_minute_board(spark: SparkSession, tables: str) -> DataFrame:

@@ -33,7 +33,9 @@ def write_table(folder: Path, name: str, rows: list[dict], part: str = "made-up"
     """Add ``rows`` to the table ``name`` as one more file."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(TABLES[name])), table / f"{part}.parquet")
+    # Hidden while it is incomplete, since a running job may be watching the folder.
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(TABLES[name])), table / "_incomplete")
+    (table / "_incomplete").rename(table / f"{part}.parquet")
 
 
 def write_awkward_tables(folder: Path, seed: int = 1, punctual: bool = False) -> None:

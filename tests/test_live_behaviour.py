@@ -1,17 +1,24 @@
 """What the streaming jobs do from one batch to the next, followed on single records."""
 
 import json
+import time
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
 from buspulse.fleet import ALARM_TOPICS, DASHBOARD_TOPIC, PROCESSING_TOPICS, STORAGE_TOPIC, TELEMETRY_TOPICS
+from buspulse.sources.tables import random_draws, stream_table
+from buspulse.streaming.counters import WordTotalsJob
 from buspulse.streaming.dashboard import DashboardJob
 from buspulse.streaming.health import WindowAlarmJob
+from buspulse.streaming.job import await_all
 from buspulse.streaming.monitor import MonitoredWindowAlarmJob
 from buspulse.streaming.short_windows import SpeedWindowJob
 from buspulse.streaming.storage import StorageJob
+from buspulse.streaming.system import LiveFleetSystem
 from buspulse.streaming.tracking import SilenceAlertJob
 from buspulse.thresholds import Thresholds
+from tests.awkward import write_table
 from tests.comparing import rows_of
 from tests.records import ORIGIN, ORIGIN_MS, record, summary, telemetry
 from tests.restarting import deliver
@@ -98,7 +105,7 @@ def test_storage_keeps_or_quarantines_every_record_and_reads_one_collection_alon
     far_window = json.loads(summary(0)["payload"]) | {"window_end": 2**62}
     records = [
         record(TELEMETRY_TOPICS + "termic", {"license_plate": "A", "timestamp": seconds - 1}),
-        record(TELEMETRY_TOPICS + "termic", {"license_plate": "B", "timestamp": seconds}),
+        record(TELEMETRY_TOPICS + "termic", {"license_plate": "B", "timestamp": seconds, "firmware": "2.1"}),
         record(ALARM_TOPICS + "panicbutton", {"type": "enginelight", "timestamp": seconds, "created_at": seconds}),
         record(ALARM_TOPICS + "panicbutton", {"type": "panicbutton", "timestamp": seconds}),
         record(STORAGE_TOPIC, {"type": "termic", "license_plate": "A"}),
@@ -107,7 +114,8 @@ def test_storage_keeps_or_quarantines_every_record_and_reads_one_collection_alon
     ]
     job = deliver(StorageJob(workspace), records)
 
-    assert job.result().count() == 3
+    originals = [row.original for row in job.collections.read().orderBy("record_id").collect()]
+    assert originals == [None, records[1]["payload"], None]
     assert sorted(row.reason for row in job.quarantine.read().collect()) == ["incomplete", "no_created_at", "no_time"]
     one_day = job.collections.read("fleet_telemetry_autobus_termic").where("doc_date = date '2025-10-26'")
     (file,) = {row[0] for row in one_day.select(F.input_file_name()).collect()}
@@ -115,3 +123,41 @@ def test_storage_keeps_or_quarantines_every_record_and_reads_one_collection_alon
     plate = F.col("metadata.license_plate")
     assert job.collections.find_one("fleet_telemetry_autobus_termic", plate == "B").record_id == records[1]["record_id"]
     assert job.collections.find_one("fleet_telemetry_autobus_termic", plate == "C") is None
+
+
+def wait_until(queries: list, condition) -> None:
+    """Let the queries run until ``condition`` holds, then stop them."""
+    deadline = time.monotonic() + 300
+
+    def stop_when_done() -> None:
+        assert time.monotonic() < deadline, "the job did not get there in time"
+        if condition():
+            for query in queries:
+                query.stop()
+
+    await_all(queries, on_poll=stop_when_done)
+
+
+def test_live_system_runs_its_stages_side_by_side(spark, workspace, tmp_path):
+    system = LiveFleetSystem(replace(workspace, interval="1 second"))
+    queries = system.start(stream_table(spark, str(tmp_path), system.source))
+    envelope = {"session_id": 1, "received_at": ORIGIN, "topic": "fleet/telemetry/autobus/termic", "dup": False}
+    messages = [
+        envelope | {"message_id": second, "mid": second, "payload": telemetry(second, tyre_pressure=3.0)["payload"]}
+        for second in (1, 30)
+    ]
+    write_table(tmp_path, system.source, messages)
+
+    # At second 30, the three windows that ended by second 15 are due.
+    expected = {"fleet_telemetry_autobus_termic": 2, "fleet_processing_autobus_storage_termic": 3}
+    wait_until(
+        queries,
+        lambda: system.storage.quarantine.exists() and dict(system.result().select("collection", "documents").collect()) == expected,
+    )
+
+
+def test_random_draws_feed_the_word_totals(spark, workspace):
+    dictionary = spark.createDataFrame([(0, "zero"), (1, "one"), (2, "never")], "word_id long, word string")
+    job = WordTotalsJob(replace(workspace, interval="1 second"), dictionary)
+    wait_until(job.start(random_draws(spark, word_ids=2, per_second=50)), lambda: job.totals.exists() and job.result().count() > 1)
+    assert {row.word for row in job.result().collect()} == {"zero", "one"}

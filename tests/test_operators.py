@@ -67,6 +67,23 @@ def test_scans_do_not_depend_on_the_slices(spark, series, slice_width):
     assert_same_rows(scanned, expected)
 
 
+@pytest.mark.parametrize(("slice_width", "min_length"), [(1, 2), (7, 1), (20, 3)])
+def test_runs_are_stitched_across_slices(spark, series, slice_width, min_length):
+    rows = spark.createDataFrame(series, "key string, at long, value long").withColumn("total", F.col("at"))
+    order = SlicedOrder(("key",), ("at",), slice_width)
+    found = order.runs(rows, on_change("value") | on_gap("at", 3), min_length, total=F.sum)
+
+    runs = []
+    for row in series:
+        key, at, value = row.values()
+        if not runs or (runs[-1]["key"], runs[-1]["value"]) != (key, value) or at - runs[-1]["last"] > 3:
+            if runs and runs[-1]["key"] == key:
+                runs[-1]["next"] = at
+            runs.append({"key": key, "value": value, "first": at, "next": None, "length": 0, "total": 0})
+        runs[-1].update(last=at, length=runs[-1]["length"] + 1, total=runs[-1]["total"] + at)
+    assert_same_rows(found, [run for run in runs if run["length"] >= min_length])
+
+
 @pytest.mark.parametrize("slice_width", [2, 7])
 def test_neighbours_are_found_across_slices(spark, series, slice_width):
     order = SlicedOrder(("key",), ("at",), slice_width)

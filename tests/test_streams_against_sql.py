@@ -2,6 +2,7 @@
 
 import pytest
 
+from buspulse.functions.times import DAY_MS
 from buspulse.sources.tables import read_table
 from buspulse.streaming import (
     consumers,
@@ -32,12 +33,12 @@ ANY_DELAY = {
     counters.SlidingCountJob: counters_sql.SLIDING_EVENT_COUNT_SQL,
     dashboard.AlarmFeedJob: dashboard_sql.ALARM_FEEDS_SQL,
     dashboard.AlarmTransitionJob: dashboard_sql.ALARM_TRANSITIONS_SQL,
+    lateness.DueWindowAlarmJob: lateness_sql.DUE_WINDOW_ALARMS_SQL,
     lateness.LateAwareWindowJob: lateness_sql.LATE_AWARE_WINDOWS_SQL,
     lateness.WindowFiringJob: lateness_sql.WINDOW_FIRINGS_SQL,
     storage.StorageJob: storage_sql.STORED_DOCUMENTS_SQL,
     storage.WindowUpsertJob: storage_sql.CURRENT_WINDOWS_SQL,
     tracking.LatestStateJob: tracking_sql.VEHICLE_LATEST_STATE_SQL,
-    tracking.MinuteBoardJob: tracking_sql.FLEET_MINUTE_BOARD_SQL,
 }
 BOUNDED_DELAY = {
     health.ClosedWindowJob: health_sql.CLOSED_WINDOWS_SQL,
@@ -83,6 +84,11 @@ def test_dashboard_keeps_its_open_frames(workspace, tables):
     assert_matches_sql(job.result(), tables, dashboard_sql.LIVE_DASHBOARD_SQL)
 
 
+def test_minute_board_takes_in_all_that_its_lateness_allows(workspace, tables):
+    job = run_with_crash(tracking.MinuteBoardJob, workspace, tables, lateness_ms=30 * DAY_MS)
+    assert_matches_sql(job.result(), tables, tracking_sql.FLEET_MINUTE_BOARD_SQL)
+
+
 def test_word_totals_survive(spark, workspace, tables):
     job = run_with_crash(counters.WordTotalsJob, workspace, tables, dictionary=read_table(spark, tables, "word_list"))
     assert_matches_sql(job.result(), tables, counters_sql.WORD_TOTALS_SQL)
