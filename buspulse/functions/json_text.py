@@ -47,7 +47,8 @@ def with_member(json_object: Column, name: str, number: Column) -> Column:
 
 
 def _names(schema: StructType) -> set[str]:
-    return set(schema.names).union(*[_names(field.dataType) for field in schema if isinstance(field.dataType, StructType)])
+    sections = [field.dataType for field in schema if isinstance(field.dataType, StructType)]
+    return set(schema.names).union(*map(_names, sections))
 
 
 def _needs_check(field: StructField, quotable: Collection[str]) -> bool:

@@ -13,7 +13,6 @@ DAY_MS = 24 * HOUR_MS
 SECOND_US = 1_000_000
 MINUTE_US = 60 * SECOND_US
 HOUR_US = 60 * MINUTE_US
-DAY_US = 24 * HOUR_US
 
 # Payload times below this number are epoch seconds, the others epoch milliseconds.
 _MILLISECONDS_FROM = 1e12

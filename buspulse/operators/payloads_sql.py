@@ -65,7 +65,9 @@ _METRICS = section(
     num_psg=integer("collected_metrics.num_psg", "INTEGER"),
     environmental=_numbers("collected_metrics.environmental", "temperature", "humidity"),
     termic=_numbers("collected_metrics.termic", "fuel_level", "fuel_consumption"),
-    hybrid=_numbers("collected_metrics.hybrid", "battery_level", "battery_temperature", "fuel_level", "fuel_consumption"),
+    hybrid=_numbers(
+        "collected_metrics.hybrid", "battery_level", "battery_temperature", "fuel_level", "fuel_consumption"
+    ),
     electric=_numbers("collected_metrics.electric", "battery_level", "battery_temperature"),
 )
 _SNAPSHOT = section(

@@ -104,7 +104,8 @@ def _box(low, high) -> Column:
 
 def _cell_outlines(gridded: DataFrame) -> DataFrame:
     """Each cell's node id, bounding box and outermost sites, and whether those are all its sites."""
-    outermost = F.array_distinct(F.array(*[pick("site", name) for name in _DIMENSIONS for pick in (F.min_by, F.max_by)]))
+    extremes = [pick("site", name) for name in _DIMENSIONS for pick in (F.min_by, F.max_by)]
+    outermost = F.array_distinct(F.array(*extremes))
     outline = named(
         node=F.min("point_id"),
         box=_box(F.min, F.max),

@@ -69,16 +69,17 @@ def threshold_sweep(spark: SparkSession, tables: str, output: str | None = None)
     limits = spread(sets.where("valid"), "alarm", proposed, keep=["set_id"])
     ranked = windows.unionByName(limits.withColumns({"windows": F.lit(0), "is_limit": F.lit(True)}))
 
-    per_alarm = {f"{alarm.name}_windows": F.max(F.when(F.col("alarm") == alarm.name, F.col("flagged"))) for alarm in ALARMS}
-    counts = _WORST_FIRST.scan(ranked, flagged=RunningSum("windows")).where("is_limit")
-    return sets.select("set_id", "valid").join(counts.groupBy("set_id").agg(*named(**per_alarm)), "set_id", "left")
+    flagged = _WORST_FIRST.scan(ranked, flagged=RunningSum("windows")).where("is_limit")
+    counts = [F.expr(f"max(flagged) filter (where alarm = '{alarm.name}') as {alarm.name}_windows") for alarm in ALARMS]
+    return sets.select("set_id", "valid").join(flagged.groupBy("set_id").agg(*counts), "set_id", "left")
 
 
 def alarm_episodes(spark: SparkSession, tables: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """One row per unbroken series of windows in which a bus had the same alarm, with its worst measure."""
     alarms = raised_alarms(with_alarms(_stored_measures(spark, tables), thresholds), keep=WINDOW_KEY)
     extremes = alarms.withColumns({"lowest": F.col("measure"), "highest": F.col("measure")})
-    series = _ALARMED_WINDOWS.runs(extremes, on_gap("window_start", HEALTH_WINDOWS.slide_ms), lowest=F.min, highest=F.max)
+    skips_window = on_gap("window_start", HEALTH_WINDOWS.slide_ms)
+    series = _ALARMED_WINDOWS.runs(extremes, skips_window, lowest=F.min, highest=F.max)
     is_low = F.col("alarm").isin([alarm.name for alarm in ALARMS if alarm.raised_when_low])
     episode = named(
         episode_start=F.timestamp_millis("first"),

@@ -111,7 +111,9 @@ class MinuteRollup:
         )
 
 
-def minute_rollup_refresh(spark: SparkSession, tables: str, output: str | None = None, increments: int = 2) -> DataFrame:
+def minute_rollup_refresh(
+    spark: SparkSession, tables: str, output: str | None = None, increments: int = 2
+) -> DataFrame:
     """Bring the minute summary up to date with the stored readings, in ``increments`` equal ranges of ids."""
     readings, reading_id = read_table(spark, tables, "readings"), F.col("reading_id")
     first, last = readings.agg(F.zeroifnull(F.min(reading_id)), F.zeroifnull(F.max(reading_id))).first()

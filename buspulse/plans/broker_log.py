@@ -128,7 +128,7 @@ def _members(objects: pa.Array) -> pa.Array:
             prefix, node = unvisited.pop()
             members.update((prefix + name, _JSON_TYPES[type(value)]) for name, value in node.items())
             unvisited += [(f"{prefix}{name}.", value) for name, value in node.items() if isinstance(value, dict)]
-        found.append(list(members))
+        found.append([(path.encode(errors="replace"), json_type) for path, json_type in members])
     return pa.array(found, to_arrow_type(_MEMBERS))
 
 
@@ -136,6 +136,6 @@ def _object_or_empty(text: str) -> dict:
     try:
         # Python would accept NaN and Infinity, which are not JSON; ``int`` refuses them.
         value = json.loads(text, parse_constant=int)
-    except ValueError:
+    except (ValueError, RecursionError):
         return {}
     return value if isinstance(value, dict) else {}

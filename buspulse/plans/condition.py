@@ -116,7 +116,8 @@ def tyre_leak_trend(spark: SparkSession, tables: str, alarm_bar: float = DEFAULT
     )
     slope = F.col("bar_per_hour")
     end_pressure = F.col("start_pressure") + slope * F.col("span_us") / HOUR_US
-    forecast = named(end_pressure=end_pressure, hours_to_alarm=F.greatest(end_pressure - alarm_bar, F.lit(0.0)) / -slope)
+    reserve_bar = F.greatest(end_pressure - alarm_bar, F.lit(0.0))
+    forecast = named(end_pressure=end_pressure, hours_to_alarm=reserve_bar / -slope)
     return (
         with_trips(history.where("pressure is not null").drop("reading_id"))
         .groupBy("license_plate", F.timestamp_micros("trip_start_us").alias("trip_start"))

@@ -4,7 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buspulse.functions.geo import distance_m, is_fix, position
-from buspulse.functions.metrics import energy_level, full_level, metric, metrics, powertrain_code, powertrain_name
+from buspulse.functions.metrics import (
+    energy_level,
+    full_level,
+    metric,
+    metrics,
+    powertrain,
+    powertrain_code,
+    powertrain_name,
+)
 from buspulse.operators.history import BUS_HISTORY, MAX_PAUSE_US, distinct_readings, reading_time
 from buspulse.operators.ordered import LastBefore
 from buspulse.operators.rows import named
@@ -33,9 +41,7 @@ def refill_detection(spark: SparkSession, tables: str) -> DataFrame:
 def fuel_consumption_check(spark: SparkSession, tables: str) -> DataFrame:
     """The litres missing from the tank at each reading, beside the consumption that the bus reports."""
     derived = F.round(full_level(powertrain_code()) - metric("fuel_level"), 2)
-    litres = named(
-        powertrain=powertrain_name(powertrain_code()), derived_litres=derived, reported_litres=metric("fuel_consumption")
-    )
+    litres = named(powertrain=powertrain(), derived_litres=derived, reported_litres=metric("fuel_consumption"))
     return (
         read_table(spark, tables, "readings")
         .where(metric("fuel_level").isNotNull())

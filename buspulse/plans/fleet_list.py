@@ -21,7 +21,7 @@ def duplicate_plates(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def powertrain_agreement(spark: SparkSession, tables: str) -> DataFrame:
-    """Each plate's verdict: ``unlisted``, ``silent``, or whether the list ``agrees`` with its reports or ``differs``."""
+    """Whether each plate is ``unlisted`` or ``silent``, or the list ``agrees`` with its reports or ``differs``."""
     reporting = (
         with_plate(read_table(spark, tables, "readings"))
         .groupBy("license_plate", powertrain().alias("powertrain"))

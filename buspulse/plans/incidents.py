@@ -66,7 +66,8 @@ def post_critical_activity(spark: SparkSession, tables: str) -> DataFrame:
     Readings are counted per hour before they meet the events. Only in the hour of the event itself are
     single readings compared.
     """
-    firsts = with_plate(_events(spark, tables)).groupBy("license_plate").agg(F.min("event_time").alias("first_event_time"))
+    events = with_plate(_events(spark, tables))
+    firsts = events.groupBy("license_plate").agg(F.min("event_time").alias("first_event_time"))
     times = with_plate(read_table(spark, tables, "readings")).select(
         "license_plate", "reading_time", truncated(F.col("reading_time"), HOUR_US).alias("hour")
     )
@@ -147,7 +148,8 @@ def incident_clusters(spark: SparkSession, tables: str, reach: Reach = INCIDENT_
     """Critical events grouped into incidents by chains of closeness. An incident is named after its first id."""
     events = _events(spark, tables)
     snapshot = F.col("info_autobus.gps")
-    points = events.where(is_fix(snapshot)).select(*named(point_id=F.col("event_id"), site=site(snapshot, "event_time")))
+    point = named(point_id=F.col("event_id"), site=site(snapshot, "event_time"))
+    points = events.where(is_fix(snapshot)).select(*point)
     clusters = close_clusters(points, reach).withColumnRenamed("point_id", "event_id")
     members = events.join(clusters, "event_id", "left").select(
         "event_id", "license_plate", F.coalesce("cluster", "event_id").alias("cluster")

@@ -78,7 +78,8 @@ def slow_zones(spark: SparkSession, tables: str) -> DataFrame:
         .agg(F.avg(metric("speed")).alias("avg_speed"))
         .where(F.col("avg_speed") < SLOW_SPEED - TOLERANCE)
     )
-    zoned = with_group_totals(with_regions(slow), "region", "node", least=F.min(F.struct(*CELL)), zone_cells=F.count("*"))
+    totals = {"least": F.min(F.struct(*CELL)), "zone_cells": F.count("*")}
+    zoned = with_group_totals(with_regions(slow), "region", "node", **totals)
     return zoned.selectExpr(*CELL, "avg_speed", "least.cell_y as zone_y", "least.cell_x as zone_x", "zone_cells")
 
 

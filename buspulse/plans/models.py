@@ -102,12 +102,13 @@ def engine_light_risk(
     The model is a logistic regression. Its area under the ROC curve goes to the table ``quality``.
     """
     folder = output_folder(spark, output)
-    trips = materialize(labelled_trips(read_table(spark, tables, "readings"), read_table(spark, tables, "critical_events")))
+    readings, events = read_table(spark, tables, "readings"), read_table(spark, tables, "critical_events")
+    trips = materialize(labelled_trips(readings, events))
     fitted = _logistic_regression(trips.where(F.col("trip_start") < cutoff))
     model = save(from_rows(spark, [fitted], _LINEAR_MODEL), folder / "model").first()
 
-    risk = 1 / (1 + F.exp(-linear(*model)))
-    scored = trips.where(F.col("trip_start") >= cutoff).select("license_plate", "trip_start", "label", risk.alias("risk"))
+    risk = (1 / (1 + F.exp(-linear(*model)))).alias("risk")
+    scored = trips.where(F.col("trip_start") >= cutoff).select("license_plate", "trip_start", "label", risk)
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", metricName="areaUnderROC")
     report_quality(folder, area_under_roc=evaluator.evaluate(scored.withColumn("label", F.col("label").cast("double"))))
     return scored

@@ -57,7 +57,7 @@ def range_check(spark: SparkSession, tables: str, output: str | None = None) ->
 
 def drift_check(spark: SparkSession, tables: str) -> DataFrame:
     """Sensor values that jump further between two successive reports than their metric allows."""
-    limits = [limit for limit in _known_limits(read_table(spark, tables, "metric_limits")) if limit.max_step is not None]
+    limits = _known_limits(read_table(spark, tables, "metric_limits").where("max_step is not null"))
     # With no limit to apply, one that nothing exceeds still gives the result its columns.
     max_steps = {limit.metric: limit.max_step for limit in limits} or {"speed": float("inf")}
     columns = {path: path.replace(".", "_") for path in max_steps}
@@ -90,9 +90,9 @@ def stuck_sensors(spark: SparkSession, tables: str) -> DataFrame:
     cases = {name: {"stuck_value": F.col(name), "where": F.col(name).isNotNull()} for name in sensors}
     values = spread(history, "metric", cases, keep=["license_plate", "time_us"])
     runs = BUS_HISTORY.per("metric").runs(values, PAUSE | on_change("stuck_value"), min_length=STUCK_RECORDS)
-    span = named(stuck_from=F.timestamp_micros("first"), stuck_until=F.timestamp_micros("last"), records=F.col("length"))
+    span = named(stuck_from=F.timestamp_micros("first"), stuck_until=F.timestamp_micros("last"))
     lasting = runs.where(F.col("last") - F.col("first") >= STUCK_SPAN_US)
-    return lasting.select("license_plate", "metric", *span, "stuck_value")
+    return lasting.select("license_plate", "metric", *span, F.col("length").alias("records"), "stuck_value")
 
 
 def sensor_completeness(spark: SparkSession, tables: str) -> DataFrame:
@@ -124,7 +124,5 @@ def _known_limits(metric_limits: DataFrame) -> list[Row]:
 
 
 def _fault(path: str, problem: Column, number: Column | None = None, text: Column | None = None) -> Column:
-    fault = named(
-        metric=F.lit(path), problem=problem, bad_number=F.lit(number).cast("double"), bad_text=F.lit(text).cast("string")
-    )
-    return F.when(problem.isNotNull(), F.struct(*fault))
+    evidence = named(bad_number=F.lit(number).cast("double"), bad_text=F.lit(text).cast("string"))
+    return F.when(problem.isNotNull(), F.struct(*named(metric=F.lit(path), problem=problem), *evidence))

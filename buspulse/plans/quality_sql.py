@@ -27,7 +27,8 @@ QUALIFY us - lag(us) OVER w <= 120000000 AND abs(value - value_before) > max_ste
 """
 
 STATUS_STEP_CHECK_SQL = f"""
-SELECT reading_id, component, license_plate, status_before, status AS status_after, level_change::INTEGER AS level_change
+SELECT reading_id, component, license_plate, status_before, status AS status_after,
+    level_change::INTEGER AS level_change
 FROM {STATUS_STEPS} WHERE abs(level_change) > 1
 """
 

@@ -95,7 +95,8 @@ def _stop_cells(calls: DataFrame) -> DataFrame:
         calls=F.count("*"), boardings=F.count_if("boarding"), latitude=F.sum("latitude"), longitude=F.sum("longitude")
     )
     cells = with_regions(calls.where("cell_y is not null").groupBy(*CELL).agg(*totals))
-    patches = with_group_totals(cells, "region", "node", stop_id=F.min(F.xxhash64(*CELL)), is_stop=F.sum("boardings") > 0)
+    patch = {"stop_id": F.min(F.xxhash64(*CELL)), "is_stop": F.sum("boardings") > 0}
+    patches = with_group_totals(cells, "region", "node", **patch)
     return patches.where("is_stop").select(*CELL, "stop_id", "calls", "latitude", "longitude")
 
 

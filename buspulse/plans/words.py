@@ -9,7 +9,8 @@ from buspulse.sources.folders import Location, check_locations
 
 def count_words(lines: DataFrame) -> DataFrame:
     """How often each word occurs in the column ``value``. Case and punctuation are part of a word."""
-    return lines.select(F.explode(words(F.col("value"))).alias("word")).groupBy("word").agg(F.count("*").alias("occurrences"))
+    occurrences = lines.select(F.explode(words(F.col("value"))).alias("word"))
+    return occurrences.groupBy("word").agg(F.count("*").alias("occurrences"))
 
 
 def count_words_in_files(spark: SparkSession, source: str, output: str) -> DataFrame:

@@ -14,8 +14,12 @@ class Collections:
     def __init__(self, folder: Location) -> None:
         self._table = AppendTable(folder, partition_by=["folder", "doc_date"])
 
+    def create(self, documents: DataFrame) -> None:
+        """Declare the columns of ``documents``, so that a store without any can be read too."""
+        self._table.create(_with_folder(documents).schema)
+
     def insert(self, documents: DataFrame, batch_id: int) -> None:
-        self._table.append(documents.withColumn("folder", folder_name(F.col("collection"))), batch_id)
+        self._table.append(_with_folder(documents), batch_id)
 
     def read(self, collection: str | None = None) -> DataFrame:
         """All documents, or one collection's. Like a filter on ``doc_date``, that skips other folders."""
@@ -27,3 +31,7 @@ class Collections:
     def find_one(self, collection: str, condition: Column) -> Row | None:
         """The earliest document of a collection that meets ``condition``, if any does."""
         return self.read(collection).where(condition).orderBy("timestamp", "record_id").first()
+
+
+def _with_folder(documents: DataFrame) -> DataFrame:
+    return documents.withColumn("folder", folder_name(F.col("collection")))

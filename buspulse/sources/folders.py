@@ -34,6 +34,11 @@ class Location:
         file_system, path = self._resolve()
         return file_system.makeQualified(path).toString()
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
     def modified_ms(self) -> int:
         file_system, path = self._resolve()
         return file_system.getFileStatus(path).getModificationTime()

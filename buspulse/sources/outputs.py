@@ -8,7 +8,8 @@ checkpoints, this needs a file system with atomic renames and one writer per tab
 
 import json
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
@@ -33,27 +34,37 @@ class _BatchedTable:
     def exists(self) -> bool:
         return (self.folder / _SCHEMA_FILE).exists()
 
+    def create(self, schema: StructType) -> None:
+        """Make the table readable before its first batch. The first write does this by itself."""
+        if not self.exists():
+            with self._staging() as staging:
+                (staging / _SCHEMA_FILE).write_text(schema.json())
+                (staging / _SCHEMA_FILE).move_to(self.folder / _SCHEMA_FILE)
+
     def next_batch_id(self) -> int:
         return max(self._batch_ids(), default=-1) + 1
 
     def _publish(self, rows: DataFrame, batch_id: int | None) -> dict[str, OwnFolder]:
         """Write one batch, by default as the next, and return the folders that are new, by partition."""
+        self.create(rows.schema)
         if batch_id is None:
             batch_id = self.next_batch_id()
-        staging = self.folder.new_subfolder("_staging")
-        try:
-            rows.write.save((staging / "rows").path, self.file_format, partitionBy=self.partition_by, **_WRITE_OPTIONS)
-            if not self.exists():
-                (staging / _SCHEMA_FILE).write_text(rows.schema.json())
-                (staging / _SCHEMA_FILE).move_to(self.folder / _SCHEMA_FILE)
-            partitions = (staging / "rows").matches(_pattern(self.partition_by)) if self.partition_by else [""]
-            published = {}
-            for partition in partitions:
+        published = {}
+        with self._staging() as staging:
+            written = staging / "rows"
+            rows.write.save(written.path, self.file_format, partitionBy=self.partition_by, **_WRITE_OPTIONS)
+            for partition in written.matches(_pattern(self.partition_by)) if self.partition_by else [""]:
                 target = self._batch_folder(partition, batch_id)
                 if not target.exists():
-                    (staging / "rows" / partition).move_to(target)
+                    (written / partition).move_to(target)
                     published[partition] = OwnFolder(target.spark, target.path)
-            return published
+        return published
+
+    @contextmanager
+    def _staging(self) -> Iterator[Location]:
+        staging = self.folder.new_subfolder("_staging")
+        try:
+            yield staging
         finally:
             staging.remove()
 
@@ -156,24 +167,19 @@ class SnapshotTable(_BatchedTable):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current content, or the content that the batch numbered ``before`` found."""
-        return self._read_newest(lambda batch_id: before is None or batch_id < before)
-
-    def replaced_by(self, batch_id: int) -> DataFrame:
-        """The partitions that one batch wrote."""
-        return self._read_newest(lambda candidate: candidate == batch_id)
+        schema, newest = self._schema(), []
+        for partition, batch_ids in self._batches().items():
+            visible = [batch_id for batch_id in batch_ids if before is None or batch_id < before]
+            if visible:
+                newest.append(self._batch_folder(partition, max(visible)).path)
+        if not newest:
+            return self.folder.spark.createDataFrame([], schema).limit(0)
+        return self._reader(schema).load(newest).select(*schema.names)
 
     def touched_by(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """The stored content of the partitions that ``rows`` fall in."""
         return self._in_partitions_of(self.read(before), rows)
 
-    def _read_newest(self, wanted: Callable[[int], bool]) -> DataFrame:
-        schema = self._schema()
-        newest = {partition: max(filter(wanted, ids), default=None) for partition, ids in self._batches().items()}
-        folders = [self._batch_folder(*version).path for version in newest.items() if version[1] is not None]
-        if not folders:
-            return self.folder.spark.createDataFrame([], schema).limit(0)
-        return self._reader(schema).load(folders).select(*schema.names)
-
 
 def save(rows: DataFrame, folder: Location, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``rows`` as the next version of a ``SnapshotTable`` and return what the table then holds."""

@@ -89,6 +89,8 @@ class KafkaTopics:
     def source_options(self, topics: Sequence[str]) -> dict[str, str]:
         names = [name for name in BROKER_TOPICS if name.startswith(tuple(topics))]
         options = {"subscribe": ",".join(names), "startingOffsets": self._start_at, "includeHeaders": "true"}
+        # A busy partition is read by several tasks.
+        options["minPartitions"] = str(self._spark.sparkContext.defaultParallelism)
         if self._max_records_per_batch:
             options["maxOffsetsPerTrigger"] = str(self._max_records_per_batch)
         return self._connection | options

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from buspulse.operators.rows import cached
-from buspulse.sources.folders import Location, work_folder
+from buspulse.sources.folders import Location, check_locations, work_folder
 from buspulse.sources.outputs import SnapshotTable
 from buspulse.sources.tables import stream_table
 
@@ -36,6 +36,12 @@ class Workspace:
     interval: str | None = None
     echo: bool = False
 
+    def __post_init__(self) -> None:
+        check_locations(None, self.output, self.checkpoint)
+        # A new checkpoint numbers its batches from 0 again, and the tables would take them for replays.
+        if not self.checkpoint.exists() and self.output.matches("*"):
+            raise ValueError(f"{self.output} is not empty; resume from the checkpoint that wrote it, or choose another")
+
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Workspace":
         folder = work_folder(spark)
@@ -63,7 +69,7 @@ class Workspace:
         settings = {}
         if mode == "update":
             # Such a query emits nothing when only the watermark moves, so it needs no empty batches.
-            # Having one stateful step, it can judge late records by the current watermark.
+            # Having one stateful step, it can tell late records by the current watermark.
             settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
             settings["spark.sql.streaming.statefulOperator.allowMultiple"] = "false"
         context = self.checkpoint.spark.sparkContext

@@ -32,6 +32,7 @@ class StorageJob(StreamJob):
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
         classified = classify(stream.where(on_topics(*self.subscription)), self.kinds)
+        self.collections.create(to_documents(classified))
         return [self.workspace.start("documents", classified, self._store)]
 
     def result(self) -> DataFrame:

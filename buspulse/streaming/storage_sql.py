@@ -3,7 +3,8 @@
 from buspulse.operators.payloads_sql import RECORDS, STORED_SUMMARIES
 
 _DOCUMENTS = f"""(
-    SELECT *, replace(topic, '.', '_') || if(contains(topic, 'processing') AND type <> '', '_' || type, '') AS collection
+    SELECT *,
+        replace(topic, '.', '_') || if(contains(topic, 'processing') AND type <> '', '_' || type, '') AS collection
     FROM (SELECT *, CASE WHEN type IS NULL THEN 'telemetry' WHEN type IN ('enginelight', 'panicbutton') THEN 'alarm'
                          ELSE 'processing' END AS kind
           FROM {RECORDS})

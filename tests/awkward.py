@@ -20,7 +20,7 @@ HISTORY_START = datetime(2025, 10, 20, 21, 40, tzinfo=UTC)
 LOG_START = datetime(2025, 10, 28, 23, 50, tzinfo=UTC)
 
 _FIRST_ID = 10**6
-_BUSES = {"HT000HT": 900, "AB123CD": 300, "ab123cd": 150, " AB123CD": 150, "": 100, "ÈÜ999ß": 200, None: 50, "ON111CE": 1}
+_BUSES = {"HT000HT": 900, "AB123CD": 300, "ab123cd": 150, " AB123CD": 150, "": 100, "ÈÜ999ß": 200, None: 50, "ONCE": 1}
 _GAPS_US = [0, 1, 999, 10**6, 10**6, 2 * 10**6] + [5 * 10**6] * 8 + [17_500_000]
 _PAUSES_US = [60 * 10**6, 120 * 10**6, 120 * 10**6, 120 * 10**6 + 1, 120_001_000, 2_000 * 10**6]
 _SHORT_DELAYS_MS = [0, 0, 0, 1, 300, 1_000, 15_000, 15_001, 25_000]
@@ -240,7 +240,8 @@ def _contacts(rng: random.Random) -> list[dict]:
     countries = ["Chinaland", "Chinaland", "South China", "china", " Chinaland", "", "Ømark"]
     contacts = []
     for seq_no in _ids(rng, 250):
-        fields = {"name": 'A "b" \\ ù\n', "tel": rng.choice(tels), "addr": {"country": rng.choice(countries), "city": "X"}}
+        fields = {"name": 'A "b" \\ ù\n', "tel": rng.choice(tels)}
+        fields["addr"] = {"country": rng.choice(countries), "city": "X"}
         fields |= rng.choice([{}, {"unknown": None, "nested": {"tel": 1, "list": [1.5, None, {}]}, "big": 10**30}])
         contacts.append({"seq_no": seq_no, "contact_id": rng.choice([1, 2, None]), "info": _payload(rng, fields)})
     return contacts
@@ -248,8 +249,9 @@ def _contacts(rng: random.Random) -> list[dict]:
 
 def _word_draws(rng: random.Random) -> list[dict]:
     start_ms = int(LOG_START.timestamp() * 1000)
+    word_ids = [0, 0, 0, 1, 16, 17, 99, None]
     draws = [
-        {"draw_id": draw_id, "word_id": rng.choice([0, 0, 0, 1, 16, 17, 99, None]), "ts_ms": start_ms + rng.randint(0, 80)}
+        {"draw_id": draw_id, "word_id": rng.choice(word_ids), "ts_ms": start_ms + rng.randint(0, 80)}
         for draw_id in _ids(rng, 200)
     ]
     return draws + draws[:10]

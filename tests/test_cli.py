@@ -42,7 +42,11 @@ def test_report_is_printed_or_saved(tables, workspace, capsys):
 
 @pytest.mark.parametrize(
     ("source", "more", "complaint"),
-    [("absent", [], "does not exist"), (".", [], "must not overlap"), (".", ["--tyre-limit", "4.5"], "strictly between")],
+    [
+        ("absent", [], "does not exist"),
+        (".", [], "must not overlap"),
+        (".", ["--tyre-limit", "4.5"], "strictly between"),
+    ],
 )
 def test_unusable_arguments_end_in_a_usage_error(tmp_path, workspace, capsys, source, more, complaint):
     with pytest.raises(SystemExit):

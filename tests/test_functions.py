@@ -33,7 +33,8 @@ def test_decoding_agrees_with_python_on_damaged_json(spark):
         inner = rng.choice([{name: rng.choice(values) for name in "sd"}, rng.choice(values)])
         text = json.dumps({"s": rng.choice(values), "inner": inner, **{name: rng.choice(values) for name in "qnbz"}})
         place, junk = rng.randrange(len(text) + 1), rng.choice(["}", "{", '"', ",", "x", "]", "\\", " "])
-        texts.append(rng.choice([text, text[:place], text[:place] + junk + text[place:], text[:place] + text[place + 1 :]]))
+        head, tail = text[:place], text[place:]
+        texts.append(rng.choice([text, head, head + junk + tail, head + tail[1:]]))
 
     def expected(text: str | None) -> dict:
         def of_type(value, *types):
@@ -42,6 +43,8 @@ def test_decoding_agrees_with_python_on_damaged_json(spark):
         fields = brute_force.json_object(text)
         get = (fields or {}).get
         inner, whole = of_type(get("inner"), dict), of_type(get("n"), int)
+        if inner is not None:
+            inner = {"s": of_type(inner.get("s"), str), "d": of_type(inner.get("d"), int, float)}
         return {
             "text": text,
             "is_object": fields is not None,
@@ -49,7 +52,7 @@ def test_decoding_agrees_with_python_on_damaged_json(spark):
             "q": brute_force.quotable_number(get("q")),
             "n": whole if whole is not None and abs(whole) < 2**31 else None,
             "b": of_type(get("b"), bool),
-            "inner": None if inner is None else {"s": of_type(inner.get("s"), str), "d": of_type(inner.get("d"), int, float)},
+            "inner": inner,
         }
 
     schema = struct_of(s=TEXT, q=DOUBLE, n=INT, b=FLAG, inner=struct_of(s=TEXT, d=DOUBLE))
@@ -97,7 +100,8 @@ def test_words_split_where_python_does(spark):
 
 
 def test_decimal_text_has_no_exponent(spark):
-    texts = {2.0: "2.0", 31.125: "31.125", 0.0005: "0.0005", -12345678.9: "-12345678.9", 0.1 + 0.2: "0.30000000000000004"}
+    texts = {2.0: "2.0", 31.125: "31.125", 0.0005: "0.0005", -12345678.9: "-12345678.9"}
+    texts[0.1 + 0.2] = "0.30000000000000004"
     assert apply(spark, decimal_text, list(texts), "double") == list(texts.values())
 
 
@@ -121,7 +125,9 @@ def test_limits_of_the_wrong_type_are_refused(limits):
         Thresholds(**limits)
 
 
-@pytest.mark.parametrize("limits", [{"tyre": 1.0}, {"tyre": 4.5}, {"battery": 55.0}, {"engine": 0}, {"tyre": float("nan")}])
+@pytest.mark.parametrize(
+    "limits", [{"tyre": 1.0}, {"tyre": 4.5}, {"battery": 55.0}, {"engine": 0}, {"tyre": float("nan")}]
+)
 def test_limits_out_of_range_are_refused(limits):
     with pytest.raises(ValueError):
         Thresholds(**limits)

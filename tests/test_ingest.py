@@ -42,7 +42,9 @@ def test_monitor_labels_every_telemetry_message(workspace, tables):
     for message in sorted(messages, key=lambda message: message["message_id"]):
         number, content = message["message_id"], (message["session_id"], message["payload"])
         seen_before = message["payload"] is not None and content in seen
-        expected.append(dict(message_id=number, session_id=content[0], verdict=verdicts[number], seen_before=seen_before))
+        expected.append(
+            dict(message_id=number, session_id=content[0], verdict=verdicts[number], seen_before=seen_before)
+        )
         seen.add(content)
     assert set(verdicts.values()) == {"bad", "originale", "duplicato", "dropped"}
     assert_same_rows(job.result(), expected)
@@ -108,7 +110,7 @@ def test_whole_system_stores_what_its_stages_would_one_by_one(workspace, tables,
     system = deliver(FleetSystem(workspace), messages)
 
     log = [
-        dict(record_id=message["message_id"], topic=topic, broker_time=message["received_at"], payload=message["payload"])
+        message | {"record_id": message["message_id"], "topic": topic, "broker_time": message["received_at"]}
         for message, topic in brute_force.forwarded(messages)
     ]
     write_table(tmp_path / "by_hand", "topic_records", log)
@@ -117,7 +119,8 @@ def test_whole_system_stores_what_its_stages_would_one_by_one(workspace, tables,
             count(*) FILTER (alarmed) AS alarmed, min(doc_time) AS first_time, max(doc_time) AS last_time
         FROM (SELECT collection, doc_time, false AS alarmed,
                   if(json_type(payload, '$.license_plate') = 'VARCHAR', payload ->> 'license_plate', NULL) AS plate
-              FROM ({STORED_DOCUMENTS_SQL}) JOIN (SELECT DISTINCT record_id, payload FROM topic_records) USING (record_id)
+              FROM ({STORED_DOCUMENTS_SQL})
+              JOIN (SELECT DISTINCT record_id, payload FROM topic_records) USING (record_id)
               UNION ALL
               SELECT 'fleet_processing_autobus_storage_' || type, epoch_ms(window_end),
                   alarm_tyre_press OR alarm_engine_stat OR alarm_brake_stat OR alarm_battery_temp, license_plate

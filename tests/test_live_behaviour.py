@@ -140,6 +140,7 @@ def wait_until(queries: list, condition) -> None:
 
 def test_live_system_runs_its_stages_side_by_side(spark, workspace, tmp_path):
     system = LiveFleetSystem(replace(workspace, interval="1 second"))
+    write_table(tmp_path, system.source, [], part="none-yet")
     queries = system.start(stream_table(spark, str(tmp_path), system.source))
     envelope = {"session_id": 1, "received_at": ORIGIN, "topic": "fleet/telemetry/autobus/termic", "dup": False}
     messages = [
@@ -150,14 +151,12 @@ def test_live_system_runs_its_stages_side_by_side(spark, workspace, tmp_path):
 
     # At second 30, the three windows that ended by second 15 are due.
     expected = {"fleet_telemetry_autobus_termic": 2, "fleet_processing_autobus_storage_termic": 3}
-    wait_until(
-        queries,
-        lambda: system.storage.quarantine.exists() and dict(system.result().select("collection", "documents").collect()) == expected,
-    )
+    wait_until(queries, lambda: dict(system.result().select("collection", "documents").collect()) == expected)
 
 
 def test_random_draws_feed_the_word_totals(spark, workspace):
     dictionary = spark.createDataFrame([(0, "zero"), (1, "one"), (2, "never")], "word_id long, word string")
     job = WordTotalsJob(replace(workspace, interval="1 second"), dictionary)
-    wait_until(job.start(random_draws(spark, word_ids=2, per_second=50)), lambda: job.totals.exists() and job.result().count() > 1)
+    queries = job.start(random_draws(spark, word_ids=2, per_second=50))
+    wait_until(queries, lambda: job.totals.exists() and job.result().count() > 1)
     assert {row.word for row in job.result().collect()} == {"zero", "one"}

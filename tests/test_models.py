@@ -46,7 +46,8 @@ def test_battery_model_is_the_least_squares_fit(spark, tables):
     for plate in set(plates[~is_past]):
         own = (plates == plate) & ~is_past
         error = actual[own] - predicted[own]
-        means = {"avg_actual": actual[own].mean(), "avg_expected": predicted[own].mean(), "rmse": (error**2).mean() ** 0.5}
+        means = {"avg_actual": actual[own].mean(), "avg_expected": predicted[own].mean()}
+        means["rmse"] = (error**2).mean() ** 0.5
         expected.append({"license_plate": plate, "examples": len(error), "runs_hot": bool(error.mean() > 5), **means})
     assert expected
     assert_same_rows(models.battery_temperature_model(spark, tables), expected)
@@ -99,7 +100,8 @@ def test_engine_light_risk_is_as_good_as_the_engine_status_on_later_trips(spark,
                   GROUP BY ALL) t
             WHERE trip_start >= '2025-10-21' ORDER BY 1, 2""",
     )
-    scored = rows_of(models.engine_light_risk(spark, tables, workspace.output.path).orderBy("license_plate", "trip_start"))
+    result = models.engine_light_risk(spark, tables, workspace.output.path)
+    scored = rows_of(result.orderBy("license_plate", "trip_start"))
 
     risks, baseline = [row.pop("risk") for row in scored], [row.pop("status_score") for row in trips]
     assert scored == trips
@@ -159,9 +161,8 @@ def test_crossing_lines_are_told_apart(spark, tmp_path, workspace):
                 latitude, longitude = (axis + offset + rng.uniform(-0.00008, 0.00008) for axis in stop)
                 metrics = {"gps": {"latitude": latitude, "longitude": longitude}, "speed": speed, "num_psg": place}
                 time = TRAINING_CUTOFF + timedelta(seconds=30 * (4 * place + step))
-                readings.append(
-                    dict(reading_id=len(readings), license_plate=f"BUS{trip}", reading_time=time, collected_metrics=metrics)
-                )
+                reading = {"license_plate": f"BUS{trip}", "reading_time": time, "collected_metrics": metrics}
+                readings.append(reading | {"reading_id": len(readings)})
     write_table(tmp_path, "readings", readings)
 
     trips = routes.route_discovery(spark, str(tmp_path), workspace.output.path).collect()
@@ -169,4 +170,5 @@ def test_crossing_lines_are_told_apart(spark, tmp_path, workspace):
     assert {(row.stops_served, row.line_stops) for row in trips} == {(4, 7)}
     names = {row.line_id: truth[row.license_plate] for row in trips}
     for stop in SnapshotTable(workspace.output / "line_stops").read().collect():
-        assert min(brute_force.metres((stop.latitude, stop.longitude), real) for real in lines[names[stop.line_id]]) < 15
+        learned = (stop.latitude, stop.longitude)
+        assert min(brute_force.metres(learned, real) for real in lines[names[stop.line_id]]) < 15

@@ -56,7 +56,8 @@ def test_scans_do_not_depend_on_the_slices(spark, series, slice_width):
     expected = []
     for _, group in groupby(series, key=lambda row: row["key"]):
         rows = list(group)
-        starts = [rows[0]["at"]] + [b["at"] for a, b in pairwise(rows) if a["value"] != b["value"] or b["at"] - a["at"] > 3]
+        starts = [rows[0]["at"]]
+        starts += [b["at"] for a, b in pairwise(rows) if a["value"] != b["value"] or b["at"] - a["at"] > 3]
         for place, row in enumerate(rows):
             earlier = [other["value"] for other in rows[:place] if other["value"] is not None]
             later = [other["value"] for other in rows[place + 1 :] if other["value"] is not None]
@@ -101,7 +102,8 @@ def test_neighbours_are_found_across_slices(spark, series, slice_width):
 def test_trailing_aggregates_include_both_ends(spark, series):
     rows = spark.createDataFrame(series, "key string, at long, value long")
     moments = [("hot", at) for at in range(-110, 220, 3)] + [("absent", 0)]
-    found = trailing_aggregates(spark.createDataFrame(moments * 2, "key string, at long"), rows, "key", "at", 10, {"value": F.sum})
+    repeated_moments = spark.createDataFrame(moments * 2, "key string, at long")
+    found = trailing_aggregates(repeated_moments, rows, "key", "at", 10, {"value": F.sum})
 
     expected = []
     for key, at in moments:
@@ -126,7 +128,8 @@ def test_components_of_a_chain_a_star_and_scraps(spark, task_edges):
     edges += [tuple(rng.sample(range(-90, -1), 2)) for _ in range(40)]
     found = connected_components(spark.createDataFrame(edges, "source long, target long"), task_edges)
 
-    assert brute_force.grouped(found.collect()) == brute_force.components({node for edge in edges for node in edge}, edges)
+    nodes = {node for edge in edges for node in edge}
+    assert brute_force.grouped(found.collect()) == brute_force.components(nodes, edges)
 
 
 def test_shortest_paths_cross_tiles_back_and_forth(spark):
@@ -146,9 +149,10 @@ def test_shortest_paths_cross_tiles_back_and_forth(spark):
 def scattered_sites(count: int) -> list[tuple]:
     """Sites in a town, across the date line and around the north pole."""
     rng = random.Random(count)
+    areas = [(44.5, 11.3, 0.03), (0.0, 179.99, 0.01), (0.0, -179.99, 0.01), (89.98, 0, 180)]
     return [
         (latitude + rng.uniform(-0.02, 0.02), longitude + rng.uniform(-spread, spread), rng.randint(-150, 150))
-        for latitude, longitude, spread in [(44.5, 11.3, 0.03), (0.0, 179.99, 0.01), (0.0, -179.99, 0.01), (89.98, 0, 180)]
+        for latitude, longitude, spread in areas
         for _ in range(count)
     ]
 

@@ -37,13 +37,14 @@ def test_a_scan_computes_its_input_once(spark, tables, report):
 
 
 def test_one_bus_is_spread_over_many_tasks(spark):
-    slices, step_us = 400, int(BUS_HISTORY.slice_width) // 2000
-    history = spark.range(0, slices * 2000).select(F.lit("HOT").alias("license_plate"), (F.col("id") * step_us).alias("time_us"))
-    labelled = with_trips(history.withColumn("ballast", F.xxhash64("time_us")))
+    reports, step_us = 800_000, int(BUS_HISTORY.slice_width) // 2000
+    # The ballast keeps adaptive execution from merging what would be tiny tasks.
+    columns = ("'HOT' as license_plate", f"id * {step_us} as time_us", "xxhash64(id) as ballast")
+    history = spark.range(reports).selectExpr(*columns)
 
-    tasks = labelled.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("trip_start_us").alias("start")).collect()
-    assert max(task.rows for task in tasks) <= slices * 2000 * 0.6
-    assert {task.start for task in tasks} == {0}
+    per_task = with_trips(history).groupBy(F.spark_partition_id(), "trip_start_us").count().collect()
+    assert max(task["count"] for task in per_task) <= 0.3 * reports
+    assert {task.trip_start_us for task in per_task} == {0}
 
 
 def test_only_the_needed_metrics_are_read(spark, tables, capsys):
@@ -53,7 +54,8 @@ def test_only_the_needed_metrics_are_read(spark, tables, capsys):
 
 
 def test_topic_and_id_filters_reach_the_files(spark, tables, capsys):
-    assert "StringStartsWith(topic,fleet.processing.autobus.data.)" in scans(delays.ingest_lag_quantiles(spark, tables), capsys)
+    lags = delays.ingest_lag_quantiles(spark, tables)
+    assert "StringStartsWith(topic,fleet.processing.autobus.data.)" in scans(lags, capsys)
     assert "EqualTo(contact_id,1)" in scans(contacts.contact_update_by_id(spark, tables), capsys)
 
 

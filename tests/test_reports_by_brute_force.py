@@ -113,7 +113,8 @@ def test_metric_quantiles_hold_their_ranks(spark, tables):
 
 def test_lag_quantiles_hold_their_ranks(spark, tables):
     lags = defaultdict(list)
-    for record in sql_rows(tables, f"SELECT topic, broker_time, epoch_ms(broker_time) - event_ms AS lag FROM {TELEMETRY}"):
+    records = sql_rows(tables, f"SELECT topic, broker_time, epoch_ms(broker_time) - event_ms AS lag FROM {TELEMETRY}")
+    for record in records:
         lags[record["topic"], record["broker_time"].replace(minute=0, second=0, microsecond=0)].append(record["lag"])
 
     rows = {(row["topic"], row["hour_start"]): row for row in rows_of(delays.ingest_lag_quantiles(spark, tables))}
@@ -139,7 +140,8 @@ def test_bus_estimates_per_cell_are_close(spark, samples):
 
 
 def test_failure_outlook_step_by_step(spark, tables):
-    steps = Counter(tuple(row.values()) for row in sql_rows(tables, f"SELECT component, status_before, status FROM {STATUS_STEPS}"))
+    observed = sql_rows(tables, f"SELECT component, status_before, status FROM {STATUS_STEPS}")
+    steps = Counter(tuple(row.values()) for row in observed)
     expected = []
     for component in ("engine", "brake"):
         totals = {status: sum(steps[component, status, after] for after in STATUS_SCALE) for status in STATUS_SCALE}

@@ -11,6 +11,7 @@ from buspulse.sources.folders import Location, check_locations, work_folder
 from buspulse.sources.outputs import AppendTable, RevisionTable, SnapshotTable
 from buspulse.sources.tables import read_table
 from buspulse.sources.topics import KafkaTopics, from_kafka, to_kafka
+from buspulse.streaming.job import Workspace
 from tests.awkward import write_table
 from tests.comparing import assert_matches_sql, table_rows
 from tests.records import ORIGIN
@@ -75,6 +76,12 @@ def test_locations_are_checked(spark, tmp_path):
         check_locations(root / "in", root / "out", root / "in" / "checkpoint")
 
 
+def test_an_output_is_not_reused_with_a_new_checkpoint(workspace, rows):
+    AppendTable(workspace.output / "log").append(rows(("a", 1)), batch_id=0)
+    with pytest.raises(ValueError, match="not empty"):
+        Workspace(workspace.output, workspace.checkpoint)
+
+
 def test_work_folders_lie_in_the_shared_folder(spark):
     folder = work_folder(spark)
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -88,6 +95,7 @@ def test_kafka_options_name_the_topics_of_a_family(spark):
         "subscribe": f"fleet.alarm.autobus.enginelight,fleet.alarm.autobus.panicbutton,{STORAGE_TOPIC}",
         "startingOffsets": "latest",
         "includeHeaders": "true",
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
         "maxOffsetsPerTrigger": "500",
     }
 
@@ -99,7 +107,8 @@ def test_bad_broker_addresses_are_refused(spark, brokers):
 
 
 def test_kafka_rows_become_records_and_back(spark):
-    places = [(topic, partition, offset) for offset in (0, 1) for topic in (STORAGE_TOPIC, ALARM_TOPICS + "panicbutton") for partition in (0, 1)]
+    topics = (STORAGE_TOPIC, ALARM_TOPICS + "panicbutton")
+    places = [(topic, partition, offset) for offset in (0, 1) for topic in topics for partition in (0, 1)]
     messages = spark.createDataFrame(
         [(*place, ORIGIN, '{"è": 1}'.encode(), [("content-encoding", b"JSON")]) for place in places],
         "topic string, partition int, offset long, timestamp timestamp, value binary, "
@@ -110,7 +119,7 @@ def test_kafka_rows_become_records_and_back(spark):
     ids = [row.record_id for row in records.collect()]
     assert len(set(ids)) == len(places) and max(ids[:4]) < min(ids[4:])
     sent = to_kafka(records).first()
-    assert (sent.topic, sent.key, sent.value, sent.headers[0].key) == (STORAGE_TOPIC, "0", '{"è": 1}', "content-encoding")
+    assert tuple(sent) == (STORAGE_TOPIC, "0", '{"è": 1}', [("content-encoding", b"JSON")])
 
 
 def test_a_second_quarantine_run_adds_no_copies(spark, tables, workspace):
@@ -126,14 +135,16 @@ def test_archive_merge_resumes_and_leaves_other_dates_alone(spark, tables, works
     interrupted.merge_log(records.where(F.col("broker_time") < ORIGIN))
     files_before = set(interrupted.readings.read().inputFiles())
 
-    assert_matches_sql(archive.archive_merge(spark, tables, workspace.output.path), tables, archive_sql.ARCHIVE_MERGE_SQL)
+    merged = archive.archive_merge(spark, tables, workspace.output.path)
+    assert_matches_sql(merged, tables, archive_sql.ARCHIVE_MERGE_SQL)
     files_after = set(interrupted.readings.read().inputFiles())
     assert files_before < files_after
     assert not any("reading_date=2025-10-1" in file for file in files_after - files_before)
 
 
 def test_loading_increments_again_and_cut_elsewhere_changes_nothing(spark, tables, workspace):
-    archive.MinuteRollup(workspace.output / "minutes").load(read_table(spark, tables, "readings").where("reading_id < 1400000"))
+    first_increment = read_table(spark, tables, "readings").where("reading_id < 1400000")
+    archive.MinuteRollup(workspace.output / "minutes").load(first_increment)
     again = archive.minute_rollup_refresh(spark, tables, workspace.output.path, increments=3)
     assert_matches_sql(again, tables, archive_sql.MINUTE_ROLLUP_SQL)
 
@@ -154,7 +165,8 @@ def test_backfill_replaces_only_the_dates_it_covers(spark, tmp_path, workspace):
 
 def test_every_reading_is_either_valid_or_faulty(spark, tables, workspace):
     faults = quality.range_check(spark, tables, workspace.output.path)
-    valid, faulty = (content(SnapshotTable(workspace.output / name).read().select("reading_id")) for name in ("valid", "faulty"))
+    stored = [SnapshotTable(workspace.output / name).read() for name in ("valid", "faulty")]
+    valid, faulty = (content(table.select("reading_id")) for table in stored)
     assert sorted(valid + faulty) == sorted((row["reading_id"],) for row in table_rows(tables, "readings"))
     assert faulty == content(faults.select("reading_id").distinct())
 
