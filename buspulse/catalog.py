@@ -83,6 +83,7 @@ _REPORTS = (
     broker_log.payload_field_census,
     broker_log.payload_quarantine,
     broker_log.telemetry_parse,
+    broker_log.topic_copy_check,
     condition.fleet_health_rollup,
     condition.metric_quantiles,
     condition.status_failure_outlook,
@@ -91,6 +92,7 @@ _REPORTS = (
     contacts.contact_country_filter,
     contacts.contact_tel_update,
     contacts.contact_update_by_id,
+    delays.fast_bus_clocks,
     delays.ingest_lag_quantiles,
     delays.late_record_drops,
     delays.watermark_trace,

@@ -21,10 +21,10 @@ from buspulse.thresholds import ALARMS, DEFAULT_THRESHOLDS, Thresholds
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Unusable limits and locations end it with a usage error before anything is read."""
-    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("buspulse").setLevel(logging.INFO)
     parser = _parser()
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("buspulse").setLevel(logging.DEBUG if args.echo else logging.INFO)
     try:
         options = {}
         if "tyre_limit" in args:
@@ -37,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _prepare_job(spark: SparkSession, args: argparse.Namespace, options: dict) -> Callable[[], None]:
-    workspace = Workspace(Location(spark, args.output), Location(spark, args.checkpoint), args.interval, args.echo)
+    workspace = Workspace(Location(spark, args.output), Location(spark, args.checkpoint), args.interval)
     check_locations(Location(spark, args.input) if args.input else None, workspace.output, workspace.checkpoint)
     if getattr(args, "publish_to", None):
         options["topics"] = KafkaTopics(spark, args.publish_to)
@@ -76,6 +76,7 @@ def _prepare_word_count(spark: SparkSession, args: argparse.Namespace, options:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="buspulse", description="Analytics for the telemetry of a bus fleet.")
     parser.add_argument("--cores", type=int, help="run on this many local cores instead of what spark-submit provides")
+    parser.add_argument("--echo", action="store_true", help="show the first rows of every batch that is written")
     commands = parser.add_subparsers(dest="command", required=True)
 
     jobs = commands.add_parser("stream", help="run a streaming job")
@@ -123,7 +124,6 @@ def _add_job_arguments(parser: argparse.ArgumentParser, job: type[StreamJob]) ->
     parser.add_argument("--start-at", choices=START_POSITIONS, default="earliest", help="where the first run begins")
     parser.add_argument("--interval", help='keep running with a batch every so often, such as "5 seconds"')
     parser.add_argument("--batch-size", type=int, help="the most files, or Kafka records, in one batch")
-    parser.add_argument("--echo", action="store_true", help="print the first rows of every batch")
     if _takes(job, "topics"):
         parser.add_argument("--publish-to", nargs="+", metavar="HOST:PORT", help="publish to Kafka instead of folders")
     if _takes(job, "dictionary"):

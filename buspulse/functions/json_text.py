@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from buspulse.schemas import field_types
+
 _OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flawed')"
 _DECIMAL_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
@@ -24,19 +26,25 @@ def decode_json(rows: DataFrame, text_column: str, schema: StructType, quotable:
     # The parser steps over syntax errors as it does over wrong types. In the rare case that it met
     # either, a second pass that converts nothing tells them apart.
     is_closed = f"if(_frame.flawed is null, _frame.closed, from_json({framed}, 'closed boolean', {_OPTIONS}).closed)"
-    body = f"if(size(_frame.values) = 1 and {is_closed}, _frame.values[0], null)"
-    fields = ", ".join(f"'{field.name}', {_checked('_body', field, quotable)}" for field in schema)
+    body = "get(_frame.values, 0)"
+    is_object = f"size(_frame.values) = 1 and {body} is not null and {is_closed}"
+    fields = ", ".join(f"'{field.name}', {_checked(body, field, quotable)}" for field in schema)
     # One-row generators keep Catalyst from copying the parser into every filter on a decoded field.
     return (
         rows.selectExpr("*", f"explode(array(from_json({framed}, '{frame}', {_OPTIONS}))) as _frame")
-        .selectExpr("* except (_frame)", f"{body} as _body")
-        .selectExpr("* except (_body)", f"inline(array(named_struct('is_object', _body is not null, {fields})))")
+        .selectExpr("* except (_frame)", f"if({is_object}, named_struct({fields}, '_found', true), null) as _fields")
+        .selectExpr("* except (_fields)", "inline(array(_fields))")
+        .selectExpr("* except (_found)", "_found is not null as is_object")
     )
 
 
-def has_unknown_member(json_object: Column, schema: StructType) -> Column:
-    """Whether the text of a JSON object uses a member name that occurs nowhere in ``schema``."""
-    return json_object.rlike(rf'[{{,]\s*+"(?!(?:{"|".join(sorted(_names(schema)))})")[^"]*+"\s*+:')
+def is_fully_decoded(text_column: str, schema: StructType) -> Column:
+    """After ``decode_json``: true only if every member of the text, at any depth, has become a value.
+
+    Each member has a colon, so it is enough to count those. A null, or a colon in a string, gives false.
+    """
+    colons = f"octet_length(`{text_column}`) - octet_length(replace(`{text_column}`, ':'))"
+    return F.expr(f"{colons} = " + " + ".join(f"int({path} is not null)" for path in field_types(schema)))
 
 
 def with_member(json_object: Column, name: str, number: Column) -> Column:
@@ -46,11 +54,6 @@ def with_member(json_object: Column, name: str, number: Column) -> Column:
     return F.to_json(F.transform_values(members, lambda key, old: F.when(key == name, replacement).otherwise(old)))
 
 
-def _names(schema: StructType) -> set[str]:
-    sections = [field.dataType for field in schema if isinstance(field.dataType, StructType)]
-    return set(schema.names).union(*map(_names, sections))
-
-
 def _needs_check(field: StructField, quotable: Collection[str]) -> bool:
     """``from_json`` is strict about numbers and booleans, but turns any value into a string."""
     if isinstance(field.dataType, StructType):

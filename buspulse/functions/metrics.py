@@ -4,11 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import NumericType
 
 from buspulse.fleet import FAILING_STATUSES, FULL_LEVELS, POWERTRAINS, STATUS_SCALE, VALID_RANGES
-from buspulse.schemas import METRICS
+from buspulse.schemas import METRICS, field_types
 
+NUMERIC_METRICS = [path for path, kind in field_types(METRICS).items() if isinstance(kind, NumericType)]
 # Metrics that every powertrain section reports for itself.
 SECTION_METRICS = ("battery_level", "battery_temperature", "fuel_level", "fuel_consumption")
 
@@ -30,17 +31,6 @@ def metrics(*paths: str) -> dict[str, Column]:
     return {path.rpartition(".")[2]: metric(path) for path in paths}
 
 
-def numeric_paths(schema: StructType = METRICS) -> list[str]:
-    """The dotted path of every numeric field."""
-    paths = []
-    for field in schema:
-        if isinstance(field.dataType, StructType):
-            paths += [f"{field.name}.{path}" for path in numeric_paths(field.dataType)]
-        elif isinstance(field.dataType, NumericType):
-            paths.append(field.name)
-    return paths
-
-
 def in_range(path: str) -> Column:
     return metric(path).between(*VALID_RANGES[path])
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buspulse.fleet import BATTERY_POWERTRAINS, CRITICAL_EVENT_TYPES
-from buspulse.functions.json_text import has_unknown_member
+from buspulse.functions.json_text import is_fully_decoded
 from buspulse.functions.times import epoch_instant, epoch_ms, instant_of_ms, utc_date
 from buspulse.functions.topics import collection_name
 from buspulse.operators.payloads import decode_events, event_fault, summary_fault
@@ -21,7 +21,7 @@ def classify(records: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
     """Decode records and add their ``kind``, and as ``fault`` the reason why they cannot be stored.
 
     The payload's type decides the kind, whatever the topic. A kind outside ``kinds`` is a fault. The
-    raw ``payload`` is kept only where it is still needed: with a fault, or with fields beyond the schema.
+    raw ``payload`` is kept only where it is still needed: with a fault, or if decoding lost something.
     """
     payload_type, kind = F.col("type"), F.col("kind")
     kind_of_type = (
@@ -36,7 +36,7 @@ def classify(records: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
         .when(kind == ALARM, _alarm_fault())
         .otherwise(_window_fault())
     )
-    is_needed = F.col("fault").isNotNull() | has_unknown_member(F.col("payload"), FLEET_PAYLOAD)
+    is_needed = F.col("fault").isNotNull() | ~is_fully_decoded("payload", FLEET_PAYLOAD)
     return (
         decode_events(records.drop("headers"), *FLEET_PAYLOAD.names)
         .withColumn("kind", kind_of_type)
@@ -49,8 +49,8 @@ def to_documents(classified: DataFrame) -> DataFrame:
     """The documents of the records without a fault.
 
     Every document has a ``timestamp`` and ``metadata``: the event type of an alarm, or else the plate.
-    The sections of the other two kinds are null. ``original`` is the text of a message with fields that
-    have no column, so that nothing is lost when the firmware changes.
+    The sections of the other two kinds are null. ``original`` is the text of a message with unknown or
+    mistyped fields, so that nothing is lost when the firmware changes.
     """
     is_telemetry, is_alarm, is_window = (F.col("kind") == kind for kind in KINDS)
     window_end = instant_of_ms(F.col("window_end"))

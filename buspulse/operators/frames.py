@@ -7,8 +7,9 @@ from buspulse.fleet import DASHBOARD_TOPIC
 from buspulse.functions.text import decimal_text
 from buspulse.functions.times import instant_of_ms, local_time_text
 from buspulse.functions.topics import on_topics
-from buspulse.operators.ordered import RunCount, RunNumber, Scan, SlicedOrder, on_change
+from buspulse.operators.ordered import SlicedOrder
 from buspulse.operators.payloads import decode_summaries, is_complete
+from buspulse.operators.scans import RunCount, RunNumber, Scan, on_change
 from buspulse.schemas import SUMMARY_PAYLOAD
 
 # What an alarm cell shows when its flag is on and when it is off.

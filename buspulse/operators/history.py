@@ -7,8 +7,9 @@ from buspulse.fleet import COMPONENTS, MAX_PAUSE_SECONDS
 from buspulse.functions.geo import is_fix, position
 from buspulse.functions.metrics import metrics, status_level
 from buspulse.functions.times import MINUTE_US, SECOND_US
-from buspulse.operators.ordered import RunStart, Scan, SlicedOrder, on_gap
+from buspulse.operators.ordered import SlicedOrder
 from buspulse.operators.rows import first_per_key, named, spread
+from buspulse.operators.scans import RunStart, Scan, on_gap
 
 MAX_PAUSE_US = MAX_PAUSE_SECONDS * SECOND_US
 PAUSE = on_gap("time_us", MAX_PAUSE_US)

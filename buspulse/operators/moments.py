@@ -29,11 +29,19 @@ def is_singular(covariances: np.ndarray) -> bool:
 
 
 def linear(columns: Sequence[str], weights: Sequence[float], intercept: float) -> Column:
-    terms = [f"{float(weight)!r}D * {name}" for name, weight in zip(columns, weights, strict=True) if weight]
+    terms = [f"{float(weight)!r}D * {name}" for name, weight in zip(columns, weights, strict=True)]
     return F.expr(" + ".join([*terms, f"{float(intercept)!r}D"]))
 
 
-def squared_mahalanobis(columns: Sequence[str], means: np.ndarray, covariances: np.ndarray) -> Column:
-    whitening = np.linalg.inv(np.linalg.cholesky(covariances))
-    deviations = [linear(columns, weights, -weights @ means) for weights in whitening]
-    return sum(deviation * deviation for deviation in deviations)
+def whitening(covariances: np.ndarray) -> list[list[float]]:
+    """The lower triangular matrix that turns deviations from the mean into uncorrelated ones of variance 1."""
+    return np.linalg.inv(np.linalg.cholesky(covariances)).tolist()
+
+
+def squared_mahalanobis(columns: Sequence[str]) -> Column:
+    """The squared distance of ``columns`` from the vector in the column ``means``, under the one in ``whitening``."""
+    whitened = [
+        " + ".join(f"whitening[{i}][{j}] * ({name} - means[{j}])" for j, name in enumerate(columns[: i + 1]))
+        for i in range(len(columns))
+    ]
+    return F.expr(" + ".join(f"pow({deviation}, 2)" for deviation in whitened))

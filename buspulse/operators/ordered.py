@@ -1,298 +1,131 @@
-"""Order-dependent columns that stay parallel when one key holds most of the rows.
+"""Order-dependent results that stay parallel when one key holds most of the rows.
 
 ``Window.partitionBy(key)`` sends all rows of a key to one task. A ``SlicedOrder`` cuts a key's rows
-into slices along the order instead. The window runs inside each slice, and only a one-row summary
-per slice meets the other slices of its key. The results are those of the uncut window.
+into slices along the order instead. The window runs inside each slice, and only a row or two per
+slice meet the other slices of their key. The results are those of the uncut window.
 """
 
-from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-_SLICE = "_slice"
-
-Values = Mapping[str, Column]
-
-
-class Scan(ABC):
-    """A column that depends on other rows of a sequence, split into its work within and across slices."""
-
-    @abstractmethod
-    def within(self, rows: WindowSpec) -> Column:
-        """The value as far as the row's own slice tells."""
-
-    @abstractmethod
-    def summary(self, within: Column, order: Column) -> Values:
-        """The aggregates of a slice that other slices need."""
-
-    @abstractmethod
-    def across(self, summary: Values, slices: WindowSpec) -> Column:
-        """What the other slices contribute to every row of a slice."""
-
-    def combine(self, within: Column, across: Column) -> Column:
-        return F.coalesce(within, across)
-
-
-class _ValueScan(Scan):
-    def __init__(self, value: Column | str) -> None:
-        self.value = F.col(value) if isinstance(value, str) else value
-
-
-class LastBefore(_ValueScan):
-    """The nearest non-null value among the earlier rows."""
-
-    def within(self, rows):
-        return _nearest("lag", self.value).over(rows)
-
-    def summary(self, within, order):
-        return {"last": F.max_by(self.value, F.when(self.value.isNotNull(), order))}
-
-    def across(self, summary, slices):
-        return _nearest("lag", summary["last"]).over(slices)
-
-
-class FirstAfter(_ValueScan):
-    """The nearest non-null value among the later rows."""
-
-    def within(self, rows):
-        return _nearest("lead", self.value).over(rows)
-
-    def summary(self, within, order):
-        return {"first": F.min_by(self.value, F.when(self.value.isNotNull(), order))}
-
-    def across(self, summary, slices):
-        return _nearest("lead", summary["first"]).over(slices)
-
-
-class MaxBefore(_ValueScan):
-    """The greatest value among the earlier rows; null if there is none."""
-
-    def within(self, rows):
-        return F.max(self.value).over(_earlier(rows))
-
-    def summary(self, within, order):
-        return {"max": F.max(self.value)}
-
-    def across(self, summary, slices):
-        return F.max(summary["max"]).over(_earlier(slices))
-
-    def combine(self, within, across):
-        return F.greatest(within, across)
-
-
-class RunningSum(_ValueScan):
-    """The sum of a value that is never null, up to and including the row."""
-
-    def within(self, rows):
-        return F.sum(self.value).over(_so_far(rows))
-
-    def summary(self, within, order):
-        return {"sum": F.sum(self.value)}
-
-    def across(self, summary, slices):
-        return F.sum(summary["sum"]).over(_earlier(slices))
-
-    def combine(self, within, across):
-        return within + F.coalesce(across, F.lit(0))
-
-
-@dataclass(frozen=True)
-class Break:
-    """Where a run of rows ends: a test on the ``columns`` of two successive rows. Combine with ``|``."""
-
-    columns: tuple[str, ...]
-    between: Callable[[Values, Values], Column]
-
-    def __or__(self, other: "Break") -> "Break":
-        return Break(
-            tuple(dict.fromkeys(self.columns + other.columns)),
-            lambda before, after: self.between(before, after) | other.between(before, after),
-        )
-
-    def opens_run(self, rows: WindowSpec) -> Column:
-        """Whether a break precedes the row. False for the first row of a slice, which cannot tell."""
-        before, after = _shifted(self.columns, rows, -1), _shifted(self.columns, rows, 0)
-        return (F.row_number().over(rows) > 1) & self.between(before, after)
-
-
-def on_change(*columns: str) -> Break:
-    """A run ends where one of ``columns`` changes. Null equals null."""
-    return Break(columns, lambda before, after: reduce(or_, [~before[c].eqNullSafe(after[c]) for c in columns]))
-
-
-def on_gap(column: str, limit: int) -> Break:
-    """A run ends where ``column`` rises by more than ``limit``."""
-    return Break((column,), lambda before, after: after[column] - before[column] > limit)
-
-
-class _RunScan(Scan):
-    def __init__(self, breaks: Break) -> None:
-        self.breaks = breaks
-
-    def summary(self, within, order):
-        firsts = {f"first_{name}": F.min_by(name, order) for name in self.breaks.columns}
-        lasts = {f"last_{name}": F.max_by(name, order) for name in self.breaks.columns}
-        return {"within": F.max(within), **firsts, **lasts}
-
-    def _slice_opens_run(self, summary: Values, slices: WindowSpec) -> Column:
-        before = {name: F.lag(summary[f"last_{name}"]).over(slices) for name in self.breaks.columns}
-        after = {name: summary[f"first_{name}"] for name in self.breaks.columns}
-        return (F.row_number().over(slices) == 1) | self.breaks.between(before, after)
-
-
-class RunNumber(_RunScan):
-    """The number of the row's run, from 1."""
-
-    def within(self, rows):
-        return F.count_if(self.breaks.opens_run(rows)).over(_so_far(rows))
-
-    def across(self, summary, slices):
-        return F.sum(self._runs_opened(summary, slices)).over(_so_far(slices)) - summary["within"]
+from buspulse.operators.rows import named
+from buspulse.operators.scans import Break, Scan, so_far
 
-    def combine(self, within, across):
-        return within + across
-
-    def _runs_opened(self, summary: Values, slices: WindowSpec) -> Column:
-        return self._slice_opens_run(summary, slices).cast("int") + summary["within"]
-
-
-class RunCount(RunNumber):
-    """The number of runs that the row's key has in all."""
-
-    def across(self, summary, slices):
-        everything = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return F.sum(self._runs_opened(summary, slices)).over(everything)
-
-    def combine(self, within, across):
-        return across
-
-
-class RunStart(_RunScan):
-    """The value of the leading order column ``position`` in the first row of the row's run."""
-
-    def __init__(self, position: str, breaks: Break) -> None:
-        super().__init__(breaks)
-        self.position = F.col(position)
-
-    def within(self, rows):
-        return F.max(F.when(self.breaks.opens_run(rows), self.position)).over(_so_far(rows))
-
-    def summary(self, within, order):
-        return {**super().summary(within, order), "start": F.min(self.position)}
-
-    def across(self, summary, slices):
-        opening = F.when(self._slice_opens_run(summary, slices), summary["start"])
-        return F.greatest(F.max(opening).over(_so_far(slices)), F.max(summary["within"]).over(_earlier(slices)))
+_SLICE = "_slice"
 
 
 @dataclass(frozen=True)
 class SlicedOrder:
     """The rows of each key in a total order.
 
-    Neither ``keys`` nor ``order`` may hold nulls. The first order column is a number, and a slice
-    spans ``slice_width`` of it. Narrower slices spread a hot key over more tasks, at the price of
-    more summaries.
+    Neither ``keys`` nor ``order`` may hold nulls. The first order column is a number, the *position*,
+    and a slice spans ``slice_width`` of it. Narrower slices spread a hot key over more tasks, at the
+    price of more summaries.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     slice_width: float
 
+    @property
+    def position(self) -> str:
+        return self.order[0]
+
     def per(self, *more_keys: str) -> "SlicedOrder":
         """The same order, separately for each value of ``more_keys``."""
         return replace(self, keys=self.keys + more_keys)
 
+    def with_previous(self, rows: DataFrame, *columns: str, within: int) -> DataFrame:
+        """Add ``previous_<column>`` for ``columns`` and for the position.
+
+        They come from the preceding row if that is at most ``within`` earlier, and are null otherwise.
+        The end of each slice is copied into the next one, so neither summaries nor a join are needed.
+        """
+        return self._with_neighbour(rows, columns, within, "previous", lag=1)
+
+    def with_next(self, rows: DataFrame, *columns: str, within: int) -> DataFrame:
+        """Like ``with_previous``, but add ``next_<column>`` from the following row."""
+        return self._with_neighbour(rows, columns, within, "next", lag=-1)
+
     def scan(self, rows: DataFrame, **columns: Scan) -> DataFrame:
-        """Add ``columns``, which may look any distance along the sequence. The rows are shuffled once."""
-        slice_keys = [*self.keys, _SLICE]
-        in_slice = Window.partitionBy(*slice_keys).orderBy(*self.order)
+        """Add ``columns``, which may look any distance along the order. The rows are shuffled once."""
         among_slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        order = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
-
-        within, aggregates, across, combined = {}, [], [], {}
+        order = F.struct(*self.order) if len(self.order) > 1 else F.col(self.position)
+        within, summaries, across, combined = {}, {}, {}, {}
         for name, scan in columns.items():
             own, others = f"_within_{name}", f"_across_{name}"
-            summary = scan.summary(F.col(own), order)
-            within[own] = scan.within(in_slice)
-            aggregates += [aggregate.alias(f"_{name}_{part}") for part, aggregate in summary.items()]
-            summarised = {part: F.col(f"_{name}_{part}") for part in summary}
-            across.append(scan.across(summarised, among_slices).alias(others))
+            parts = scan.summary(F.col(own), order)
+            within[own] = scan.within(self._in_slice())
+            summaries |= {f"_{name}_{part}": aggregate for part, aggregate in parts.items()}
+            across[others] = scan.across({part: F.col(f"_{name}_{part}") for part in parts}, among_slices)
             combined[name] = scan.combine(F.col(own), F.col(others))
 
-        local = self._sliced(rows).withColumns(within)
-        carried = local.groupBy(*slice_keys).agg(*aggregates).select(*slice_keys, *across)
+        slice_keys = [*self.keys, _SLICE]
+        local = self._shuffled_once(rows).withColumns(within)
+        carried = local.groupBy(*slice_keys).agg(*named(**summaries)).select(*slice_keys, *named(**across))
         # The rows are partitioned and sorted by slice already, so a merge join leaves them in place.
-        joined = local.join(carried.hint("merge"), slice_keys)
-        return joined.select(*rows.columns, *[column.alias(name) for name, column in combined.items()])
+        return local.join(carried.hint("merge"), slice_keys).select(*rows.columns, *named(**combined))
 
     def runs(self, rows: DataFrame, breaks: Break, min_length: int = 1, **merges: Callable[[str], Column]) -> DataFrame:
         """One row per run of at least ``min_length`` rows.
 
-        It has the keys, the columns whose change ends a run, the ``length``, and three values of the
-        first order column: ``first``, ``last`` and ``next``, where the following run begins. ``merges``
-        maps further columns to ``sum``, ``min`` or ``max``. Each slice is reduced to pieces of runs,
-        and only its first and last piece meet those of other slices.
-        """
-        position, first, last = self.order[0], F.col("first"), F.col("last")
-        constant = [name for name in breaks.columns if name != position]
-        totals = {"first": F.min, "last": F.max, "length": F.sum, "next": lambda name: F.max_by(name, "last"), **merges}
-        aggregates = [merge(name).alias(name) for name, merge in totals.items()]
+        It has the keys, the columns whose change ends a run, the ``length``, and three positions:
+        ``first``, ``last`` and ``next``, where the following run begins. ``merges`` maps further
+        columns to ``sum``, ``min`` or ``max``.
 
-        in_slice = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
-        here, ahead = _shifted(breaks.columns, in_slice, 0), _shifted(breaks.columns, in_slice, 1)
-        opens = breaks.opens_run(in_slice)
-        as_piece = {"first": F.col(position), "last": F.col(position), "length": F.lit(1)}
-        as_piece |= {"next": F.lead(position).over(in_slice), "_piece": F.count_if(opens).over(_so_far(in_slice))}
-        is_single = opens & as_piece["next"].isNotNull() & breaks.between(here, ahead)
+        Each slice is reduced to pieces of runs. Only its first and last piece can be part of a longer
+        run, so only they leave their slice to be joined up.
+        """
+        constant = [name for name in breaks.columns if name != self.position]
+        totals = named(first=F.min("first"), last=F.max("last"), length=F.sum("length"), next=F.max_by("next", "last"))
+        totals += [merge(name).alias(name) for name, merge in merges.items()]
         at_edge = (F.col("_piece") == 0) | F.col("next").isNull()
+        is_long_enough = F.col("length") >= min_length
+
         pieces = (
-            rows.withColumn(_SLICE, self._slice_of(F.col(position)))
-            .withColumns({**as_piece, "_too_short": is_single & F.lit(min_length > 1)})
-            .where("not _too_short")
+            self._with_piece(rows, breaks, keep_singles=min_length == 1)
             .groupBy(*self.keys, _SLICE, "_piece", *constant)
-            .agg(*aggregates)
-            .where(at_edge | (F.col("length") >= min_length))
+            .agg(*totals)
+            .where(at_edge | is_long_enough)
             .withColumn(_SLICE, F.when(~at_edge, F.col(_SLICE)))
         )
-
-        among_pieces = Window.partitionBy(*self.keys, _SLICE).orderBy("first", "_piece")
-        before = _shifted(constant, among_pieces, -1) | {position: F.lag(last).over(among_pieces)}
-        continues = (F.col("_piece") == 0) & ~breaks.between(before, here | {position: first})
         return (
-            pieces.withColumn("_run", F.count_if(~continues).over(_so_far(among_pieces)))
-            .withColumn("next", F.coalesce("next", F.lead(first).over(among_pieces)))
+            self._with_run(pieces, breaks)
             .groupBy(*self.keys, _SLICE, "_run", *constant)
-            .agg(*aggregates)
-            .where(F.col("length") >= min_length)
+            .agg(*totals)
+            .where(is_long_enough)
             .drop(_SLICE, "_run")
         )
 
-    def with_previous(self, rows: DataFrame, *columns: str, within: int) -> DataFrame:
-        """Add ``previous_<column>`` for ``columns`` and for the first order column.
-
-        They come from the preceding row if that is at most ``within`` earlier, and are null otherwise.
-        The end of each slice is copied into the next one, so neither summaries nor a join are needed.
-        """
-        return self._with_neighbour(rows, columns, within, "previous", offset=1)
-
-    def with_next(self, rows: DataFrame, *columns: str, within: int) -> DataFrame:
-        """Like ``with_previous``, but add ``next_<column>`` from the following row."""
-        return self._with_neighbour(rows, columns, within, "next", offset=-1)
-
-    def _with_neighbour(self, rows: DataFrame, columns: tuple, within: int, prefix: str, offset: int) -> DataFrame:
-        position = F.col(self.order[0])
-        in_slice = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
-        is_near = F.abs(position - F.lag(position, offset).over(in_slice)) <= within
+    def _with_piece(self, rows: DataFrame, breaks: Break, keep_singles: bool) -> DataFrame:
+        """Describe each row as a run of its own, and number the pieces of each slice from 0."""
+        in_slice, position = self._in_slice(), F.col(self.position)
+        opens, following = breaks.opens_run(in_slice), F.lead(position).over(in_slice)
+        columns = {"first": position, "last": position, "length": F.lit(1), "next": following}
+        columns["_piece"] = F.count_if(opens).over(so_far(in_slice))
+        columns["_is_single"] = opens & following.isNotNull() & breaks.closes_run(in_slice)
+        described = rows.withColumn(_SLICE, self._slice_of(position)).withColumns(columns)
+        return described if keep_singles else described.where("not _is_single")
+
+    def _with_run(self, pieces: DataFrame, breaks: Break) -> DataFrame:
+        """Give the first piece of a slice the ``_run`` of the piece before it, unless a break lies between."""
+        in_order = Window.partitionBy(*self.keys, _SLICE).orderBy("first", "_piece")
+        before = {name: F.lag("last" if name == self.position else name).over(in_order) for name in breaks.columns}
+        after = {name: F.col("first" if name == self.position else name) for name in breaks.columns}
+        opens = (F.col("_piece") > 0) | breaks.between(before, after)
+        following = F.coalesce("next", F.lead("first").over(in_order))
+        return pieces.withColumns({"_run": F.count_if(opens).over(so_far(in_order)), "next": following})
+
+    def _with_neighbour(self, rows: DataFrame, columns: tuple, within: int, prefix: str, lag: int) -> DataFrame:
+        in_slice, position = self._in_slice(), F.col(self.position)
+        is_near = F.abs(position - F.lag(position, lag).over(in_slice)) <= within
         neighbour = {
-            f"{prefix}_{name}": F.when(is_near, F.lag(name, offset).over(in_slice))
-            for name in (self.order[0], *columns)
+            f"{prefix}_{name}": F.when(is_near, F.lag(name, lag).over(in_slice)) for name in (self.position, *columns)
         }
-        reached = F.sequence(self._slice_of(position), self._slice_of(position + offset * within))
+        reached = F.sequence(self._slice_of(position), self._slice_of(position + lag * within))
         return (
             rows.withColumn(_SLICE, F.explode(reached))
             .withColumns(neighbour)
@@ -300,30 +133,18 @@ class SlicedOrder:
             .drop(_SLICE)
         )
 
-    def _slice_of(self, position: Column) -> Column:
-        # Declared non-null, or a join on it would add a filter to only one of its two sides.
-        return F.zeroifnull(F.floor(position / self.slice_width))
+    def _shuffled_once(self, rows: DataFrame) -> DataFrame:
+        """The rows by slice, behind a generator at which column pruning and filters stop.
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
+        All that is derived from the result thus reads one and the same shuffle.
+        """
         others = [name for name in rows.columns if name not in self.keys]
-        shuffled = rows.withColumn(_SLICE, self._slice_of(F.col(self.order[0]))).repartition(*self.keys, _SLICE)
-        # Column pruning and filters stop at the generator. Rows and summaries thus read one and the
-        # same shuffle, and the input is computed once.
+        shuffled = rows.withColumn(_SLICE, self._slice_of(F.col(self.position))).repartition(*self.keys, _SLICE)
         return shuffled.select(*self.keys, _SLICE, F.inline(F.array(F.struct(*others))))
 
+    def _in_slice(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
 
-def _shifted(columns: Iterable[str], rows: WindowSpec, ahead: int) -> dict[str, Column]:
-    return {name: F.lead(name, ahead).over(rows) if ahead else F.col(name) for name in columns}
-
-
-def _nearest(direction: str, value: Column) -> Column:
-    """``lag`` or ``lead`` by one row with ``IGNORE NULLS``, which the Python wrappers do not offer."""
-    return F.call_function(direction, value, F.lit(1), F.lit(None), F.lit(True))
-
-
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    def _slice_of(self, position: Column) -> Column:
+        # Declared non-null, or a join on it would add a filter to only one of its two sides.
+        return F.zeroifnull(F.floor(position / self.slice_width))

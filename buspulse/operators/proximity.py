@@ -1,5 +1,6 @@
 """Closeness in place and time. A site is a struct of ``latitude``, ``longitude`` and ``time_us``."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
@@ -74,7 +75,7 @@ def close_clusters(points: DataFrame, reach: Reach) -> DataFrame:
     coordinates = _coordinates(F.col("site"))
     indexes = {axis: F.floor(coordinates[axis] * _CELLS_PER_RADIUS / reach.metres) for axis in AXES}
     period = floor_to(coordinates["t"], reach.micros)
-    gridded = points.withColumns({**coordinates, "cell": F.struct(*named(**indexes, t=period))})
+    gridded = materialize(points.withColumns({**coordinates, "cell": F.struct(*named(**indexes, t=period))}))
 
     cells = materialize(_cell_outlines(gridded))
     members = gridded.join(cells.select("cell", "node"), "cell")
@@ -93,7 +94,7 @@ def _coordinates(place: Column) -> dict[str, Column]:
     return {**cartesian_m(place), "t": place["time_us"]}
 
 
-def _box(low, high) -> Column:
+def _box(low: Callable[[str], Column], high: Callable[[str], Column]) -> Column:
     """A bounding box, from two functions that give a corner's coordinate by name."""
     corners = {
         corner: F.struct(*[bound(name).alias(name) for name in _DIMENSIONS])

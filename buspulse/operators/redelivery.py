@@ -23,7 +23,7 @@ from pyspark.sql.types import ArrayType
 from buspulse.operators.rows import last_per_key
 from buspulse.operators.tasks import ship_with_tasks
 from buspulse.schemas import DOUBLE, INT, LONG, struct_of
-from buspulse.sources.folders import materialize
+from buspulse.sources.folders import Location, materialize
 
 ship_with_tasks(__name__)
 
@@ -45,17 +45,22 @@ class Screening:
 
 
 def screen_redeliveries(
-    messages: DataFrame, memories: DataFrame, capacity: int, chunk_rows: int = CHUNK_ROWS
+    messages: DataFrame, memories: DataFrame, capacity: int, scratch: Location, chunk_rows: int = CHUNK_ROWS
 ) -> Screening:
-    """Take each session's messages in ``message_id`` order, starting from its row in ``memories``."""
+    """Take each session's messages in ``message_id`` order, starting from its row in ``memories``.
+
+    The result is backed by files below ``scratch``.
+    """
     if capacity < 1:
         raise ValueError("a memory must hold at least one packet number")
     messages = messages.select("session_id", *_MESSAGE)
     starts = memories.select("session_id", F.lit(0).cast("bigint").alias("chunk"), "memory")
-    if messages.count() <= chunk_rows:
-        outcomes = materialize(_run_chunks(messages.withColumn("chunk", F.lit(0).cast("bigint")), starts, capacity))
+    if messages.groupBy("session_id").count().where(F.col("count") > chunk_rows).isEmpty():
+        uncut = messages.withColumn("chunk", F.lit(0).cast("bigint"))
+        outcomes = materialize(_run_chunks(uncut, starts, capacity), scratch)
     else:
-        outcomes = _run_until_consistent(materialize(_with_chunk(messages, chunk_rows)), starts, capacity)
+        chunked = materialize(_with_chunk(messages, chunk_rows), scratch)
+        outcomes = _run_until_consistent(chunked, starts, capacity, scratch)
 
     before = memories.withColumn("chunk", F.lit(-1))
     latest = last_per_key(outcomes.select(*before.columns).unionByName(before), ["session_id"], ["chunk"])
@@ -76,16 +81,16 @@ def _with_chunk(messages: DataFrame, chunk_rows: int) -> DataFrame:
     return in_blocks.join(blocks, ["session_id", "block"]).drop("block")
 
 
-def _run_until_consistent(chunked: DataFrame, starts: DataFrame, capacity: int) -> DataFrame:
-    outcomes = materialize(_run_chunks(chunked, starts, capacity))
+def _run_until_consistent(chunked: DataFrame, starts: DataFrame, capacity: int, scratch: Location) -> DataFrame:
+    outcomes = materialize(_run_chunks(chunked, starts, capacity), scratch)
     while True:
         handed_on = outcomes.select("session_id", (F.col("chunk") + 1).alias("chunk"), "memory")
         compared = outcomes.select(*_CHUNK, "assumed").join(handed_on, _CHUNK)
-        stale = materialize(compared.where("assumed != memory").drop("assumed"))
+        stale = materialize(compared.where("assumed != memory").drop("assumed"), scratch)
         if stale.isEmpty():
             return outcomes
         corrected = _run_chunks(chunked.join(stale, _CHUNK, "left_semi"), stale, capacity)
-        outcomes = materialize(outcomes.join(stale, _CHUNK, "left_anti").unionByName(corrected))
+        outcomes = materialize(outcomes.join(stale, _CHUNK, "left_anti").unionByName(corrected), scratch)
 
 
 def _run_chunks(chunked: DataFrame, starts: DataFrame, capacity: int) -> DataFrame:

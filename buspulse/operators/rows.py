@@ -35,6 +35,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions)
 
 
+def computed_once(costly: Column) -> Column:
+    """For ``select``: the column behind a one-row generator, so that Catalyst does not copy it into filters."""
+    return F.explode(F.array(costly))
+
+
 def quantiles(value: Column, **shares: float) -> list[Column]:
     """Aggregates for the named quantiles, from one mergeable sketch whose ranks are off by at most 0.01%."""
     estimates = F.percentile_approx(value, list(shares.values()), _QUANTILE_ACCURACY)

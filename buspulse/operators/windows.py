@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buspulse.functions.times import SECOND_MS, SECOND_US, floor_to
-from buspulse.operators.ordered import MaxBefore, SlicedOrder
+from buspulse.operators.ordered import SlicedOrder
+from buspulse.operators.scans import MaxBefore
 
 # A task of a batch aggregation handles this many successive windows of a key.
 _WINDOWS_PER_SLICE = 720

@@ -15,9 +15,10 @@ from buspulse.operators.health import (
     window_measures,
     with_alarms,
 )
-from buspulse.operators.ordered import RunningSum, SlicedOrder, on_gap
+from buspulse.operators.ordered import SlicedOrder
 from buspulse.operators.payloads import ARRIVAL_ORDER, decode_summaries, is_complete
 from buspulse.operators.rows import all_of, last_per_key, named, spread
+from buspulse.operators.scans import RunningSum, on_gap
 from buspulse.operators.windows import HEALTH_WINDOWS
 from buspulse.sources.folders import output_folder
 from buspulse.sources.outputs import save

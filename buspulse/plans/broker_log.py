@@ -1,41 +1,23 @@
 """Reports on the broker log: what the payloads hold, what is unusable, and where the feed stalled."""
 
-import json
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType
 
-from buspulse.fleet import DASHBOARD_TOPIC, FLEET_TOPICS, PROCESSING_TOPICS, STORAGE_TOPIC
+from buspulse.fleet import DASHBOARD_TOPIC, FLEET_TOPICS, PROCESSING_TOPICS, STORAGE_TOPIC, TELEMETRY_TOPICS
 from buspulse.functions.metrics import metrics, powertrain
 from buspulse.functions.times import SECOND_US
 from buspulse.functions.topics import on_topics
+from buspulse.operators.census import field_census
 from buspulse.operators.frames import PARTITION_LOG, dashboard_summaries, with_frames
 from buspulse.operators.history import MAX_PAUSE_US
-from buspulse.operators.ordered import LastBefore, MaxBefore
 from buspulse.operators.payloads import decode, decode_events, event_fault, rejects, summary_fault
 from buspulse.operators.rows import named
-from buspulse.operators.tasks import ship_with_tasks
-from buspulse.schemas import SUMMARY_PAYLOAD, TEXT, struct_of
+from buspulse.operators.scans import LastBefore, MaxBefore
+from buspulse.schemas import SUMMARY_PAYLOAD
 from buspulse.sources.folders import output_folder
 from buspulse.sources.outputs import AppendTable
 from buspulse.sources.tables import read_table
 
-ship_with_tasks(__name__)
-
-_JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    int: "number",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
-_MEMBERS = ArrayType(struct_of(path=TEXT, json_type=TEXT))
-
 
 def telemetry_parse(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The telemetry of the processing topics as flat typed rows. Corrupt payloads go to ``quarantine``."""
@@ -63,25 +45,27 @@ def payload_quarantine(spark: SparkSession, tables: str, output: str | None = No
 
 
 def payload_field_census(spark: SparkSession, tables: str) -> DataFrame:
-    """Which fields each topic really carries, with which JSON types and since when.
+    """Which fields each topic really carries, with which JSON types and since when, to catch firmware changes."""
+    return field_census(read_table(spark, tables, "topic_records"))
+
 
-    Payloads are grouped by their shape inside the JVM. Python then walks one example of each shape.
+def topic_copy_check(spark: SparkSession, tables: str) -> DataFrame:
+    """Payloads that the stored and the live side of the broker did not receive equally often.
+
+    Every reading should be on a telemetry and on a processing topic, and every summary on the storage
+    and on the dashboard topic. A difference means that history and alarms rest on different data.
     """
-    # In this frame, text that follows an object changes the shape. Text that has none stands for itself.
-    framed = F.try_parse_json(F.concat(F.lit('{"value":'), "payload", F.lit(',"closed":true}')))
-    # The precision of numbers is no part of a shape; the first alternative skips over quoted names.
-    shape = F.regexp_replace(F.schema_of_variant(framed), r"(`[^`]*`)|\(\d+,\d+\)", "$1")
-    seen = named(records=F.sum("records"), first_seen=F.min("first_seen"), last_seen=F.max("last_seen"))
+    is_stored, is_live = on_topics(TELEMETRY_TOPICS, STORAGE_TOPIC), on_topics(PROCESSING_TOPICS, DASHBOARD_TOPIC)
+    kind = F.when(on_topics(STORAGE_TOPIC, DASHBOARD_TOPIC), "summary").otherwise("telemetry")
+    copies = named(
+        first_record_id=F.min("record_id"), stored_copies=F.count_if(is_stored), live_copies=F.count_if(is_live)
+    )
     return (
         read_table(spark, tables, "topic_records")
-        .where("payload is not null")
-        .selectExpr("topic", "payload", "1 as records", "broker_time as first_seen", "broker_time as last_seen")
-        .groupBy(F.md5(F.coalesce(shape, "payload")), "topic")
-        .agg(F.first("payload").alias("example"), *seen)
-        .select("*", F.inline_outer(F.arrow_udf(_members, _MEMBERS)("example")))
-        .where("json_type is not null")
-        .groupBy("topic", "path", "json_type")
-        .agg(*seen)
+        .where(is_stored | is_live)
+        .groupBy(*named(kind=kind, payload_sha256=F.sha2("payload", 256)))
+        .agg(*copies)
+        .where("stored_copies != live_copies")
     )
 
 
@@ -117,25 +101,3 @@ def dashboard_frame_runs(spark: SparkSession, tables: str) -> DataFrame:
     )
     framed = with_frames(summaries, newest_end=MaxBefore("window_end"))
     return framed.groupBy("partition_no", "frame_no", "window_start", "window_end").agg(*frame)
-
-
-def _members(objects: pa.Array) -> pa.Array:
-    """The distinct paths and JSON types in each JSON object, at any depth. Arrays are not entered."""
-    found = []
-    for text in objects.to_pylist():
-        members, unvisited = set(), [("", _object_or_empty(text))]
-        while unvisited:
-            prefix, node = unvisited.pop()
-            members.update((prefix + name, _JSON_TYPES[type(value)]) for name, value in node.items())
-            unvisited += [(f"{prefix}{name}.", value) for name, value in node.items() if isinstance(value, dict)]
-        found.append([(path.encode(errors="replace"), json_type) for path, json_type in members])
-    return pa.array(found, to_arrow_type(_MEMBERS))
-
-
-def _object_or_empty(text: str) -> dict:
-    try:
-        # Python would accept NaN and Infinity, which are not JSON; ``int`` refuses them.
-        value = json.loads(text, parse_constant=int)
-    except (ValueError, RecursionError):
-        return {}
-    return value if isinstance(value, dict) else {}

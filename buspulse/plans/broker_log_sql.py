@@ -19,6 +19,17 @@ SELECT record_id, topic, partition_no, log_offset,
 FROM {RECORDS} WHERE starts_with(topic, 'fleet.') AND reason IS NOT NULL
 """
 
+TOPIC_COPY_CHECK_SQL = """
+SELECT if(is_summary, 'summary', 'telemetry') AS kind, sha256(payload) AS payload_sha256,
+    min(record_id) AS first_record_id, count(*) FILTER (is_stored) AS stored_copies,
+    count(*) FILTER (NOT is_stored) AS live_copies
+FROM (SELECT *, topic IN ('fleet.processing.autobus.storage', 'fleet.processing.autobus.dashboard') AS is_summary,
+             topic = 'fleet.processing.autobus.storage' OR starts_with(topic, 'fleet.telemetry.autobus.') AS is_stored
+      FROM topic_records)
+WHERE is_summary OR is_stored OR starts_with(topic, 'fleet.processing.autobus.data.')
+GROUP BY is_summary, payload HAVING stored_copies <> live_copies
+"""
+
 IDLE_PARTITIONS_SQL = """
 SELECT topic, partition_no, log_offset AS resume_offset, make_timestamp(lag(us) OVER w) AS idle_from,
     make_timestamp(us) AS idle_until, (us - lag(us) OVER w) / 1e6 AS idle_seconds

@@ -17,8 +17,8 @@ from buspulse.functions.metrics import (
 )
 from buspulse.functions.times import HOUR_US, MINUTE_US, local_date
 from buspulse.operators.history import BUS_HISTORY, distinct_readings, reading_time, status_steps, with_trips
-from buspulse.operators.ordered import on_change
 from buspulse.operators.rows import named, quantiles, spread
+from buspulse.operators.scans import on_change
 from buspulse.schemas import DOUBLE, LONG, TEXT, struct_of
 from buspulse.sources.tables import from_rows, read_table
 from buspulse.thresholds import DEFAULT_THRESHOLDS

@@ -9,6 +9,8 @@ from buspulse.operators.rows import named, quantiles
 from buspulse.operators.windows import HEALTH_WINDOWS, with_clock
 from buspulse.sources.tables import read_table
 
+CLOCK_TOLERANCE_MS = 500
+
 
 def watermark_trace(spark: SparkSession, tables: str) -> DataFrame:
     """The watermark that each record met on arrival: the last millisecond that was thought complete."""
@@ -48,6 +50,17 @@ def ingest_lag_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def fast_bus_clocks(spark: SparkSession, tables: str, tolerance_ms: int = CLOCK_TOLERANCE_MS) -> DataFrame:
+    """Buses whose records reached the broker before they were supposedly taken.
+
+    The fleet shares one event clock, so one such bus makes the records of all others look late.
+    """
+    lead_ms = F.col("event_ms") - F.unix_millis("broker_time")
+    leads = named(records=F.count("*"), early_records=F.count_if(lead_ms > tolerance_ms), max_lead_ms=F.max(lead_ms))
+    telemetry = usable_telemetry(read_table(spark, tables, "topic_records"))
+    return telemetry.groupBy("license_plate").agg(*leads).where("early_records > 0")
+
+
 def _arrivals(spark: SparkSession, tables: str) -> DataFrame:
     """The usable telemetry with the ``clock_ms`` that it met, and how far it was ``behind_ms`` that."""
     telemetry = usable_telemetry(read_table(spark, tables, "topic_records"))

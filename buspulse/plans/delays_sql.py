@@ -1,7 +1,7 @@
 """The results of ``delays`` in DuckDB SQL."""
 
 from buspulse.operators.health_sql import in_windows
-from buspulse.operators.payloads_sql import CLOCKED_TELEMETRY
+from buspulse.operators.payloads_sql import CLOCKED_TELEMETRY, TELEMETRY
 
 WATERMARK_TRACE_SQL = f"""
 SELECT record_id, license_plate, event_ms, clock_ms - 15001 AS watermark_ms,
@@ -13,3 +13,8 @@ LATE_RECORD_DROPS_SQL = f"""
 SELECT record_id, license_plate, event_ms, clock_ms - event_ms AS behind_ms, count(*)::INTEGER AS windows_lost
 FROM {in_windows(CLOCKED_TELEMETRY)} WHERE clock_ms >= w_end + 105000 GROUP BY ALL
 """
+
+FAST_BUS_CLOCKS_SQL = f"""
+SELECT license_plate, count(*) AS records, count(*) FILTER (lead_ms > 500) AS early_records, max(lead_ms) AS max_lead_ms
+FROM (SELECT *, event_ms - epoch_ms(broker_time) AS lead_ms FROM {TELEMETRY}) GROUP BY ALL HAVING early_records > 0
+"""

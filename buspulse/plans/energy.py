@@ -14,8 +14,8 @@ from buspulse.functions.metrics import (
     powertrain_name,
 )
 from buspulse.operators.history import BUS_HISTORY, MAX_PAUSE_US, distinct_readings, reading_time
-from buspulse.operators.ordered import LastBefore
 from buspulse.operators.rows import named
+from buspulse.operators.scans import LastBefore
 from buspulse.sources.tables import read_table
 
 # Half of the hundredth of a litre to which buses report.

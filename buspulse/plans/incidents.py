@@ -8,9 +8,10 @@ from buspulse.functions.metrics import metric
 from buspulse.functions.times import HOUR_US, MINUTE_MS, MINUTE_US, SECOND_US, floor_to, truncated
 from buspulse.operators.health import has_alarm, reading_figures, window_measures, with_alarms
 from buspulse.operators.history import BUS_HISTORY, with_plate
-from buspulse.operators.ordered import LastBefore, SlicedOrder
+from buspulse.operators.ordered import SlicedOrder
 from buspulse.operators.proximity import Reach, close_clusters, join_close, site
 from buspulse.operators.rows import named, with_group_totals
+from buspulse.operators.scans import LastBefore
 from buspulse.operators.windows import HEALTH_WINDOWS
 from buspulse.sources.tables import read_table
 from buspulse.thresholds import ALARMS, DEFAULT_THRESHOLDS, Thresholds

@@ -8,8 +8,8 @@ from buspulse.functions.metrics import in_range, metric, valid_metric
 from buspulse.functions.times import HOUR_US, SECOND_US, truncated, utc_date
 from buspulse.operators.graph import CELL, grid_shortest_paths, with_regions
 from buspulse.operators.history import BUS_HISTORY, MAX_PAUSE_US, PAUSE, distinct_fixes, reading_time, with_plate
-from buspulse.operators.ordered import FirstAfter, RunStart, on_change
 from buspulse.operators.rows import named, with_group_totals
+from buspulse.operators.scans import FirstAfter, RunStart, on_change
 from buspulse.sources.folders import materialize, output_folder
 from buspulse.sources.outputs import save
 from buspulse.sources.tables import read_table

@@ -16,8 +16,8 @@ from buspulse.fleet import STATUS_SCALE
 from buspulse.functions.metrics import in_range, metrics, powertrain, status_level, valid_metric
 from buspulse.functions.times import HOUR_US, MINUTE_US, floor_to
 from buspulse.operators.history import MAX_PAUSE_US, distinct_readings, with_plate, with_trips
-from buspulse.operators.moments import is_singular, linear, moments, squared_mahalanobis
-from buspulse.operators.rows import all_of, named
+from buspulse.operators.moments import is_singular, linear, moments, squared_mahalanobis, whitening
+from buspulse.operators.rows import all_of, computed_once, named
 from buspulse.schemas import DOUBLE, TEXT, struct_of
 from buspulse.sources.folders import Location, materialize, output_folder
 from buspulse.sources.outputs import save
@@ -31,6 +31,7 @@ ANOMALY_SCORE = 20.5
 USAGE_PROFILES = 4
 
 _LINEAR_MODEL = struct_of(features=ArrayType(TEXT), weights=ArrayType(DOUBLE), intercept=DOUBLE)
+_GAUSSIANS = struct_of(powertrain=TEXT, means=ArrayType(DOUBLE), whitening=ArrayType(ArrayType(DOUBLE)))
 _PROFILES = struct_of(
     features=ArrayType(TEXT), means=ArrayType(DOUBLE), scales=ArrayType(DOUBLE), centres=ArrayType(ArrayType(DOUBLE))
 )
@@ -85,13 +86,18 @@ def sensor_anomalies(spark: SparkSession, tables: str, output: str | None = None
     readings = plausible.select("reading_id", "license_plate", *named(powertrain=powertrain(), **values))
 
     learned = readings.groupBy("powertrain").agg(F.lit(list(values)).alias("features"), *moments(list(values)))
-    score = F.lit(None).cast("double")
-    for model in save(learned, output_folder(spark, output) / "model").collect():
-        covariances = np.array(model.covariances)
-        if not is_singular(covariances):
-            distance = squared_mahalanobis(model.features, np.array(model.means), covariances)
-            score = F.when(F.col("powertrain") == model.powertrain, distance).otherwise(score)
-    return readings.withColumn("score", score).where(F.col("score") > ANOMALY_SCORE).drop(*values)
+    invertible = [
+        (model.powertrain, model.means, whitening(np.array(model.covariances)))
+        for model in save(learned, output_folder(spark, output) / "model").collect()
+        if not is_singular(np.array(model.covariances))
+    ]
+    score = computed_once(squared_mahalanobis(list(values)))
+    return (
+        # There are three powertrains, and so at most three rows to broadcast.
+        readings.join(F.broadcast(from_rows(spark, invertible, _GAUSSIANS)), "powertrain")
+        .select("reading_id", "license_plate", "powertrain", score.alias("score"))
+        .where(F.col("score") > ANOMALY_SCORE)
+    )
 
 
 def engine_light_risk(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from buspulse.fleet import COMPONENTS, STATUS_SCALE
 from buspulse.functions.geo import is_fix
-from buspulse.functions.metrics import metric, metrics, numeric_paths, status_name
+from buspulse.functions.metrics import NUMERIC_METRICS, metric, metrics, status_name
 from buspulse.functions.times import MINUTE_US, utc_date
 from buspulse.operators.history import (
     BUS_HISTORY,
@@ -16,8 +16,9 @@ from buspulse.operators.history import (
     with_plate,
     with_previous_report,
 )
-from buspulse.operators.ordered import MaxBefore, SlicedOrder, on_change
+from buspulse.operators.ordered import SlicedOrder
 from buspulse.operators.rows import any_of, named, spread
+from buspulse.operators.scans import MaxBefore, on_change
 from buspulse.sources.folders import output_folder
 from buspulse.sources.outputs import save
 from buspulse.sources.tables import read_table
@@ -120,7 +121,7 @@ def sensor_completeness(spark: SparkSession, tables: str) -> DataFrame:
 
 def _known_limits(metric_limits: DataFrame) -> list[Row]:
     """The limits of the metrics that exist: at most one row per numeric field of the schema."""
-    return metric_limits.where(F.col("metric").isin(numeric_paths())).collect()
+    return metric_limits.where(F.col("metric").isin(NUMERIC_METRICS)).collect()
 
 
 def _fault(path: str, problem: Column, number: Column | None = None, text: Column | None = None) -> Column:

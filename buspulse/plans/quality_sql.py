@@ -1,10 +1,10 @@
 """The results of ``quality`` in DuckDB SQL."""
 
-from buspulse.functions.metrics import numeric_paths
+from buspulse.functions.metrics import NUMERIC_METRICS
 from buspulse.operators.history_sql import AFTER_PAUSE, DISTINCT_READINGS, READINGS, SCALE, STATUS_STEPS, with_runs
 
-_NUMBERS = f"""unnest({numeric_paths()}) AS metric,
-    unnest([{", ".join(f"m.{path}::DOUBLE" for path in numeric_paths())}]) AS value"""
+_NUMBERS = f"""unnest({NUMERIC_METRICS}) AS metric,
+    unnest([{", ".join(f"m.{path}::DOUBLE" for path in NUMERIC_METRICS)}]) AS value"""
 
 RANGE_CHECK_SQL = f"""
 SELECT reading_id, metric, license_plate, if(value < low_limit, 'low', 'high') AS problem,

@@ -16,8 +16,8 @@ from buspulse.functions.geo import is_fix, map_cell, position
 from buspulse.functions.metrics import metrics
 from buspulse.operators.graph import CELL, connected_components, relabel, with_regions
 from buspulse.operators.history import BUS_HISTORY, distinct_readings, with_trips
-from buspulse.operators.ordered import LastBefore
 from buspulse.operators.rows import last_per_key, named, with_group_totals
+from buspulse.operators.scans import LastBefore
 from buspulse.sources.folders import materialize, output_folder
 from buspulse.sources.outputs import save
 from buspulse.sources.tables import read_table

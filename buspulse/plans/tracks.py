@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from buspulse.fleet import VALID_RANGES
 from buspulse.operators.history import BUS_HISTORY, distinct_fixes, reading_time, with_previous_report
-from buspulse.operators.ordered import LastBefore, on_change
 from buspulse.operators.rows import all_of, named, spread
+from buspulse.operators.scans import LastBefore, on_change
 from buspulse.operators.simplify import simplify_tracks
 from buspulse.sources.tables import read_table
 

@@ -27,6 +27,16 @@ def struct_of(**fields: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in fields.items()])
 
 
+def field_types(schema: StructType) -> dict[str, DataType]:
+    """The type of every field and section, at any depth, by its dotted path."""
+    types = {}
+    for field in schema:
+        types[field.name] = field.dataType
+        if isinstance(field.dataType, StructType):
+            types |= {f"{field.name}.{path}": kind for path, kind in field_types(field.dataType).items()}
+    return types
+
+
 def subschema(schema: StructType, *paths: str) -> StructType:
     """The part of ``schema`` that the dotted ``paths`` name."""
     kept = {}

@@ -1,6 +1,8 @@
 """Folders on whichever file system Spark can reach, and work folders that outlive an executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,7 +84,17 @@ class Location:
         file_system.mkdirs(path)
         return folder
 
-    def _resolve(self):
+    @contextmanager
+    def scratch(self) -> Iterator["Location"]:
+        """A new hidden subfolder for the length of a ``with`` block."""
+        folder = self.new_subfolder("_scratch")
+        try:
+            yield folder
+        finally:
+            folder.remove()
+
+    def _resolve(self) -> tuple:
+        """Hadoop's file system and path objects."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
@@ -120,12 +132,12 @@ def output_folder(spark: SparkSession, path: str | None) -> Location:
     return Location(spark, path) if path else work_folder(spark)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to a work folder and read them back.
+def materialize(rows: DataFrame, below: Location | None = None) -> DataFrame:
+    """Write ``rows`` to a work folder, or to a new folder ``below`` another, and read them back.
 
     That cuts the lineage, survives the loss of executors and tells the planner the true size.
     """
-    path = (work_folder(rows.sparkSession) / "rows").path
+    path = ((below.new_subfolder("step") if below else work_folder(rows.sparkSession)) / "rows").path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

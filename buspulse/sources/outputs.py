@@ -7,9 +7,9 @@ checkpoints, this needs a file system with atomic renames and one writer per tab
 """
 
 import json
+import logging
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
@@ -21,6 +21,10 @@ BATCH = "batch"
 _SCHEMA_FILE = "_schema.json"
 # The rename marks a batch as complete, so it needs no marker file.
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+_ECHO_ROWS = 20
+
+# At level DEBUG, this shows the first rows of everything that is written.
+log = logging.getLogger(__name__)
 
 
 class _BatchedTable:
@@ -37,7 +41,7 @@ class _BatchedTable:
     def create(self, schema: StructType) -> None:
         """Make the table readable before its first batch. The first write does this by itself."""
         if not self.exists():
-            with self._staging() as staging:
+            with self.folder.scratch() as staging:
                 (staging / _SCHEMA_FILE).write_text(schema.json())
                 (staging / _SCHEMA_FILE).move_to(self.folder / _SCHEMA_FILE)
 
@@ -50,7 +54,7 @@ class _BatchedTable:
         if batch_id is None:
             batch_id = self.next_batch_id()
         published = {}
-        with self._staging() as staging:
+        with self.folder.scratch() as staging:
             written = staging / "rows"
             rows.write.save(written.path, self.file_format, partitionBy=self.partition_by, **_WRITE_OPTIONS)
             for partition in written.matches(_pattern(self.partition_by)) if self.partition_by else [""]:
@@ -58,16 +62,11 @@ class _BatchedTable:
                 if not target.exists():
                     (written / partition).move_to(target)
                     published[partition] = OwnFolder(target.spark, target.path)
+        if log.isEnabledFor(logging.DEBUG):
+            batch = self._reader(rows.schema).load(self.folder.path).where(F.col(BATCH) == batch_id)
+            log.debug("%s\n%s", self.folder, batch.limit(_ECHO_ROWS).toPandas().to_string(index=False))
         return published
 
-    @contextmanager
-    def _staging(self) -> Iterator[Location]:
-        staging = self.folder.new_subfolder("_staging")
-        try:
-            yield staging
-        finally:
-            staging.remove()
-
     def _batch_folder(self, partition: str, batch_id: int) -> Location:
         return self.folder / partition / f"{BATCH}={batch_id}"
 

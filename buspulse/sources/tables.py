@@ -69,8 +69,8 @@ def random_draws(spark: SparkSession, word_ids: int, per_second: int = 5) -> Dat
 
 
 def _on_all_cores(rows: DataFrame, name: str, source: Location) -> DataFrame:
-    """Spread a JSON table that is too small to give every core a split. A large one is left as it is."""
+    """Spread a JSON table that is too small to give even half the cores a split. A larger one is left as it is."""
     cores = source.spark.sparkContext.defaultParallelism
-    if name in _JSON_TABLES and 1 / 8 < source.size() / _SMALLEST_SPLIT_BYTES < cores:
+    if name in _JSON_TABLES and 1 / 8 < source.size() / _SMALLEST_SPLIT_BYTES < cores / 2:
         return rows.repartition(cores, F.floor(rows[0] / _ROWS_KEPT_TOGETHER))
     return rows

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from buspulse.operators.contacts import decode_contacts
-from buspulse.operators.ordered import RunningSum, SlicedOrder
+from buspulse.operators.ordered import SlicedOrder
 from buspulse.operators.rows import cached, named
+from buspulse.operators.scans import RunningSum
 from buspulse.operators.windows import SlidingWindows
 from buspulse.sources.json_rows import stream_json_rows, write_json_rows
 from buspulse.sources.outputs import AppendTable, RevisionTable

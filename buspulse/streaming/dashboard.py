@@ -9,9 +9,10 @@ from buspulse.functions.times import HOUR_US
 from buspulse.functions.topics import on_topics
 from buspulse.operators.frames import cells, dashboard_summaries, with_frames
 from buspulse.operators.health import raised_alarms
-from buspulse.operators.ordered import LastBefore, MaxBefore, SlicedOrder
+from buspulse.operators.ordered import SlicedOrder
 from buspulse.operators.payloads import decode_summaries, is_complete
 from buspulse.operators.rows import cached, last_per_key, named, spread
+from buspulse.operators.scans import LastBefore, MaxBefore
 from buspulse.sources.outputs import AppendTable, SnapshotTable
 from buspulse.streaming.job import BEFORE_ALL, CarriedState, StreamJob, Workspace
 from buspulse.thresholds import ALARMS

@@ -1,5 +1,8 @@
 """Jobs on the messages as they come in from the buses."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,17 +25,21 @@ class _SessionMemories:
 
     def __init__(self, workspace: Workspace, capacity: int) -> None:
         self._state = CarriedState(workspace, "memories")
+        self._folder = workspace.checkpoint
         self._capacity = capacity
 
-    def mark_dropped(self, decoded: DataFrame, batch_id: int) -> DataFrame:
-        """Add the flag ``dropped``. Messages without a ``timestamp`` leave the memories as they are."""
+    @contextmanager
+    def screened(self, decoded: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        """The batch with the flag ``dropped``. Messages without a ``timestamp`` leave the memories as they are."""
         stamped = decoded.where("timestamp is not null").withColumnRenamed("timestamp", "stamp")
         memories = self._state.load(batch_id, from_rows(decoded.sparkSession, [], MEMORIES))
-        screening = screen_redeliveries(stamped, memories, self._capacity)
-        self._state.save(screening.memories, batch_id)
-        # Only flagged messages can be dropped, so the bulk of the payloads needs no shuffle.
-        flagged = decoded.where("dup").join(screening.dropped.withColumn("dropped", F.lit(True)), "message_id", "left")
-        return decoded.where("not dup").unionByName(flagged, allowMissingColumns=True).fillna({"dropped": False})
+        with cached(decoded), self._folder.scratch() as scratch:
+            screening = screen_redeliveries(stamped, memories, self._capacity, scratch)
+            self._state.save(screening.memories, batch_id)
+            # Only flagged messages can be dropped, so the bulk of the payloads needs no shuffle.
+            dropped = screening.dropped.withColumn("dropped", F.lit(True))
+            flagged = decoded.where("dup").join(dropped, "message_id", "left")
+            yield decoded.where("not dup").unionByName(flagged, allowMissingColumns=True).fillna({"dropped": False})
 
 
 class IngestJob(StreamJob):
@@ -59,9 +66,9 @@ class IngestJob(StreamJob):
 
     def _forward(self, decoded: DataFrame, batch_id: int) -> None:
         fault = F.when(~F.col("is_object"), "corrupt").when(F.col("timestamp").isNull(), "no_time")
-        with cached(decoded):
+        with self._memories.screened(decoded, batch_id) as screened:
             self.quarantine.append(rejects(decoded, fault, MESSAGE_ORIGIN), batch_id)
-            passed = self._memories.mark_dropped(decoded.where(fault.isNull()), batch_id).where("not dropped")
+            passed = screened.where(fault.isNull() & ~F.col("dropped"))
             record = named(
                 record_id=F.col("message_id"),
                 topic=F.explode(target_topics(F.col("topic"))),
@@ -95,7 +102,7 @@ class RedeliveryMonitor(StreamJob):
         decoded = decode(stream.where(on_topics(INBOUND_TELEMETRY_TOPICS)), "timestamp")
         digest = F.unhex(F.sha2("payload", 256)).alias("digest")
         messages = decoded.select("message_id", "session_id", "mid", "dup", "timestamp", digest)
-        return [self.workspace.start("verdicts", messages, self._judge)]
+        return [self.workspace.start("verdicts", messages, self._label)]
 
     def result(self) -> DataFrame:
         """The verdicts, with ``seen_before`` from the whole log, which no bounded memory could tell."""
@@ -105,16 +112,16 @@ class RedeliveryMonitor(StreamJob):
         seen_before = F.col("digest").isNotNull() & F.col("is_first").isNull()
         return compared.select("message_id", "session_id", "verdict", seen_before.alias("seen_before"))
 
-    def _judge(self, messages: DataFrame, batch_id: int) -> None:
+    def _label(self, messages: DataFrame, batch_id: int) -> None:
         verdict = (
             F.when(F.col("timestamp").isNull(), "bad")
             .when(~F.col("dup"), "originale")
             .when(F.col("dropped"), "dropped")
             .otherwise("duplicato")
         )
-        with cached(messages):
-            judged = self._memories.mark_dropped(messages, batch_id).withColumn("verdict", verdict)
-            self.verdicts.append(judged.select("message_id", "session_id", "verdict", "digest"), batch_id)
+        with self._memories.screened(messages, batch_id) as screened:
+            labelled = screened.select("message_id", "session_id", verdict.alias("verdict"), "digest")
+            self.verdicts.append(labelled, batch_id)
 
 
 def redelivery_verdicts(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from buspulse.operators.rows import cached
 from buspulse.sources.folders import Location, check_locations, work_folder
 from buspulse.sources.outputs import SnapshotTable
 from buspulse.sources.tables import stream_table
@@ -28,13 +27,12 @@ class Workspace:
 
     Results go below ``output``; ``checkpoint`` holds all that a restart needs. With an ``interval``
     such as ``"5 seconds"`` the job runs until it is stopped. Without one it works off the records that
-    are there and ends. ``echo`` prints the first rows of every batch under the name of its query.
+    are there and ends.
     """
 
     output: Location
     checkpoint: Location
     interval: str | None = None
-    echo: bool = False
 
     def __post_init__(self) -> None:
         check_locations(None, self.output, self.checkpoint)
@@ -59,7 +57,7 @@ class Workspace:
         writer = (
             stream.writeStream.outputMode(mode)
             .option("checkpointLocation", (self.checkpoint / name).path)
-            .foreachBatch(_echoing(name, handle) if self.echo else handle)
+            .foreachBatch(handle)
             .trigger(**trigger)
         )
         with _session_defaults(stream.sparkSession, self._query_settings(mode)):
@@ -160,16 +158,6 @@ def await_all(queries: Sequence[StreamingQuery], on_poll: Callable[[], None] = l
             query.stop()
 
 
-def _echoing(label: str, handle: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    def handle_and_print(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            print(f"{label}, batch {batch_id}: {batch.count()} rows")
-            batch.show()
-            handle(batch, batch_id)
-
-    return handle_and_print
-
-
 @contextmanager
 def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the user has left open. A query copies them when it starts."""

@@ -11,9 +11,10 @@ from buspulse.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, floo
 from buspulse.functions.topics import on_topics
 from buspulse.operators.health import WINDOW_KEY
 from buspulse.operators.lookback import trailing_aggregates
-from buspulse.operators.ordered import FirstAfter, SlicedOrder
+from buspulse.operators.ordered import SlicedOrder
 from buspulse.operators.payloads import decode_events, is_usable, metric_paths, usable_telemetry
 from buspulse.operators.rows import cached, last_per_key, named
+from buspulse.operators.scans import FirstAfter
 from buspulse.operators.windows import HEALTH_WINDOWS, SlidingWindows
 from buspulse.sources.outputs import AppendTable, RevisionTable, SnapshotTable
 from buspulse.streaming.job import CarriedState, EventClock, StreamJob, Workspace

@@ -197,7 +197,7 @@ def _arrival(rng: random.Random, time: datetime, delays: list[int]) -> datetime:
 
 
 def _topic_records(rng: random.Random, reports: list[tuple], resent: list[tuple], delays: list[int]) -> list[dict]:
-    sent = [(LOG_START, "depot.climate", '{"ID": 1}')]
+    sent = [(LOG_START, topic, '{"ID": 1}') for topic in ("depot.climate", "fleet.processing.autobus.storage")]
     for time, family, kind, payload in _messages(rng, reports + resent):
         topics = [f"fleet.{family}.autobus.{kind}"] + [f"fleet.processing.autobus.data.{kind}"] * (family != "alarm")
         for _ in range(rng.choice([1] * 15 + [2])):

@@ -1,5 +1,7 @@
 """The command line, run inside the tests' session."""
 
+import logging
+
 import pytest
 
 from buspulse import cli
@@ -13,15 +15,17 @@ from tests.records import telemetry
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
     monkeypatch.setattr(cli, "cluster_session", lambda: spark)
+    yield
+    logging.getLogger("buspulse").setLevel(logging.NOTSET)
 
 
 def locations(source, workspace) -> list[str]:
     return ["--input", str(source), "--output", workspace.output.path, "--checkpoint", workspace.checkpoint.path]
 
 
-def test_core_job_starts_at_the_latest_record_with_its_own_limits(tmp_path, workspace, capsys):
-    command = ["stream", "window-alarms", *locations(tmp_path / "topic_records.parquet", workspace)]
-    command += ["--start-at", "latest", "--tyre-limit", "3.0", "--echo"]
+def test_core_job_starts_at_the_latest_record_with_its_own_limits(tmp_path, workspace, caplog):
+    command = ["--echo", "stream", "window-alarms", *locations(tmp_path / "topic_records.parquet", workspace)]
+    command += ["--start-at", "latest", "--tyre-limit", "3.0"]
     write_table(tmp_path, "topic_records", [telemetry(0, "BEFORE", tyre_pressure=3.0)], part="before")
     cli.main(command)
     write_table(tmp_path, "topic_records", [telemetry(5, "AFTER", tyre_pressure=3.0)], part="after")
@@ -29,7 +33,7 @@ def test_core_job_starts_at_the_latest_record_with_its_own_limits(tmp_path, work
 
     results = WindowAlarmJob(workspace).result().collect()
     assert [(row.license_plate, row.alarm_tyre_press) for row in results] == [("AFTER", True)] * 12
-    assert "AFTER" in capsys.readouterr().out
+    assert "AFTER" in caplog.text
 
 
 def test_report_is_printed_or_saved(tables, workspace, capsys):

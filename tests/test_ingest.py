@@ -51,20 +51,20 @@ def test_monitor_labels_every_telemetry_message(workspace, tables):
 
 
 @pytest.mark.parametrize("packet_numbers", [4, 30], ids=["never_forgets", "soon_forgets"])
-def test_a_session_cut_into_chunks_is_screened_as_in_one_pass(spark, packet_numbers):
+def test_a_session_cut_into_chunks_is_screened_as_in_one_pass(spark, workspace, packet_numbers):
     rng = random.Random(packet_numbers)
     rows = [(1, 3 * n, rng.randint(1, packet_numbers), rng.random() < 0.4, float(n // 3)) for n in range(1, 150)]
     # A packet number that is used once at the start and then redelivered at the very end.
     rows += [(1, 0, 999, False, 0.0), (1, 460, 999, True, 0.0), (2, 1, 999, True, 5.0)]
     messages = spark.createDataFrame(rows, "session_id long, message_id long, mid int, dup boolean, stamp double")
 
-    screening = screen_redeliveries(messages, from_rows(spark, [], MEMORIES), capacity=8, chunk_rows=40)
+    screening = screen_redeliveries(messages, from_rows(spark, [], MEMORIES), 8, workspace.checkpoint, chunk_rows=40)
 
     as_sent = [{**row, "payload": json.dumps({"timestamp": row["stamp"]})} for row in rows_of(messages)]
     expected = [number for number, verdict in brute_force.verdicts(as_sent, 8).items() if verdict == "dropped"]
     assert sorted(row.message_id for row in screening.dropped.collect()) == expected
     assert (460 in expected) == (packet_numbers == 4)
-    whole = screen_redeliveries(messages, from_rows(spark, [], MEMORIES), capacity=8)
+    whole = screen_redeliveries(messages, from_rows(spark, [], MEMORIES), 8, workspace.checkpoint)
     assert_same_rows(screening.memories, whole.memories)
 
 

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from buspulse.operators.graph import connected_components, grid_shortest_paths
 from buspulse.operators.lookback import trailing_aggregates
-from buspulse.operators.ordered import (
+from buspulse.operators.ordered import SlicedOrder
+from buspulse.operators.proximity import Reach, close_clusters, join_close
+from buspulse.operators.scans import (
     FirstAfter,
     LastBefore,
     MaxBefore,
@@ -17,11 +19,9 @@ from buspulse.operators.ordered import (
     RunningSum,
     RunNumber,
     RunStart,
-    SlicedOrder,
     on_change,
     on_gap,
 )
-from buspulse.operators.proximity import Reach, close_clusters, join_close
 from buspulse.operators.windows import SlidingWindows
 from tests import brute_force
 from tests.comparing import assert_same_rows

@@ -34,7 +34,7 @@ def test_a_replayed_batch_completes_what_is_missing_and_repeats_nothing(workspac
     table.insert_missing(rows(("a", 1), ("a", 3)), keys=["n"])
 
     assert content(table.read()) == [("007", 2), ("a", 1), ("a", 3)]
-    assert workspace.output.matches("_staging*") == []
+    assert workspace.output.matches("_scratch*") == []
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(workspace, rows):
