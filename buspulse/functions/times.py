@@ -14,11 +14,13 @@ SECOND_US = 1_000_000
 MINUTE_US = 60 * SECOND_US
 HOUR_US = 60 * MINUTE_US
 
+# The years 1 to 9999 in epoch milliseconds.
+FIRST_CALENDAR_MS = -62_135_596_800_000
+LAST_CALENDAR_MS = 253_402_300_799_999
+
 # Payload times below this number are epoch seconds, the others epoch milliseconds.
 _MILLISECONDS_FROM = 1e12
 _LAST_EVENT_MS = 10**14
-# The years 1 to 9999 in epoch milliseconds.
-_CALENDAR_MS = (-62_135_596_800_000, 253_402_300_799_999)
 
 
 def floor_to(value: Column, step: int) -> Column:
@@ -42,7 +44,7 @@ def epoch_instant(stamp: Column) -> Column:
 
 def instant_of_ms(millis: Column) -> Column:
     """Epoch milliseconds as a timestamp; null outside the calendar."""
-    return F.timestamp_millis(F.when(millis.between(*_CALENDAR_MS), millis))
+    return F.timestamp_millis(F.when(millis.between(FIRST_CALENDAR_MS, LAST_CALENDAR_MS), millis))
 
 
 def truncated(instant: Column, step_us: int) -> Column:

@@ -3,6 +3,9 @@
 ``Window.partitionBy(key)`` sends all rows of a key to one task. A ``SlicedOrder`` cuts a key's rows
 into slices along the order instead. The window runs inside each slice, and only a row or two per
 slice meet the other slices of their key. The results are those of the uncut window.
+
+Where a key's rows crowd into a few slices, set ``spark.buspulse.sliceDivisor`` to cut every slice into
+that many. It changes no result.
 """
 
 from collections.abc import Callable
@@ -14,6 +17,8 @@ from pyspark.sql import functions as F
 from buspulse.operators.rows import named
 from buspulse.operators.scans import Break, Scan, so_far
 
+SLICE_DIVISOR_SETTING = "spark.buspulse.sliceDivisor"
+
 _SLICE = "_slice"
 
 
@@ -107,7 +112,7 @@ class SlicedOrder:
         columns = {"first": position, "last": position, "length": F.lit(1), "next": following}
         columns["_piece"] = F.count_if(opens).over(so_far(in_slice))
         columns["_is_single"] = opens & following.isNotNull() & breaks.closes_run(in_slice)
-        described = rows.withColumn(_SLICE, self._slice_of(position)).withColumns(columns)
+        described = self._with_slice(rows).withColumns(columns)
         return described if keep_singles else described.where("not _is_single")
 
     def _with_run(self, pieces: DataFrame, breaks: Break) -> DataFrame:
@@ -125,13 +130,12 @@ class SlicedOrder:
         neighbour = {
             f"{prefix}_{name}": F.when(is_near, F.lag(name, lag).over(in_slice)) for name in (self.position, *columns)
         }
-        reached = F.sequence(self._slice_of(position), self._slice_of(position + lag * within))
-        return (
-            rows.withColumn(_SLICE, F.explode(reached))
-            .withColumns(neighbour)
-            .where(F.col(_SLICE) == self._slice_of(position))
-            .drop(_SLICE)
-        )
+        # No slice is narrower than the reach, so no row is copied more than once.
+        width = max(self._width(rows), within)
+        own_slice = _slice_of(position, width)
+        reached = F.sequence(own_slice, _slice_of(position + lag * within, width))
+        copied = rows.withColumn(_SLICE, F.explode(reached))
+        return copied.withColumns(neighbour).where(F.col(_SLICE) == own_slice).drop(_SLICE)
 
     def _shuffled_once(self, rows: DataFrame) -> DataFrame:
         """The rows by slice, behind a generator at which column pruning and filters stop.
@@ -139,12 +143,22 @@ class SlicedOrder:
         All that is derived from the result thus reads one and the same shuffle.
         """
         others = [name for name in rows.columns if name not in self.keys]
-        shuffled = rows.withColumn(_SLICE, self._slice_of(F.col(self.position))).repartition(*self.keys, _SLICE)
+        shuffled = self._with_slice(rows).repartition(*self.keys, _SLICE)
         return shuffled.select(*self.keys, _SLICE, F.inline(F.array(F.struct(*others))))
 
     def _in_slice(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
 
-    def _slice_of(self, position: Column) -> Column:
-        # Declared non-null, or a join on it would add a filter to only one of its two sides.
-        return F.zeroifnull(F.floor(position / self.slice_width))
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_SLICE, _slice_of(F.col(self.position), self._width(rows)))
+
+    def _width(self, rows: DataFrame) -> float:
+        divisor = float(rows.sparkSession.conf.get(SLICE_DIVISOR_SETTING, "1"))
+        if not divisor > 0:
+            raise ValueError(f"{SLICE_DIVISOR_SETTING} must be positive, got {divisor}")
+        return self.slice_width / divisor
+
+
+def _slice_of(position: Column, width: float) -> Column:
+    # Declared non-null, or a join on it would add a filter to only one of its two sides.
+    return F.zeroifnull(F.floor(position / width))

@@ -10,7 +10,7 @@ from buspulse.operators.health import has_alarm, reading_figures, window_measure
 from buspulse.operators.history import BUS_HISTORY, with_plate
 from buspulse.operators.ordered import SlicedOrder
 from buspulse.operators.proximity import Reach, close_clusters, join_close, site
-from buspulse.operators.rows import named, with_group_totals
+from buspulse.operators.rows import named, narrowed_to, with_group_totals
 from buspulse.operators.scans import LastBefore
 from buspulse.operators.windows import HEALTH_WINDOWS
 from buspulse.sources.tables import read_table
@@ -35,7 +35,7 @@ def last_known_state(moments: DataFrame, readings: DataFrame) -> DataFrame:
         for name, value in (("own_fix", fix), ("own_num_psg", metric("num_psg")))
     }
     reports = (
-        readings.join(moments, "license_plate", "left_semi")
+        narrowed_to(with_plate(readings), moments, "license_plate")
         .groupBy("license_plate", F.unix_micros("reading_time").alias("time_us"))
         .agg(*named(**latest, is_event=F.lit(False)))
     )

@@ -1,5 +1,6 @@
 """How full the buses are, and how full they will be."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -59,7 +60,7 @@ def occupancy_forecast(
     return forecasts.select("hour_start", "actual_load", "forecast_load")
 
 
-def _bus_loads(spark: SparkSession, tables: str, period_us: int, summarise) -> DataFrame:
+def _bus_loads(spark: SparkSession, tables: str, period_us: int, summarise: Callable[[Column], Column]) -> DataFrame:
     """One ``load`` per bus and ``period``, from its plausible passenger counts."""
     return (
         with_plate(read_table(spark, tables, "readings"))

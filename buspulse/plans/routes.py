@@ -1,10 +1,11 @@
 """The network of stops and lines, learned from where buses halt.
 
 1. A call is a bus standing still on a trip, placed on a grid of about twenty metres.
-2. A stop is a patch of touching grid cells with calls, at one of which at least the load changed.
+2. A stop is a patch of touching grid cells with calls, if the load changed at any of them.
 3. A leg is two stops that some trip served in succession, in either direction.
-4. A line is a set of legs chained by trips that rode one after the other. Lines that merely cross at
-   a stop thus stay apart, while lines that share a leg are taken for branches of one.
+4. A line is a set of legs that trips commonly ride one after the other. Lines that merely cross at a
+   stop thus stay apart, and so do lines between which a bus strayed now and then. Lines that share a
+   leg are taken for branches of one.
 """
 
 from dataclasses import dataclass
@@ -24,6 +25,8 @@ from buspulse.sources.tables import read_table
 
 # Cells per degree. A cell is about as wide as the error of a position.
 STOP_GRID = 5000
+# Two legs are on one line if this share of the busier one's rides goes on to the other.
+MIN_THROUGH_SHARE = 0.05
 
 _TRIP = ["license_plate", "trip_start_us"]
 _TRIP_HISTORY = BUS_HISTORY.per("trip_start_us")
@@ -43,10 +46,9 @@ def learn_network(readings: DataFrame) -> Network:
     stop_cells = materialize(_stop_cells(calls))
     arrivals = materialize(_arrivals(calls.join(stop_cells.select(*CELL, "stop_id"), list(CELL))))
 
-    chained = arrivals.selectExpr("leg as source", "previous_leg as target").dropna()
-    rides = arrivals.where("leg is not null").withColumnRenamed("leg", "line_id")
-    rides = materialize(relabel(rides, "line_id", connected_components(chained)))
-    served = (
+    rides = arrivals.where("leg is not null").withColumn("line_id", F.col("leg"))
+    rides = materialize(relabel(rides, "line_id", connected_components(_common_successions(rides))))
+    served = materialize(
         rides.select("line_id", *_TRIP, F.explode(F.array("previous_stop", "stop_id")).alias("stop_id"))
         .groupBy("line_id", "stop_id")
         .agg(F.count_distinct(*_TRIP).alias("trips"))
@@ -61,11 +63,8 @@ def learn_network(readings: DataFrame) -> Network:
 def route_discovery(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Each trip with its line, which is null if it served no stop of one. The lines go to ``line_stops``."""
     network = learn_network(read_table(spark, tables, "readings"))
-    line_stops = save(network.line_stops, output_folder(spark, output) / "line_stops")
-    sizes = line_stops.groupBy("line_id").agg(F.count("*").alias("line_stops"))
-    return network.trip_lines.join(sizes, "line_id", "left").select(
-        "license_plate", "trip_start", "stops_served", "line_id", "line_stops"
-    )
+    save(network.line_stops, output_folder(spark, output) / "line_stops")
+    return network.trip_lines
 
 
 def bus_line_stops(spark: SparkSession, tables: str) -> DataFrame:
@@ -109,11 +108,22 @@ def _arrivals(stop_calls: DataFrame) -> DataFrame:
     return _TRIP_HISTORY.scan(arrivals, previous_leg=LastBefore("leg"))
 
 
+def _common_successions(rides: DataFrame) -> DataFrame:
+    """The pairs of legs, as ``source`` and ``target``, that are ridden in succession often enough."""
+    legs = ("leg", "previous_leg")
+    pairs = rides.dropna(subset=legs).groupBy(*named(source=F.least(*legs), target=F.greatest(*legs))).count()
+    for end in ("source", "target"):
+        pairs = pairs.join(rides.groupBy(F.col("leg").alias(end)).agg(F.count("*").alias(f"{end}_rides")), end)
+    return pairs.where(F.col("count") >= MIN_THROUGH_SHARE * F.greatest("source_rides", "target_rides"))
+
+
 def _trip_lines(calls: DataFrame, arrivals: DataFrame, rides: DataFrame, served: DataFrame) -> DataFrame:
-    """All legs of a trip are on one line. A trip that served a single stop gets the busiest line there."""
-    ridden = rides.groupBy(*_TRIP).agg(F.min("line_id").alias("ridden_line"))
+    """A trip is on the line of most of its legs. One that served a single stop gets the busiest line there."""
+    legs_per_line = rides.groupBy(*_TRIP, F.col("line_id").alias("ridden_line")).count()
+    ridden = last_per_key(legs_per_line, _TRIP, ["count", "ridden_line"])
     visited = arrivals.groupBy(*_TRIP).agg(*named(stops_served=F.count_distinct("stop_id"), stop_id=F.min("stop_id")))
-    busiest = last_per_key(served, ["stop_id"], ["trips", "line_id"])
+    # Stored, this side lets adaptive execution broadcast it, or else split the trips of a busy stop.
+    busiest = materialize(last_per_key(served, ["stop_id"], ["trips", "line_id"]))
     return (
         calls.select(*_TRIP)
         .distinct()

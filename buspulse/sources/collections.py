@@ -19,7 +19,8 @@ class Collections:
         self._table.create(_with_folder(documents).schema)
 
     def insert(self, documents: DataFrame, batch_id: int) -> None:
-        self._table.append(_with_folder(documents), batch_id)
+        # Otherwise every task leaves a small file in every folder. Rebalancing also splits a large folder.
+        self._table.append(_with_folder(documents).hint("rebalance", *self._table.partition_by), batch_id)
 
     def read(self, collection: str | None = None) -> DataFrame:
         """All documents, or one collection's. Like a filter on ``doc_date``, that skips other folders."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from buspulse.functions.times import FIRST_CALENDAR_MS
 from buspulse.operators.contacts import decode_contacts
 from buspulse.operators.ordered import SlicedOrder
 from buspulse.operators.rows import cached, named
@@ -18,7 +19,10 @@ DRAW_WINDOWS = SlidingWindows(size_ms=5, slide_ms=2)
 
 
 class WordTotalsJob(StreamJob):
-    """Look up each drawn id in ``dictionary`` and write a text line whenever a word's total changes."""
+    """Look up each drawn id in ``dictionary`` and write a text line whenever a word's total changes.
+
+    Spark broadcasts the dictionary after checking its size, so only partial counts are shuffled.
+    """
 
     source = "word_draws"
 
@@ -51,8 +55,11 @@ class SlidingCountJob(StreamJob):
         self._windows = windows
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
-        draws = stream.where("word_id is not null")
-        counts = self._windows.aggregate_stream(draws, "word_id", "ts_ms", named(event_count=F.count("*")))
+        # Spark's watermark starts in 1970. Counting from the year 1 keeps earlier draws from being late.
+        shift_ms = -(FIRST_CALENDAR_MS // self._windows.slide_ms) * self._windows.slide_ms
+        draws = stream.where("word_id is not null").withColumn("ts_ms", F.col("ts_ms") + shift_ms)
+        shifted = self._windows.aggregate_stream(draws, "word_id", "ts_ms", named(event_count=F.count("*")))
+        counts = shifted.withColumn("window_start", F.col("window_start") - shift_ms)
         lines = counts.select("word_id", "window_start", self._windows.end().alias("window_end"), "event_count")
         return [self.workspace.start("counts", lines, self.counts.upsert, mode="update")]
 

@@ -48,6 +48,12 @@ def tables(samples, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(params=["awkward", "sample"])
+def awkward_and_sample(request, tables, samples) -> str:
+    """Runs a test twice: on ``tables``, and on the middle-sized sample with its many buses."""
+    return tables if request.param == "awkward" else str(samples / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def punctual_tables(tmp_path_factory) -> str:
     """Awkward rows of which none is late enough to be dropped, however the stream is cut."""

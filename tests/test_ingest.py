@@ -10,7 +10,15 @@ from buspulse.operators.frequent import SUMMARY, add_to_summary, frequent_items
 from buspulse.operators.redelivery import MEMORIES, screen_redeliveries
 from buspulse.sources.tables import from_rows
 from buspulse.streaming.health_sql import WINDOW_ALARMS_SQL
-from buspulse.streaming.ingest import ChattyPlatesJob, EventDedupJob, IngestJob, RedeliveryMonitor
+from buspulse.streaming.ingest import (
+    ChattyPlatesJob,
+    EventDedupJob,
+    IngestJob,
+    RedeliveryMonitor,
+    chatty_plates,
+    ingest_bridge,
+    redelivery_verdicts,
+)
 from buspulse.streaming.storage_sql import STORED_DOCUMENTS_SQL
 from buspulse.streaming.system import FleetSystem
 from tests import brute_force
@@ -20,7 +28,7 @@ from tests.records import ORIGIN
 from tests.restarting import deliver, run_with_crash
 
 
-def test_ingest_forwards_what_the_memory_lets_pass(workspace, tables):
+def test_ingest_forwards_what_the_memory_lets_pass(spark, workspace, tables):
     job = run_with_crash(IngestJob, workspace, tables, order=["message_id"])
 
     messages = table_rows(tables, "inbound_messages")
@@ -30,11 +38,12 @@ def test_ingest_forwards_what_the_memory_lets_pass(workspace, tables):
         for message, topic in brute_force.forwarded(messages)
     ]
     assert_same_rows(job.result(), expected)
+    assert_same_rows(ingest_bridge(spark, tables), expected)
     bad = [number for number, verdict in brute_force.verdicts(messages, 120).items() if verdict == "bad"]
     assert sorted(row["message_id"] for row in rows_of(job.quarantine.read())) == bad
 
 
-def test_monitor_labels_every_telemetry_message(workspace, tables):
+def test_monitor_labels_every_telemetry_message(spark, workspace, tables):
     job = run_with_crash(RedeliveryMonitor, workspace, tables, order=["message_id"])
 
     messages = [message for message in table_rows(tables, "inbound_messages") if "/telemetry/" in message["topic"]]
@@ -48,6 +57,7 @@ def test_monitor_labels_every_telemetry_message(workspace, tables):
         seen.add(content)
     assert set(verdicts.values()) == {"bad", "originale", "duplicato", "dropped"}
     assert_same_rows(job.result(), expected)
+    assert_same_rows(redelivery_verdicts(spark, tables), expected)
 
 
 @pytest.mark.parametrize("packet_numbers", [4, 30], ids=["never_forgets", "soon_forgets"])
@@ -80,7 +90,7 @@ def test_a_repeat_from_beyond_the_memory_is_quarantined(workspace):
     assert [(row.message_id, row.reason) for row in job.quarantine.read().collect()] == [(4, "too_late")]
 
 
-def test_chatty_plates_keep_their_summary(workspace, tables):
+def test_chatty_plates_keep_their_summary(spark, workspace, tables):
     reported = rows_of(run_with_crash(ChattyPlatesJob, workspace, tables).result())
 
     payloads = [brute_force.json_object(message["payload"]) or {} for message in table_rows(tables, "inbound_messages")]
@@ -88,6 +98,7 @@ def test_chatty_plates_keep_their_summary(workspace, tables):
     chatty = {plate: count for plate, count in counts.items() if count >= 0.009 * counts.total()}
     assert {row["license_plate"]: row["messages"] for row in reported} == chatty
     assert {row["total"] for row in reported} == {counts.total()}
+    assert_same_rows(chatty_plates(spark, tables), reported)
 
 
 def test_summary_keeps_its_bounds_with_far_more_items_than_counters(spark):

@@ -67,8 +67,8 @@ def test_models_without_a_unique_fit_give_no_rows(spark, tmp_path):
     assert models.sensor_anomalies(spark, str(tmp_path)).isEmpty()
 
 
-def test_anomalies_are_far_by_mahalanobis_distance(spark, samples):
-    tables, expected = str(samples / "sf0.01"), []
+def test_anomalies_are_far_by_mahalanobis_distance(spark, awkward_and_sample):
+    tables, expected = awkward_and_sample, []
     readings = sql_rows(
         tables, f"FROM {READINGS} WHERE tyre_pressure BETWEEN 1 AND 4.5 AND humidity BETWEEN 0 AND 100 AND {PLAUSIBLE}"
     )
@@ -86,9 +86,9 @@ def test_anomalies_are_far_by_mahalanobis_distance(spark, samples):
     assert_same_rows(models.sensor_anomalies(spark, tables), expected)
 
 
-def test_engine_light_risk_is_as_good_as_the_engine_status_on_later_trips(spark, samples, workspace):
-    tables = str(samples / "sf0.1")
-    trips = sql_rows(
+def later_trips(tables: str) -> list[dict]:
+    """The trips from the cutoff on, with their label and minus the mean engine level of their first minute."""
+    return sql_rows(
         tables,
         f"""SELECT license_plate, trip_start, status_score,
                 EXISTS (FROM {EVENTS} e WHERE event_type = 'enginelight' AND e.license_plate = t.license_plate
@@ -100,19 +100,28 @@ def test_engine_light_risk_is_as_good_as_the_engine_status_on_later_trips(spark,
                   GROUP BY ALL) t
             WHERE trip_start >= '2025-10-21' ORDER BY 1, 2""",
     )
+
+
+def test_every_later_trip_gets_its_label_and_a_probability(spark, tables):
+    scored = rows_of(models.engine_light_risk(spark, tables))
+    assert all(0 <= row.pop("risk") <= 1 for row in scored)
+    assert_same_rows(scored, [{name: trip[name] for name in scored[0]} for trip in later_trips(tables)])
+
+
+def test_engine_light_risk_is_as_good_as_the_engine_status_on_later_trips(spark, samples, workspace):
+    tables = str(samples / "sf0.1")
     result = models.engine_light_risk(spark, tables, workspace.output.path)
-    scored = rows_of(result.orderBy("license_plate", "trip_start"))
+    scored, trips = rows_of(result.orderBy("license_plate", "trip_start")), later_trips(tables)
 
     risks, baseline = [row.pop("risk") for row in scored], [row.pop("status_score") for row in trips]
     assert scored == trips
     labels = [row["label"] for row in trips]
-    assert all(0 <= risk <= 1 for risk in risks)
     assert area_under_roc(risks, labels) >= area_under_roc(baseline, labels) - 0.03
     assert quality(workspace)["area_under_roc"] == pytest.approx(area_under_roc(risks, labels), abs=0.005)
 
 
-def test_usage_clusters_are_a_repeatable_fixed_point(spark, samples):
-    first, second = (rows_of(models.vehicle_usage_clusters(spark, str(samples / "sf0.01"))) for _ in range(2))
+def test_usage_clusters_are_a_repeatable_fixed_point(spark, awkward_and_sample):
+    first, second = (rows_of(models.vehicle_usage_clusters(spark, awkward_and_sample)) for _ in range(2))
     assert_same_rows(first, second)
 
     points = matrix(first, "avg_speed", "avg_num_psg", "avg_tyre_pressure")
@@ -123,8 +132,9 @@ def test_usage_clusters_are_a_repeatable_fixed_point(spark, samples):
     assert (np.linalg.norm(points[:, None] - centres, axis=2).argmin(axis=1) == clusters).all()
 
 
-def test_occupancy_forecast_keeps_up_with_the_hourly_mean(spark, samples, workspace):
-    tables = str(samples / "sf0.1")
+@pytest.mark.parametrize("size", [None, "sf0.1"], ids=["awkward", "sample"])
+def test_occupancy_forecast_keeps_up_with_the_hourly_mean(spark, tables, samples, workspace, size):
+    tables = str(samples / size) if size else tables
     hours = sql_rows(
         tables,
         f"""SELECT hour_start, avg(aboard) AS actual_load
@@ -146,29 +156,33 @@ def test_occupancy_forecast_keeps_up_with_the_hourly_mean(spark, samples, worksp
     assert quality(workspace) == pytest.approx({"forecast_mae": forecast_mae, "baseline_mae": baseline_mae})
 
 
-def test_crossing_lines_are_told_apart(spark, tmp_path, workspace):
-    rng, readings, truth = random.Random(9), [], {}
+def test_lines_stay_apart_though_they_cross_and_a_bus_strays(spark, tmp_path):
+    rng, readings = random.Random(9), []
     lines = {
         "north": [(44.6 + 0.005 * step, 11.4) for step in range(-3, 4)],
         "east": [(44.6, 11.4 + 0.007 * step) for step in range(-3, 4)],
     }
-    for trip in range(40):
-        line, first = rng.choice(list(lines)), rng.randrange(4)
-        truth[f"BUS{trip}"] = line
-        for place, stop in enumerate(lines[line][first : first + 4][:: rng.choice([1, -1])]):
+    truth = {f"BUS{number}": rng.choice(list(lines)) for number in range(120)}
+    journeys = {plate: lines[line][rng.randrange(4) :][:4][:: rng.choice([1, -1])] for plate, line in truth.items()}
+    truth["STRAY"], journeys["STRAY"] = "north", lines["north"][1:4] + lines["east"][4:5]
+    for plate, stops in journeys.items():
+        for place, stop in enumerate(stops):
             # Each stop is followed by a halt at a traffic light, where nobody boards.
-            for step, (offset, speed) in enumerate([(0.0, 0.0), (0.001, 20.0), (0.002, 0.0), (0.003, 20.0)]):
+            for step, (offset, speed) in enumerate([(0.0, 0.0), (0.001, 20.0), (0.002, 0.0), (0.003, None)]):
                 latitude, longitude = (axis + offset + rng.uniform(-0.00008, 0.00008) for axis in stop)
                 metrics = {"gps": {"latitude": latitude, "longitude": longitude}, "speed": speed, "num_psg": place}
                 time = TRAINING_CUTOFF + timedelta(seconds=30 * (4 * place + step))
-                reading = {"license_plate": f"BUS{trip}", "reading_time": time, "collected_metrics": metrics}
-                readings.append(reading | {"reading_id": len(readings)})
-    write_table(tmp_path, "readings", readings)
+                readings.append({"license_plate": plate, "reading_time": time, "collected_metrics": metrics})
+    readings += [readings[0], readings[1] | {"license_plate": None}, readings[2] | {"collected_metrics": None}]
+    write_table(tmp_path, "readings", [reading | {"reading_id": number} for number, reading in enumerate(readings)])
 
-    trips = routes.route_discovery(spark, str(tmp_path), workspace.output.path).collect()
+    trips = routes.route_discovery(spark, str(tmp_path)).collect()
     assert brute_force.grouped((row.license_plate, row.line_id) for row in trips) == brute_force.grouped(truth.items())
-    assert {(row.stops_served, row.line_stops) for row in trips} == {(4, 7)}
+    assert {row.stops_served for row in trips} == {4}
+
     names = {row.line_id: truth[row.license_plate] for row in trips}
-    for stop in SnapshotTable(workspace.output / "line_stops").read().collect():
+    stops = routes.bus_line_stops(spark, str(tmp_path)).collect()
+    assert len(stops) == 14
+    for stop in stops:
         learned = (stop.latitude, stop.longitude)
         assert min(brute_force.metres(learned, real) for real in lines[names[stop.line_id]]) < 15

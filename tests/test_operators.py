@@ -11,6 +11,7 @@ from buspulse.operators.graph import connected_components, grid_shortest_paths
 from buspulse.operators.lookback import trailing_aggregates
 from buspulse.operators.ordered import SlicedOrder
 from buspulse.operators.proximity import Reach, close_clusters, join_close
+from buspulse.operators.rows import narrowed_to
 from buspulse.operators.scans import (
     FirstAfter,
     LastBefore,
@@ -112,6 +113,13 @@ def test_trailing_aggregates_include_both_ends(spark, series):
     assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize(("max_bytes", "keys"), [(1000, {"single"}), (10, {"hot", "single", "sparse", "void"})])
+def test_rows_are_narrowed_only_by_a_small_broadcast(spark, series, max_bytes, keys):
+    rows = spark.createDataFrame(series, "key string, at long, value long")
+    narrowed = narrowed_to(rows, rows.where("key = 'single'"), "key", max_bytes)
+    assert_same_rows(narrowed, [row for row in series if row["key"] in keys])
+
+
 def test_batch_windows_add_up_across_slices(spark):
     times = random.Random(2).choices(range(-3000, 3000), k=600)
     rows = spark.createDataFrame([("k", time, 1) for time in times], "key string, time long, n long")

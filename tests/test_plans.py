@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buspulse.operators.history import BUS_HISTORY, with_trips
+from buspulse.operators.ordered import SLICE_DIVISOR_SETTING
 from buspulse.plans import alarms, broker_log, contacts, delays, energy, quality, tracks, trips
 
 
@@ -36,8 +37,15 @@ def test_a_scan_computes_its_input_once(spark, tables, report):
     assert final_plan(report(spark, tables)).count("FileScan") == 1
 
 
-def test_one_bus_is_spread_over_many_tasks(spark):
-    reports, step_us = 800_000, int(BUS_HISTORY.slice_width) // 2000
+@pytest.fixture(params=[1, 1000], ids=["over_days", "within_minutes"])
+def slice_divisor(spark, request):
+    spark.conf.set(SLICE_DIVISOR_SETTING, request.param)
+    yield request.param
+    spark.conf.unset(SLICE_DIVISOR_SETTING)
+
+
+def test_one_bus_is_spread_over_many_tasks(spark, slice_divisor):
+    reports, step_us = 800_000, BUS_HISTORY.slice_width // (2000 * slice_divisor)
     # The ballast keeps adaptive execution from merging what would be tiny tasks.
     columns = ("'HOT' as license_plate", f"id * {step_us} as time_us", "xxhash64(id) as ballast")
     history = spark.range(reports).selectExpr(*columns)

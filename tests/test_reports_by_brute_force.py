@@ -125,8 +125,8 @@ def test_lag_quantiles_hold_their_ranks(spark, tables):
         assert is_quantile(row["p50_ms"], lags[key], 0.5) and is_quantile(row["p99_ms"], lags[key], 0.99)
 
 
-def test_bus_estimates_per_cell_are_close(spark, samples):
-    tables, plates = str(samples / "sf0.01"), defaultdict(list)
+def test_bus_estimates_per_cell_are_close(spark, awkward_and_sample):
+    tables, plates = awkward_and_sample, defaultdict(list)
     for fix in sql_rows(tables, f"FROM {READINGS} WHERE is_fix AND license_plate IS NOT NULL"):
         cell = math.floor(fix["latitude"] * 100), math.floor(fix["longitude"] * 100)
         plates[*cell, fix["reading_time"].date()].append(fix["license_plate"])

@@ -51,11 +51,30 @@ BOUNDED_DELAY = {
 }
 ONE_BACKLOG = {
     consumers.record_metadata_log: consumers_sql.RECORD_METADATA_LOG_SQL,
+    counters.contact_running_sum: counters_sql.CONTACT_RUNNING_SUM_SQL,
     counters.json_row_roundtrip: counters_sql.JSON_ROW_ROUNDTRIP_SQL,
+    counters.sliding_event_count: counters_sql.SLIDING_EVENT_COUNT_SQL,
+    counters.streaming_word_count: counters_sql.WORD_TOTALS_SQL,
+    dashboard.alarm_feeds: dashboard_sql.ALARM_FEEDS_SQL,
+    dashboard.alarm_transitions: dashboard_sql.ALARM_TRANSITIONS_SQL,
+    dashboard.live_dashboard: dashboard_sql.LIVE_DASHBOARD_SQL,
+    health.closed_window_archive: health_sql.CLOSED_WINDOWS_SQL,
     health.edge_window_alarms: health_sql.WINDOW_ALARMS_SQL,
+    ingest.message_dedup_stream: ingest_sql.MESSAGE_DEDUP_SQL,
+    lateness.due_window_alarms: lateness_sql.DUE_WINDOW_ALARMS_SQL,
+    lateness.late_aware_windows: lateness_sql.LATE_AWARE_WINDOWS_SQL,
+    lateness.window_firings: lateness_sql.WINDOW_FIRINGS_SQL,
+    short_windows.short_window_filters: short_windows_sql.SHORT_WINDOW_FILTERS_SQL,
+    short_windows.speed_window_stream: short_windows_sql.SPEED_WINDOWS_SQL,
+    storage.storage_bridge: storage_sql.STORED_DOCUMENTS_SQL,
     storage.store_alarm_documents: storage_sql.ALARM_DOCUMENTS_SQL,
     storage.store_telemetry_documents: storage_sql.TELEMETRY_DOCUMENTS_SQL,
     storage.store_window_documents: storage_sql.WINDOW_DOCUMENTS_SQL,
+    storage.window_result_upsert: storage_sql.CURRENT_WINDOWS_SQL,
+    tracking.critical_event_context: tracking_sql.CRITICAL_EVENT_CONTEXT_SQL,
+    tracking.fleet_minute_board: tracking_sql.FLEET_MINUTE_BOARD_SQL,
+    tracking.silent_vehicle_alerts: tracking_sql.SILENT_VEHICLE_ALERTS_SQL,
+    tracking.vehicle_latest_state: tracking_sql.VEHICLE_LATEST_STATE_SQL,
 }
 
 
