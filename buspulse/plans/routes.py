@@ -83,7 +83,7 @@ def _calls(readings: DataFrame) -> DataFrame:
     opens_trip = F.col("time_us") == F.col("trip_start_us")
     boarding = ~opens_trip & (F.col("num_psg") != F.col("last_load"))
     cell = {name: F.when(stands, index) for name, index in map_cell(position(), STOP_GRID).items()}
-    return reports.where(opens_trip | (stands & (~F.col("stood") | boarding))).select(
+    return reports.where(opens_trip | (stands & (F.expr("stood is not true") | boarding))).select(
         *_TRIP, "time_us", "latitude", "longitude", *named(**cell, boarding=boarding)
     )
 

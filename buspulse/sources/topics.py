@@ -11,7 +11,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buspulse.fleet import BROKER_TOPICS, FLEET_TOPICS
+from buspulse.fleet import BROKER_TOPICS
 from buspulse.functions.text import folder_name
 from buspulse.functions.topics import on_topics
 from buspulse.schemas import TABLES
@@ -36,9 +36,6 @@ class Topics(Protocol):
     def subscribe(self, topics: Sequence[str]) -> DataFrame:
         """The records of ``topics`` as one stream."""
 
-    def read(self) -> DataFrame:
-        """Everything published so far."""
-
 
 class FolderTopics:
     """Topics as folders of Parquet files, created on first use. Delivery is exactly once."""
@@ -53,6 +50,7 @@ class FolderTopics:
         return stream_files(self._log.folder, TABLES["topic_records"]).where(on_topics(*topics))
 
     def read(self) -> DataFrame:
+        """Everything published so far, with any further columns that the records had."""
         return self._log.read().drop("folder")
 
 
@@ -82,10 +80,6 @@ class KafkaTopics:
     def subscribe(self, topics: Sequence[str]) -> DataFrame:
         return from_kafka(self._spark.readStream.format("kafka").options(**self.source_options(topics)).load())
 
-    def read(self) -> DataFrame:
-        options = self.source_options([FLEET_TOPICS]) | {"startingOffsets": "earliest"}
-        return from_kafka(self._spark.read.format("kafka").options(**options).load())
-
     def source_options(self, topics: Sequence[str]) -> dict[str, str]:
         names = [name for name in BROKER_TOPICS if name.startswith(tuple(topics))]
         options = {"subscribe": ",".join(names), "startingOffsets": self._start_at, "includeHeaders": "true"}

@@ -57,7 +57,9 @@ class IngestJob(StreamJob):
         return [self.workspace.start("ingest", decode(stream, "timestamp"), self._forward)]
 
     def result(self) -> DataFrame:
-        return self.topics.read().select(
+        """What was forwarded to the job's own topic folders. Records sent to Kafka are not read back."""
+        forwarded = FolderTopics(self.workspace.output / "topics").read()
+        return forwarded.select(
             *named(message_id=F.col("record_id"), target_topic=F.col("topic")),
             "session_id",
             "payload",
