@@ -36,6 +36,17 @@ def test_core_job_starts_at_the_latest_record_with_its_own_limits(tmp_path, work
     assert "AFTER" in caplog.text
 
 
+def test_word_jobs_write_text_lines(tables, tmp_path, workspace):
+    (tmp_path / "poem.txt").write_text("stop go\nstop")
+    cli.main(["word-count", "--input", str(tmp_path / "poem.txt"), "--output", str(tmp_path / "counts")])
+    lines = [line for part in (tmp_path / "counts").glob("part-*") for line in part.read_text().splitlines()]
+    assert sorted(lines) == ["go\t1", "stop\t2"]
+
+    draws = locations(f"{tables}/word_draws.parquet", workspace)
+    cli.main(["stream", "word-totals", *draws, "--dictionary", f"{tables}/word_list.parquet", "--batch-size", "2"])
+    assert sorted(workspace.output.matches("totals/batch=*")) == ["totals/batch=0", "totals/batch=1"]
+
+
 def test_report_is_printed_or_saved(tables, workspace, capsys):
     cli.main(["report", "duplicate-plates", "--tables", tables])
     assert "conflicting" in capsys.readouterr().out

@@ -187,6 +187,10 @@ def test_clusters_are_exact_also_where_outlines_cannot_tell(spark):
         for shift in (0.0, 0.0077 + 0.00003 * pair):
             corner = (20 + pair / 10 + shift, 20 + shift)
             sites += [(*(edge + rng.uniform(0, 0.002) for edge in corner), rng.randint(0, 59)) for _ in range(25)]
+    # Two diamonds, in metres from (0, 0), whose only link is between two sites that are no corners.
+    for north, east, facing in ((1428, 285, 220), (285, 1428, -220)):
+        offsets = [(250, 0, 0), (-250, 0, 20), (0, 250, 5), (0, -250, 5), (-facing, facing, 10)]
+        sites += [((north + up) / 111_195, (east + right) / 111_195, time) for up, right, time in offsets]
     found = close_clusters(spark.createDataFrame(enumerate(sites), f"point_id long, site {SITE}"), reach)
 
     links = [(a, b) for a, b in combinations(range(len(sites)), 2) if are_close(sites[a], sites[b], reach)]
