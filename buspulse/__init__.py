@@ -1,3 +1,10 @@
 """Batch and streaming analytics for the telemetry of a bus fleet, on PySpark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Code that runs inside tasks is sent along with them, so that executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

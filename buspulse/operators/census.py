@@ -14,11 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
 from buspulse.operators.rows import named
-from buspulse.operators.tasks import ship_with_tasks
 from buspulse.schemas import INSTANT, LONG, TEXT, struct_of
 
-ship_with_tasks(__name__)
-
 _JSON_TYPES = {list: "array", str: "string", int: "number", float: "number", bool: "boolean", type(None): "null"}
 _MEMBERS = ArrayType(struct_of(path=TEXT, json_type=TEXT))
 _SHAPE_COUNTS = struct_of(topic=TEXT, members=_MEMBERS, time_count=LONG, time_min=INSTANT, time_max=INSTANT)

@@ -11,40 +11,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from buspulse.operators.rows import named
-from buspulse.operators.tasks import ship_with_tasks
 from buspulse.schemas import DOUBLE, FLAG, LONG, struct_of
-from buspulse.sources.folders import materialize
-
-ship_with_tasks(__name__)
+from buspulse.sources.folders import Location, materialize, work_folder
 
 CELL = ("cell_y", "cell_x")
-# The most edges that one task takes on: 16 MB of node ids.
-TASK_EDGES = 1_000_000
 
 _REACHED = struct_of(cell_y=LONG, cell_x=LONG, cost=DOUBLE, pending=FLAG)
 # Half of a cell's eight neighbours; the other half find the cell in turn.
 _NEIGHBOUR_STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES, seed: int = 0) -> DataFrame:
-    """The ``component`` of every ``node`` that an edge (``source``, ``target``) joins to another.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """The ``component`` of every ``node`` that an edge (``source``, ``target``) joins to another: its least node.
 
-    A component is named after one of its nodes. While the graph has more than ``task_edges`` edges,
-    every node joins the neighbour with the least hash, which about halves even a long chain (Lacki et
-    al., "Connected Components at Scale via Local Contractions", 2018). One task finishes what is left.
+    In each pass, union-find joins the edges of every Arrow batch, each node follows the root with the least
+    hash among its batches, and the graph is contracted. That shrinks even a long chain by a constant factor
+    (Lacki et al., "Connected Components at Scale via Local Contractions", 2018). No task holds more than a batch.
     """
-    ends = named(source=F.least("source", "target"), target=F.greatest("source", "target"))
-    edges = materialize(edges.select(*ends).where("source != target").distinct())
-    if edges.count() <= task_edges:
-        return edges.coalesce(1).mapInArrow(_label_components, "node bigint, component bigint")
-
-    leader = F.when(F.xxhash64("source", F.lit(seed)) < F.xxhash64("target", F.lit(seed)), F.col("source"))
-    offers = edges.select(*named(node=F.explode(F.array("source", "target")), leader=leader.otherwise(F.col("target"))))
-    groups = materialize(
-        offers.groupBy("node").agg(F.min_by("leader", F.xxhash64("leader", F.lit(seed))).alias("component"))
-    )
-    contracted = relabel(relabel(edges, "source", groups), "target", groups)
-    return relabel(groups, "component", connected_components(contracted, task_edges, seed + 1))
+    with work_folder(edges.sparkSession).scratch() as scratch:
+        groups = _contract(edges, scratch)
+        least = groups.groupBy("component").agg(F.min("node").alias("least"))
+        return materialize(groups.join(least, "component").select("node", F.col("least").alias("component")))
 
 
 def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
@@ -54,7 +41,7 @@ def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_component", column)).select(*rows.columns)
 
 
-def with_regions(cells: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def with_regions(cells: DataFrame) -> DataFrame:
     """Number distinct grid cells in ``node``, and add the ``region`` that touching cells share."""
     cells = materialize(cells.withColumn("node", F.monotonically_increasing_id()))
     around = [
@@ -64,7 +51,7 @@ def with_regions(cells: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     touching = cells.select(F.col("node").alias("source"), F.inline(F.array(*around))).join(
         cells.select(F.col("node").alias("target"), *CELL), list(CELL)
     )
-    return relabel(cells.withColumn("region", F.col("node")), "region", connected_components(touching, task_edges))
+    return relabel(cells.withColumn("region", F.col("node")), "region", connected_components(touching))
 
 
 def grid_shortest_paths(links: DataFrame, origins: DataFrame, tile_size: int = 256) -> DataFrame:
@@ -90,21 +77,42 @@ def grid_shortest_paths(links: DataFrame, origins: DataFrame, tile_size: int = 2
             return reached.drop("pending")
 
 
-def _label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook the greater of two linked roots under the smaller and flatten the trees, until no edge spans two."""
-    parts = [np.stack([batch["source"], batch["target"]]) for batch in batches]
-    if not parts:
-        return
-    nodes, ends = np.unique(np.hstack(parts), return_inverse=True)
-    ends = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
+def union_find(nodes: int, ends: np.ndarray) -> np.ndarray:
+    """The least node in the set of each of ``nodes`` nodes, given the two rows of ``ends`` of their links.
+
+    The greater of two linked roots is hooked under the smaller and all paths are compressed, until no link
+    spans two trees.
+    """
+    root = np.arange(nodes)
     while ends.size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(root, root[root]):
             root = root[root]
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+    return root
+
+
+def _contract(edges: DataFrame, scratch: Location) -> DataFrame:
+    """The components, each named after any one of its nodes."""
+    ends = named(source=F.least("source", "target"), target=F.greatest("source", "target"))
+    edges = materialize(edges.select(*ends).where("source != target").distinct(), scratch)
+    if edges.isEmpty():
+        return edges.limit(0).toDF("node", "component")
+    ranked = edges.withColumns({"source_hash": F.xxhash64("source"), "target_hash": F.xxhash64("target")})
+    roots = ranked.mapInArrow(_roots_by_batch, "node bigint, root bigint")
+    groups = materialize(roots.groupBy("node").agg(F.min_by("root", F.xxhash64("root")).alias("component")), scratch)
+    contracted = relabel(relabel(edges, "source", groups), "target", groups)
+    return relabel(groups, "component", _contract(contracted, scratch))
+
+
+def _roots_by_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        # The hash of a 64-bit number is a permutation, so it also tells the nodes apart.
+        hashes = np.concatenate([batch["source_hash"], batch["target_hash"]])
+        _, first, ends = np.unique(hashes, return_index=True, return_inverse=True)
+        nodes = np.concatenate([batch["source"], batch["target"]])[first]
+        yield pa.record_batch({"node": nodes, "root": nodes[union_find(len(nodes), ends.reshape(2, -1))]})
 
 
 def _explore_tile(links: pa.Table, frontier: pa.Table) -> pa.Table:

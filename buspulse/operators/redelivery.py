@@ -21,12 +21,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
 from buspulse.operators.rows import last_per_key
-from buspulse.operators.tasks import ship_with_tasks
 from buspulse.schemas import DOUBLE, INT, LONG, struct_of
 from buspulse.sources.folders import Location, materialize
 
-ship_with_tasks(__name__)
-
 CHUNK_ROWS = 250_000
 
 _MEMORY = ArrayType(struct_of(mid=INT, stamp=DOUBLE))

@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from buspulse.functions.geo import EARTH_RADIUS_M
 from buspulse.operators.history import BUS_HISTORY, MAX_PAUSE_US
 from buspulse.operators.scans import RunningSum
-from buspulse.operators.tasks import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 _FIX = ["time_us", "reading_id", "latitude", "longitude"]
 
