@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from buspulse.operators.rows import named
 
-# The column that holds a whole input row while an operator works.
-ROW = "row"
+# While an operator works, its input columns bear this prefix and no other column does.
+_INPUT = "input_"
 
 
 def read_documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -24,15 +24,26 @@ def text_or_empty() -> Column:
 
 
 def packed(rows: DataFrame, **working: Column) -> DataFrame:
-    """The ``working`` columns beside one struct of all input columns, whose names can then clash with nothing."""
-    return rows.select(F.struct("*").alias(ROW), *named(**working))
+    """The ``working`` columns beside all input columns, which are renamed so that they can clash with none."""
+    return rows.select(*[_column(name).alias(_INPUT + name) for name in rows.columns], *named(**working))
+
+
+def inputs(rows: DataFrame) -> list[Column]:
+    """The input columns among those of ``packed`` rows."""
+    return [_column(name) for name in rows.columns if name.startswith(_INPUT)]
 
 
 def unpacked(rows: DataFrame, *columns: str, **computed: Column) -> DataFrame:
     """The input columns of ``packed`` rows, then the outputs. An output replaces an input column of its name.
 
-    The outputs stand behind a one-row generator, so a later filter on them does not compute them again.
+    ``computed`` outputs stand behind a one-row generator, so a later filter on them does not compute them again.
     """
-    outputs = {name: F.col(name) for name in columns} | computed
-    kept = [F.col(ROW)[name].alias(name) for name in rows.schema[ROW].dataType.names if name.lower() not in outputs]
-    return rows.select(ROW, F.inline(F.array(F.struct(*named(**outputs))))).select(*kept, *outputs)
+    outputs = [*columns, *computed]
+    if computed:
+        rows = rows.select(*inputs(rows), *columns, F.inline(F.array(F.struct(*named(**computed)))))
+    given = [name.removeprefix(_INPUT) for name in rows.columns if name.startswith(_INPUT)]
+    return rows.select(*[_column(_INPUT + name).alias(name) for name in given if name.lower() not in outputs], *outputs)
+
+
+def _column(name: str) -> Column:
+    return F.col(f"`{name.replace('`', '``')}`")

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buspulse.llm.corpus import ROW, packed, read_documents, text_or_empty, unpacked
+from buspulse.llm.corpus import inputs, packed, read_documents, text_or_empty, unpacked
 from buspulse.llm.expressions import words
 from buspulse.llm.ranges import with_position
 from buspulse.operators.rows import named
@@ -28,7 +28,8 @@ class Mix:
 
     def sequence(self) -> DataFrame:
         """One row per use of a document, with its ``epoch`` and its ``position`` in the mix, both from 0."""
-        return unpacked(self.schedule.join(self.rows.select("row_id", ROW), "row_id"), "epoch", "position")
+        uses = self.schedule.join(self.rows.select("row_id", *inputs(self.rows)), "row_id")
+        return unpacked(uses, "epoch", "position")
 
     def usage(self) -> DataFrame:
         """Every input row with its ``size``, its source's ``source_size`` and ``target``, and the size ``taken``."""
@@ -66,7 +67,7 @@ def fair_mix(
     size = F.greatest(word_count() if size is None else size, F.lit(0)).cast("bigint")
     order = _source_key() | {"lot": F.xxhash64("doc_id", F.lit(seed)), "row_id": F.monotonically_increasing_id()}
     rows = materialize(packed(docs, size=size, **order))
-    queues = materialize(with_position(rows.drop(ROW), list(order), "size"))
+    queues = materialize(with_position(rows.select(*order, "size"), list(order), "size"))
 
     weights = weights.where("weight > 0").groupBy(*named(**_source_key())).agg(F.sum("weight").alias("weight"))
     sizes = queues.groupBy(*_SOURCE).agg(*named(source_size=F.sum("size"), source_start=F.min("size_before")))

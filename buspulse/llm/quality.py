@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buspulse.llm.corpus import ROW, packed, read_documents, text_or_empty, unpacked
+from buspulse.llm.corpus import inputs, packed, read_documents, text_or_empty, unpacked
 from buspulse.llm.expressions import WORD, let, of_neighbours, record, total, words
 from buspulse.operators.rows import computed_once, named
 
@@ -75,7 +75,7 @@ def with_ledger(docs: DataFrame) -> DataFrame:
         .select("*", computed_once(_window_marks(F.col("words"))).alias("marks"))
     )
     measures = _measurements(*map(F.col, ("text", "words", "lines", "marks")))
-    measured = cut.select(ROW, *[measure.cast("bigint").alias(name) for name, measure in measures.items()])
+    measured = cut.select(*inputs(cut), *[measure.cast("bigint").alias(name) for name, measure in measures.items()])
     bits = sum(F.shiftleft(F.expr(fails).cast("bigint"), bit) for bit, fails in enumerate(RULES.values()))
     return unpacked(measured, *measures, failure_bits=bits)
 
