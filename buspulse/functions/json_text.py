@@ -1,15 +1,19 @@
 """Strict decoding and lossless editing of JSON text, inside the JVM."""
 
+import re
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from buspulse.schemas import field_types
 
 _OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flawed')"
 _DECIMAL_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+_MARK = "_frame_mark"
+# JSON text in pieces: a string with the integer that it may name, a brace, or what lies between those.
+_PIECE = r'''"(?:[^"\\]++|\\.)*+"(?:\s*:\s*-?[0-9]+)?|[{}]|[^"{}]+'''
 
 
 def decode_json(rows: DataFrame, text_column: str, schema: StructType, quotable: Collection[str] = ()) -> DataFrame:
@@ -19,21 +23,25 @@ def decode_json(rows: DataFrame, text_column: str, schema: StructType, quotable:
     that is absent or of the wrong JSON type is null and leaves the others intact. The numbers named
     in ``quotable`` may also come in quotes.
     """
-    # The parser stops at the end of the first value, so the text goes into a frame that closes only if
-    # it is neither cut off nor followed by anything else.
-    framed = f"""concat('{{"values":[', `{text_column}`, '],"closed":true}}')"""
-    frame = f"values array<{_lenient_struct(schema, quotable)}>, closed boolean, flawed string"
+    # The parser stops at the end of the first value, so the text goes into a frame that closes only if it is not
+    # cut off. Between two marks that bear its own hash, it can neither close the frame nor open another.
+    mark = f"""'{{"{_MARK}":', {_MARK}, '}}'"""
+    framed = f"""concat('{{"values":[', {mark}, ',', `{text_column}`, ',', {mark}, '],"closed":true}}')"""
+    marked = StructType([*schema, StructField(_MARK, LongType())])
+    frame = f"values array<{_lenient_struct(marked, quotable)}>, closed boolean, flawed string"
     # The parser steps over syntax errors as it does over wrong types. In the rare case that it met
     # either, a second pass that converts nothing tells them apart.
     is_closed = f"if(_frame.flawed is null, _frame.closed, from_json({framed}, 'closed boolean', {_OPTIONS}).closed)"
-    body = "get(_frame.values, 0)"
-    is_object = f"size(_frame.values) = 1 and {body} is not null and {is_closed}"
+    is_marked = " and ".join(f"get(_frame.values, {place}).{_MARK} = {_MARK}" for place in (0, 2))
+    body = "get(_frame.values, 1)"
+    is_object = f"size(_frame.values) = 3 and {is_marked} and {body} is not null and {is_closed}"
     fields = ", ".join(f"'{field.name}', {_checked(body, field, quotable)}" for field in schema)
     # One-row generators keep Catalyst from copying the parser into every filter on a decoded field.
     return (
-        rows.selectExpr("*", f"explode(array(from_json({framed}, '{frame}', {_OPTIONS}))) as _frame")
-        .selectExpr("* except (_frame)", f"if({is_object}, named_struct({fields}, '_found', true), null) as _fields")
-        .selectExpr("* except (_fields)", "inline(array(_fields))")
+        rows.withColumn(_MARK, F.xxhash64(text_column))
+        .selectExpr("*", f"explode(array(from_json({framed}, '{frame}', {_OPTIONS}))) as _frame")
+        .selectExpr("*", f"if({is_object}, named_struct({fields}, '_found', true), null) as _fields")
+        .selectExpr(f"* except ({_MARK}, _frame, _fields)", "inline(array(_fields))")
         .selectExpr("* except (_found)", "_found is not null as is_object")
     )
 
@@ -48,10 +56,29 @@ def is_fully_decoded(text_column: str, schema: StructType) -> Column:
 
 
 def with_member(json_object: Column, name: str, number: Column) -> Column:
-    """The text of a JSON object whose top-level member ``name`` is now ``number``; all else survives."""
-    members = F.from_json(json_object, "map<string, variant>")
-    replacement = number.cast("variant")
-    return F.to_json(F.transform_values(members, lambda key, old: F.when(key == name, replacement).otherwise(old)))
+    """The text of a JSON object whose top-level integer ``name`` is now ``number``. No other character changes.
+
+    If the name is repeated, the last one counts, as it does in decoding.
+    """
+    spelling = "".join(rf"(?:{re.escape(letter)}|\\u(?i:{ord(letter):04x}))" for letter in name)
+
+    def search(state: Column, piece: Column) -> Column:
+        depth, place, found = state[0], state[1], state[2]
+        is_member = (depth == 1) & piece.rlike(rf'\A"{spelling}"\s*:')
+        step = F.when(piece == "{", 1).when(piece == "}", -1).otherwise(0)
+        return F.array(depth + step, place + 1, F.when(is_member, place).otherwise(found))
+
+    def rewritten(pieces: Column) -> Column:
+        def with_number_at(state: Column) -> Column:
+            def replace(piece: Column, place: Column) -> Column:
+                renumbered = F.concat(F.regexp_replace(piece, r"-?[0-9]+\z", ""), number.cast("string"))
+                return F.when(place == state[2], renumbered).otherwise(piece)
+
+            return F.array_join(F.transform(pieces, replace), "")
+
+        return F.aggregate(pieces, F.lit([0, 0, -1]), search, with_number_at)
+
+    return F.transform(F.array(F.regexp_extract_all(json_object, F.lit(_PIECE), 0)), rewritten)[0]
 
 
 def _needs_check(field: StructField, quotable: Collection[str]) -> bool:

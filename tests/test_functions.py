@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from buspulse.functions.geo import distance_m
-from buspulse.functions.json_text import decode_json
+from buspulse.functions.json_text import decode_json, with_member
 from buspulse.functions.text import decimal_text, folder_name, words
 from buspulse.functions.times import epoch_instant, epoch_ms, local_date, local_hour, local_time_text, utc_date
 from buspulse.functions.topics import target_topics
@@ -29,6 +29,8 @@ def test_decoding_agrees_with_python_on_damaged_json(spark):
     rng = random.Random(0)
     values = ["x", "1.5", "NaN", "", 3, 2.5, 2**40, True, None, [], [1, {"n": 1}], {}, {"n": 2}]
     texts = [None, "{}", "{} {}", '{"n": NaN}', "[{}]", '{"s": "a", "s": "b"}', '{"n": 1}, "other": 2']
+    texts += ['{"n": 1}' + rest for rest in ('],"x":[1', '],"closed":true} junk', '],"values":[{},{}', ",{}]}", ",{}")]
+    texts += ['{"n": 1, "_frame_mark": "own"}']
     for _ in range(4000):
         inner = rng.choice([{name: rng.choice(values) for name in "sd"}, rng.choice(values)])
         text = json.dumps({"s": rng.choice(values), "inner": inner, **{name: rng.choice(values) for name in "qnbz"}})
@@ -61,6 +63,18 @@ def test_decoding_agrees_with_python_on_damaged_json(spark):
     assert not misread, "\n".join(misread)
 
 
+def test_replacing_a_member_changes_no_other_character(spark):
+    # The member's value stands in place of N.
+    documents = [
+        '{"big": 123456789012345678901234567890123456789012345, "tel": N, "far": 1e400}',
+        r'{"half": "\ud83d", "tel" :  N, "addr": {"city": "a", "city": "b", "tel": 5}}',
+        r'{"note": "\"tel\": 5 {\\", "list": [{"tel": 5}, "tel"], "t\u0065\u006C":N}',
+        '{"tel": 5, "tel": N, "hotel": 5, "long": "' + r"\n" * 50_000 + '"}',
+    ]
+    before, after = ([document.replace("N", number) for document in documents] for number in ("-7", "2147483648"))
+    assert apply(spark, lambda text: with_member(text, "tel", F.lit(2**31)), before, "string") == after
+
+
 def test_epoch_numbers_of_either_unit(spark):
     stamps = [1761351498.9509, 1761351498950.9, 0.001, 0.0009, -5.0, 1e14, 1e14 + 1, 999_999_999_999.0, 1e300, None]
     millis = [1761351498950, 1761351498950, 1, None, None, 10**14, None, None, None, None]
