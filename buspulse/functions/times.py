@@ -52,6 +52,11 @@ def truncated(instant: Column, step_us: int) -> Column:
     return F.timestamp_micros(floor_to(F.unix_micros(instant), step_us))
 
 
+def hour_slot(time_ms: Column) -> Column:
+    """The hour within a cycle of 366 days. It partitions a table by time, in few folders whatever a payload claims."""
+    return F.pmod(F.floor(time_ms / HOUR_MS), F.lit(366 * 24)).alias("hour_slot")
+
+
 def utc_date(instant: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
 

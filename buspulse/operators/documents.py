@@ -82,6 +82,11 @@ def to_documents(classified: DataFrame) -> DataFrame:
     return documents.withColumn("doc_date", utc_date(F.col("timestamp")))
 
 
+def unknown_field(path: str, data_type: str = "string") -> Column:
+    """A field of a stored document that no schema declares, such as ``$.firmware``; null where there is none."""
+    return F.try_variant_get(F.try_parse_json("original"), path, data_type)
+
+
 def _alarm_fault() -> Column:
     return F.when(F.col("event_ms").isNull(), "no_time").when(epoch_ms(F.col("created_at")).isNull(), "no_created_at")
 

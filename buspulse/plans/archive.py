@@ -13,9 +13,9 @@ from buspulse.operators.history import with_plate
 from buspulse.operators.payloads import decode_events, event_fault, is_usable, rejects
 from buspulse.operators.rows import cached, first_per_key, named
 from buspulse.sources.folders import Location, output_folder
-from buspulse.sources.outputs import AppendTable, SnapshotTable
+from buspulse.sources.outputs import AppendTable, RevisionTable
 from buspulse.sources.tables import read_table
-from buspulse.sources.topics import FOLDER_PARTITIONS, FolderTopics
+from buspulse.sources.topics import FOLDER_PARTITIONS, FolderTopics, Topics
 
 
 class ReadingArchive:
@@ -62,14 +62,14 @@ def archive_merge(spark: SparkSession, tables: str, output: str | None = None) -
 class MinuteRollup:
     """A summary per bus and minute, fed in increments of rising ``reading_id``.
 
-    It stores sums and extremes, so an increment is folded into the minutes that it touches without
+    It stores sums and extremes, so an increment rewrites just the minutes that it touches, without
     reading the history again. Each date knows the last id that it has seen, and skips those up to it.
     """
 
     _KEY = ["reading_date", "license_plate", "minute_start"]
 
     def __init__(self, folder: Location) -> None:
-        self._table = SnapshotTable(folder, partition_by=["reading_date"])
+        self._table = RevisionTable(folder, self._KEY, partition_by=["reading_date"])
 
     def load(self, increment: DataFrame) -> None:
         count = metric("num_psg")
@@ -138,9 +138,16 @@ def telemetry_records(readings: DataFrame) -> DataFrame:
     return with_plate(readings).select(*record)
 
 
-def telemetry_republish(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Publish the stored readings to the processing topics below ``topics``, so that jobs can be replayed."""
-    topics = FolderTopics(output_folder(spark, output) / "topics")
-    topics.publish(telemetry_records(read_table(spark, tables, "readings")))
+def telemetry_republish(
+    spark: SparkSession, tables: str, output: str | None = None, topics: Topics | None = None
+) -> DataFrame:
+    """Publish the stored readings to the processing topics, so that jobs can be replayed.
+
+    By default the topics are folders below ``output``, to which a rerun adds only new readings.
+    """
+    records = telemetry_records(read_table(spark, tables, "readings"))
+    topics = topics or FolderTopics(output_folder(spark, output) / "topics")
+    topics.publish(records)
+    published = topics.read() if isinstance(topics, FolderTopics) else records
     encoding = content_encoding(F.col("headers")).alias("content_encoding")
-    return topics.read().select(F.col("record_id").alias("reading_id"), "topic", "payload", encoding)
+    return published.select(F.col("record_id").alias("reading_id"), "topic", "payload", encoding)

@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from buspulse.functions.topics import no_headers
+from buspulse.operators.rows import named
 from buspulse.sources.folders import Location
+from buspulse.sources.topics import FOLDER_PARTITIONS, Topics
 
 
 def to_messages(rows: DataFrame) -> DataFrame:
@@ -23,3 +26,22 @@ def write_json_rows(rows: DataFrame, topic: Location) -> None:
 def stream_json_rows(topic: Location, schema: StructType) -> DataFrame:
     """The rows in a folder of messages, from the earliest on."""
     return from_messages(topic.spark.readStream.text(topic.path), schema)
+
+
+def publish_rows(rows: DataFrame, topics: Topics, topic: str, batch_id: int) -> None:
+    """Send each row as a JSON message to ``topic``, in Kafka or in folders."""
+    envelope = named(
+        record_id=F.monotonically_increasing_id(),
+        topic=F.lit(topic),
+        partition_no=F.spark_partition_id() % FOLDER_PARTITIONS,
+        log_offset=F.monotonically_increasing_id(),
+        broker_time=F.date_trunc("millisecond", F.current_timestamp()),
+        payload=F.col("value"),
+        headers=no_headers(),
+    )
+    topics.publish(to_messages(rows).select(*envelope), batch_id)
+
+
+def subscribe_rows(topics: Topics, topic: str, schema: StructType) -> DataFrame:
+    """The JSON messages of ``topic`` as a stream of typed rows."""
+    return from_messages(topics.subscribe([topic]).select(F.col("payload").alias("value")), schema)

@@ -9,12 +9,13 @@ checkpoints, this needs a file system with atomic renames and one writer per tab
 import json
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from buspulse.operators.rows import last_per_key
 from buspulse.sources.folders import Location, OwnFolder
 
 BATCH = "batch"
@@ -22,6 +23,7 @@ _SCHEMA_FILE = "_schema.json"
 # The rename marks a batch as complete, so it needs no marker file.
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 _ECHO_ROWS = 20
+_COMPACT_EVERY = 16
 
 # At level DEBUG, this shows the first rows of everything that is written.
 log = logging.getLogger(__name__)
@@ -70,12 +72,14 @@ class _BatchedTable:
     def _batch_folder(self, partition: str, batch_id: int) -> Location:
         return self.folder / partition / f"{BATCH}={batch_id}"
 
-    def _batches(self) -> dict[str, list[int]]:
-        """The numbers of the batches in each partition."""
+    def _batches(self, before: int | None = None) -> dict[str, list[int]]:
+        """The numbers of the batches in each partition, or of those ``before`` a number."""
         batches = defaultdict(list)
         for folder in self.folder.matches(_pattern([*self.partition_by, BATCH])):
             partition, _, batch = folder.rpartition("/")
-            batches[partition].append(int(batch.removeprefix(f"{BATCH}=")))
+            batch_id = int(batch.removeprefix(f"{BATCH}="))
+            if before is None or batch_id < before:
+                batches[partition].append(batch_id)
         return batches
 
     def _batch_ids(self) -> set[int]:
@@ -90,6 +94,14 @@ class _BatchedTable:
         with_batch = StructType(list(schema)).add(BATCH, LongType())
         return self.folder.spark.read.format(self.file_format).schema(with_batch).option("basePath", self.folder.path)
 
+    def _load(self, batches: Collection[tuple[str, int]]) -> DataFrame:
+        """The rows of some batches of some partitions, each with its batch's number."""
+        schema = self._schema()
+        if not batches:
+            return self.folder.spark.createDataFrame([], schema).limit(0).withColumn(BATCH, F.lit(0).cast("bigint"))
+        folders = [self._batch_folder(partition, batch_id).path for partition, batch_id in batches]
+        return self._reader(schema).load(folders).select(*schema.names, BATCH)
+
     def _in_partitions_of(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         """Prune ``stored`` to the partitions that ``rows`` touch. Only folder names are collected."""
         for name in self.partition_by:
@@ -114,28 +126,6 @@ class AppendTable(_BatchedTable):
         return self._reader(schema).load(self.folder.path).select(*schema.names)
 
 
-class RevisionTable(_BatchedTable):
-    """A table with one current row per key, for results of which each batch revises a few.
-
-    Writing costs no more than the revised rows; reading picks the newest revision of each key.
-    """
-
-    def __init__(self, folder: Location, keys: Sequence[str], file_format: str = "parquet") -> None:
-        super().__init__(folder, file_format=file_format)
-        self.keys = list(keys)
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows``, at most one per key, the current ones."""
-        self._publish(rows, batch_id)
-
-    def read(self) -> DataFrame:
-        schema = self._schema()
-        revisions = self._reader(schema).load(self.folder.path)
-        if len(self._batch_ids()) <= 1:
-            return revisions.select(*schema.names)
-        return revisions.groupBy(*self.keys).agg(F.max_by(F.struct(*schema.names), BATCH).alias("row")).select("row.*")
-
-
 class SnapshotTable(_BatchedTable):
     """A table in which a batch replaces whole partitions, or everything if there are no partitions.
 
@@ -161,23 +151,102 @@ class SnapshotTable(_BatchedTable):
         ``combine`` reduces stored and new rows together to one row per key.
         """
         if self.exists():
-            changes = self.touched_by(changes, before=batch_id).unionByName(changes)
+            changes = self._in_partitions_of(self.read(before=batch_id), changes).unionByName(changes)
         self.replace(combine(changes), batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current content, or the content that the batch numbered ``before`` found."""
-        schema, newest = self._schema(), []
-        for partition, batch_ids in self._batches().items():
-            visible = [batch_id for batch_id in batch_ids if before is None or batch_id < before]
-            if visible:
-                newest.append(self._batch_folder(partition, max(visible)).path)
-        if not newest:
-            return self.folder.spark.createDataFrame([], schema).limit(0)
-        return self._reader(schema).load(newest).select(*schema.names)
-
-    def touched_by(self, rows: DataFrame, before: int | None = None) -> DataFrame:
-        """The stored content of the partitions that ``rows`` fall in."""
-        return self._in_partitions_of(self.read(before), rows)
+        return self._load(self.versions(before).items()).drop(BATCH)
+
+    def versions(self, before: int | None = None) -> dict[str, int]:
+        """The number of the batch that holds each partition."""
+        return {partition: max(batch_ids) for partition, batch_ids in self._batches(before).items()}
+
+
+class RevisionTable(_BatchedTable):
+    """A table with one current row per key, for results of which each batch revises a few.
+
+    Writing costs no more than the revised rows, and reading picks the newest revision of each key. Every so
+    many batches the revisions are compacted into a snapshot. A row's partition must follow from its key.
+    """
+
+    def __init__(
+        self, folder: Location, keys: Sequence[str], partition_by: Sequence[str] = (), file_format: str = "parquet"
+    ) -> None:
+        super().__init__(folder, partition_by, file_format)
+        self.keys = list(keys)
+        self._compacted = SnapshotTable(folder / "_compacted", partition_by)
+        self._written: dict[tuple[str, int], OwnFolder] = {}
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Make ``rows``, at most one per key, the current ones."""
+        published = self._publish(rows, batch_id)
+        # Text is a log for other readers too, and is never removed.
+        if self.file_format == "parquet":
+            self._written |= {(partition, batch_id): folder for partition, folder in published.items()}
+        if batch_id and batch_id % _COMPACT_EVERY == 0:
+            self.compact(before=batch_id)
+
+    def merge(self, changes: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Revise only the keys in ``changes``. ``combine`` reduces stored and new rows together to one row per key."""
+        if self.exists():
+            stored = self._in_range_of(self._revisions(batch_id), changes)
+            stored = stored.join(changes.select(*self.keys).distinct(), self.keys, "left_semi")
+            changes = self._newest(stored).unionByName(changes)
+        self.upsert(combine(changes), batch_id)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current content, or the content that the batch numbered ``before`` found."""
+        revisions = self._revisions(before)
+        return revisions.drop(BATCH) if len(self._batch_ids()) <= 1 else self._newest(revisions)
+
+    def touched_by(self, rows: DataFrame) -> DataFrame:
+        """The current content of the partitions that ``rows`` fall in, within the range of their integer keys."""
+        return self._in_range_of(self.read(), rows)
+
+    def compact(self, before: int) -> None:
+        """Fold the batches before the one numbered ``before``, none of which may still be replayed.
+
+        Revisions that this object wrote are removed one compaction later, when no reader needs them any more.
+        """
+        folded = self._compacted.versions()
+        if revised := list(self._since_compaction(before)):
+            self._compacted.replace(self._newest(self._revisions(before, revised)), before - 1)
+        for partition, batch_id in list(self._written):
+            if batch_id <= folded.get(partition, -1):
+                self._written.pop((partition, batch_id)).remove()
+
+    def _revisions(self, before: int | None, partitions: Collection[str] | None = None) -> DataFrame:
+        def among(versions: dict) -> dict:
+            return {name: value for name, value in versions.items() if partitions is None or name in partitions}
+
+        recent = among(self._since_compaction(before))
+        revisions = self._load([(partition, batch_id) for partition in recent for batch_id in recent[partition]])
+        if folded := among(self._compacted.versions(before)):
+            revisions = revisions.unionByName(self._compacted._load(folded.items()))
+        return revisions
+
+    def _since_compaction(self, before: int | None) -> dict[str, list[int]]:
+        folded, recent = self._compacted.versions(before), defaultdict(list)
+        for partition, batch_ids in self._batches(before).items():
+            for batch_id in batch_ids:
+                if batch_id > folded.get(partition, -1):
+                    recent[partition].append(batch_id)
+        return recent
+
+    def _newest(self, revisions: DataFrame) -> DataFrame:
+        identity = list(dict.fromkeys([*self.keys, *self.partition_by]))
+        return last_per_key(revisions, identity, [BATCH]).select(*self._schema().names)
+
+    def _in_range_of(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        """Skip the folders, and by their statistics the files, in which no key of ``rows`` can lie."""
+        for name, kind in rows.dtypes:
+            if name in self.keys and kind == "bigint":
+                stored = stored.where(F.col(name).between(*rows.agg(F.min(name), F.max(name)).first()))
+        return self._in_partitions_of(stored, rows)
+
+    def _batch_ids(self) -> set[int]:
+        return super()._batch_ids() | self._compacted._batch_ids()
 
 
 def save(rows: DataFrame, folder: Location, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -44,7 +44,12 @@ class FolderTopics:
         self._log = AppendTable(folder, partition_by=["folder"])
 
     def publish(self, records: DataFrame, batch_id: int | None = None) -> None:
-        self._log.append(records.withColumn("folder", folder_name(F.col("topic"))), batch_id)
+        """A repeated batch is known by its number; without one, repeated records are known by their ids."""
+        filed = records.withColumn("folder", folder_name(F.col("topic")))
+        if batch_id is None:
+            self._log.insert_missing(filed, ["topic", "record_id"])
+        else:
+            self._log.append(filed, batch_id)
 
     def subscribe(self, topics: Sequence[str]) -> DataFrame:
         return stream_files(self._log.folder, TABLES["topic_records"]).where(on_topics(*topics))
@@ -55,7 +60,10 @@ class FolderTopics:
 
 
 class KafkaTopics:
-    """Topics in a Kafka cluster. Delivery is at least once; positions live in the job's checkpoint."""
+    """Topics in a Kafka cluster. Delivery is at least once; positions live in the job's checkpoint.
+
+    Records are written to the first ``partitions`` partitions of their topic.
+    """
 
     def __init__(
         self,
@@ -63,7 +71,10 @@ class KafkaTopics:
         brokers: Sequence[str],
         start_at: str = "earliest",
         max_records_per_batch: int | None = None,
+        partitions: int = 1,
     ) -> None:
+        if not 0 < partitions <= FOLDER_PARTITIONS:
+            raise ValueError(f"partitions must be from 1 to {FOLDER_PARTITIONS}, got {partitions}")
         addresses = [_BROKER_ADDRESS.fullmatch(broker) for broker in brokers]
         if not addresses or not all(address and 0 < int(address[1]) < 2**16 for address in addresses):
             raise ValueError(f"brokers must be given as host:port, got {list(brokers)}")
@@ -72,16 +83,19 @@ class KafkaTopics:
         self._spark = spark
         self._connection = {"kafka.bootstrap.servers": ",".join(brokers)}
         self._start_at = start_at
+        self._partitions = partitions
         self._max_records_per_batch = max_records_per_batch
 
     def publish(self, records: DataFrame, batch_id: int | None = None) -> None:
-        to_kafka(records).write.format("kafka").options(**self.sink_options()).save()
+        to_kafka(records, self._partitions).write.format("kafka").options(**self.sink_options()).save()
 
     def subscribe(self, topics: Sequence[str]) -> DataFrame:
         return from_kafka(self._spark.readStream.format("kafka").options(**self.source_options(topics)).load())
 
     def source_options(self, topics: Sequence[str]) -> dict[str, str]:
+        """A name that ends in a dot stands for all of the fleet's topics that begin with it."""
         names = [name for name in BROKER_TOPICS if name.startswith(tuple(topics))]
+        names += [name for name in topics if name not in names and not name.endswith(".")]
         options = {"subscribe": ",".join(names), "startingOffsets": self._start_at, "includeHeaders": "true"}
         # A busy partition is read by several tasks.
         options["minPartitions"] = str(self._spark.sparkContext.defaultParallelism)
@@ -107,7 +121,8 @@ def from_kafka(messages: DataFrame) -> DataFrame:
     )
 
 
-def to_kafka(records: DataFrame) -> DataFrame:
-    """Topic records as rows for Spark's Kafka sink. Records of one partition stay together."""
-    key = F.col("partition_no").cast("string").alias("key")
-    return records.select("topic", key, F.col("payload").alias("value"), "headers")
+def to_kafka(records: DataFrame, partitions: int) -> DataFrame:
+    """Topic records as rows for Spark's Kafka sink. Each Kafka partition is written by one task, in offset order."""
+    placed = records.withColumn("partition", F.pmod("partition_no", F.lit(partitions)))
+    in_order = placed.repartition("topic", "partition").sortWithinPartitions("log_offset")
+    return in_order.select("topic", "partition", F.col("payload").alias("value"), "headers")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from buspulse.fleet import ALARM_TOPICS, STORAGE_TOPIC, TELEMETRY_TOPICS
-from buspulse.functions.times import HOUR_MS
+from buspulse.functions.times import hour_slot
 from buspulse.functions.topics import on_topics
 from buspulse.operators.documents import ALARM, KINDS, PROCESSING, TELEMETRY, classify, to_documents
 from buspulse.operators.health import WINDOW_KEY
@@ -15,7 +15,7 @@ from buspulse.operators.payloads import ARRIVAL_ORDER, decode_summaries, is_comp
 from buspulse.operators.rows import cached, last_per_key
 from buspulse.schemas import SUMMARY_PAYLOAD
 from buspulse.sources.collections import Collections
-from buspulse.sources.outputs import AppendTable, SnapshotTable
+from buspulse.sources.outputs import AppendTable, RevisionTable
 from buspulse.streaming.job import StreamJob, Workspace
 
 
@@ -109,14 +109,14 @@ def store_window_documents(spark: SparkSession, tables: str) -> DataFrame:
 class WindowUpsertJob(StreamJob):
     """Keep the latest summary of each bus and window, however late a revision comes.
 
-    The table is partitioned by the hour of the window, and a batch rewrites only the hours that it touches.
+    The table is partitioned by the hour of the window, and a batch writes only the windows that it revises.
     """
 
     subscription = (STORAGE_TOPIC,)
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
-        self.windows = SnapshotTable(workspace.output / "windows", partition_by=["epoch_hour"])
+        self.windows = RevisionTable(workspace.output / "windows", WINDOW_KEY, partition_by=["hour_slot"])
         self.quarantine = AppendTable(workspace.output / "quarantine")
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
@@ -133,7 +133,7 @@ class WindowUpsertJob(StreamJob):
                 *SUMMARY_PAYLOAD.names,
                 *ARRIVAL_ORDER,
                 F.lit(1).alias("versions"),
-                F.floor(F.col("window_start") / HOUR_MS).alias("epoch_hour"),
+                hour_slot(F.col("window_start")),
             )
             self.windows.merge(versions, batch_id, self._winners)
 

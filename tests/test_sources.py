@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from buspulse.fleet import ALARM_TOPICS, STORAGE_TOPIC
 from buspulse.plans import alarms, archive, archive_sql, broker_log, broker_log_sql, quality
 from buspulse.sources.folders import Location, check_locations, work_folder
+from buspulse.sources.json_rows import publish_rows, subscribe_rows
 from buspulse.sources.outputs import AppendTable, RevisionTable, SnapshotTable
 from buspulse.sources.tables import read_table
-from buspulse.sources.topics import KafkaTopics, from_kafka, to_kafka
-from buspulse.streaming.job import Workspace
+from buspulse.sources.topics import FolderTopics, KafkaTopics, from_kafka, to_kafka
+from buspulse.streaming.job import Workspace, await_all
+from buspulse.streaming.storage import WindowUpsertJob
 from tests.awkward import write_table
 from tests.comparing import assert_matches_sql, table_rows
-from tests.records import ORIGIN
+from tests.records import ORIGIN, summary
+from tests.restarting import deliver
 
 
 @pytest.fixture
@@ -52,6 +55,31 @@ def test_the_newest_revision_of_a_key_counts(workspace, rows):
     assert content(table.read()) == [("a", None), ("b", 1)]
 
 
+def test_compaction_keeps_the_content_and_removes_only_own_revisions(workspace, rows):
+    RevisionTable(workspace.output, ["part"]).upsert(rows(("a", 0), ("b", 0)), batch_id=0)
+    table = RevisionTable(workspace.output, ["part"])
+    for batch_id in (1, 16, 17, 32):
+        table.upsert(rows(("a", batch_id)), batch_id)
+
+    assert content(table.read()) == [("a", 32), ("b", 0)]
+    assert content(table.read(before=32)) == [("a", 17), ("b", 0)]
+    assert {file.split("/")[-2] for file in table.read().inputFiles()} == {"batch=31", "batch=32"}
+    assert sorted(workspace.output.matches("batch=*")) == ["batch=0", "batch=16", "batch=17", "batch=32"]
+
+
+def test_a_late_reading_or_summary_rewrites_one_row(spark, tables, workspace):
+    readings = read_table(spark, tables, "readings").dropna(subset=["license_plate"])
+    rollup = archive.MinuteRollup(workspace.checkpoint / "minutes")
+    rollup.load(readings)
+    rollup.load(readings.limit(1).withColumn("reading_id", F.lit(2**60)))
+    assert spark.read.parquet(f"{workspace.checkpoint}/minutes").where("batch = 1").count() == 1
+
+    summaries = [summary(5 * (number % 20)) | {"topic": STORAGE_TOPIC} for number in range(21)]
+    deliver(WindowUpsertJob(workspace), summaries[:20])
+    job = deliver(WindowUpsertJob(workspace), summaries[20:])
+    assert spark.read.parquet(job.windows.folder.path).where("batch = 1").select("versions").collect() == [(2,)]
+
+
 def test_snapshots_replace_partitions_and_remove_only_their_own_old_versions(workspace, rows):
     SnapshotTable(workspace.output, ["part"]).replace(rows(("a", 0), ("b", 0)))
     table = SnapshotTable(workspace.output, ["part"])
@@ -118,8 +146,32 @@ def test_kafka_rows_become_records_and_back(spark):
 
     ids = [row.record_id for row in records.collect()]
     assert len(set(ids)) == len(places) and max(ids[:4]) < min(ids[4:])
-    sent = to_kafka(records).first()
-    assert tuple(sent) == (STORAGE_TOPIC, "0", '{"è": 1}', [("content-encoding", b"JSON")])
+    sent = to_kafka(records.limit(1), partitions=2).first()
+    assert tuple(sent) == (STORAGE_TOPIC, 0, '{"è": 1}', [("content-encoding", b"JSON")])
+
+
+def test_each_kafka_partition_has_one_writer_that_keeps_the_order(spark):
+    records = spark.range(999, -1, -1, 8).selectExpr(
+        "'t' as topic", "int(id % 7) as partition_no", "id as log_offset", "id as payload", "array() as headers"
+    )
+    sent = to_kafka(records, partitions=3).withColumn("task", F.spark_partition_id()).collect()
+    for partition in range(3):
+        own = [row for row in sent if row.partition == partition]
+        assert [row.value for row in own] == [offset for offset in range(1_000) if offset % 7 % 3 == partition]
+        assert len({row.task for row in own}) == 1
+
+
+def test_typed_rows_pass_through_a_topic(workspace, rows):
+    topics, received = FolderTopics(workspace.output / "topics"), AppendTable(workspace.output / "received")
+    sent = rows(("è", 1), (None, None))
+    publish_rows(sent, topics, "pairs", batch_id=0)
+    await_all([workspace.start("received", subscribe_rows(topics, "pairs", sent.schema), received.append)])
+    assert set(received.read().collect()) == {("è", 1), (None, None)}
+
+
+def test_republishing_again_adds_nothing(spark, tables, workspace):
+    counts = [archive.telemetry_republish(spark, tables, workspace.output.path).count() for _ in range(2)]
+    assert counts == [sum(row["license_plate"] is not None for row in table_rows(tables, "readings"))] * 2
 
 
 def test_a_second_quarantine_run_adds_no_copies(spark, tables, workspace):
