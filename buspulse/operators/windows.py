@@ -6,14 +6,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buspulse.functions.times import SECOND_MS, SECOND_US, floor_to
+from buspulse.functions.lookup import count_up_to
+from buspulse.functions.times import SECOND_MS, floor_to
 from buspulse.operators.ordered import SlicedOrder
 from buspulse.operators.scans import MaxBefore
 
 # A task of a batch aggregation handles this many successive windows of a key.
 _WINDOWS_PER_SLICE = 720
 
-_ARRIVALS = SlicedOrder(keys=(), order=("arrival_us", "record_id"), slice_width=30 * SECOND_US)
+_ARRIVALS = SlicedOrder(keys=(), order=("arrival_slice", "broker_time", "record_id"), slice_width=1)
+_SLICES_PER_PARTITION = 16
+_MOST_SLICES = 32_768
+_SAMPLES_PER_SLICE = 4
 
 
 @dataclass(frozen=True)
@@ -99,10 +103,31 @@ HEALTH_WINDOWS = SlidingWindows(60 * SECOND_MS, 5 * SECOND_MS, disorder_ms=15 *
 SHORT_WINDOWS = SlidingWindows(10 * SECOND_MS, SECOND_MS, disorder_ms=10 * SECOND_MS, lateness_ms=30 * SECOND_MS)
 
 
-def with_clock(events: DataFrame) -> DataFrame:
-    """Add ``clock_ms``: the greatest ``event_ms`` of all records that arrived earlier, whatever their bus."""
-    arrivals = events.withColumn("arrival_us", F.unix_micros("broker_time"))
-    return _ARRIVALS.scan(arrivals, clock_ms=MaxBefore("event_ms")).drop("arrival_us")
+def with_clock(events: DataFrame, sampled_from: DataFrame | None = None) -> DataFrame:
+    """Add ``clock_ms``: the greatest ``event_ms`` of all records that arrived earlier, whatever their bus.
+
+    The order of arrival is cut into a bounded number of slices with about equally many records, even if all
+    came at one instant. The cuts are ``sampled_from`` the events, or from like records that are cheaper to read.
+    """
+    arrival = F.struct(F.unix_micros("broker_time").alias("time_us"), "record_id")
+    arrivals = (events if sampled_from is None else sampled_from).dropna(subset=["broker_time", "record_id"])
+    arrivals = arrivals.select(arrival.alias("arrival"))
+    partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(_SLICES_PER_PARTITION * partitions, _MOST_SLICES)
+    sample = sorted(arrivals.orderBy(F.xxhash64("arrival")).limit(slices * _SAMPLES_PER_SLICE).collect())
+    cuts = [row.arrival.asDict() for row in sample[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]]
+    sliced = events.withColumn("arrival_slice", count_up_to(cuts, arrival, arrivals.schema["arrival"].dataType))
+    return _ARRIVALS.scan(sliced, clock_ms=MaxBefore("event_ms")).drop("arrival_slice")
+
+
+def watermark_columns() -> dict[str, Column]:
+    """From ``clock_ms``: the last millisecond that was thought complete, and how late a record was against it."""
+    watermark = F.col("clock_ms") - HEALTH_WINDOWS.disorder_ms - 1
+    return {
+        "watermark_ms": watermark,
+        "behind_ms": F.greatest(F.col("clock_ms") - F.col("event_ms"), F.lit(0)),
+        "is_late": F.coalesce(F.col("event_ms") <= watermark, F.lit(False)),
+    }
 
 
 def arrival_rank() -> Column:

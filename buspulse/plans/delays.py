@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buspulse.fleet import PROCESSING_TOPICS
 from buspulse.functions.times import HOUR_US, truncated
+from buspulse.functions.topics import on_topics
 from buspulse.operators.payloads import ARRIVAL_ORDER, usable_telemetry
 from buspulse.operators.rows import named, quantiles
-from buspulse.operators.windows import HEALTH_WINDOWS, with_clock
+from buspulse.operators.windows import HEALTH_WINDOWS, watermark_columns, with_clock
 from buspulse.sources.tables import read_table
 
 CLOCK_TOLERANCE_MS = 500
@@ -14,13 +16,7 @@ CLOCK_TOLERANCE_MS = 500
 
 def watermark_trace(spark: SparkSession, tables: str) -> DataFrame:
     """The watermark that each record met on arrival: the last millisecond that was thought complete."""
-    watermark = F.col("clock_ms") - HEALTH_WINDOWS.disorder_ms - 1
-    trace = named(
-        watermark_ms=watermark,
-        behind_ms=F.col("behind_ms"),
-        is_late=F.coalesce(F.col("event_ms") <= watermark, F.lit(False)),
-    )
-    return _arrivals(spark, tables).select("record_id", "license_plate", "event_ms", *trace)
+    return _arrivals(spark, tables).select("record_id", "license_plate", "event_ms", *watermark_columns())
 
 
 def late_record_drops(spark: SparkSession, tables: str) -> DataFrame:
@@ -63,6 +59,6 @@ def fast_bus_clocks(spark: SparkSession, tables: str, tolerance_ms: int = CLOCK_
 
 def _arrivals(spark: SparkSession, tables: str) -> DataFrame:
     """The usable telemetry with the ``clock_ms`` that it met, and how far it was ``behind_ms`` that."""
-    telemetry = usable_telemetry(read_table(spark, tables, "topic_records"))
-    arrivals = with_clock(telemetry.select("license_plate", "event_ms", *ARRIVAL_ORDER))
-    return arrivals.withColumn("behind_ms", F.greatest(F.col("clock_ms") - F.col("event_ms"), F.lit(0)))
+    records = read_table(spark, tables, "topic_records").where(on_topics(PROCESSING_TOPICS))
+    events = usable_telemetry(records).select("license_plate", "event_ms", *ARRIVAL_ORDER)
+    return with_clock(events, sampled_from=records).withColumns(watermark_columns())
