@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from buspulse.functions.times import FIRST_CALENDAR_MS
+from buspulse.functions.times import hour_slot
 from buspulse.operators.contacts import decode_contacts
 from buspulse.operators.ordered import SlicedOrder
 from buspulse.operators.rows import cached, named
@@ -21,22 +21,28 @@ DRAW_WINDOWS = SlidingWindows(size_ms=5, slide_ms=2)
 class WordTotalsJob(StreamJob):
     """Look up each drawn id in ``dictionary`` and write a text line whenever a word's total changes.
 
-    Spark broadcasts the dictionary after checking its size, so only partial counts are shuffled.
+    Draws are counted by id before they are looked up, so a frequent word is never a hot join key.
     """
 
     source = "word_draws"
 
     def __init__(self, workspace: Workspace, dictionary: DataFrame) -> None:
         super().__init__(workspace)
-        self.totals = RevisionTable(workspace.output / "totals", ["word"], file_format="json")
+        self.totals = RevisionTable(workspace.output / "totals", ["word_id", "word"], file_format="json")
         self._dictionary = dictionary
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
-        totals = stream.join(self._dictionary, "word_id").groupBy("word").agg(F.count("*").alias("occurrences"))
-        return [self.workspace.start("totals", totals, self.totals.upsert, mode="update")]
+        return [self.workspace.start("totals", stream.groupBy("word_id").count(), self._look_up, mode="update")]
 
     def result(self) -> DataFrame:
-        return self.totals.read()
+        return self.totals.read().groupBy("word").agg(F.sum("occurrences").alias("occurrences"))
+
+    def _look_up(self, counts: DataFrame, batch_id: int) -> None:
+        words = counts.join(self._dictionary, "word_id").groupBy("word_id", "word")
+        # Cached, the counts update Spark's state in full even if the join turns out not to need them.
+        with cached(counts):
+            counts.count()
+            self.totals.upsert(words.agg(F.sum("count").alias("occurrences")), batch_id)
 
 
 def streaming_word_count(spark: SparkSession, tables: str) -> DataFrame:
@@ -45,26 +51,33 @@ def streaming_word_count(spark: SparkSession, tables: str) -> DataFrame:
 
 
 class SlidingCountJob(StreamJob):
-    """Count the draws of each id in sliding windows, as CSV lines. The size need not be a multiple of the slide."""
+    """Count the draws of each id in sliding windows, as CSV lines. The size need not be a multiple of the slide.
+
+    A batch is added to the stored counts of the windows that it touches, so no draw is ever too late.
+    """
 
     source = "word_draws"
 
     def __init__(self, workspace: Workspace, windows: SlidingWindows = DRAW_WINDOWS) -> None:
         super().__init__(workspace)
-        self.counts = RevisionTable(workspace.output / "counts", ["word_id", "window_start"], file_format="csv")
+        self.counts = RevisionTable(workspace.output / "counts", ["word_id", "window_start"], ["hour_slot"], "csv")
         self._windows = windows
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
-        # Spark's watermark starts in 1970. Counting from the year 1 keeps earlier draws from being late.
-        shift_ms = -(FIRST_CALENDAR_MS // self._windows.slide_ms) * self._windows.slide_ms
-        draws = stream.where("word_id is not null").withColumn("ts_ms", F.col("ts_ms") + shift_ms)
-        shifted = self._windows.aggregate_stream(draws, "word_id", "ts_ms", named(event_count=F.count("*")))
-        counts = shifted.withColumn("window_start", F.col("window_start") - shift_ms)
-        lines = counts.select("word_id", "window_start", self._windows.end().alias("window_end"), "event_count")
-        return [self.workspace.start("counts", lines, self.counts.upsert, mode="update")]
+        return [self.workspace.start("counts", stream.select("word_id", "ts_ms").dropna(), self._add)]
 
     def result(self) -> DataFrame:
-        return self.counts.read()
+        return self.counts.read().drop("hour_slot")
+
+    def _add(self, draws: DataFrame, batch_id: int) -> None:
+        entries = draws.select("word_id", F.explode(self._windows.starts(F.col("ts_ms"))).alias("window_start"))
+        line = named(window_end=self._windows.end(), event_count=F.lit(1), hour_slot=hour_slot(F.col("window_start")))
+        self.counts.merge(entries.select("*", *line), batch_id, self._totals)
+
+    @staticmethod
+    def _totals(lines: DataFrame) -> DataFrame:
+        windows = lines.groupBy("word_id", "window_start", "window_end", "hour_slot")
+        return windows.agg(F.sum("event_count").alias("event_count"))
 
 
 def sliding_event_count(spark: SparkSession, tables: str) -> DataFrame:

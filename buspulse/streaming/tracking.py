@@ -1,22 +1,22 @@
 """Jobs that follow the fleet live: where each bus is, who is on the road, and who has gone quiet."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from buspulse.fleet import ALARM_TOPICS, MAX_PAUSE_SECONDS, PROCESSING_TOPICS, TELEMETRY_TOPICS
 from buspulse.functions.geo import is_fix
 from buspulse.functions.metrics import is_failing, metric, metrics, powertrain_code, powertrain_name, valid_metric
-from buspulse.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, floor_to
+from buspulse.functions.times import DAY_MS, MINUTE_MS, SECOND_MS, floor_to, hour_slot
 from buspulse.functions.topics import on_topics
 from buspulse.operators.health import WINDOW_KEY
 from buspulse.operators.lookback import trailing_aggregates
 from buspulse.operators.ordered import SlicedOrder
 from buspulse.operators.payloads import decode_events, is_usable, metric_paths, usable_telemetry
 from buspulse.operators.rows import cached, last_per_key, named
-from buspulse.operators.scans import FirstAfter
-from buspulse.operators.windows import HEALTH_WINDOWS, SlidingWindows
-from buspulse.sources.outputs import AppendTable, RevisionTable, SnapshotTable
+from buspulse.operators.scans import FirstAfter, RunningSum
+from buspulse.operators.windows import HEALTH_WINDOWS
+from buspulse.sources.outputs import RevisionTable, SnapshotTable
 from buspulse.streaming.job import CarriedState, EventClock, StreamJob, Workspace
 
 
@@ -64,18 +64,16 @@ def vehicle_latest_state(spark: SparkSession, tables: str) -> DataFrame:
 class MinuteBoardJob(StreamJob):
     """Keep fleet totals per minute and powertrain, in which each bus counts with its last report.
 
-    A minute is revised until event time is ``lateness_ms`` past its end. The board has one row per
-    minute with a line for each powertrain, so that a revision can also take a line away.
+    The last report of each bus and minute is stored, so a record revises its minute however late it comes.
+    The board has one row per minute with a line for each powertrain, so that a revision can take a line away.
     """
 
     subscription = (PROCESSING_TOPICS,)
 
-    def __init__(self, workspace: Workspace, lateness_ms: int = HEALTH_WINDOWS.grace_ms) -> None:
+    def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
         self.board = RevisionTable(workspace.output / "board", ["minute_start"])
-        self._minutes = SlidingWindows(MINUTE_MS, MINUTE_MS, lateness_ms=lateness_ms)
-        self._clock = EventClock(workspace)
-        self._last_reports = CarriedState(workspace, "last_reports")
+        self.last_reports = RevisionTable(workspace.output / "last_reports", WINDOW_KEY, partition_by=["hour_slot"])
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
         report = named(
@@ -93,12 +91,15 @@ class MinuteBoardJob(StreamJob):
         return self.board.read().select("minute_start", F.inline("lines"))
 
     def _update(self, reports: DataFrame, batch_id: int) -> None:
-        with cached(reports):
-            before, after = self._clock.advance(reports, batch_id)
-            timely = self._last_reports.plus(reports.where(self._minutes.is_open(F.lit(before))), batch_id)
-            with cached(last_per_key(timely, WINDOW_KEY, ["event_ms", "record_id"])) as last_reports:
-                self.board.upsert(self._totals(last_reports), batch_id)
-                self._last_reports.save(last_reports.where(self._minutes.is_open(F.lit(after))), batch_id)
+        with cached(reports.select("*", hour_slot(F.col("window_start")))) as reports:
+            self.last_reports.merge(reports, batch_id, self._last_of_minute)
+            minutes = reports.select("window_start", "hour_slot").distinct()
+            revised = self.last_reports.touched_by(minutes).join(minutes, minutes.columns, "left_semi")
+            self.board.upsert(self._totals(revised), batch_id)
+
+    @staticmethod
+    def _last_of_minute(reports: DataFrame) -> DataFrame:
+        return last_per_key(reports, WINDOW_KEY, ["event_ms", "record_id"])
 
     @staticmethod
     def _totals(last_reports: DataFrame) -> DataFrame:
@@ -125,48 +126,64 @@ def fleet_minute_board(spark: SparkSession, tables: str) -> DataFrame:
 class SilenceAlertJob(StreamJob):
     """Raise an alert when the fleet's event time passes a bus's last report by two minutes; close it on the next.
 
-    No silence fits inside two minutes, so the first and last report of every two-minute bucket say
-    it all. Records up to ``settle_ms`` late can still shorten or withdraw an alert. Alerts that ended
-    before that are final and move from ``recent`` to ``settled``, and their buckets are forgotten.
+    Each report vouches for its bus for two minutes, and a silence is where nothing does. What earlier batches
+    vouch for is a bus's whole span less its closed alerts. So the job keeps one row per bus and per alert, and
+    a record shortens, splits or withdraws an alert however late it comes.
     """
 
     subscription = (PROCESSING_TOPICS,)
     _SILENCE_MS = MAX_PAUSE_SECONDS * SECOND_MS
-    _BUCKETS = SlicedOrder(keys=("license_plate",), order=("first_ms",), slice_width=DAY_MS)
+    _ALERT = ["license_plate", "last_heard_ms", "resumed_ms"]
+    _EDGES = SlicedOrder(keys=("license_plate",), order=("edge_ms",), slice_width=DAY_MS)
 
-    def __init__(self, workspace: Workspace, settle_ms: int = HOUR_MS) -> None:
+    def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
-        self.recent = SnapshotTable(workspace.output / "recent")
-        self.settled = AppendTable(workspace.output / "settled")
-        self._settle_ms = settle_ms
-        self._clock = EventClock(workspace)
-        self._buckets = CarriedState(workspace, "buckets")
+        self.open = SnapshotTable(workspace.output / "open")
+        self.closed = RevisionTable(workspace.output / "closed", self._ALERT, partition_by=["resumed_day"])
+        self._spans = CarriedState(workspace, "spans")
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
-        reports = usable_telemetry(stream).select("license_plate", "event_ms")
+        reports = usable_telemetry(stream).selectExpr("license_plate", "event_ms as first_ms", "event_ms as last_ms")
         return [self.workspace.start("alerts", reports, self._update)]
 
     def result(self) -> DataFrame:
-        return self.settled.read().unionByName(self.recent.read())
+        return self.closed.read().where("not withdrawn").select(*self._ALERT).unionByName(self.open.read())
 
     def _update(self, reports: DataFrame, batch_id: int) -> None:
-        with cached(reports):
-            before, after = self._clock.advance(reports, batch_id)
-            timely = reports.where(F.col("event_ms") >= before - self._settle_ms)
-            heard = timely.selectExpr("license_plate", "event_ms as first_ms", "event_ms as last_heard_ms")
-            buckets = (
-                self._buckets.plus(heard, batch_id)
-                .groupBy("license_plate", floor_to(F.col("first_ms"), self._SILENCE_MS))
-                .agg(*named(first_ms=F.min("first_ms"), last_heard_ms=F.max("last_heard_ms")))
-                .select(*heard.columns)
-            )
-            is_silence = F.coalesce("resumed_ms", F.lit(after)) - F.col("last_heard_ms") > self._SILENCE_MS
-            is_settled = F.coalesce(F.col("resumed_ms") < after - self._settle_ms, F.lit(False))
-            with cached(self._BUCKETS.scan(buckets, resumed_ms=FirstAfter("first_ms"))) as linked:
-                alerts = linked.where(is_silence).select("license_plate", "last_heard_ms", "resumed_ms")
-                self.settled.append(alerts.where(is_settled), batch_id)
-                self.recent.replace(alerts.where(~is_settled), batch_id)
-                self._buckets.save(linked.where(~is_settled).select(*heard.columns), batch_id)
+        ends = named(first_ms=F.min("first_ms"), last_ms=F.max("last_ms"))
+        # No silence fits inside two minutes, so the first and last report of such a bucket say it all.
+        buckets = reports.groupBy("license_plate", floor_to(F.col("first_ms"), self._SILENCE_MS)).agg(*ends)
+        with cached(self._spans.plus(buckets.select(*reports.columns), batch_id)) as heard:
+            earliest_new = F.min(F.when(~F.col("carried"), F.col("first_ms")))
+            since_ms, clock_ms = heard.agg(earliest_new, F.max("last_ms")).first()
+            self.closed.upsert(self._revised_alerts(heard, F.lit(since_ms).cast("bigint"), batch_id), batch_id)
+
+            spans = heard.groupBy("license_plate").agg(*ends)
+            silent = spans.where(F.lit(clock_ms) - F.col("last_ms") > self._SILENCE_MS)
+            alerts = silent.select("license_plate", "last_ms", F.lit(None).cast("bigint")).toDF(*self._ALERT)
+            self.open.replace(alerts, batch_id)
+            self._spans.save(spans, batch_id)
+
+    def _revised_alerts(self, heard: DataFrame, since_ms: Column, batch_id: int) -> DataFrame:
+        """The closed alerts that are new, and those that are ``withdrawn``, by reports from ``since_ms`` on."""
+        known = heard.select("license_plate", "last_ms", "first_ms").toDF(*self._ALERT).limit(0)
+        if batch_id:
+            in_reach = (F.col("resumed_day") >= F.floor(since_ms / DAY_MS)) & (F.col("resumed_ms") > since_ms)
+            known = self.closed.read(before=batch_id).where(in_reach & ~F.col("withdrawn")).select(*self._ALERT)
+
+        # An alert is a span in reverse: it ends before it begins.
+        spans = heard.select("license_plate", "last_ms", "first_ms").union(known)
+        edge = F.stack(F.lit(2), "first_ms", F.lit(1), F.col("last_ms") + self._SILENCE_MS, F.lit(-1))
+        edges = spans.select("license_plate", edge.alias("edge_ms", "step")).groupBy("license_plate", "edge_ms")
+        swept = self._EDGES.scan(
+            edges.agg(F.sum("step").alias("step")), vouchers=RunningSum("step"), resumed_ms=FirstAfter("edge_ms")
+        )
+        found = swept.where("vouchers = 0 and resumed_ms is not null").select(
+            "license_plate", F.col("edge_ms") - self._SILENCE_MS, "resumed_ms", F.lit(False)
+        )
+        compared = known.withColumn("withdrawn", F.lit(True)).union(found).groupBy(*self._ALERT)
+        changes = compared.agg(*named(withdrawn=F.every("withdrawn"), sides=F.count("*"))).where("sides = 1")
+        return changes.drop("sides").withColumn("resumed_day", F.floor(F.col("resumed_ms") / DAY_MS))
 
 
 def silent_vehicle_alerts(spark: SparkSession, tables: str) -> DataFrame:

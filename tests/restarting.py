@@ -18,7 +18,7 @@ _ARRIVAL_ORDERS = {
     "topic_records": ("broker_time", "record_id"),
     "inbound_messages": ("received_at", "message_id"),
     "contacts": ("seq_no",),
-    "word_draws": ("ts_ms",),
+    "word_draws": ("draw_id",),
 }
 
 
