@@ -30,6 +30,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         if "tyre_limit" in args:
             options["thresholds"] = Thresholds(**{alarm.name: getattr(args, f"{alarm.name}_limit") for alarm in ALARMS})
         spark = local_session(args.cores) if args.cores else cluster_session()
+        if getattr(args, "publish_to", None):
+            options["topics"] = KafkaTopics(spark, args.publish_to, partitions=args.partitions)
         run = args.prepare(spark, args, options)
     except (ValueError, FileNotFoundError, NotADirectoryError) as error:
         parser.error(str(error))
@@ -39,13 +41,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _prepare_job(spark: SparkSession, args: argparse.Namespace, options: dict) -> Callable[[], None]:
     workspace = Workspace(Location(spark, args.output), Location(spark, args.checkpoint), args.interval)
     check_locations(Location(spark, args.input) if args.input else None, workspace.output, workspace.checkpoint)
-    if getattr(args, "publish_to", None):
-        options["topics"] = KafkaTopics(spark, args.publish_to)
     if "dictionary" in args:
         check_locations(Location(spark, args.dictionary))
         options["dictionary"] = spark.read.schema(TABLES["word_list"]).parquet(args.dictionary)
     job, stream = args.target(workspace, **options), _input_stream(spark, args, workspace)
-    return lambda: job.run(stream)
+    return lambda: job.run_to_end(stream) if args.end_of_input else job.run(stream)
 
 
 def _input_stream(spark: SparkSession, args: argparse.Namespace, workspace: Workspace) -> DataFrame:
@@ -98,7 +98,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _subcommands(parser: argparse.ArgumentParser, targets: Mapping[str, Callable]) -> list[tuple]:
-    """One subcommand per job or report, with the alarm limits if it takes any."""
+    """One subcommand per job or report, with the alarm limits and Kafka output if it takes them."""
     names = parser.add_subparsers(dest="name", metavar="NAME", required=True)
     created = []
     for name, target in targets.items():
@@ -108,6 +108,9 @@ def _subcommands(parser: argparse.ArgumentParser, targets: Mapping[str, Callable
         for alarm in ALARMS if _takes(target, "thresholds") else ():
             default = DEFAULT_THRESHOLDS.limit(alarm)
             subparser.add_argument(f"--{alarm.name}-limit", type=alarm.limit_type, default=default, help=f"({default})")
+        if _takes(target, "topics"):
+            subparser.add_argument("--publish-to", nargs="+", metavar="HOST:PORT", help="use Kafka instead of folders")
+            subparser.add_argument("--partitions", type=int, default=1, help="partitions of each Kafka topic (1)")
         created.append((target, subparser))
     return created
 
@@ -122,10 +125,10 @@ def _add_job_arguments(parser: argparse.ArgumentParser, job: type[StreamJob]) ->
     parser.add_argument("--output", required=True, help="folder for the job's tables")
     parser.add_argument("--checkpoint", required=True, help="folder from which the job resumes")
     parser.add_argument("--start-at", choices=START_POSITIONS, default="earliest", help="where the first run begins")
-    parser.add_argument("--interval", help='keep running with a batch every so often, such as "5 seconds"')
+    ending = parser.add_mutually_exclusive_group()
+    ending.add_argument("--interval", help='keep running with a batch every so often, such as "5 seconds"')
+    ending.add_argument("--end-of-input", action="store_true", help="no more will come: hand on all open windows")
     parser.add_argument("--batch-size", type=int, help="the most files, or Kafka records, in one batch")
-    if _takes(job, "topics"):
-        parser.add_argument("--publish-to", nargs="+", metavar="HOST:PORT", help="publish to Kafka instead of folders")
     if _takes(job, "dictionary"):
         parser.add_argument("--dictionary", required=True, help="Parquet table of word_id and word")
 

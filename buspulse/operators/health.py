@@ -27,6 +27,7 @@ ADDITIVE_FIGURES = (
     "count_engine_stat",
     "count_brake_stat",
 )
+FIGURES = (*ADDITIVE_FIGURES, "powertrain_code", "rank")
 HEALTH_METRICS = (
     "tyre_pressure",
     "engine_status",
@@ -38,8 +39,12 @@ HEALTH_METRICS = (
 
 def record_figures(records: DataFrame) -> DataFrame:
     """The figures of each usable record on the processing topics, with its plate, event time and arrival."""
-    telemetry = usable_telemetry(records, *HEALTH_METRICS)
-    return telemetry.select("license_plate", "event_ms", *ARRIVAL_ORDER, *_figures(rank=arrival_rank()))
+    return event_figures(usable_telemetry(records, *HEALTH_METRICS))
+
+
+def event_figures(decoded: DataFrame, *more: Column | str) -> DataFrame:
+    """Like ``record_figures``, for records that are decoded already, and with ``more`` columns."""
+    return decoded.select("license_plate", "event_ms", *ARRIVAL_ORDER, *_figures(rank=arrival_rank()), *more)
 
 
 def reading_figures(readings: DataFrame) -> DataFrame:

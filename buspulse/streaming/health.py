@@ -1,13 +1,15 @@
 """The core job, which turns telemetry into one-minute health figures and alarms, and its archive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from buspulse.fleet import DASHBOARD_TOPIC, PROCESSING_TOPICS, STORAGE_TOPIC
 from buspulse.functions.topics import no_headers, on_topics
 from buspulse.operators.health import (
+    HEALTH_METRICS,
     WINDOW_KEY,
+    event_figures,
     merged_figures,
     raised_alarms,
     record_figures,
@@ -15,13 +17,14 @@ from buspulse.operators.health import (
     with_means,
     with_measures,
 )
-from buspulse.operators.payloads import decode_events, event_fault, rejects
+from buspulse.operators.payloads import decode_events, event_fault, metric_paths, rejects
 from buspulse.operators.rows import cached, named
 from buspulse.operators.windows import HEALTH_WINDOWS
 from buspulse.schemas import SUMMARY_PAYLOAD
 from buspulse.sources.outputs import AppendTable, RevisionTable
-from buspulse.sources.topics import FolderTopics, Topics
-from buspulse.streaming.job import StreamJob, Workspace
+from buspulse.sources.topics import FOLDER_PARTITIONS, FolderTopics, Topics
+from buspulse.streaming.job import LAST_BATCH, EventClock, StreamJob, Workspace
+from buspulse.streaming.open_windows import OpenWindows
 from buspulse.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
 # Each batch numbers its summaries within a range of this size, after those of the batch before.
@@ -33,15 +36,20 @@ _IDS_PER_PARTITION = 2**33
 class WindowAlarmJob(StreamJob):
     """Publish each bus's sliding one-minute figures and alarms, and revise them when records come late.
 
-    A window is published as soon as it has a record, and again with every batch that changes it. Its
-    state is a handful of sums, and records are added up before the shuffle. Each batch of results is
-    computed once and goes to the result table, both topics and the four alarm feeds.
+    ``windows`` always has the current figures. The dashboard topic and the alarm feeds get a window when it
+    is due and with every later revision; the storage topic gets it once, when it closes. Records are decoded
+    once and added up in panes of five seconds, and a window's state is a handful of sums. The dashboard shows
+    the whole fleet on one board, unless the buses are dealt to several ``boards``.
     """
 
     subscription = (PROCESSING_TOPICS,)
 
     def __init__(
-        self, workspace: Workspace, topics: Topics | None = None, thresholds: Thresholds = DEFAULT_THRESHOLDS
+        self,
+        workspace: Workspace,
+        topics: Topics | None = None,
+        thresholds: Thresholds = DEFAULT_THRESHOLDS,
+        boards: int = 1,
     ) -> None:
         super().__init__(workspace)
         self.topics = topics or FolderTopics(workspace.output / "topics")
@@ -49,23 +57,46 @@ class WindowAlarmJob(StreamJob):
         self.alarm_feeds = AppendTable(workspace.output / "alarms", partition_by=["alarm"])
         self.quarantine = AppendTable(workspace.output / "quarantine")
         self._thresholds = thresholds
+        self._boards = boards
+        self._clock = EventClock(workspace)
+        self._open_windows = OpenWindows(workspace, HEALTH_WINDOWS)
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
-        """Start the query that computes the windows, and after it the one that fills the quarantine."""
-        unusable = rejects(decode_events(stream.where(on_topics(*self.subscription))), event_fault())
-        return [self._start_windows(stream), self.workspace.start("quarantine", unusable, self.quarantine.append)]
+        decoded = decode_events(stream.where(on_topics(*self.subscription)), *metric_paths(*HEALTH_METRICS))
+        unusable = named(fault=event_fault(), payload=F.when(event_fault().isNotNull(), F.col("payload")))
+        records = event_figures(decoded, "topic", "partition_no", "log_offset", *unusable)
+        return [self.workspace.start("windows", records, self._take)]
 
     def result(self) -> DataFrame:
         return self.windows.read()
 
-    def _start_windows(self, stream: DataFrame) -> StreamingQuery:
-        return self.workspace.start("windows", _window_figures(stream), self._publish, mode="update")
+    def finish(self) -> None:
+        if (left := self._open_windows.close_all()) is not None:
+            self._publish(self._results(left), LAST_BATCH)
 
-    def _publish(self, windows: DataFrame, batch_id: int) -> None:
-        with cached(summaries(with_measures(windows), self._thresholds)) as results:
-            self.windows.upsert(results, batch_id)
-            self.topics.publish(_summary_records(results, batch_id), batch_id)
-            self.alarm_feeds.append(raised_alarms(results, keep=results.columns), batch_id)
+    def _take(self, records: DataFrame, batch_id: int) -> None:
+        with cached(records):
+            self.quarantine.append(rejects(records, F.col("fault")), batch_id)
+            self._update(records, *self._clock.advance(records.where("fault is null"), batch_id), batch_id)
+
+    def _update(self, records: DataFrame, before_ms: int, after_ms: int, batch_id: int) -> None:
+        entries = self._accepted(records.where("fault is null"), before_ms)
+        with self._open_windows.updated_with(entries, merged_figures(), after_ms, batch_id) as windows:
+            results = self._results(windows)
+            self.windows.upsert(results.where("changed").select(*SUMMARY_PAYLOAD.names), batch_id)
+            self._publish(results, batch_id)
+
+    def _accepted(self, figures: DataFrame, clock_ms: int) -> DataFrame:
+        """The figures of a batch by window, for the windows that were open when it began."""
+        windows = HEALTH_WINDOWS.aggregate(figures, "license_plate", "event_ms", merged_figures())
+        return windows.where(HEALTH_WINDOWS.is_open(F.lit(clock_ms)))
+
+    def _results(self, windows: DataFrame) -> DataFrame:
+        return summaries(with_measures(windows), self._thresholds, "changed", "fires", "closes")
+
+    def _publish(self, results: DataFrame, batch_id: int) -> None:
+        self.topics.publish(_summary_records(results.where("fires or closes"), self._boards, batch_id), batch_id)
+        self.alarm_feeds.append(raised_alarms(results.where("fires"), keep=SUMMARY_PAYLOAD.names), batch_id)
 
 
 def edge_window_alarms(spark: SparkSession, tables: str) -> DataFrame:
@@ -84,7 +115,8 @@ class ClosedWindowJob(StreamJob):
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
         figures = ["records", "avg_tyre_press", "avg_battery_temp", "count_engine_stat", "count_brake_stat"]
-        windows = with_means(_window_figures(stream)).select(*WINDOW_KEY, "window_end", *figures)
+        closed = HEALTH_WINDOWS.aggregate_stream(record_figures(stream), "license_plate", "event_ms", merged_figures())
+        windows = with_means(closed).select(*WINDOW_KEY, "window_end", *figures)
         return [self.workspace.start("windows", windows, self.archive.append)]
 
     def result(self) -> DataFrame:
@@ -96,27 +128,29 @@ def closed_window_archive(spark: SparkSession, tables: str) -> DataFrame:
     return ClosedWindowJob.result_for(spark, tables)
 
 
-def _window_figures(records: DataFrame) -> DataFrame:
-    return HEALTH_WINDOWS.aggregate_stream(record_figures(records), "license_plate", "event_ms", merged_figures())
+def _summary_records(results: DataFrame, boards: int, batch_id: int) -> DataFrame:
+    """JSON records of the results that fire, for the dashboard, and of those that close, for storage.
 
-
-def _summary_records(results: DataFrame, batch_id: int) -> DataFrame:
-    """Window results as JSON records for both topics. Null fields, such as a termic bus's battery, are left out.
-
-    A bus keeps its partition, and a partition lists a batch window by window, as the dashboard expects.
+    Null fields, such as a termic bus's battery, are left out. A range sort makes the offsets list a batch window
+    by window, as the dashboard expects, while all tasks share the work.
     """
-    partitions = int(results.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    row_no = F.monotonically_increasing_id() % _IDS_PER_PARTITION
+    tasks = int(results.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first_offset = F.spark_partition_id().cast("bigint") * (_OFFSETS_PER_BATCH // tasks) + batch_id * _OFFSETS_PER_BATCH
     placement = named(
-        partition_no=F.spark_partition_id(),
-        log_offset=row_no * partitions + F.spark_partition_id() + batch_id * _OFFSETS_PER_BATCH,
+        log_offset=first_offset + F.monotonically_increasing_id() % _IDS_PER_PARTITION,
         payload=F.to_json(F.struct(*SUMMARY_PAYLOAD.names), {"ignoreNullFields": "true"}),
     )
+
+    def destination(flag: str, topic: str, partitions: int) -> Column:
+        partition_no = F.pmod(F.hash("license_plate"), F.lit(partitions))
+        return F.when(F.col(flag), F.struct(*named(topic=F.lit(topic), partition_no=partition_no)))
+
+    routes = destination("fires", DASHBOARD_TOPIC, boards), destination("closes", STORAGE_TOPIC, FOLDER_PARTITIONS)
     envelope = named(
         record_id=F.col("log_offset"),
-        topic=F.explode(F.lit([DASHBOARD_TOPIC, STORAGE_TOPIC])),
         broker_time=F.date_trunc("millisecond", F.current_timestamp()),
         headers=no_headers(),
     )
-    in_order = results.repartition(partitions, "license_plate").sortWithinPartitions("window_start", "license_plate")
-    return in_order.select(*placement).select("*", *envelope)
+    order = ["window_start", "license_plate"]
+    placed = results.repartitionByRange(tasks, *order).sortWithinPartitions(*order).select("*", *placement)
+    return placed.select(F.inline(F.array(*routes)), "log_offset", "payload", *envelope).where("topic is not null")

@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from buspulse.sources.folders import Location, check_locations, work_folder
-from buspulse.sources.outputs import SnapshotTable
+from buspulse.sources.outputs import BATCH, SnapshotTable
 from buspulse.sources.tables import stream_table
 
 # An order value that puts a carried row before every new one.
 BEFORE_ALL = -(2**63)
 
+# The number of the batch that hands on what a job still holds when its input has ended.
+LAST_BATCH = 2**26
+
 _POLL_SECONDS = 1
 _LOCAL_CHECKPOINTS = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
@@ -100,11 +103,19 @@ class StreamJob(ABC):
         """Start the job and wait until it ends."""
         await_all(self.start(stream))
 
+    def finish(self) -> None:
+        """Declare, after a run, that no more input will come. A job that holds results back now hands them on."""
+
+    def run_to_end(self, stream: DataFrame) -> None:
+        """Work off a backlog that is the last of the input."""
+        self.run(stream)
+        self.finish()
+
     @classmethod
     def result_for(cls, spark: SparkSession, tables: str, **options) -> DataFrame:
         """Run the job in a temporary workspace over its stored input table, taken as one backlog."""
         job = cls(Workspace.temporary(spark), **options)
-        job.run(stream_table(spark, tables, cls.source))
+        job.run_to_end(stream_table(spark, tables, cls.source))
         return job.result()
 
 
@@ -119,6 +130,14 @@ class CarriedState:
     def __init__(self, workspace: Workspace, name: str) -> None:
         self._table = SnapshotTable(workspace.checkpoint / "carried" / name)
 
+    def latest(self) -> DataFrame | None:
+        """What the last batch saved; None before the first."""
+        return self._table.read() if self._table.exists() else None
+
+    def size(self, batch_id: int) -> int:
+        """The bytes that a batch saved."""
+        return (self._table.folder / f"{BATCH}={batch_id}").size()
+
     def load(self, batch_id: int, initial: DataFrame) -> DataFrame:
         """What the batch before saved; ``initial`` for the first batch."""
         return self._table.read(before=batch_id) if batch_id else initial

@@ -4,46 +4,22 @@ Spark's watermark moves between batches only, so what it drops depends on the ba
 give each record the clock that it met on arrival, and so yield the same rows under any batching.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from buspulse.fleet import PROCESSING_TOPICS
-from buspulse.operators.health import WINDOW_KEY, merged_figures, record_figures, summaries, with_measures
-from buspulse.operators.payloads import ARRIVAL_ORDER
+from buspulse.operators.health import FIGURES, WINDOW_KEY, merged_figures, record_figures, summaries, with_measures
+from buspulse.operators.payloads import ARRIVAL_ORDER, usable_telemetry
 from buspulse.operators.rows import cached, last_per_key, named
-from buspulse.operators.windows import HEALTH_WINDOWS, with_clock
+from buspulse.operators.windows import HEALTH_WINDOWS, watermark_columns, with_clock
 from buspulse.sources.outputs import AppendTable, RevisionTable
 from buspulse.streaming.health import WindowAlarmJob
 from buspulse.streaming.job import CarriedState, EventClock, StreamJob, Workspace
+from buspulse.streaming.open_windows import OpenWindows
 from buspulse.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
-
-class _OpenWindows:
-    """The figures of the windows that still accept records, from batch to batch."""
-
-    def __init__(self, workspace: Workspace) -> None:
-        self._clock = EventClock(workspace)
-        self._state = CarriedState(workspace, "open_windows")
-
-    @contextmanager
-    def updated_with(self, figures: DataFrame, batch_id: int) -> Iterator[DataFrame]:
-        """The windows after a batch of records, flagged as ``unchanged``, ``was_due`` and ``is_due``."""
-        with cached(figures):
-            before, after = self._clock.advance(figures, batch_id)
-            entries = _accepted_entries(figures, before).drop("event_ms", "clock_ms", *ARRIVAL_ORDER)
-            flags = named(
-                unchanged=F.every("carried"),
-                was_due=HEALTH_WINDOWS.is_due(F.lit(before)),
-                is_due=HEALTH_WINDOWS.is_due(F.lit(after)),
-            )
-            merged = self._state.plus(entries, batch_id).groupBy(*WINDOW_KEY).agg(*merged_figures(), *flags)
-            with cached(merged) as windows:
-                yield windows
-                self._state.save(windows.where(HEALTH_WINDOWS.is_open(F.lit(after))).select(*entries.columns), batch_id)
+_WINDOW_FIGURES = (*WINDOW_KEY, *FIGURES)
 
 
 class LateAwareWindowJob(StreamJob):
@@ -55,7 +31,8 @@ class LateAwareWindowJob(StreamJob):
         super().__init__(workspace)
         self.windows = RevisionTable(workspace.output / "windows", WINDOW_KEY)
         self._thresholds = thresholds
-        self._open_windows = _OpenWindows(workspace)
+        self._clock = EventClock(workspace)
+        self._open_windows = OpenWindows(workspace, HEALTH_WINDOWS)
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
         return [self.workspace.start("windows", record_figures(stream), self._update)]
@@ -64,8 +41,11 @@ class LateAwareWindowJob(StreamJob):
         return self.windows.read()
 
     def _update(self, figures: DataFrame, batch_id: int) -> None:
-        with self._open_windows.updated_with(figures, batch_id) as windows:
-            self.windows.upsert(summaries(with_measures(windows.where("not unchanged")), self._thresholds), batch_id)
+        with cached(figures):
+            before, after = self._clock.advance(figures, batch_id)
+            entries = _accepted_entries(figures, before).select(*_WINDOW_FIGURES)
+            with self._open_windows.updated_with(entries, merged_figures(), after, batch_id) as windows:
+                self.windows.upsert(summaries(with_measures(windows.where("changed")), self._thresholds), batch_id)
 
 
 def late_aware_windows(spark: SparkSession, tables: str) -> DataFrame:
@@ -74,20 +54,21 @@ def late_aware_windows(spark: SparkSession, tables: str) -> DataFrame:
 
 
 class DueWindowAlarmJob(WindowAlarmJob):
-    """Run the core job, but hold each window back until it is due.
+    """Run the core job with lateness judged per record, and send a window to all outputs as soon as it is due.
 
-    No alarm is then raised on a part of a minute, and only late records cause revisions. The price is
-    that the last windows of a backlog wait for further records.
+    Storage then has a window 90 seconds sooner, but also each revision that a late record causes. The last
+    windows of a backlog wait for further records, even at the end of the input.
     """
 
-    def _start_windows(self, stream: DataFrame) -> StreamingQuery:
-        open_windows = _OpenWindows(self.workspace)
+    def finish(self) -> None:
+        """No window is published before it is due."""
 
-        def publish_due(figures: DataFrame, batch_id: int) -> None:
-            with open_windows.updated_with(figures, batch_id) as windows:
-                self._publish(windows.where("is_due and not (was_due and unchanged)"), batch_id)
+    def _accepted(self, figures: DataFrame, clock_ms: int) -> DataFrame:
+        narrow = figures.select("license_plate", "event_ms", *ARRIVAL_ORDER, *FIGURES)
+        return _accepted_entries(narrow, clock_ms).select(*_WINDOW_FIGURES)
 
-        return self.workspace.start("due_windows", record_figures(stream), publish_due)
+    def _results(self, windows: DataFrame) -> DataFrame:
+        return super()._results(windows.withColumns({"changed": F.col("fires"), "closes": F.col("fires")}))
 
 
 def due_window_alarms(spark: SparkSession, tables: str) -> DataFrame:
@@ -166,6 +147,36 @@ def window_firings(spark: SparkSession, tables: str) -> DataFrame:
     return WindowFiringJob.result_for(spark, tables)
 
 
+class WatermarkInspectorJob(StreamJob):
+    """Log for each record the watermark that it met, whether it was late, and when it was processed."""
+
+    subscription = (PROCESSING_TOPICS,)
+
+    def __init__(self, workspace: Workspace) -> None:
+        super().__init__(workspace)
+        self.trace = AppendTable(workspace.output / "trace")
+        self._clock = EventClock(workspace)
+
+    def start(self, stream: DataFrame) -> list[StreamingQuery]:
+        events = usable_telemetry(stream).select("license_plate", "event_ms", *ARRIVAL_ORDER)
+        return [self.workspace.start("trace", events, self._inspect)]
+
+    def result(self) -> DataFrame:
+        return self.trace.read().drop("processed_at")
+
+    def _inspect(self, events: DataFrame, batch_id: int) -> None:
+        with cached(events):
+            before, _ = self._clock.advance(events, batch_id)
+            clocked = with_clock(events).withColumn("clock_ms", F.greatest("clock_ms", F.lit(before or None)))
+            trace = named(**watermark_columns(), processed_at=F.current_timestamp())
+            self.trace.append(clocked.select("record_id", "license_plate", "event_ms", *trace), batch_id)
+
+
+def live_watermark_trace(spark: SparkSession, tables: str) -> DataFrame:
+    """What the watermark inspector logs over the broker log."""
+    return WatermarkInspectorJob.result_for(spark, tables)
+
+
 def _accepted_entries(figures: DataFrame, clock_ms: int) -> DataFrame:
     """One row per record and window that was still open when it arrived; ``clock_ms`` precedes the batch."""
     return (

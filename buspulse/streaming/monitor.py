@@ -1,83 +1,60 @@
 """The core job with a log of how it is doing."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from buspulse.schemas import DOUBLE, INSTANT, LONG, struct_of
+from buspulse.operators.health import WINDOW_KEY
+from buspulse.operators.rows import named
+from buspulse.operators.windows import HEALTH_WINDOWS
 from buspulse.sources.outputs import AppendTable
-from buspulse.sources.tables import from_rows
 from buspulse.streaming.health import WindowAlarmJob
-from buspulse.streaming.job import await_all
-
-PROGRESS = struct_of(
-    batch_id=LONG,
-    trigger_time=INSTANT,
-    duration_ms=LONG,
-    input_rows=LONG,
-    input_rows_per_second=DOUBLE,
-    processed_rows_per_second=DOUBLE,
-    watermark=INSTANT,
-    newest_event_time=INSTANT,
-    state_rows=LONG,
-    state_bytes=LONG,
-    late_windows_dropped=LONG,
-)
 
 
 class MonitoredWindowAlarmJob(WindowAlarmJob):
     """Run the core job and log its watermark, timing, input rate, state size and late drops at every trigger.
 
-    Records are added up per window before lateness is judged, so drops are counted in windows.
+    An entry is written as part of its batch, so however the job is started or stopped, none is lost. Records
+    are added up per window before lateness is judged, so drops are counted in windows. The first trigger of a
+    run has no input rate, and the very first no watermark.
     """
 
+    _began: datetime | None = None
+    _began_before: datetime | None = None
+
     @property
     def progress(self) -> AppendTable:
         return AppendTable(self.workspace.output / "progress")
 
-    def run(self, stream: DataFrame) -> None:
-        queries = self.start(stream)
-        next_batch_id = self.progress.next_batch_id()
-
-        def log_new_triggers() -> None:
-            nonlocal next_batch_id
-            for report in _finished_batches(queries[0], next_batch_id):
-                entry = from_rows(stream.sparkSession, [_entry(report)], PROGRESS)
-                self.progress.append(entry, report.batchId)
-                next_batch_id = report.batchId + 1
-
-        await_all(queries, on_poll=log_new_triggers)
-
     def result(self) -> DataFrame:
-        """One row per trigger. Spark reports the epoch while there is no watermark yet; that is null here."""
-        watermark = F.col("watermark")
-        return self.progress.read().withColumn("watermark", F.when(F.unix_millis(watermark) > 0, watermark))
-
-
-def _finished_batches(query: StreamingQuery, first_batch_id: int) -> list[StreamingQueryProgress]:
-    """An idle query reports too, under the number of the batch that it is waiting for."""
-    reports = query.recentProgress
-    return [report for report in reports if report.batchId >= first_batch_id and "addBatch" in report.durationMs]
-
-
-def _entry(report: StreamingQueryProgress) -> tuple:
-    return (
-        report.batchId,
-        _instant(report.timestamp),
-        report.durationMs["triggerExecution"],
-        report.numInputRows,
-        report.inputRowsPerSecond,
-        report.processedRowsPerSecond,
-        _instant(report.eventTime.get("watermark")),
-        _instant(report.eventTime.get("max")),
-        sum(operator.numRowsTotal for operator in report.stateOperators),
-        sum(operator.memoryUsedBytes for operator in report.stateOperators),
-        sum(operator.numRowsDroppedByWatermark for operator in report.stateOperators),
-    )
-
-
-def _instant(text: str | None) -> datetime | None:
-    return datetime.fromisoformat(text) if text else None
+        """One row per trigger."""
+        return self.progress.read()
+
+    def _take(self, records: DataFrame, batch_id: int) -> None:
+        self._began_before, self._began = self._began, datetime.now(UTC)
+        super()._take(records, batch_id)
+
+    def _update(self, records: DataFrame, before_ms: int, after_ms: int, batch_id: int) -> None:
+        super()._update(records, before_ms, after_ms, batch_id)
+        seconds = (datetime.now(UTC) - self._began).total_seconds()
+        period = (self._began - self._began_before).total_seconds() if self._began_before else None
+        entries = records.where("fault is null").withColumn(
+            "window_start", F.explode(HEALTH_WINDOWS.starts(F.col("event_ms")))
+        )
+        dropped = entries.where(~HEALTH_WINDOWS.is_open(F.lit(before_ms))).select(*WINDOW_KEY).distinct()
+        watermark_ms = F.lit(before_ms - HEALTH_WINDOWS.grace_ms if before_ms else None).cast("bigint")
+        entry = named(
+            batch_id=F.lit(batch_id).cast("bigint"),
+            trigger_time=F.lit(self._began),
+            duration_ms=F.lit(1000 * seconds).cast("bigint"),
+            input_rows=F.count("*"),
+            input_rows_per_second=F.count("*") / F.lit(period).cast("double"),
+            processed_rows_per_second=F.count("*") / seconds,
+            watermark=F.timestamp_millis(watermark_ms),
+            newest_event_time=F.timestamp_millis(F.max(F.when(F.isnull("fault"), F.col("event_ms")))),
+            state_rows=F.lit(self._open_windows.state.latest().count()).cast("bigint"),
+            state_bytes=F.lit(self._open_windows.state.size(batch_id)).cast("bigint"),
+            late_windows_dropped=F.lit(dropped.count()).cast("bigint"),
+        )
+        self.progress.append(records.agg(*entry), batch_id)

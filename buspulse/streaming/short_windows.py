@@ -1,10 +1,13 @@
 """Jobs that react within seconds, on ten-second windows that slide by one second.
 
-A feed keeps every result that passed its test when it was emitted. A late record may take a window
-below its limit again, so the final result comes from the table of current windows.
+A window is tested for the feeds when it is due, and again when a late record revises it. Such a record may
+take a window below its limit again, so the final result comes from the table of current windows.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from abc import abstractmethod
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,21 +18,56 @@ from buspulse.operators.payloads import usable_telemetry
 from buspulse.operators.rows import cached, named, spread
 from buspulse.operators.windows import SHORT_WINDOWS, arrival_rank
 from buspulse.sources.outputs import AppendTable, RevisionTable
-from buspulse.streaming.job import StreamJob, Workspace
+from buspulse.streaming.job import LAST_BATCH, EventClock, StreamJob, Workspace
+from buspulse.streaming.open_windows import OpenWindows
 
 # The inclusive limits of the five feeds: km/h, bar, two counts of poor statuses, and degrees Celsius.
 FEED_LIMITS = {"speed": 15.0, "tyre": 1.5, "engine": 5, "brake": 5, "battery": 45.0}
 
 
-class ShortWindowJob(StreamJob):
-    """Split ten-second figures into feeds for speed, tyres, engine, brakes and battery."""
+class _FeedJob(StreamJob):
+    """Keeps the current figures of ten-second windows, and feeds those that are due and pass a test."""
 
     subscription = (PROCESSING_TOPICS,)
 
-    def __init__(self, workspace: Workspace) -> None:
+    def __init__(self, workspace: Workspace, feeds: AppendTable) -> None:
         super().__init__(workspace)
         self.windows = RevisionTable(workspace.output / "windows", WINDOW_KEY)
-        self.feeds = AppendTable(workspace.output / "feeds", partition_by=["feed"])
+        self.feeds = feeds
+        self._clock = EventClock(workspace)
+        # Spark's state keeps a window for late records, so here it need only wait until it is due.
+        self._waiting = OpenWindows(workspace, replace(SHORT_WINDOWS, lateness_ms=0))
+
+    def result(self) -> DataFrame:
+        return self._feed_rows(self.windows.read())
+
+    def finish(self) -> None:
+        if (left := self._waiting.close_all()) is not None:
+            self.feeds.append(self._feed_rows(left), LAST_BATCH)
+
+    @abstractmethod
+    def _feed_rows(self, windows: DataFrame) -> DataFrame:
+        """The rows that the feeds get for these windows."""
+
+    def _start_windows(self, readings: DataFrame, measures: list[Column]) -> list[StreamingQuery]:
+        newest = F.max("event_ms").alias("event_ms")
+        windows = SHORT_WINDOWS.aggregate_stream(readings, "license_plate", "event_ms", [*measures, newest])
+        return [self.workspace.start("windows", windows, self._publish, mode="update")]
+
+    def _publish(self, revised: DataFrame, batch_id: int) -> None:
+        latest = [F.min_by(name, "carried").alias(name) for name in revised.columns if name not in WINDOW_KEY]
+        with cached(revised):
+            self.windows.upsert(revised, batch_id)
+            _, clock_ms = self._clock.advance(revised, batch_id)
+            with self._waiting.updated_with(revised, latest, clock_ms, batch_id) as windows:
+                self.feeds.append(self._feed_rows(windows.where("fires")), batch_id)
+
+
+class ShortWindowJob(_FeedJob):
+    """Split ten-second figures into feeds for speed, tyres, engine, brakes and battery."""
+
+    def __init__(self, workspace: Workspace) -> None:
+        super().__init__(workspace, AppendTable(workspace.output / "feeds", partition_by=["feed"]))
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
         values = named(
@@ -52,19 +90,9 @@ class ShortWindowJob(StreamJob):
             battery=F.when(F.max_by("has_battery", "rank"), F.expr(battery)),
         )
         readings = usable_telemetry(stream, "speed", *HEALTH_METRICS).select("license_plate", "event_ms", *values)
-        windows = SHORT_WINDOWS.aggregate_stream(readings, "license_plate", "event_ms", measures)
-        return [self.workspace.start("windows", windows, self._publish, mode="update")]
+        return self._start_windows(readings, measures)
 
-    def result(self) -> DataFrame:
-        return self._feed_rows(self.windows.read())
-
-    def _publish(self, windows: DataFrame, batch_id: int) -> None:
-        with cached(windows):
-            self.windows.upsert(windows, batch_id)
-            self.feeds.append(self._feed_rows(windows), batch_id)
-
-    @staticmethod
-    def _feed_rows(windows: DataFrame) -> DataFrame:
+    def _feed_rows(self, windows: DataFrame) -> DataFrame:
         tests = {
             feed: {"measure": F.col(feed).cast("double"), "where": reaches(F.col(feed), limit, when_low=feed == "tyre")}
             for feed, limit in FEED_LIMITS.items()
@@ -77,32 +105,18 @@ def short_window_filters(spark: SparkSession, tables: str) -> DataFrame:
     return ShortWindowJob.result_for(spark, tables)
 
 
-class SpeedWindowJob(StreamJob):
+class SpeedWindowJob(_FeedJob):
     """Report the ten-second windows in which a bus averages at least ``min_speed`` km/h."""
 
-    subscription = (PROCESSING_TOPICS,)
-
     def __init__(self, workspace: Workspace, min_speed: float = FEED_LIMITS["speed"]) -> None:
-        super().__init__(workspace)
-        self.windows = RevisionTable(workspace.output / "windows", WINDOW_KEY)
-        self.feed = AppendTable(workspace.output / "feed")
+        super().__init__(workspace, AppendTable(workspace.output / "feed"))
         self._min_speed = min_speed
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
         speeds = usable_telemetry(stream, "speed").select("license_plate", "event_ms", metric("speed"))
-        means = named(avg_speed=F.avg("speed"))
-        windows = SHORT_WINDOWS.aggregate_stream(speeds.where("speed is not null"), "license_plate", "event_ms", means)
-        return [self.workspace.start("windows", windows, self._publish, mode="update")]
-
-    def result(self) -> DataFrame:
-        return self._fast(self.windows.read())
-
-    def _publish(self, windows: DataFrame, batch_id: int) -> None:
-        with cached(windows):
-            self.windows.upsert(windows, batch_id)
-            self.feed.append(self._fast(windows), batch_id)
+        return self._start_windows(speeds.where("speed is not null"), named(avg_speed=F.avg("speed")))
 
-    def _fast(self, windows: DataFrame) -> DataFrame:
+    def _feed_rows(self, windows: DataFrame) -> DataFrame:
         fast = windows.where(reaches(F.col("avg_speed"), self._min_speed))
         return fast.select(*WINDOW_KEY, SHORT_WINDOWS.end().alias("window_end"), "avg_speed")
 

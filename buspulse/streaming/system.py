@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from buspulse.operators.rows import any_of, named
+from buspulse.sources.topics import Topics
 from buspulse.streaming.health import WindowAlarmJob
 from buspulse.streaming.ingest import IngestJob
 from buspulse.streaming.job import StreamJob, Workspace, await_all
@@ -20,24 +21,33 @@ _ALARM_SECTIONS = ("tyre_pressure", "engine_status", "brake_status", "battery_te
 class FleetSystem(StreamJob):
     """Take raw bus messages through ingest and window alarms into the stored collections.
 
-    Each stage has its own output, quarantine and checkpoint, and reads the topics of those before it.
+    Each stage has its own output, quarantine and checkpoint, and reads the topics of those before it: folders
+    of their own, or else the shared ``topics``. A window is stored once, when it closes or the input ends.
     """
 
     source = "inbound_messages"
     alarm_job: ClassVar[type[WindowAlarmJob]] = WindowAlarmJob
 
-    def __init__(self, workspace: Workspace, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> None:
+    def __init__(
+        self, workspace: Workspace, topics: Topics | None = None, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    ) -> None:
         super().__init__(workspace)
-        self.ingest = IngestJob(workspace.stage("ingest"))
-        self.alarms = self.alarm_job(workspace.stage("alarms"), thresholds=thresholds)
+        self.ingest = IngestJob(workspace.stage("ingest"), topics)
+        self.alarms = self.alarm_job(workspace.stage("alarms"), topics, thresholds)
         self.storage = StorageJob(workspace.stage("storage"))
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
         """Start all stages. When working off a backlog, each waits for the one before to finish."""
-        queries = self._hand_over(self.ingest.start(stream))
-        queries += self._hand_over(self.alarms.start(self.ingest.topics.subscribe(self.alarms.subscription)))
-        forwarded, computed = (job.topics.subscribe(self.storage.subscription) for job in (self.ingest, self.alarms))
-        return queries + self.storage.start(forwarded.unionByName(computed))
+        return self._start_producers(stream) + self._start_storage()
+
+    def finish(self) -> None:
+        self.alarms.finish()
+        await_all(self._start_storage())
+
+    def run_to_end(self, stream: DataFrame) -> None:
+        """Like ``run`` and then ``finish``, but storage takes all in one go."""
+        await_all(self._start_producers(stream))
+        self.finish()
 
     def result(self) -> DataFrame:
         contents = named(
@@ -49,6 +59,16 @@ class FleetSystem(StreamJob):
         )
         return self.storage.collections.read().groupBy("collection", "doc_date").agg(*contents)
 
+    def _start_producers(self, stream: DataFrame) -> list[StreamingQuery]:
+        queries = self._hand_over(self.ingest.start(stream))
+        return queries + self._hand_over(self.alarms.start(self.ingest.topics.subscribe(self.alarms.subscription)))
+
+    def _start_storage(self) -> list[StreamingQuery]:
+        records = self.ingest.topics.subscribe(self.storage.subscription)
+        if self.alarms.topics is not self.ingest.topics:
+            records = records.unionByName(self.alarms.topics.subscribe(self.storage.subscription))
+        return self.storage.start(records)
+
     def _hand_over(self, queries: list[StreamingQuery]) -> list[StreamingQuery]:
         if self.workspace.interval is None:
             await_all(queries)
@@ -61,6 +81,6 @@ def fleet_end_to_end(spark: SparkSession, tables: str) -> DataFrame:
 
 
 class LiveFleetSystem(FleetSystem):
-    """Run the whole system on a feed that goes on, publishing and storing a window only once it is due."""
+    """Run the whole system with lateness judged per record, storing a window when it is due and when revised."""
 
     alarm_job = DueWindowAlarmJob

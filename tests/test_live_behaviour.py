@@ -4,11 +4,14 @@ import json
 import time
 from dataclasses import replace
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from buspulse.fleet import ALARM_TOPICS, DASHBOARD_TOPIC, PROCESSING_TOPICS, STORAGE_TOPIC, TELEMETRY_TOPICS
+from buspulse.operators.documents import unknown_field
 from buspulse.sources.tables import random_draws, stream_table
-from buspulse.streaming.counters import WordTotalsJob
+from buspulse.streaming.counters import SlidingCountJob, WordTotalsJob
 from buspulse.streaming.dashboard import DashboardJob
 from buspulse.streaming.health import WindowAlarmJob
 from buspulse.streaming.job import await_all
@@ -16,7 +19,7 @@ from buspulse.streaming.monitor import MonitoredWindowAlarmJob
 from buspulse.streaming.short_windows import SpeedWindowJob
 from buspulse.streaming.storage import StorageJob
 from buspulse.streaming.system import LiveFleetSystem
-from buspulse.streaming.tracking import SilenceAlertJob
+from buspulse.streaming.tracking import MinuteBoardJob, SilenceAlertJob
 from buspulse.thresholds import Thresholds
 from tests.awkward import write_table
 from tests.comparing import rows_of
@@ -37,7 +40,8 @@ def test_late_record_revises_open_windows_only_and_the_monitor_counts_the_rest(w
     means = by_start(job.windows.read().where("license_plate = 'AA111AA'"), "avg_tyre_press")
     assert means == {start: 4.0 if start + 60 <= 30 else 3.0 for start in range(-55, 5, 5)}
     first, second = rows_of(job.result().orderBy("batch_id"))
-    assert (first["input_rows"], first["watermark"], first["state_rows"]) == (2, None, 24)
+    # Those six leave the state with the batch that closes them.
+    assert (first["input_rows"], first["watermark"], first["state_rows"]) == (2, None, 24 - 6)
     assert (second["input_rows"], second["late_windows_dropped"], second["state_rows"]) == (1, 6, 18)
     assert (second["watermark"] - ORIGIN).total_seconds() == 30
 
@@ -51,6 +55,8 @@ def test_core_job_feeds_both_topics_the_alarm_feeds_and_the_dashboard(workspace)
         record(PROCESSING_TOPICS + "termic", {"license_plate": "TERMIC", "timestamp": "nan"}),
     ]
     job = deliver(WindowAlarmJob(workspace, thresholds=Thresholds(tyre=2.5, engine=1, brake=1, battery=40.0)), records)
+    assert job.topics.read().isEmpty() and job.alarm_feeds.read().isEmpty()
+    job.finish()
 
     published = [(row["topic"], json.loads(row["payload"])) for row in rows_of(job.topics.read())]
     assert sorted(topic for topic, _ in published) == [DASHBOARD_TOPIC] * 24 + [STORAGE_TOPIC] * 24
@@ -62,6 +68,57 @@ def test_core_job_feeds_both_topics_the_alarm_feeds_and_the_dashboard(workspace)
     dashboard = DashboardJob(workspace.stage("dashboard"))
     dashboard.run(job.topics.subscribe(dashboard.subscription))
     assert sorted(row["frame_no"] for row in rows_of(dashboard.result())) == sorted([*range(1, 12)] * 2)
+    board = dashboard.board.read().select("partition_no", "plate_text")
+    assert sorted(board.collect()) == [(0, "HYBRID"), (0, "TERMIC")]
+
+
+def test_a_window_is_shown_when_due_or_revised_and_stored_once_when_it_closes(workspace):
+    def sent(job: WindowAlarmJob, topic: str) -> list[float]:
+        """The means that were published for the window from second -55 to 5."""
+        payloads = job.topics.read().where(F.col("topic") == topic).orderBy("log_offset").collect()
+        summaries = [json.loads(row.payload) for row in payloads]
+        return [fields["avg_tyre_press"] for fields in summaries if fields["window_end"] == ORIGIN_MS + 5_000]
+
+    def after(*records: dict) -> tuple:
+        job = deliver(WindowAlarmJob(workspace), list(records))
+        return sent(job, DASHBOARD_TOPIC), sent(job, STORAGE_TOPIC), job.alarm_feeds.read().count()
+
+    assert after(telemetry(0, tyre_pressure=1.5), telemetry(19.999)) == ([], [], 0)
+    assert after(telemetry(1, tyre_pressure=4.5), telemetry(20)) == ([3.0], [], 0)
+    assert after(telemetry(2, tyre_pressure=4.5), telemetry(110)) == ([3.0, 3.5], [3.5], 0)
+
+    WindowAlarmJob(workspace).finish()
+    assert sent(WindowAlarmJob(workspace), STORAGE_TOPIC) == [3.5]
+    with pytest.raises(StreamingQueryException, match="after the end of the input"):
+        after(telemetry(111))
+
+
+def test_the_monitor_logs_when_it_is_only_started(spark, workspace, tmp_path):
+    write_table(tmp_path, "topic_records", [telemetry(0)])
+    job = MonitoredWindowAlarmJob(workspace)
+    await_all(job.start(stream_table(spark, str(tmp_path), job.source)))
+    assert job.result().select("batch_id", "input_rows", "state_rows").collect() == [(0, 1, 12)]
+
+
+def test_a_draw_that_is_milliseconds_late_still_counts(workspace):
+    deliver(SlidingCountJob(workspace), [{"draw_id": 1, "word_id": 7, "ts_ms": ms} for ms in (1_000, 1_006)])
+    job = deliver(SlidingCountJob(workspace), [{"draw_id": 2, "word_id": 7, "ts_ms": 1_000}])
+    counts = dict(job.result().select("window_start", "event_count").collect())
+    assert counts == {996: 2, 998: 2, 1_000: 2, 1_002: 1, 1_004: 1, 1_006: 1}
+
+
+def test_a_report_that_is_days_late_revises_its_minute(workspace):
+    deliver(MinuteBoardJob(workspace), [telemetry(0, "A", num_psg=1), telemetry(0, "B", num_psg=2), telemetry(300_000)])
+    job = deliver(MinuteBoardJob(workspace), [telemetry(59, "A", num_psg=10), telemetry(30, "C", num_psg=20)])
+    assert job.result().orderBy("minute_start").select("buses", "passengers").collect() == [(3, 32), (1, 0)]
+
+
+def test_a_short_window_is_fed_only_once_it_is_due(workspace):
+    assert deliver(SpeedWindowJob(workspace), [telemetry(0, speed=20.0)]).feeds.read().isEmpty()
+    job = deliver(SpeedWindowJob(workspace), [telemetry(2, speed=0.0), telemetry(11, speed=0.0)])
+    assert by_start(job.feeds.read(), "avg_speed") == {-9: 20.0}
+    job.finish()
+    assert by_start(job.feeds.read(), "avg_speed") == {-9: 20.0, -8: 20.0} and job.feeds.read().count() == 2
 
 
 def test_late_record_can_withdraw_a_fast_window(workspace):
@@ -69,7 +126,7 @@ def test_late_record_can_withdraw_a_fast_window(workspace):
     job = deliver(SpeedWindowJob(workspace), [telemetry(0.5, speed="2.0")])
 
     assert by_start(job.result(), "avg_speed") == dict.fromkeys(range(-9, -4), 20.0)
-    assert job.feed.read().count() == 10
+    assert job.feeds.read().count() == 10
 
 
 def test_board_is_blank_until_a_frame_is_finished(workspace):
@@ -98,6 +155,8 @@ def test_silence_alert_opens_as_time_passes_and_is_withdrawn_or_closed(workspace
     assert alerts(telemetry(0, "QUIET"), telemetry(121)) == [(0, None)]
     assert alerts(telemetry(60, "QUIET")) == []
     assert alerts(telemetry(200, "QUIET"), telemetry(9000, "QUIET")) == [(60_000, 200_000), (200_000, 9_000_000)]
+    hours_late = [telemetry(second, "QUIET") for second in (-500, 180, 4000)]
+    assert alerts(*hours_late) == [(-500_000, 0), (200_000, 4_000_000), (4_000_000, 9_000_000)]
 
 
 def test_storage_keeps_or_quarantines_every_record_and_reads_one_collection_alone(workspace):
@@ -116,6 +175,7 @@ def test_storage_keeps_or_quarantines_every_record_and_reads_one_collection_alon
 
     originals = [row.original for row in job.collections.read().orderBy("record_id").collect()]
     assert originals == [None, records[1]["payload"], None]
+    assert job.collections.read().where(unknown_field("$.firmware") == "2.1").count() == 1
     assert sorted(row.reason for row in job.quarantine.read().collect()) == ["incomplete", "no_created_at", "no_time"]
     one_day = job.collections.read("fleet_telemetry_autobus_termic").where("doc_date = date '2025-10-26'")
     (file,) = {row[0] for row in one_day.select(F.input_file_name()).collect()}

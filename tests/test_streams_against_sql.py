@@ -2,7 +2,7 @@
 
 import pytest
 
-from buspulse.functions.times import DAY_MS
+from buspulse.plans import delays_sql
 from buspulse.sources.tables import read_table
 from buspulse.streaming import (
     consumers,
@@ -35,10 +35,13 @@ ANY_DELAY = {
     dashboard.AlarmTransitionJob: dashboard_sql.ALARM_TRANSITIONS_SQL,
     lateness.DueWindowAlarmJob: lateness_sql.DUE_WINDOW_ALARMS_SQL,
     lateness.LateAwareWindowJob: lateness_sql.LATE_AWARE_WINDOWS_SQL,
+    lateness.WatermarkInspectorJob: delays_sql.WATERMARK_TRACE_SQL,
     lateness.WindowFiringJob: lateness_sql.WINDOW_FIRINGS_SQL,
     storage.StorageJob: storage_sql.STORED_DOCUMENTS_SQL,
     storage.WindowUpsertJob: storage_sql.CURRENT_WINDOWS_SQL,
     tracking.LatestStateJob: tracking_sql.VEHICLE_LATEST_STATE_SQL,
+    tracking.MinuteBoardJob: tracking_sql.FLEET_MINUTE_BOARD_SQL,
+    tracking.SilenceAlertJob: tracking_sql.SILENT_VEHICLE_ALERTS_SQL,
 }
 BOUNDED_DELAY = {
     health.ClosedWindowJob: health_sql.CLOSED_WINDOWS_SQL,
@@ -47,7 +50,6 @@ BOUNDED_DELAY = {
     short_windows.ShortWindowJob: short_windows_sql.SHORT_WINDOW_FILTERS_SQL,
     short_windows.SpeedWindowJob: short_windows_sql.SPEED_WINDOWS_SQL,
     tracking.EventContextJob: tracking_sql.CRITICAL_EVENT_CONTEXT_SQL,
-    tracking.SilenceAlertJob: tracking_sql.SILENT_VEHICLE_ALERTS_SQL,
 }
 ONE_BACKLOG = {
     consumers.record_metadata_log: consumers_sql.RECORD_METADATA_LOG_SQL,
@@ -103,11 +105,6 @@ def test_dashboard_keeps_its_open_frames(workspace, tables):
     assert_matches_sql(job.result(), tables, dashboard_sql.LIVE_DASHBOARD_SQL)
 
 
-def test_minute_board_takes_in_all_that_its_lateness_allows(workspace, tables):
-    job = run_with_crash(tracking.MinuteBoardJob, workspace, tables, lateness_ms=30 * DAY_MS)
-    assert_matches_sql(job.result(), tables, tracking_sql.FLEET_MINUTE_BOARD_SQL)
-
-
 def test_word_totals_survive(spark, workspace, tables):
     job = run_with_crash(counters.WordTotalsJob, workspace, tables, dictionary=read_table(spark, tables, "word_list"))
     assert_matches_sql(job.result(), tables, counters_sql.WORD_TOTALS_SQL)
