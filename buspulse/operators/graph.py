@@ -54,7 +54,7 @@ def with_regions(cells: DataFrame) -> DataFrame:
     return relabel(cells.withColumn("region", F.col("node")), "region", connected_components(touching))
 
 
-def grid_shortest_paths(links: DataFrame, origins: DataFrame, tile_size: int = 256) -> DataFrame:
+def grid_shortest_paths(links: DataFrame, origins: DataFrame, tile_size: int = 16) -> DataFrame:
     """The least ``cost`` of reaching each cell from one of the cells ``origins``.
 
     A link leads from ``cell_y``, ``cell_x`` to ``to_y``, ``to_x`` at a ``cost`` that is not negative.

@@ -1,5 +1,6 @@
 """Closeness in place and time. A site is a struct of ``latitude``, ``longitude`` and ``time_us``."""
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
@@ -19,6 +20,7 @@ _DIMENSIONS = (*AXES, "t")
 _SLACK_M = 1.0
 # A little more than the square root of three: the diagonal of a cell stays below the radius.
 _CELLS_PER_RADIUS = 1.75
+_CROWD_SAMPLE = 0.01
 
 
 def site(place: Column, instant: Column | str) -> Column:
@@ -48,11 +50,12 @@ class Reach:
         return (gaps["t"] <= self.micros) & (squared_m <= (self.metres + _SLACK_M) ** 2)
 
 
-def join_close(centres: DataFrame, points: DataFrame, reach: Reach) -> DataFrame:
+def join_close(centres: DataFrame, points: DataFrame, reach: Reach, points_per_key: int = 100_000) -> DataFrame:
     """Each row of ``centres`` with the rows of ``points`` whose ``site`` is close to its ``centre``.
 
     This is an equi-join on a grid in space and time whose cells are twice the reach. The many points
-    stay in their own cell, and each centre is copied to the sixteen cells that it can reach.
+    stay in their own cell, and each centre is copied to the sixteen cells that it can reach. Cells are
+    salted so that even the most crowded, as a sample shows it, has about ``points_per_key`` points per salt.
     """
     for name, coordinate in _coordinates(F.col("site")).items():
         points = points.withColumn(f"_{name}", F.floor(coordinate / (2 * reach.along(name))))
@@ -60,8 +63,13 @@ def join_close(centres: DataFrame, points: DataFrame, reach: Reach) -> DataFrame
         first = F.floor((coordinate - reach.along(name)) / (2 * reach.along(name)))
         centres = centres.withColumn(f"_{name}", F.explode(F.array(first, first + 1)))
     cell = [f"_{name}" for name in _DIMENSIONS]
+    crowd = points.sample(_CROWD_SAMPLE, seed=0).groupBy(*cell).count().agg(F.max("count")).first()[0] or 1
+    salts = math.ceil(crowd / _CROWD_SAMPLE / points_per_key)
+    points = points.withColumn("_salt", F.pmod(F.xxhash64("site"), F.lit(salts)))
     # Stored, the copies show their true size, by which Spark decides whether it may broadcast them.
-    return points.join(materialize(centres), cell).where(reach.links(F.col("centre"), F.col("site"))).drop(*cell)
+    centres = materialize(centres.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))))
+    key = [*cell, "_salt"]
+    return points.join(centres, key).where(reach.links(F.col("centre"), F.col("site"))).drop(*key)
 
 
 def close_clusters(points: DataFrame, reach: Reach) -> DataFrame:
@@ -81,7 +89,7 @@ def close_clusters(points: DataFrame, reach: Reach) -> DataFrame:
     members = gridded.join(cells.select("cell", "node"), "cell")
     neighbours = materialize(_neighbouring_cells(cells, reach))
     edges = neighbours.where("linked").select("source", "target")
-    components = materialize(connected_components(edges))
+    components = connected_components(edges)
 
     in_doubt = neighbours.where("linked is null").withColumns({"one": F.col("source"), "other": F.col("target")})
     apart = relabel(relabel(in_doubt, "one", components), "other", components).where("one != other")

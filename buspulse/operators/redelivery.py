@@ -4,21 +4,25 @@ A memory maps a packet number ``mid`` to the ``stamp`` of its payload. A message
 redelivery and whose number is remembered is dropped. Any other message is remembered, and if the
 memory is full, the entries with the smallest stamp make room first.
 
-Each verdict depends on all earlier ones, yet one session may carry a third of the traffic. So long
-sessions are cut into chunks that run in parallel, at first from an empty memory. A chunk runs again
-whenever the chunk before it ended with another memory than was assumed. When no chunk needs to, the
-result is that of a single pass. A small memory soon forgets how it began, so two passes are the rule.
+Each verdict depends on all earlier ones, yet one session may carry a third of the traffic. So sessions
+are cut into chunks that run in parallel, at first from an empty memory. A chunk runs again whenever it
+should have started from another memory than was assumed. When none needs to, the result is that of a
+single pass. A small memory soon forgets how it began, and the entries that it never evicts are carried
+past any number of chunks at once, so the passes do not grow with the length of a session.
 """
 
 import heapq
-from collections.abc import Iterable
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, BinaryType
 
 from buspulse.operators.rows import last_per_key
 from buspulse.schemas import DOUBLE, INT, LONG, struct_of
@@ -28,7 +32,18 @@ CHUNK_ROWS = 250_000
 
 _MEMORY = ArrayType(struct_of(mid=INT, stamp=DOUBLE))
 MEMORIES = struct_of(session_id=LONG, memory=_MEMORY)
-_OUTCOME = struct_of(session_id=LONG, chunk=LONG, assumed=_MEMORY, memory=_MEMORY, dropped=ArrayType(LONG))
+_START = struct_of(session_id=LONG, chunk=LONG, memory=_MEMORY)
+# ``written`` has a bit for each packet number that the chunk stored, and ``evicted`` is the greatest stamp it evicted.
+_OUTCOME = struct_of(
+    session_id=LONG,
+    chunk=LONG,
+    assumed=_MEMORY,
+    memory=_MEMORY,
+    dropped=ArrayType(LONG),
+    written=BinaryType(),
+    evicted=DOUBLE,
+)
+_PACKET_NUMBERS = 2**16
 _CHUNK = ["session_id", "chunk"]
 _MESSAGE = ["message_id", "mid", "dup", "stamp"]
 
@@ -50,14 +65,9 @@ def screen_redeliveries(
     """
     if capacity < 1:
         raise ValueError("a memory must hold at least one packet number")
-    messages = messages.select("session_id", *_MESSAGE)
+    chunked = _with_chunk(messages.select("session_id", *_MESSAGE), chunk_rows)
     starts = memories.select("session_id", F.lit(0).cast("bigint").alias("chunk"), "memory")
-    if messages.groupBy("session_id").count().where(F.col("count") > chunk_rows).isEmpty():
-        uncut = messages.withColumn("chunk", F.lit(0).cast("bigint"))
-        outcomes = materialize(_run_chunks(uncut, starts, capacity), scratch)
-    else:
-        chunked = materialize(_with_chunk(messages, chunk_rows), scratch)
-        outcomes = _run_until_consistent(chunked, starts, capacity, scratch)
+    outcomes = _run_until_consistent(chunked, starts, capacity, scratch)
 
     before = memories.withColumn("chunk", F.lit(-1))
     latest = last_per_key(outcomes.select(*before.columns).unionByName(before), ["session_id"], ["chunk"])
@@ -80,16 +90,44 @@ def _with_chunk(messages: DataFrame, chunk_rows: int) -> DataFrame:
 
 def _run_until_consistent(chunked: DataFrame, starts: DataFrame, capacity: int, scratch: Location) -> DataFrame:
     outcomes = materialize(_run_chunks(chunked, starts, capacity), scratch)
+    later_chunks = None
     while True:
-        handed_on = outcomes.select("session_id", (F.col("chunk") + 1).alias("chunk"), "memory")
-        compared = outcomes.select(*_CHUNK, "assumed").join(handed_on, _CHUNK)
-        stale = materialize(compared.where("assumed != memory").drop("assumed"), scratch)
-        if stale.isEmpty():
+        in_order = outcomes.drop("dropped").repartition("session_id").sortWithinPartitions(*_CHUNK)
+        stale = in_order.mapInArrow(lambda batches: _stale_starts(batches, capacity), _START)
+        first, last = stale.agg(F.min("chunk"), F.max("chunk")).first()
+        if first is None:
             return outcomes
-        corrected = _run_chunks(chunked.join(stale, _CHUNK, "left_semi"), stale, capacity)
+        # Stored in the order of their numbers, chunks outside the stale range are skipped when reading.
+        later_chunks = later_chunks or materialize(chunked.where("chunk > 0").sortWithinPartitions("chunk"), scratch)
+        stale = materialize(stale, scratch)
+        again = later_chunks.where(F.col("chunk").between(first, last)).join(stale, _CHUNK, "left_semi")
+        corrected = _run_chunks(again, stale, capacity)
         outcomes = materialize(outcomes.join(stale, _CHUNK, "left_anti").unionByName(corrected), scratch)
 
 
+def _stale_starts(outcomes: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
+    """The memory from which each chunk should run again. It is exact for a session's first such chunk."""
+    memory = None
+    for batch in outcomes:
+        stale = []
+        for outcome in batch.to_pylist():
+            if outcome["chunk"] == 0 or outcome["assumed"] == memory:
+                memory = outcome["memory"]
+            else:
+                stale.append(outcome | {"memory": memory})
+                memory = _likely_end(outcome, memory, capacity)
+        yield pa.RecordBatch.from_pylist(stale, to_arrow_schema(_START))
+
+
+def _likely_end(outcome: dict, start: list[dict], capacity: int) -> list[dict]:
+    """A guess at a chunk's last memory from another ``start``: its own entries, and those that it leaves alone."""
+    written = np.unpackbits(np.frombuffer(outcome["written"], np.uint8))
+    own = [entry for entry in outcome["memory"] if written[entry["mid"] % _PACKET_NUMBERS]]
+    untouched = [entry for entry in start if not written[entry["mid"] % _PACKET_NUMBERS]]
+    lasting = [entry for entry in untouched if entry["stamp"] > outcome["evicted"]]
+    return sorted(heapq.nlargest(capacity, own + lasting, itemgetter("stamp")), key=itemgetter("mid"))
+
+
 def _run_chunks(chunked: DataFrame, starts: DataFrame, capacity: int) -> DataFrame:
     outcome_schema = to_arrow_schema(_OUTCOME)
 
@@ -97,23 +135,26 @@ def _run_chunks(chunked: DataFrame, starts: DataFrame, capacity: int) -> DataFra
         assumed = start["memory"][0].as_py() if start.num_rows else []
         memory = {entry["mid"]: entry["stamp"] for entry in assumed}
         in_order = messages.sort_by("message_id")
-        dropped = _screen(zip(*[in_order[name].to_numpy().tolist() for name in _MESSAGE]), memory, capacity)
+        dropped, evicted = _screen(zip(*[in_order[name].to_numpy().tolist() for name in _MESSAGE]), memory, capacity)
+        stored = messages["mid"].to_numpy()[~np.isin(messages["message_id"], dropped)]
         outcome = {
             "session_id": key[0].as_py(),
             "chunk": key[1].as_py(),
             "assumed": assumed,
             "memory": [{"mid": mid, "stamp": stamp} for mid, stamp in sorted(memory.items())],
             "dropped": dropped,
+            "written": np.packbits(np.bincount(stored % _PACKET_NUMBERS, minlength=_PACKET_NUMBERS) > 0).tobytes(),
+            "evicted": evicted,
         }
         return pa.Table.from_pylist([outcome], outcome_schema)
 
     return chunked.groupBy(*_CHUNK).cogroup(starts.groupBy(*_CHUNK)).applyInArrow(run_chunk, _OUTCOME)
 
 
-def _screen(messages: Iterable[tuple], memory: dict[int, float], capacity: int) -> list[int]:
-    """Update ``memory`` with the messages and return the ids of those that it drops."""
+def _screen(messages: Iterable[tuple], memory: dict[int, float], capacity: int) -> tuple[list[int], float]:
+    """Update ``memory`` with the messages. Return the ids of those that it drops, and the greatest evicted stamp."""
     by_stamp = sorted((stamp, mid) for mid, stamp in memory.items())
-    dropped = []
+    dropped, evicted = [], -math.inf
     for message_id, mid, dup, stamp in messages:
         if dup and mid in memory:
             dropped.append(message_id)
@@ -121,10 +162,11 @@ def _screen(messages: Iterable[tuple], memory: dict[int, float], capacity: int)
         # The heap also holds entries that were overwritten since; evicting those frees nothing.
         while len(memory) >= capacity:
             smallest = by_stamp[0][0]
+            evicted = max(evicted, smallest)
             while by_stamp and by_stamp[0][0] == smallest:
                 _, old_mid = heapq.heappop(by_stamp)
                 if memory.get(old_mid) == smallest:
                     del memory[old_mid]
         memory[mid] = stamp
         heapq.heappush(by_stamp, (stamp, mid))
-    return dropped
+    return dropped, evicted

@@ -9,8 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SALTS = 1024
-_BROADCAST_BYTES = 32 * 2**20
-_BYTES_PER_ENTRY = 64
 _QUANTILE_ACCURACY = 10_000
 
 
@@ -79,17 +77,6 @@ def with_group_totals(rows: DataFrame, key: str, row_id: str, **totals: Column)
     return salted.join(per_group.withColumn("_salt", F.explode("_salt")), [key, "_salt"]).drop("_salt")
 
 
-def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str, max_bytes: int = _BROADCAST_BYTES) -> DataFrame:
-    """A shortcut before costly work: drop the rows whose text ``key`` is not among those of ``wanted``.
-
-    It is taken only if the keys are few enough to broadcast. Otherwise all rows stay, since a shuffled
-    join would send a hot key to one task.
-    """
-    keys = wanted.select(key).distinct()
-    size = keys.agg(F.sum(F.octet_length(key) + _BYTES_PER_ENTRY)).first()[0] or 0
-    return rows.join(F.broadcast(keys), key, "left_semi") if size <= max_bytes else rows
-
-
 def _one_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column], **totals: Column
 ) -> DataFrame:

@@ -31,7 +31,9 @@ WORKSHOP_PLACES = 10
 _LIMIT_PATTERNS = {float: r"\A[0-9]+\.[0-9]+\z", int: r"\A[0-9]+\z"}
 
 _ALARMED_WINDOWS = SlicedOrder(keys=("license_plate", "alarm"), order=("window_start",), slice_width=DAY_MS)
-_WORST_FIRST = SlicedOrder(keys=("alarm",), order=("health", "is_limit", "set_id"), slice_width=0.1)
+_WORST_FIRST = SlicedOrder(keys=("alarm",), order=("health", "is_limit", "set_id"), slice_width=2**16)
+# Far finer than the tolerance within which a measure counts as equal to its limit.
+_MOST_DECIMALS = 12
 
 
 def window_alarms_backfill(
@@ -52,21 +54,24 @@ def limit_faults(threshold_sets: DataFrame) -> DataFrame:
 def threshold_sweep(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """How many stored windows each valid set of limits would flag. The others' faults go to ``invalid_limits``.
 
-    Windows and limits are sorted together from worst to best, so a running count answers any number
-    of sets in one pass.
+    Windows are counted on a grid that is just as fine as the limits are written, so only a small histogram
+    is shuffled. It is sorted together with the limits, and a running count answers any number of sets.
     """
     sets = read_table(spark, tables, "threshold_sets")
     save(limit_faults(sets), output_folder(spark, output) / "invalid_limits")
     sets = sets.withColumn("valid", all_of(_limit_problem(alarm).isNull() for alarm in ALARMS))
+    decimals = [F.length(F.regexp_extract(f"{alarm.name}_limit", r"\.([0-9]*?)0*\z", 1)) for alarm in ALARMS]
+    finest = sets.where("valid").agg(*[F.zeroifnull(F.max(written)) for written in decimals]).first()
+    grids = {alarm: 10 ** min(written, _MOST_DECIMALS) for alarm, written in zip(ALARMS, finest)}
 
-    measured = {alarm.name: {"health": _health(alarm, F.col(alarm.measure))} for alarm in ALARMS}
+    measured = {alarm.name: {"health": _first_step_reached(alarm, grid)} for alarm, grid in grids.items()}
     windows = (
         spread(_stored_measures(spark, tables), "alarm", measured, keep=[])
         .where("health is not null")
         .groupBy("alarm", "health")
         .agg(*named(windows=F.count("*"), is_limit=F.lit(False), set_id=F.lit(0)))
     )
-    proposed = {alarm.name: {"health": _health(alarm, _limit(alarm)) + TOLERANCE} for alarm in ALARMS}
+    proposed = {alarm.name: {"health": F.rint(_health(alarm, _limit(alarm)) * grid)} for alarm, grid in grids.items()}
     limits = spread(sets.where("valid"), "alarm", proposed, keep=["set_id"])
     ranked = windows.unionByName(limits.withColumns({"windows": F.lit(0), "is_limit": F.lit(True)}))
 
@@ -124,6 +129,11 @@ def _limit_problem(alarm: Alarm) -> Column:
     return F.when(~is_well_formed, "wrong_type").when((_limit(alarm) <= low) | (_limit(alarm) >= high), "out_of_range")
 
 
+def _first_step_reached(alarm: Alarm, grid: int) -> Column:
+    """The health of the strictest limit that would flag a window, in steps of which ``grid`` make one unit."""
+    return F.ceil((_health(alarm, F.col(alarm.measure)) - TOLERANCE) * grid).cast("double")
+
+
 def _health(alarm: Alarm, measure: Column) -> Column:
     """A measure with the sign that makes lower values worse."""
     return (measure if alarm.raised_when_low else -measure).cast("double")

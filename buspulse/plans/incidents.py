@@ -10,9 +10,10 @@ from buspulse.operators.health import has_alarm, reading_figures, window_measure
 from buspulse.operators.history import BUS_HISTORY, with_plate
 from buspulse.operators.ordered import SlicedOrder
 from buspulse.operators.proximity import Reach, close_clusters, join_close, site
-from buspulse.operators.rows import named, narrowed_to, with_group_totals
+from buspulse.operators.rows import named, with_group_totals
 from buspulse.operators.scans import LastBefore
 from buspulse.operators.windows import HEALTH_WINDOWS
+from buspulse.sources.folders import materialize
 from buspulse.sources.tables import read_table
 from buspulse.thresholds import ALARMS, DEFAULT_THRESHOLDS, Thresholds
 
@@ -27,19 +28,32 @@ _MOMENT = ["license_plate", "time_us"]
 def last_known_state(moments: DataFrame, readings: DataFrame) -> DataFrame:
     """An as-of join: the latest ``fix`` and ``num_psg`` at each distinct ``license_plate`` and ``time_us``.
 
-    Moments and readings are merged into one sequence per bus, so they are never paired up.
+    Moments and readings are merged into one sequence per bus, so they are never paired up. A quarter of an
+    hour without a moment enters it as a single row, to which its readings collapse before the shuffle.
     """
-    fix = F.when(is_fix(metric("gps")), site(metric("gps"), "reading_time"))
-    latest = {
-        name: F.max_by(value, F.when(value.isNotNull(), F.col("reading_id")))
-        for name, value in (("own_fix", fix), ("own_num_psg", metric("num_psg")))
-    }
+    probes = materialize(with_plate(moments).select(*_MOMENT).distinct()).withColumn("is_event", F.lit(True))
+    bucket = floor_to(F.col("time_us"), BUS_HISTORY.slice_width).alias("bucket")
+    probed = probes.select("license_plate", bucket, F.lit(True).alias("is_probed")).distinct()
+
+    # Numbers, unlike structs, keep the aggregation in a hash table.
+    rank = F.expr(f"cast(time_us as decimal(18)) * {2**64} + reading_id")
+    fix_rank, load_rank = F.when(is_fix(metric("gps")), rank), F.when(metric("num_psg").isNotNull(), rank)
+    fix = {"latitude": metric("gps.latitude"), "longitude": metric("gps.longitude"), "time_us": F.col("time_us")}
+    fix = {name: F.max_by(value, fix_rank) for name, value in fix.items()}
+    latest = named(
+        own_fix=F.when(fix["time_us"].isNotNull(), F.struct(*named(**fix))),
+        own_num_psg=F.max_by(metric("num_psg"), load_rank),
+        time_us=F.max("time_us"),
+    )
     reports = (
-        narrowed_to(with_plate(readings), moments, "license_plate")
-        .groupBy("license_plate", F.unix_micros("reading_time").alias("time_us"))
-        .agg(*named(**latest, is_event=F.lit(False)))
+        with_plate(readings)
+        .withColumn("time_us", F.unix_micros("reading_time"))
+        .select("*", bucket)
+        .join(probed, ["license_plate", "bucket"], "left")
+        .groupBy("license_plate", "bucket", F.when(F.col("is_probed"), F.col("time_us")))
+        .agg(*latest)
+        .select(*_MOMENT, "own_fix", "own_num_psg", F.lit(False).alias("is_event"))
     )
-    probes = with_plate(moments).select(*_MOMENT).distinct().withColumn("is_event", F.lit(True))
     merged = reports.unionByName(probes, allowMissingColumns=True)
     states = _READINGS_THEN_EVENTS.scan(merged, fix=LastBefore("own_fix"), num_psg=LastBefore("own_num_psg"))
     return states.where("is_event").select(*_MOMENT, "fix", "num_psg")

@@ -6,6 +6,8 @@ _COMMON_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # JSON costs far more to parse than to read, so even a small file is worth splitting among the cores.
+    "spark.sql.files.openCostInBytes": "128k",
     # The JVM interprets methods longer than this, which is slower than running the operators unfused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column expression triples the time spent building plans.

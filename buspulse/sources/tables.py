@@ -11,24 +11,17 @@ from pyspark.sql.types import StructType
 from buspulse.schemas import TABLES
 from buspulse.sources.folders import Location, check_locations
 
-# Tables of JSON text, which costs far more to parse than to shuffle.
-_JSON_TABLES = ("topic_records", "inbound_messages", "contacts")
-# Spark cuts no splits smaller than this, and spreading less than an eighth of one does not pay.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-_ROWS_KEPT_TOGETHER = 512
-
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """The table ``<tables>/<name>.parquet``, which may be one file or a folder."""
-    source = Location(spark, tables) / f"{name}.parquet"
-    return _on_all_cores(spark.read.schema(TABLES[name]).parquet(source.path), name, source)
+    return spark.read.schema(TABLES[name]).parquet(f"{tables}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """The same table as a stream. All that it holds at the start arrives as one backlog."""
     source = Location(spark, tables) / f"{name}.parquet"
     check_locations(source)
-    return _on_all_cores(stream_files(source, TABLES[name]), name, source)
+    return stream_files(source, TABLES[name])
 
 
 def stream_files(source: Location, schema: StructType, max_files_per_batch: int | None = None) -> DataFrame:
@@ -66,11 +59,3 @@ def random_draws(spark: SparkSession, word_ids: int, per_second: int = 5) -> Dat
     return ticks.selectExpr(
         "value as draw_id", f"pmod(xxhash64(value), {word_ids}) as word_id", "unix_millis(timestamp) as ts_ms"
     )
-
-
-def _on_all_cores(rows: DataFrame, name: str, source: Location) -> DataFrame:
-    """Spread a JSON table that is too small to give even half the cores a split. A larger one is left as it is."""
-    cores = source.spark.sparkContext.defaultParallelism
-    if name in _JSON_TABLES and 1 / 8 < source.size() / _SMALLEST_SPLIT_BYTES < cores / 2:
-        return rows.repartition(cores, F.floor(rows[0] / _ROWS_KEPT_TOGETHER))
-    return rows

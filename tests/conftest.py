@@ -1,5 +1,6 @@
 import os
 import shutil
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -31,9 +32,24 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def setting(spark):
+    """Sets a session option for the length of one test."""
+    with ExitStack() as undo:
+
+        def change(key: str, value: object) -> None:
+            before = spark.conf.get(key, None)
+            undo.callback(lambda: spark.conf.unset(key) if before is None else spark.conf.set(key, before))
+            spark.conf.set(key, value)
+
+        yield change
+
+
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample tables in several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder of the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -3,12 +3,16 @@
 import json
 import random
 from collections import Counter
+from unittest import mock
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from buspulse.operators import redelivery
 from buspulse.operators.frequent import SUMMARY, add_to_summary, frequent_items
 from buspulse.operators.redelivery import MEMORIES, screen_redeliveries
 from buspulse.sources.tables import from_rows
+from buspulse.sources.topics import FolderTopics
 from buspulse.streaming.health_sql import WINDOW_ALARMS_SQL
 from buspulse.streaming.ingest import (
     ChattyPlatesJob,
@@ -24,8 +28,8 @@ from buspulse.streaming.system import FleetSystem
 from tests import brute_force
 from tests.awkward import write_table
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, table_rows
-from tests.records import ORIGIN
-from tests.restarting import deliver, run_with_crash
+from tests.records import ORIGIN, telemetry
+from tests.restarting import CrashingWorkspace, deliver, run_with_crash
 
 
 def test_ingest_forwards_what_the_memory_lets_pass(spark, workspace, tables):
@@ -78,6 +82,16 @@ def test_a_session_cut_into_chunks_is_screened_as_in_one_pass(spark, workspace,
     assert_same_rows(screening.memories, whole.memories)
 
 
+def test_a_stamp_in_milliseconds_outlasts_many_chunks_in_few_passes(spark, workspace):
+    rows = [(1, number, number, False, float(number)) for number in range(1, 2_000)]
+    rows += [(1, 0, 9_999, False, 1e12), (1, 2_000, 9_999, True, 1e12), (1, 2_001, 1_992, True, 1_992.0)]
+    messages = spark.createDataFrame(rows, "session_id long, message_id long, mid int, dup boolean, stamp double")
+    with mock.patch.object(redelivery, "_run_chunks", wraps=redelivery._run_chunks) as passes:
+        screening = screen_redeliveries(messages, from_rows(spark, [], MEMORIES), 8, workspace.checkpoint, 40)
+    assert screening.dropped.collect() == [(2_000,)]
+    assert passes.call_count <= 3
+
+
 def test_a_repeat_from_beyond_the_memory_is_quarantined(workspace):
     def message(number: int, second: int) -> dict:
         payload = json.dumps({"license_plate": "AA111AA", "timestamp": ORIGIN.timestamp() + second})
@@ -119,6 +133,7 @@ def test_summary_keeps_its_bounds_with_far_more_items_than_counters(spark):
 def test_whole_system_stores_what_its_stages_would_one_by_one(workspace, tables, tmp_path):
     messages = table_rows(tables, "inbound_messages")
     system = deliver(FleetSystem(workspace), messages)
+    system.finish()
 
     log = [
         message | {"record_id": message["message_id"], "topic": topic, "broker_time": message["received_at"]}
@@ -141,3 +156,26 @@ def test_whole_system_stores_what_its_stages_would_one_by_one(workspace, tables,
     assert all(stage.quarantine.read().count() > 0 for stage in (system.ingest, system.alarms, system.storage))
 
     assert_matches_sql(deliver(FleetSystem(workspace), []).result(), tmp_path / "by_hand", contents)
+
+
+def test_each_window_is_stored_once_although_every_stage_crashes_with_input_pending(workspace):
+    def system() -> FleetSystem:
+        return FleetSystem(workspace, topics=FolderTopics(workspace.output / "shared_topics"))
+
+    def message(second: int, pressure: float) -> dict:
+        envelope = {"session_id": 1, "received_at": ORIGIN, "topic": "fleet/telemetry/autobus/termic", "dup": False}
+        payload = telemetry(second, tyre_pressure=pressure)["payload"]
+        return envelope | {"message_id": second, "mid": second, "payload": payload}
+
+    # Alone, the first reading would raise the tyre alarm.
+    for second, (name, pressure) in enumerate([("storage", 1.5), ("alarms", 4.0), ("ingest", 2.75)]):
+        doomed = system()
+        stage = getattr(doomed, name)
+        stage.workspace = CrashingWorkspace(stage.workspace.output, stage.workspace.checkpoint)
+        with pytest.raises(StreamingQueryException, match="crash staged by the test"):
+            deliver(doomed, [message(second, pressure)])
+    deliver(system(), []).finish()
+    system().finish()
+
+    stored = sorted(system().result().select("collection", "documents", "alarmed").collect())
+    assert stored == [("fleet_processing_autobus_storage_termic", 12, 0), ("fleet_telemetry_autobus_termic", 3, 0)]

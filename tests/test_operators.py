@@ -11,7 +11,6 @@ from buspulse.operators.graph import connected_components, grid_shortest_paths
 from buspulse.operators.lookback import trailing_aggregates
 from buspulse.operators.ordered import SlicedOrder
 from buspulse.operators.proximity import Reach, close_clusters, join_close
-from buspulse.operators.rows import narrowed_to
 from buspulse.operators.scans import (
     FirstAfter,
     LastBefore,
@@ -113,13 +112,6 @@ def test_trailing_aggregates_include_both_ends(spark, series):
     assert_same_rows(found, expected)
 
 
-@pytest.mark.parametrize(("max_bytes", "keys"), [(1000, {"single"}), (10, {"hot", "single", "sparse", "void"})])
-def test_rows_are_narrowed_only_by_a_small_broadcast(spark, series, max_bytes, keys):
-    rows = spark.createDataFrame(series, "key string, at long, value long")
-    narrowed = narrowed_to(rows, rows.where("key = 'single'"), "key", max_bytes)
-    assert_same_rows(narrowed, [row for row in series if row["key"] in keys])
-
-
 def test_batch_windows_add_up_across_slices(spark):
     times = random.Random(2).choices(range(-3000, 3000), k=600)
     rows = spark.createDataFrame([("k", time, 1) for time in times], "key string, time long, n long")
@@ -129,15 +121,17 @@ def test_batch_windows_add_up_across_slices(spark):
     assert_same_rows(found, [{"key": "k", "window_start": start, "n": n} for start, n in counts.items() if n])
 
 
-@pytest.mark.parametrize("task_edges", [20, 10_000], ids=["contracted", "small"])
-def test_components_of_a_chain_a_star_and_scraps(spark, task_edges):
+@pytest.mark.parametrize("batch_edges", [20, 10_000], ids=["many_batches", "one_batch"])
+def test_components_of_a_chain_a_star_and_scraps(spark, setting, batch_edges):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", batch_edges)
     rng = random.Random(4)
     edges = list(pairwise(rng.sample(range(200), 200))) + [(500, leaf) for leaf in range(400, 499)]
     edges += [tuple(rng.sample(range(-90, -1), 2)) for _ in range(40)]
-    found = connected_components(spark.createDataFrame(edges, "source long, target long"), task_edges)
+    found = connected_components(spark.createDataFrame(edges, "source long, target long")).collect()
 
     nodes = {node for edge in edges for node in edge}
-    assert brute_force.grouped(found.collect()) == brute_force.components(nodes, edges)
+    assert brute_force.grouped(found) == brute_force.components(nodes, edges)
+    assert all(row.component <= row.node and (row.component, row.component) in found for row in found)
 
 
 def test_shortest_paths_cross_tiles_back_and_forth(spark):
@@ -169,10 +163,14 @@ def are_close(one: tuple, other: tuple, reach: Reach) -> bool:
     return abs(one[2] - other[2]) <= reach.micros and brute_force.metres(one[:2], other[:2]) <= reach.metres
 
 
-def test_grid_join_finds_every_close_pair(spark):
+@pytest.mark.parametrize("points_per_key", [10, 100_000], ids=["salted", "plain"])
+def test_grid_join_finds_every_close_pair(spark, points_per_key):
     reach, centres, points = Reach(1000.0, 60), scattered_sites(8), scattered_sites(60)
     found = join_close(
-        spark.createDataFrame(zip(centres), f"centre {SITE}"), spark.createDataFrame(zip(points), f"site {SITE}"), reach
+        spark.createDataFrame(zip(centres), f"centre {SITE}"),
+        spark.createDataFrame(zip(points), f"site {SITE}"),
+        reach,
+        points_per_key,
     )
 
     expected = [(centre, point) for centre in centres for point in points if are_close(centre, point, reach)]

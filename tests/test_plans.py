@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from buspulse.operators.history import BUS_HISTORY, with_trips
 from buspulse.operators.ordered import SLICE_DIVISOR_SETTING
-from buspulse.plans import alarms, broker_log, contacts, delays, energy, quality, tracks, trips
+from buspulse.operators.windows import with_clock
+from buspulse.plans import alarms, broker_log, contacts, delays, energy, incidents, quality, tracks, trips
 
 
 def final_plan(result: DataFrame) -> str:
@@ -55,6 +56,29 @@ def test_one_bus_is_spread_over_many_tasks(spark, slice_divisor):
     assert {task.trip_start_us for task in per_task} == {0}
 
 
+@pytest.mark.parametrize("millis", ["id div 80", "0"], ids=["five_seconds", "one_instant"])
+def test_the_event_clock_spreads_one_live_batch_over_many_tasks(spark, millis):
+    records = 400_000
+    columns = (f"timestamp_millis({millis}) as broker_time", "id as record_id", "id as event_ms")
+    # The ballast keeps adaptive execution from merging what would be tiny tasks.
+    events = spark.range(records).selectExpr(*columns, "md5(string(id)) as ballast")
+
+    is_right = F.every(F.expr("clock_ms <=> nullif(event_ms - 1, -1)"))
+    per_task = with_clock(events).groupBy(F.spark_partition_id()).agg(F.count("ballast"), is_right).collect()
+    assert all(rows <= 0.3 * records and right for _, rows, right in per_task)
+
+
+def test_enrichment_reduces_readings_in_a_hash_table_before_any_shuffle(spark, tables):
+    plan = final_plan(incidents.critical_event_enrichment(spark, tables))
+    first_stage = plan[: plan.index("FileScan parquet [reading_id")].rpartition("Exchange")[2]
+    assert "HashAggregate" in first_stage and "Sort" not in first_stage
+
+
+def test_the_sweep_shuffles_only_a_histogram_of_the_windows(spark, tables):
+    plan = final_plan(alarms.threshold_sweep(spark, tables))
+    assert "partial_count" in plan[: plan.index("CEIL(")].rpartition("Exchange")[2]
+
+
 def test_only_the_needed_metrics_are_read(spark, tables, capsys):
     read = scans(quality.status_step_check(spark, tables), capsys)
     assert "collected_metrics:struct<brake_status:string,engine_status:string>" in read
