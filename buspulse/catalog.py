@@ -23,7 +23,7 @@ from buspulse.streaming.counters import RunningSumJob, SlidingCountJob, WordTota
 from buspulse.streaming.dashboard import AlarmFeedJob, AlarmTransitionJob, DashboardJob
 from buspulse.streaming.health import ClosedWindowJob, WindowAlarmJob
 from buspulse.streaming.ingest import ChattyPlatesJob, EventDedupJob, IngestJob, RedeliveryMonitor
-from buspulse.streaming.lateness import DueWindowAlarmJob, LateAwareWindowJob, WindowFiringJob
+from buspulse.streaming.lateness import DueWindowAlarmJob, LateAwareWindowJob, WatermarkInspectorJob, WindowFiringJob
 from buspulse.streaming.monitor import MonitoredWindowAlarmJob
 from buspulse.streaming.short_windows import ShortWindowJob, SpeedWindowJob
 from buspulse.streaming.storage import (
@@ -49,6 +49,7 @@ STREAM_JOBS = {
     "closed-windows": ClosedWindowJob,
     "late-aware-windows": LateAwareWindowJob,
     "window-firings": WindowFiringJob,
+    "watermark-inspector": WatermarkInspectorJob,
     "short-windows": ShortWindowJob,
     "speed-windows": SpeedWindowJob,
     "storage": StorageJob,
@@ -122,6 +123,7 @@ _REPORTS = (
     quality.status_step_check,
     quality.stuck_sensors,
     routes.bus_line_stops,
+        routes.route_agreement,
     routes.route_discovery,
     tracks.direction_reversals,
     tracks.service_area_exits,

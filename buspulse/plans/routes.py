@@ -1,11 +1,12 @@
 """The network of stops and lines, learned from where buses halt.
 
 1. A call is a bus standing still on a trip, placed on a grid of about twenty metres.
-2. A stop is a patch of touching grid cells with calls, if the load changed at any of them.
+2. A stop is a patch of touching grid cells around which the load changes at a good share of the calls. More
+   buses on the same roads leave such a share as it is, so halts in traffic never bridge two stops.
 3. A leg is two stops that some trip served in succession, in either direction.
 4. A line is a set of legs that trips commonly ride one after the other. Lines that merely cross at a
-   stop thus stay apart, and so do lines between which a bus strayed now and then. Lines that share a
-   leg are taken for branches of one.
+   stop thus stay apart, and so do lines between which a bus strayed now and then.
+5. A leg at which trips fork is shared. It joins no lines, and belongs to that of each trip that rides it.
 """
 
 from dataclasses import dataclass
@@ -27,6 +28,9 @@ from buspulse.sources.tables import read_table
 STOP_GRID = 5000
 # Two legs are on one line if this share of the busier one's rides goes on to the other.
 MIN_THROUGH_SHARE = 0.05
+# A way on from a leg is a branch if this share of the leg's rides, and so many of them, take it.
+MIN_BRANCH_SHARE, MIN_BRANCH_RIDES = 0.2, 5
+MIN_BOARDING_SHARE = 0.2
 
 _TRIP = ["license_plate", "trip_start_us"]
 _TRIP_HISTORY = BUS_HISTORY.per("trip_start_us")
@@ -34,10 +38,11 @@ _TRIP_HISTORY = BUS_HISTORY.per("trip_start_us")
 
 @dataclass(frozen=True)
 class Network:
-    """``line_stops`` has a row per line and stop; ``trip_lines`` has one per trip."""
+    """``line_stops`` has a row per line and stop; ``trip_lines`` has one per trip; ``stop_cells`` maps the stops."""
 
     line_stops: DataFrame
     trip_lines: DataFrame
+    stop_cells: DataFrame
 
 
 def learn_network(readings: DataFrame) -> Network:
@@ -46,8 +51,7 @@ def learn_network(readings: DataFrame) -> Network:
     stop_cells = materialize(_stop_cells(calls))
     arrivals = materialize(_arrivals(calls.join(stop_cells.select(*CELL, "stop_id"), list(CELL))))
 
-    rides = arrivals.where("leg is not null").withColumn("line_id", F.col("leg"))
-    rides = materialize(relabel(rides, "line_id", connected_components(_common_successions(rides))))
+    rides = materialize(_with_lines(arrivals.where("leg is not null")))
     served = materialize(
         rides.select("line_id", *_TRIP, F.explode(F.array("previous_stop", "stop_id")).alias("stop_id"))
         .groupBy("line_id", "stop_id")
@@ -57,7 +61,7 @@ def learn_network(readings: DataFrame) -> Network:
         *[(F.sum(axis) / F.sum("calls")).alias(axis) for axis in ("latitude", "longitude")]
     )
     line_stops = served.join(stops, "stop_id").select("line_id", "stop_id", "latitude", "longitude", "trips")
-    return Network(line_stops, _trip_lines(calls, arrivals, rides, served))
+    return Network(line_stops, _trip_lines(calls, arrivals, rides, served), stop_cells.select(*CELL, "stop_id"))
 
 
 def route_discovery(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -72,6 +76,22 @@ def bus_line_stops(spark: SparkSession, tables: str) -> DataFrame:
     return learn_network(read_table(spark, tables, "readings")).line_stops
 
 
+def route_agreement(spark: SparkSession, tables: str) -> DataFrame:
+    """How well the lines learned from four buses in five explain the trips of the others.
+
+    Of the held-out ``trips`` that served two learned stops or more, ``explained`` served those of one line only.
+    """
+    readings, is_held_out = read_table(spark, tables, "readings"), F.pmod(F.xxhash64("license_plate"), F.lit(5)) == 0
+    network = learn_network(readings.where(~is_held_out))
+    visits = _calls(readings.where(is_held_out)).join(network.stop_cells, list(CELL))
+    visits = materialize(visits.select(*_TRIP, "stop_id").distinct())
+    on_lines = visits.join(network.line_stops, "stop_id").groupBy(*_TRIP, "line_id").count()
+    on_best_line = on_lines.groupBy(*_TRIP).agg(F.max("count").alias("on_best_line"))
+    trips = visits.groupBy(*_TRIP).count().where("count > 1").join(on_best_line, _TRIP, "left")
+    totals = trips.agg(*named(trips=F.count("*"), explained=F.count_if(F.col("count") == F.col("on_best_line"))))
+    return totals.withColumn("agreement", F.try_divide("explained", "trips"))
+
+
 def _calls(readings: DataFrame) -> DataFrame:
     """The reports at which a bus came to a halt or its load changed there, and the first report of each trip.
 
@@ -93,25 +113,49 @@ def _stop_cells(calls: DataFrame) -> DataFrame:
     totals = named(
         calls=F.count("*"), boardings=F.count_if("boarding"), latitude=F.sum("latitude"), longitude=F.sum("longitude")
     )
-    cells = with_regions(calls.where("cell_y is not null").groupBy(*CELL).agg(*totals))
-    patch = {"stop_id": F.min(F.xxhash64(*CELL)), "is_stop": F.sum("boardings") > 0}
-    patches = with_group_totals(cells, "region", "node", **patch)
-    return patches.where("is_stop").select(*CELL, "stop_id", "calls", "latitude", "longitude")
+    cells = materialize(calls.where("cell_y is not null").groupBy(*CELL).agg(*totals))
+    around = cells
+    for axis in CELL:
+        around = around.withColumn(axis, F.explode(F.array(*[F.try_add(axis, F.lit(step)) for step in (-1, 0, 1)])))
+    boarded = around.groupBy(*CELL).agg((F.sum("boardings") / F.sum("calls")).alias("share"))
+    cells = cells.join(boarded.where(F.col("share") >= MIN_BOARDING_SHARE), list(CELL), "left_semi")
+    patches = with_group_totals(with_regions(cells), "region", "node", stop_id=F.min(F.xxhash64(*CELL)))
+    return patches.select(*CELL, "stop_id", "calls", "latitude", "longitude")
 
 
 def _arrivals(stop_calls: DataFrame) -> DataFrame:
-    """Each arrival of a trip at another stop, with the ``leg`` that led there and the one before that."""
+    """Each arrival of a trip at another stop, with the ``leg`` that led there."""
     visits = _TRIP_HISTORY.scan(stop_calls.select(*_TRIP, "time_us", "stop_id"), previous_stop=LastBefore("stop_id"))
     ends = ("previous_stop", "stop_id")
     leg = F.when(F.col("previous_stop").isNotNull(), F.xxhash64(F.least(*ends), F.greatest(*ends)))
-    arrivals = visits.where("previous_stop is distinct from stop_id").withColumn("leg", leg)
-    return _TRIP_HISTORY.scan(arrivals, previous_leg=LastBefore("leg"))
+    return visits.where("previous_stop is distinct from stop_id").withColumn("leg", leg)
+
+
+def _with_lines(rides: DataFrame) -> DataFrame:
+    """Add ``line_id``. A shared stretch is peeled off from its ends, until the legs around it follow one another."""
+    own = rides
+    while True:
+        successions = materialize(_common_successions(_TRIP_HISTORY.scan(own, previous_leg=LastBefore("leg"))))
+        forks = _forks(successions)
+        if forks.isEmpty():
+            break
+        own = materialize(own.join(forks, "leg", "left_anti"))
+    own = materialize(relabel(own.withColumn("line_id", F.col("leg")), "line_id", connected_components(successions)))
+    main_lines = last_per_key(own.groupBy(*_TRIP, "line_id").count(), _TRIP, ["count", "line_id"]).drop("count")
+    return own.unionByName(rides.join(own, [*_TRIP, "time_us"], "left_anti").join(main_lines, _TRIP))
+
+
+def _forks(successions: DataFrame) -> DataFrame:
+    """The legs with more branches than they have ends."""
+    ways = successions.selectExpr("stack(2, source, source_rides, target, target_rides) as (leg, rides)", "count")
+    branches = ways.where(F.col("count") >= F.greatest(MIN_BRANCH_SHARE * F.col("rides"), F.lit(MIN_BRANCH_RIDES)))
+    return branches.groupBy("leg").count().where("count > 2")
 
 
 def _common_successions(rides: DataFrame) -> DataFrame:
     """The pairs of legs, as ``source`` and ``target``, that are ridden in succession often enough."""
     legs = ("leg", "previous_leg")
-    pairs = rides.dropna(subset=legs).groupBy(*named(source=F.least(*legs), target=F.greatest(*legs))).count()
+    pairs = rides.where("leg != previous_leg").groupBy(*named(source=F.least(*legs), target=F.greatest(*legs))).count()
     for end in ("source", "target"):
         pairs = pairs.join(rides.groupBy(F.col("leg").alias(end)).agg(F.count("*").alias(f"{end}_rides")), end)
     return pairs.where(F.col("count") >= MIN_THROUGH_SHARE * F.greatest("source_rides", "target_rides"))
