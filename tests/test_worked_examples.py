@@ -1,13 +1,20 @@
 """Results small enough to work out by hand."""
 
 import json
+from datetime import timedelta
 
 import pytest
 
+from buspulse.fleet import ALARM_TOPICS, TELEMETRY_TOPICS
+from buspulse.plans import fleet_list, quality, trips
 from buspulse.streaming.counters import RunningSumJob, SlidingCountJob
+from buspulse.streaming.dashboard import AlarmTransitionJob
 from buspulse.streaming.health import WindowAlarmJob
+from buspulse.streaming.lateness import LateAwareWindowJob, WindowFiringJob
 from buspulse.streaming.short_windows import SpeedWindowJob
-from tests.records import ORIGIN_MS, telemetry
+from buspulse.streaming.tracking import EventContextJob
+from tests.awkward import write_table
+from tests.records import ORIGIN, ORIGIN_MS, record, summary, telemetry
 from tests.restarting import deliver
 
 
@@ -60,3 +67,98 @@ def test_each_contact_emits_the_sum_of_its_country_so_far(workspace):
     sums = deliver(RunningSumJob(workspace), contacts).result().orderBy("seq_no").select("country", "running_sum")
 
     assert [tuple(row) for row in sums.collect()] == [("North", 10), ("South", 7), ("north", 1), ("South", 27)]
+
+
+def around_the_limits_of_the_first_minute() -> list[dict]:
+    """Readings of 1 to 5 bar. They arrive just before and as it falls due (second 75) and closes (second 165)."""
+    records = [telemetry(0, tyre_pressure=1.0)]
+    for pressure, clock in enumerate([74.999, 75, 164.999, 165], start=2):
+        records += [telemetry(clock, "CLOCK"), telemetry(1, tyre_pressure=float(pressure))]
+    return records
+
+
+FIRST_MINUTE = f"license_plate = 'AA111AA' and window_start = {ORIGIN_MS}"
+
+
+def test_a_window_fires_on_time_and_for_each_late_record_until_it_closes(workspace):
+    records = around_the_limits_of_the_first_minute()
+    firings = deliver(WindowFiringJob(workspace), records).result().where(FIRST_MINUTE)
+    assert sorted(firings.select("firing_no", "late_record_id", "records", "avg_tyre_press").collect()) == [
+        (1, None, 2, 1.5),
+        (2, records[4]["record_id"], 3, 2.0),
+        (3, records[6]["record_id"], 4, 2.5),
+    ]
+
+
+def test_a_window_ends_with_the_records_that_came_before_it_closed(workspace):
+    windows = deliver(LateAwareWindowJob(workspace), around_the_limits_of_the_first_minute()).result()
+    means = windows.where("license_plate = 'AA111AA'").orderBy("window_start").select("avg_tyre_press")
+    assert means.collect() == [(2.0,)] * 11 + [(2.5,)]
+
+
+def test_only_a_fresh_summary_turns_an_alarm_on_or_off(workspace):
+    def with_tyre_alarm(second: int, alarm: bool) -> dict:
+        sent = summary(second)
+        return sent | {"payload": json.dumps(json.loads(sent["payload"]) | {"alarm_tyre_press": alarm})}
+
+    flags = [(0, False), (5, True), (5, False), (0, False), (10, True), (15, False)]
+    transitions = deliver(AlarmTransitionJob(workspace), [with_tyre_alarm(*flag) for flag in flags]).result()
+    assert sorted(transitions.select("window_end", "alarm", "transition").collect()) == [
+        (ORIGIN_MS + 65_000, "tyre", "raised"),
+        (ORIGIN_MS + 75_000, "tyre", "cleared"),
+    ]
+
+
+def test_the_context_of_an_event_includes_both_ends_of_its_minute(workspace):
+    def event(plate: str) -> dict:
+        fields = {"type": "panicbutton", "license_plate": plate, "timestamp": ORIGIN_MS + 60_000}
+        return record(ALARM_TOPICS + "panicbutton", fields)
+
+    speeds = {-0.001: 99.0, 0: 10.0, 60: 20.0, 60.002: 99.0}
+    readings = [telemetry(second, speed=speed, engine_status="pessimo") for second, speed in speeds.items()]
+    readings = [reading | {"topic": TELEMETRY_TOPICS + "termic"} for reading in readings]
+    contexts = deliver(EventContextJob(workspace), [event("AA111AA"), event("QUIET"), *readings]).result()
+    found = contexts.select("license_plate", "records", "max_speed", "min_tyre_pressure", "failing_engine")
+    assert sorted(found.collect()) == [("AA111AA", 2, 20.0, None, 2), ("QUIET", 0, None, None, 0)]
+
+
+def write_readings(folder, metrics_by_second: list[tuple[int, dict]]) -> str:
+    readings = [
+        dict(reading_id=no, license_plate="A", reading_time=ORIGIN + timedelta(seconds=second), collected_metrics=own)
+        for no, (second, own) in enumerate(metrics_by_second, start=1)
+    ]
+    write_table(folder, "readings", readings)
+    return str(folder)
+
+
+def test_resampling_interpolates_within_a_trip_and_carries_the_load(spark, tmp_path):
+    reported = [(2, {"speed": 10.0, "num_psg": 3}), (10, {"tyre_pressure": 3.0}), (12, {"speed": 30.0, "num_psg": 4})]
+    tables = write_readings(tmp_path, [*reported, (135, {"speed": 50.0})])
+    grid = trips.telemetry_resample(spark, tables).orderBy("grid_time").select("speed", "tyre_pressure", "num_psg")
+    assert grid.collect() == [(16.0, None, 3), (26.0, 3.0, 3), (50.0, None, None)]
+
+
+def test_a_first_change_at_the_twenty_fifth_reading_is_on_cadence(spark, tmp_path):
+    loads = [5] * 10 + [None] * 14 + [8] * 3 + [6]
+    tables = write_readings(tmp_path, [(5 * no, {"num_psg": load}) for no, load in enumerate(loads)])
+    changes = trips.passenger_change_cadence(spark, tables)
+    assert sorted(changes.collect()) == [(25, "A", 3, 24, True), (28, "A", -2, 3, False)]
+
+
+def test_the_bounds_of_a_range_are_valid_and_statuses_compare_exactly(spark, tmp_path):
+    write_table(tmp_path, "metric_limits", [{"metric": "speed", "low_limit": 0.0, "high_limit": 100.0}])
+    reported = [{"speed": 0.0}, {"speed": 100.0}, {"speed": -0.5}, {"speed": 100.5, "brake_status": "Buono"}, None]
+    assert sorted(quality.range_check(spark, write_readings(tmp_path, list(enumerate(reported)))).collect()) == [
+        (3, "speed", "A", "low", -0.5, None),
+        (4, "brake_status", "A", "unknown", None, "Buono"),
+        (4, "speed", "A", "high", 100.5, None),
+    ]
+
+
+def test_plates_listed_twice_conflict_only_with_two_powertrains(spark, tmp_path):
+    listed = [("A", "termic"), ("A", "Termic"), ("B", "hybrid"), ("B", None), ("b", "hybrid"), *[(None, None)] * 2]
+    write_table(tmp_path, "vehicles", [{"license_plate": plate, "powertrain": kind} for plate, kind in listed])
+    assert sorted(fleet_list.duplicate_plates(spark, str(tmp_path)).collect()) == [
+        ("A", 2, ["Termic", "termic"], True),
+        ("B", 2, ["hybrid"], False),
+    ]
