@@ -88,7 +88,9 @@ def _cut(entries: pa.StructArray, vectors: np.ndarray, pivots: np.ndarray) -> tu
     return edges, Annuli(pivots[pivot[starts]], distance[starts], distance[edges[1:] - 1], longest)
 
 
-def _merge(best_scores: np.ndarray, best_ids: np.ndarray, owners: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+def _merge(
+    best_scores: np.ndarray, best_ids: np.ndarray, owners: np.ndarray, scores: np.ndarray, ids: np.ndarray
+) -> None:
     """Take new candidates into the sorted best of their ``owners``."""
     touched, k = np.unique(owners), best_scores.shape[1]
     owners = np.concatenate([np.repeat(touched, k), owners])

@@ -15,7 +15,7 @@ from buspulse.llm.corpus import text_or_empty
 PIECE_BYTES = 2**20
 
 
-def map_texts(compute: Callable[[list[str]], list | pa.Array], result: DataType, piece_bytes: int = PIECE_BYTES) -> Column:
+def map_texts(compute: Callable[[list[str]], list], result: DataType, piece_bytes: int = PIECE_BYTES) -> Column:
     """The column of one result per ``text``. Null texts arrive as empty, and invalid UTF-8 as replacement marks."""
     arrow_type = to_arrow_type(result)
 

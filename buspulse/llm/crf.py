@@ -33,7 +33,7 @@ class ChainModel:
 
     @classmethod
     def fit(cls, batches: list[tuple[Sequences, np.ndarray]], labels: int, lexicon: dict[str, str]) -> "ChainModel":
-        """One AdaGrad step on the log-likelihood per labelled batch. Words with one ``lexicon`` entry share a feature."""
+        """One AdaGrad step on the log-likelihood per batch. Words with equal ``lexicon`` entries share a feature."""
         entries = {word: zlib.crc32(entry.encode()) % _FEATURES for word, entry in lexicon.items()}
         model = cls(np.zeros((_FEATURES, labels), np.float32), np.zeros((labels, labels), np.float32), entries)
         parameters = model.weights, model.transitions
@@ -76,7 +76,9 @@ class ChainModel:
         return _sums((column[features] for column in self.weights.T), owners, 0)
 
 
-def forward_backward(scores: np.ndarray, sequences: Sequences, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def forward_backward(
+    scores: np.ndarray, sequences: Sequences, transitions: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The label marginals of every place and the expected transition counts, from label ``scores`` by word.
 
     Places are laid out by their distance from the start, longest sequence first, so that one step of all

@@ -1,11 +1,9 @@
 """Column expressions on texts and arrays. None takes more than n log n steps, however long its input."""
 
-import json
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from buspulse.operators.rows import named
 
@@ -21,11 +19,6 @@ def record(**fields: Column) -> Column:
     return F.struct(*named(**fields))
 
 
-def constant(value: list | dict, data_type: DataType | str) -> Column:
-    """A large or nested literal. It reaches the JVM as one string, and Catalyst parses it once."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once. Spark shares no subexpressions inside array functions."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -80,7 +80,8 @@ class LanguageTagger:
         verdicts = [(UNDETERMINED, 0.0, [])] * len(texts)
         sequences, worded = split_words(texts)
         if self.model and len(worded):
-            for text_no, marginals in zip(worded, np.split(self.model.marginals(sequences), np.cumsum(sequences.lengths))):
+            by_text = np.split(self.model.marginals(sequences), np.cumsum(sequences.lengths))
+            for text_no, marginals in zip(worded, by_text):
                 verdicts[text_no] = self._verdict(marginals)
         return verdicts
 

@@ -74,9 +74,16 @@ _FAMILIES = {
     "EPL": (
         ["the Eclipse Public License"],
         ["EPL-1.0", "EPL-2.0"],
-        ["This program and the accompanying materials are made available under the terms of the Eclipse Public License"],
+        [
+            "This program and the accompanying materials are made available under the terms of the Eclipse Public"
+            " License"
+        ],
+    ),
+    "CC-BY": (
+        ["CC BY 4.0", "CC BY 3.0", "a Creative Commons Attribution 4.0 International License"],
+        ["CC-BY-4.0"],
+        [],
     ),
-    "CC-BY": (["CC BY 4.0", "CC BY 3.0", "a Creative Commons Attribution 4.0 International License"], ["CC-BY-4.0"], []),
     "CC-BY-SA": (
         ["CC BY-SA 4.0", "CC BY-SA 3.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
         ["CC-BY-SA-4.0"],

@@ -6,7 +6,7 @@ import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from buspulse.functions.lookup import constant
 from buspulse.llm.batches import map_texts
 from buspulse.llm.corpus import packed, read_documents, unpacked
-from buspulse.llm.expressions import constant
+from buspulse.llm.expressions import record
 from buspulse.llm.license_texts import LOOKALIKES, TEMPLATES
 from buspulse.operators.rows import named
 from buspulse.schemas import DOUBLE, INT, TEXT, struct_of
@@ -54,7 +55,8 @@ class LicenseScanner:
         grams = sorted({gram for texts in templates.values() for text in texts for gram in _grams(text)}, key=repr)
         feature_no = {gram: no for no, gram in enumerate(grams)}
         blank = cls(templates, feature_no, np.zeros((len(grams), len(templates) + 1)), np.zeros(len(templates) + 1))
-        examples = [(label, blank._features(text)) for label, text in _examples(templates, _excerpts(docs, max_excerpts))]
+        paragraphs = _examples(templates, _excerpts(docs, max_excerpts))
+        examples = [(label, blank._features(paragraph)) for label, paragraph in paragraphs]
 
         training = [
             (float(label), Vectors.sparse(len(grams), features, [1.0] * len(features)))
@@ -79,17 +81,17 @@ class LicenseScanner:
         wordings = constant(wordings, "map<string,array<array<int>>>")
 
         def compared(found: Column) -> Column:
-            shares = F.transform(
-                wordings[found.family], lambda wording: F.size(F.array_intersect(wording, found.features)) / F.size(wording)
-            )
-            return found.dropFields("features").withField("overlap", F.array_max(shares))
+            def contained(wording: Column) -> Column:
+                return F.size(F.array_intersect(wording, found.features)) / F.size(wording)
+
+            overlap = F.array_max(F.transform(wordings[found.family], contained))
+            notice = found.dropFields("features").withField("overlap", overlap)
+            return notice.withField("confirmed", overlap >= min_overlap)
 
         predicted = map_texts(
             lambda texts: [list(self._predictions(text, min_probability)) for text in texts], ArrayType(_PREDICTION)
         )
-        notices = F.transform(
-            F.transform("predicted", compared), lambda notice: notice.withField("confirmed", notice.overlap >= min_overlap)
-        )
+        notices = F.transform("predicted", compared)
         licenses = F.sort_array(F.array_distinct(F.filter("notices", lambda notice: notice.confirmed).family))
         return unpacked(packed(docs, predicted=predicted).withColumn("notices", notices), "notices", licenses=licenses)
 
@@ -98,7 +100,8 @@ class LicenseScanner:
         for start, end in zip(edges[::2], edges[1::2]):
             features = self._features(text[start:end])
             scores = self._scores(features)
-            if (best := scores.argmax()) and (probability := 1 / np.exp(scores - scores[best]).sum()) >= min_probability:
+            best = scores.argmax()
+            if best and (probability := 1 / np.exp(scores - scores[best]).sum()) >= min_probability:
                 yield start, end, self._classes[best], probability, features
 
     def _features(self, paragraph: str) -> list[int]:
@@ -122,7 +125,7 @@ def license_findings(spark: SparkSession, tables: str) -> DataFrame:
     """Per document, its most probable confirmed ``license`` or unknown, all confirmed ones, and the evidence."""
     docs = read_documents(spark, tables).select("doc_id", "text")
     confirmed = F.filter("notices", lambda notice: notice.confirmed)
-    best = F.array_max(F.transform(confirmed, lambda notice: F.struct(*named(p=notice.probability, family=notice.family))))
+    best = F.array_max(F.transform(confirmed, lambda notice: record(p=notice.probability, family=notice.family)))
     summary = named(license=F.coalesce(best.family, F.lit(UNKNOWN)), licenses=F.array_join("licenses", ","))
     return LicenseScanner.fit(docs).scan(docs).select("doc_id", *summary, F.to_json("notices").alias("notices"))
 
@@ -142,7 +145,7 @@ def _excerpts(docs: DataFrame, limit: int) -> list[str]:
 def _examples(templates: Mapping[str, Sequence[str]], excerpts: list[str]) -> Iterator[tuple[int, str]]:
     """Labelled paragraphs. Excerpts that hold half the word pairs of a template may be notices and are left out."""
     dice = random.Random(0)
-    pairs = [{gram for gram in _grams(text) if isinstance(gram, tuple)} for texts in templates.values() for text in texts]
+    pairs = [{gram for gram in _grams(text) if isinstance(gram, tuple)} for text in chain(*templates.values())]
 
     def is_ordinary(excerpt: str) -> bool:
         grams = set(_grams(excerpt))

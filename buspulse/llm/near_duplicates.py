@@ -72,8 +72,8 @@ def duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
         members = materialize(_bucket_members(originals), scratch)
         # Which ids are wanted is known only now, and they are too many to broadcast in a large corpus.
         wanted = members.select(F.col("node").alias("doc_id")).distinct().hint("shuffle_hash")
-        sets = texts.join(wanted, "doc_id", "left_semi").select(*named(node=F.col("doc_id"), shingles=similarity.shingles()))
-        sets = materialize(sets.distinct(), scratch).where(F.size("shingles") > 0)
+        sets = texts.join(wanted, "doc_id", "left_semi").select("doc_id", similarity.shingles())
+        sets = materialize(sets.toDF("node", "shingles").distinct(), scratch).where(F.size("shingles") > 0)
 
         copies = linkable.join(originals, "digest").selectExpr("doc_id as source", "node as target")
         components = connected_components(copies.unionByName(_links_to_leaders(members, sets, similarity.percent)))

@@ -7,7 +7,8 @@ WITH RECURSIVE worded AS (
     ) AS words FROM documents
 ), sets AS (
     SELECT doc_id, list_distinct([
-        array_to_string(words[start:start + 3], ' ') FOR start IN range(1, greatest(len(words) - 2, 2)) IF len(words) > 0
+        array_to_string(words[start:start + 3], ' ')
+        FOR start IN range(1, greatest(len(words) - 2, 2)) IF len(words) > 0
     ]) AS shingles FROM worded
 ), occurrences AS (
     SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets

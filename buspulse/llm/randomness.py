@@ -6,7 +6,8 @@ from string import ascii_lowercase, ascii_uppercase, digits
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from buspulse.llm.expressions import constant, first_of, let, of_neighbours, record, total
+from buspulse.functions.lookup import constant
+from buspulse.llm.expressions import first_of, let, of_neighbours, record, total
 
 # Encodings from the narrowest to the widest: the tokens that are taken to use each, and its classes of symbols.
 _ENCODINGS = {

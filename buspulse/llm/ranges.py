@@ -5,9 +5,9 @@ from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType
 
-from buspulse.llm.expressions import constant
+from buspulse.functions.lookup import constant, count_up_to
 from buspulse.operators.rows import named
 from buspulse.schemas import LONG
 
@@ -66,17 +66,6 @@ def balanced_ranges(rows: DataFrame, order: Sequence[str], size: str, samples: i
             return range_no, summaries
 
 
-def count_up_to(boundaries: list, value: Column, value_type: DataType = LONG) -> Column:
-    """How many of the ascending ``boundaries`` are at most ``value``, by binary search."""
-    ascending = constant(boundaries, ArrayType(value_type))
-    steps = constant([2**power for power in reversed(range(len(boundaries).bit_length()))], "array<int>")
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda found, step: F.when(F.get(ascending, found + step - 1) <= value, found + step).otherwise(found),
-    )
-
-
 def _quantiles(sample: list[Row]) -> list[Row]:
     """The sampled keys at which the load that they stand for has filled another range."""
     splitters, filled = [], 0.0

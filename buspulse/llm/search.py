@@ -9,9 +9,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from buspulse.functions.lookup import constant
 from buspulse.llm.annuli import NO_SCORE, Annuli, as_matrix, distances, search_segment
 from buspulse.llm.corpus import read_embeddings
-from buspulse.llm.expressions import constant, total
+from buspulse.llm.expressions import total
 from buspulse.llm.ranges import with_position
 from buspulse.operators.rows import named
 from buspulse.sources.folders import materialize
@@ -58,13 +59,14 @@ class PivotIndex:
 
         keyed = materialize(vectors.select("*", F.inline(F.array(_pivot_key(pivots))), F.lit(1).alias("one")))
         placed = with_position(keyed, ["pivot", "distance", "row_id"], "one")
-        segment = F.floor(F.col("rows_before") / max(segment_values // width, 1)).alias("segment")
+        segment_rows = max(segment_values // width, 1)
+        segment = F.floor(F.col("rows_before") / segment_rows).alias("segment")
         entries = F.sort_array(F.collect_list(F.struct("pivot", "distance", "vec_id", "vector"))).alias("entries")
         segments = materialize(placed.groupBy(segment).agg(entries))
 
-        extent = F.min("distance"), F.max("distance"), F.max("norm"), F.count("*")
-        used, inner, outer, longest, rows = np.array(sorted(keyed.groupBy("pivot").agg(*extent).collect())).reshape(-1, 5).T
-        spans = np.stack([np.cumsum(rows) - rows, np.cumsum(rows) - 1], axis=1).astype(int) // max(segment_values // width, 1)
+        extents = keyed.groupBy("pivot").agg(F.min("distance"), F.max("distance"), F.max("norm"), F.count("*"))
+        used, inner, outer, longest, rows = np.array(sorted(extents.collect())).reshape(-1, 5).T
+        spans = np.stack([np.cumsum(rows) - rows, np.cumsum(rows) - 1], axis=1).astype(int) // segment_rows
         return cls(pivots, Annuli(pivots[used.astype(int)], inner, outer, longest), spans, segments)
 
     def search(self, queries: DataFrame, k: int = 20, block_rows: int = 1_024) -> DataFrame:

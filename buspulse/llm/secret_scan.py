@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from buspulse.functions.lookup import constant
 from buspulse.llm.corpus import packed, read_documents, text_or_empty, unpacked
-from buspulse.llm.expressions import constant, let, matches, record
+from buspulse.llm.expressions import let, matches, record
 from buspulse.llm.randomness import combined_p_value, encoding_of, p_values
 from buspulse.operators.rows import named
 

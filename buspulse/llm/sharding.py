@@ -5,9 +5,10 @@ from bisect import bisect_right
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buspulse.functions.lookup import constant, count_up_to
 from buspulse.llm.corpus import packed, read_documents, text_or_empty, unpacked
-from buspulse.llm.expressions import constant, record
-from buspulse.llm.ranges import count_up_to, with_position
+from buspulse.llm.expressions import record
+from buspulse.llm.ranges import with_position
 from buspulse.operators.rows import named
 from buspulse.sources.folders import materialize
 
@@ -56,8 +57,8 @@ def shard_assignment(spark: SparkSession, tables: str) -> DataFrame:
     """The place of every document in eight shards of near-equal bytes, with copies side by side."""
     checksum = F.crc32(F.col("text").cast("binary"))
     facts = named(size=stored_size(), text_crc32=checksum, text_hash=F.xxhash64("text"))
-    assigned = assign_shards(read_documents(spark, tables).select("doc_id", *facts), key="text_hash", size=F.col("size"))
-    return assigned.selectExpr(
+    described = read_documents(spark, tables).select("doc_id", *facts)
+    return assign_shards(described, key="text_hash", size=F.col("size")).selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' as law", "shard", "slot", "cast(null as int) as grown_shard"
     )
 

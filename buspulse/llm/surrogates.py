@@ -7,8 +7,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from buspulse.functions.lookup import constant
 from buspulse.llm.entities import GENDERED_ENDING, GIVEN_NAMES
-from buspulse.llm.expressions import constant, first_of, let, total
+from buspulse.llm.expressions import first_of, let, total
 
 # A character is replaced by one of its own class: digits, and the vowels and consonants of each script.
 _CHARACTER_CLASSES = {
@@ -44,8 +45,8 @@ class Surrogates:
                 return F.pmod(F.xxhash64(seed, attempt, place), sides).cast("int")
 
             growth = F.floor(attempt / _DRAWS_PER_LENGTH).cast("int")
-            model = F.concat(F.when(kind.isin("email", "surname"), F.repeat(F.left(canonical, F.lit(1)), growth)), canonical)
-            model = F.coalesce(model, canonical)
+            padding = F.when(kind.isin("email", "surname"), F.repeat(F.left(canonical, F.lit(1)), growth))
+            model = F.concat_ws("", padding, canonical)
             fixed_start = F.when(kind == "phone", F.when(canonical.rlike("^[17]"), 1).otherwise(2))
             fixed_start = fixed_start.when(kind == "card", 1).when(kind == "iban", 2).otherwise(0)
             fixed_end = F.when(kind == "email", F.length(F.substring_index(canonical, ".", -1))).otherwise(0)
@@ -63,7 +64,8 @@ class Surrogates:
     def _given_names(self) -> Column:
         """A keyed cycle through the names of each script and gender, so that none stays and no two meet."""
         cycles = [sorted(names.split(), key=self._digest) for names in GIVEN_NAMES.values()]
-        return constant({name: cycle[no - 1] for cycle in cycles for no, name in enumerate(cycle)}, "map<string,string>")
+        successors = {name: cycle[no - 1] for cycle in cycles for no, name in enumerate(cycle)}
+        return constant(successors, "map<string,string>")
 
     def _digest(self, message: str) -> str:
         return hmac.new(self.key.encode(), message.encode(), "sha256").hexdigest()

@@ -15,7 +15,8 @@ SWITCHED = " ".join([prose(901, 30, "aa"), prose(902, 10, "bb"), "42", prose(903
 @pytest.fixture(scope="module")
 def tagger(spark):
     labelled = [(no, prose(no, 100, lang), lang) for no in range(20) for lang in SYLLABLES]
-    return LanguageTagger.fit(documents(spark, [*labelled, (1, None, "dd"), (2, "123", "ee"), (None, "no label", None)]))
+    useless = [(1, None, "dd"), (2, "123", "ee"), (None, "no label", None)]
+    return LanguageTagger.fit(documents(spark, labelled + useless))
 
 
 def test_forward_backward_equals_summing_over_all_labellings():

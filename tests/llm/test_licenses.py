@@ -13,7 +13,7 @@ EXPECTED = {
     "Photo by Nobody, licensed under CC BY-SA 3.0, via the archive.": ["CC-BY-SA"],
     "Figures are licensed under CC BY 4.0 unless noted.": ["CC-BY"],
     "# SPDX-License-Identifier: BSD-3-Clause": ["BSD"],
-    "© 2031 Widget GmbH. ALLE RECHTE VORBEHALTEN!\n\nDocs are licensed under CC BY-NC 4.0.": ["CC-BY-NC", "proprietary"],
+    "© Widget AG. ALLE RECHTE VORBEHALTEN!\n\nDocs are licensed under CC BY-NC 4.0.": ["CC-BY-NC", "proprietary"],
     "She lost her driving license and all her rights.": [],
     "Apache attack helicopters were released to the general public.": [],
     "Licensed under the Widget Community Terms.": [],
@@ -40,7 +40,7 @@ def test_odd_rows(spark, scanner):
     long = "😀 " + ".\n".join(prose(no, 30) for no in range(3_000)) + ".\nAll rights reserved.\nThe end."
     docs = with_clashes(documents(spark, [(1, long), (1, long), (None, long)]), "notices", "licenses")
     rows = scanner.scan(docs).collect()
-    assert [[long[notice.start : notice.end] for notice in row.notices] for row in rows] == [["All rights reserved."]] * 3
+    assert [long[notice.start : notice.end] for row in rows for notice in row.notices] == ["All rights reserved."] * 3
     assert_clashes_survive(rows)
 
 

@@ -32,8 +32,8 @@ def test_sources_reach_their_targets_within_three_epochs(mix):
 def test_every_prefix_follows_the_weights_in_a_shuffled_order(mix):
     rows = sorted(mix.sequence().collect(), key=lambda row: row.position)
     assert [row.position for row in rows] == list(range(300))
-    for length in range(6, 61, 6):
-        assert Counter(row.source for row in rows[:length]) == {"hot": length / 6, "middle": length / 3, "small": length / 2}
+    for n in range(1, 11):
+        assert Counter(row.source for row in rows[: 6 * n]) == {"hot": n, "middle": 2 * n, "small": 3 * n}
     middle = [row for row in rows if row.source == "middle"]
     assert [row.epoch for row in middle] == [0] * 90 + [1] * 90
     assert [row.doc_id for row in middle[:90]] != list(range(200, 290))

@@ -28,7 +28,8 @@ def least_reachable(nodes: int, links) -> list[int]:
 
 def brute_force(sets: list[set]) -> list[int]:
     pairs = combinations(range(len(sets)), 2)
-    return least_reachable(len(sets), [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])])
+    links = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    return least_reachable(len(sets), links)
 
 
 def edited(text: str, edits: int, seed: int) -> str:
@@ -40,7 +41,8 @@ def edited(text: str, edits: int, seed: int) -> str:
 
 def test_signatures_are_unbiased_and_vary_less_than_independent_minima():
     elements = np.random.default_rng(0).integers(2**63, size=(1_000, 60)).astype(np.uint64)
-    agreement = (super_min_hash(list(elements[:, :45]), 128) == super_min_hash(list(elements[:, 15:]), 128)).mean(axis=1)
+    one, other = (super_min_hash(list(sets), 128) for sets in (elements[:, :45], elements[:, 15:]))
+    agreement = (one == other).mean(axis=1)
     assert abs(agreement.mean() - 0.5) < 0.005
     assert agreement.var() < 0.65 * 0.5 * 0.5 / 128
 

@@ -10,7 +10,7 @@ ADDRESS = "nobody@mail.example.org"
 
 
 def test_each_stage_takes_effect_on_odd_rows(spark):
-    clean = [(no, prose(no, 50, lang), lang, source) for no, (lang, source) in enumerate([("aa", "a"), ("bb", "b")] * 20)]
+    clean = [(no, prose(no, 50, lang), lang, lang[0]) for no, lang in enumerate(["aa", "bb"] * 20)]
     rejected = [(50, None), (51, ""), (52, "1 2 3"), (53, prose(53, 30, "aa") + " " + prose(53, 30, "bb"))]
     copies = [clean[0], (60, clean[1][1]), (61, clean[2][1] + " ka")]
     unusual = [(None, prose(70, 20)), (71, f"{prose(71, 20)} {ADDRESS}"), (72, prose(72, 20_000), "aa", "a")]

@@ -78,7 +78,8 @@ def test_each_rule_catches_its_fault(ledger):
 def test_later_policies_keep_less_without_reading_text(ledger):
     bits = ledger.select("doc_id", "failure_bits")
     base, standard, strict = (
-        {row.doc_id for row in apply_policy(bits, policy).where("kept").collect()} for policy in (BASE, STANDARD, STRICT)
+        {row.doc_id for row in apply_policy(bits, policy).where("kept").collect()}
+        for policy in (BASE, STANDARD, STRICT)
     )
     assert {0, None} == strict < standard < base
     with pytest.raises(ValueError, match="unknown rules"):

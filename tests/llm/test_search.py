@@ -38,7 +38,8 @@ def index(clustered):
 def test_search_over_many_segments_equals_brute_force(clustered, index):
     queries = clustered.where("vec_id % 20 = 0")
     assert max(len(row.entries) for row in index.segments.collect()) == 70
-    assert sorted(index.search(queries, 20, block_rows=16).collect()) == brute_force(clustered.collect(), queries.collect(), 20)
+    hits = index.search(queries, 20, block_rows=16).collect()
+    assert sorted(hits) == brute_force(clustered.collect(), queries.collect(), 20)
 
 
 def test_bounds_hold_and_rule_out_other_clusters(clustered, index):

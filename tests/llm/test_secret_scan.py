@@ -98,7 +98,8 @@ def test_no_rows(spark):
     assert with_secrets(numbered(spark, [])).collect() == []
 
 
-def test_query_on_the_sample(spark, corpus):
+def test_query_on_the_sample(spark, samples):
+    corpus = str(samples / "sf0.01")
     texts = {row["doc_id"]: row["text"] for row in table_rows(corpus, "documents")}
     rows = secret_spans(spark, corpus).collect()
     assert len(rows) == len(texts) and any(row.n_random for row in rows)

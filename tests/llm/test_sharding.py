@@ -61,7 +61,8 @@ def test_odd_rows_all_get_a_slot_and_are_written_in_slot_order(spark, tmp_path):
     write_shards(assigned, str(tmp_path / "shards"))
     for shard, count in Counter(row.shard for row in rows).items():
         files = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
-        assert [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()] == list(range(count))
+        slots = [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()]
+        assert slots == list(range(count))
 
 
 def test_no_rows(spark):
