@@ -40,7 +40,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """As many words as came in, in the order of the mix. A document appears up to three times, or without words never."""
+    """As many words as came in, in mixed order. A document appears up to three times; one without words never."""
     docs = docs.select(DOCUMENT_COLUMNS)
     return fair_mix(docs, cycling_weights(docs)).sequence().orderBy("position").select(DOCUMENT_COLUMNS)
 
