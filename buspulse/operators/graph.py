@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from buspulse.operators.rows import named
+from buspulse.operators.rows import join_summaries, named
 from buspulse.schemas import DOUBLE, FLAG, LONG, struct_of
 from buspulse.sources.folders import Location, materialize, work_folder
 
@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with work_folder(edges.sparkSession).scratch() as scratch:
         groups = _contract(edges, scratch)
         least = groups.groupBy("component").agg(F.min("node").alias("least"))
-        return materialize(groups.join(least, "component").select("node", F.col("least").alias("component")))
+        return materialize(join_summaries(groups, least, "component").selectExpr("node", "least as component"))
 
 
 def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:

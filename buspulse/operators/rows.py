@@ -77,6 +77,15 @@ def with_group_totals(rows: DataFrame, key: str, row_id: str, **totals: Column)
     return salted.join(per_group.withColumn("_salt", F.explode("_salt")), [key, "_salt"]).drop("_salt")
 
 
+def join_summaries(rows: DataFrame, summaries: DataFrame, key: str) -> DataFrame:
+    """Join rows with aggregates by their ``key``, such that adaptive execution can split a hot key.
+
+    It splits a join only if both sides come straight from a shuffle, which an aggregate by the key does not.
+    A generator hides how the summaries are partitioned, so they are shuffled once more.
+    """
+    return rows.join(summaries.withColumn(key, computed_once(F.col(key))), key)
+
+
 def _one_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column], **totals: Column
 ) -> DataFrame:
