@@ -33,12 +33,14 @@ _SHAPES = {
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4})(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
     "given_name": _GIVEN,
     "surname": _CAPITALISED,
+    "credential": "[A-Za-z0-9+/_.=-]{12,1024}",
 }
 # What must hold where a shape starts for it to be personal data.
 _CONTEXTS = {
     "ipv4": r"(?=(?:\d++\.){3}\d++(?!\.\d))(?<!\d\.)",
     "given_name": r"(?=\p{Lu}\p{Ll}++ (?:O')?\p{Lu}\p{Ll})",
     "surname": rf"(?=\p{{Lu}})(?:(?<=\b(?:{_TITLE}) )|(?<=\p{{Ll}} )(?<=(?<!\p{{L}})(?:{_GIVEN}) ))",
+    "credential": r"""(?=\S{12})(?<=(?i:password|passwd|secret|token|api_?key)["']? {0,4}[:=] {0,4}["']?)""",
 }
 _IN_CONTEXT = "|".join(f"{_CONTEXTS.get(kind, '')}(?:{shape})" for kind, shape in _SHAPES.items())
 _STANDING_ALONE = r"(?<![\p{L}\p{N}])(?:%s)(?![\p{L}\p{N}])"
@@ -66,7 +68,7 @@ def _canonical(kind: Column, value: Column) -> Column:
     """Without case, separators, leading zeros and gendered endings; North American numbers get their country code."""
     compact = F.regexp_replace(value, "[^0-9A-Z]", "")
     return (
-        F.when(kind == "email", F.lower(value))
+        F.when(kind.isin("email", "credential"), F.lower(value))
         .when(kind == "ipv4", F.regexp_replace(value, r"\b0+(?=\d)", ""))
         .when(kind == "given_name", value)
         .when(kind == "surname", F.lower(F.regexp_replace(value, GENDERED_ENDING, "")))

@@ -25,9 +25,10 @@ def configured_key() -> str:
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """Rewrite ``text``, and add ``replacements``: the ``kind``, ``start`` and ``end`` of each surrogate in it.
 
-    E-mail and IPv4 addresses, phone, card, account and social security numbers and names are replaced. All
-    mentions of an entity get one surrogate, whatever their format or document. No two entities get the same,
-    and none gets a value that is real elsewhere in the corpus; only given names are permuted among themselves.
+    E-mail and IPv4 addresses, phone, card, account and social security numbers, names and assigned credentials
+    are replaced. All mentions of an entity get one surrogate, whatever their format or document. No two entities
+    get the same, and none gets a value that is real elsewhere in the corpus; only given names are permuted among
+    themselves.
 
     Texts are scanned whole. Those without personal data, null and empty ones included, stay as they are.
     Repeated rows are rewritten alike, and ``doc_id`` may be null or repeat. Of two entities that draw the same

@@ -85,7 +85,7 @@ def in_format_of(mention: Column, surrogate: Column) -> Column:
     ending = F.when(kind == "surname", F.regexp_extract(value, GENDERED_ENDING, 0)).otherwise("")
     return (
         F.when(kind.isin("ipv4", "given_name"), surrogate)
-        .when(kind.isin("email", "surname"), F.concat(_by_character(surrogate, cased), ending))
+        .when(kind.isin("email", "surname", "credential"), F.concat(_by_character(surrogate, cased), ending))
         .otherwise(_by_character(value, refilled))
     )
 
@@ -95,10 +95,11 @@ def _by_character(text: Column, replace: Callable[[Column, Column], Column]) ->
 
 
 def _lookalike(model: Column, start: Column, end: Column, dice: Callable[[Column, Column], Column]) -> Column:
-    """``model`` with each character from ``start`` up to ``end`` drawn anew from its class."""
+    """``model`` with each character from ``start`` up to ``end`` drawn anew from its class. Hexadecimal stays so."""
 
     def replace(character: Column, place: Column) -> Column:
-        choices = first_of((character.rlike(pattern), members) for pattern, members in _CHARACTER_CLASSES.items())
+        classes = [(character.rlike(pattern), members) for pattern, members in _CHARACTER_CLASSES.items()]
+        choices = first_of([(character.between("a", "f") & model.rlike("^[0-9a-f]{12,}$"), "abcdef"), *classes])
         drawn = let(choices, lambda members: F.substring(members, dice(place, F.length(members)) + 1, 1))
         return F.coalesce(F.when((place >= start) & (place < end), drawn), character)
 

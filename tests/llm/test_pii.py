@@ -13,6 +13,7 @@ TEXTS = {
     "again": "jo.doe42@MAIL.example.org from 192.000.002.017 paid with 4111111111111111",
     "phones": "+1 (202) 555-0143 or 202.555.0143, abroad +44 20 7946 0958",
     "account": "IBAN DE89 3704 0044 0532 0130 00",
+    "credentials": 'token = "00c0ffee00c0ffee00c0ffee", PASSWORD: Made-Up_Pass42',
     "latin": "Mary Quibble met James Quibble. Then Mrs. Quibble left, and Mary slept.",
     "cyrillic": "Ольга Петрова и Иван Петров",
     "clean": "Version 1.2.3.4.5 of 2024-01-15 cost 1234567 at 999.1.1.1; Mary had a lamb @ home.",
@@ -45,10 +46,11 @@ def case(rows):
 
 def test_surrogates_keep_kind_and_format(case):
     assert [span.kind for span in case["formats"].replacements] == ["email", "ipv4", "card", "ssn"]
-    for name in ("formats", "phones", "account"):
+    for name in ("formats", "phones", "account", "credentials"):
         assert shape(case[name].text) == shape(TEXTS[name])
         assert case[name].replacements and not any(value in TEXTS[name] for value in surrogates_of(case[name]))
     assert surrogates_of(case["phones"])[2].startswith("+44 ")
+    assert re.fullmatch(r"[0-9a-f]{24} \w{4}-\w{9}", " ".join(surrogates_of(case["credentials"])))
 
 
 def test_check_digits_stay_valid(case):
@@ -96,7 +98,7 @@ def test_no_rows(spark):
 
 
 def test_query_on_the_sample_changes_personal_data_and_nothing_else(spark, corpus):
-    personal = re.compile(r"[\w.]+@[\w.]+\w|\d+\.\d+\.\d+\.\d+|\b\d{16}\b|\+1 \(\d+\) \d+-\d+")
+    personal = re.compile(r"[\w.]+@[\w.]+\w|\d+\.\d+\.\d+\.\d+|\b\d{16}\b|\+1 \(\d+\) \d+-\d+|[0-9a-f]{40}")
     texts = {row["doc_id"]: row["text"] for row in table_rows(corpus, "documents")}
     rewritten = surrogate_texts(spark, corpus).collect()
     assert len(rewritten) == len(texts) and any(row.n_replaced for row in rewritten)
