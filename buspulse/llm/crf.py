@@ -1,7 +1,7 @@
 """A linear-chain conditional random field over words, vectorised across many sequences."""
 
 import zlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -89,22 +89,23 @@ def forward_backward(
     step_starts = np.cumsum(running) - running
     distance = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     slot = step_starts[distance] + np.repeat(np.argsort(np.argsort(-lengths, kind="stable")), lengths)
-    steps = [
-        (slice(earlier, earlier + count), slice(later, later + count))
-        for earlier, later, count in zip(step_starts.tolist(), step_starts[1:].tolist(), running[1:].tolist())
-    ]
+
+    def steps(order: Iterable[int]) -> Iterator[tuple[slice, slice]]:
+        for step in order:
+            earlier, later, count = step_starts.item(step - 1), step_starts.item(step), running.item(step)
+            yield slice(earlier, earlier + count), slice(later, later + count)
 
     move, ones = np.exp(transitions), np.ones_like(transitions)
     evidence = np.empty((len(slot), len(move)), np.float32)
     evidence[slot] = np.exp(scores - scores.max(axis=1, keepdims=True))[sequences.word_no]
     forward, backward, moves = evidence.copy(), np.ones_like(evidence), np.zeros_like(move)
     forward[: running[0]] /= forward[: running[0]] @ ones
-    for earlier, later in steps:
+    for earlier, later in steps(range(1, len(running))):
         reached = (forward[earlier] @ move) * evidence[later]
         scale = reached @ ones
         forward[later] = reached / scale
         evidence[later] /= scale
-    for earlier, later in reversed(steps):
+    for earlier, later in steps(range(len(running) - 1, 0, -1)):
         ahead = evidence[later] * backward[later]
         backward[earlier] = ahead @ move.T
         moves += forward[earlier].T @ ahead
