@@ -55,7 +55,7 @@ def write_shards(assigned: DataFrame, path: str) -> None:
 
 def shard_assignment(spark: SparkSession, tables: str) -> DataFrame:
     """The place of every document in eight shards of near-equal bytes, with copies side by side."""
-    checksum = F.crc32(F.col("text").cast("binary"))
+    checksum = F.crc32(text_or_empty().cast("binary"))
     facts = named(size=stored_size(), text_crc32=checksum, text_hash=F.xxhash64("text"))
     described = read_documents(spark, tables).select("doc_id", *facts)
     return assign_shards(described, key="text_hash", size=F.col("size")).selectExpr(
