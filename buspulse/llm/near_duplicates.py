@@ -13,7 +13,7 @@ from buspulse.llm.corpus import packed, read_documents, unpacked
 from buspulse.llm.set_join import is_similar, links_between_components
 from buspulse.llm.signatures import band_keys, shingle_set, super_min_hash
 from buspulse.operators.graph import connected_components, relabel
-from buspulse.operators.rows import computed_once, named
+from buspulse.operators.rows import computed_once, join_summaries, named
 from buspulse.schemas import LONG, struct_of
 from buspulse.sources.folders import materialize, work_folder
 
@@ -103,7 +103,7 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
     """The ``node`` and ``bucket`` of all that share one, with its ``leader`` and its ``size``."""
     entries = originals.select("node", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").agg(*named(leader=F.min("node"), size=F.count("*"))).where("size > 1")
-    return entries.join(shared.hint("shuffle_hash"), "bucket")
+    return join_summaries(entries, shared, "bucket")
 
 
 def _links_to_leaders(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -120,6 +120,7 @@ def _in_split_buckets(members: DataFrame, components: DataFrame, sets: DataFrame
     labelled = relabel(members.where("size > 2").withColumn("component", F.col("node")), "component", components)
     is_split = (F.min("component") < F.max("component")).alias("is_split")
     split = labelled.groupBy("bucket").agg(is_split).where("is_split")
-    nodes = labelled.join(split, "bucket").select("node", "component").distinct()
+    nodes = join_summaries(labelled, split, "bucket").select("node", "component").distinct()
     sizes = nodes.groupBy("component").agg(F.count("*").alias("component_size"))
-    return nodes.join(sizes, "component").join(sets, "node").withColumn("row_id", F.monotonically_increasing_id())
+    sized = join_summaries(nodes, sizes, "component")
+    return sized.join(sets, "node").withColumn("row_id", F.monotonically_increasing_id())

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buspulse.operators.graph import union_find
-from buspulse.operators.rows import named
+from buspulse.operators.rows import join_summaries, named
 from buspulse.sources.folders import Location, materialize
 
 BLOCK_SHINGLES = 2**17
@@ -52,14 +52,15 @@ def _candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
     occurrences = sets.select("row_id", "component", "component_size", size, F.explode("shingles").alias("shingle"))
     shared = occurrences.groupBy("shingle").count().where("count > 1")
     place = F.row_number().over(Window.partitionBy("row_id").orderBy(F.desc("count"), "shingle")).cast("bigint")
-    rare = occurrences.join(shared, "shingle").withColumn("place", place).where(f"100 * place >= {percent} * size")
+    placed = join_summaries(occurrences, shared, "shingle").withColumn("place", place)
+    rare = placed.where(f"100 * place >= {percent} * size")
 
     # The smaller of two similar sets has even more of its shingles in the overlap.
     suits_smaller = (100 + percent) * F.col("place") >= 2 * percent * F.col("size")
     is_open = F.bool_or(suits_smaller) & (F.min("component") < F.max("component"))
     largest = F.max(F.struct("component_size", "component")).component
     groups = rare.groupBy("shingle").agg(*named(group=largest, is_open=is_open)).where("is_open")
-    return rare.join(groups, "shingle").select("group", "row_id", "component", "size").distinct()
+    return join_summaries(rare, groups, "shingle").select("group", "row_id", "component", "size").distinct()
 
 
 def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
@@ -74,7 +75,7 @@ def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     block = F.when(outside, F.pmod(lot, outer)).otherwise(outer + F.pmod(lot, inner))
     partner = F.explode(F.sequence(F.lit(0), F.when(outside, outer + inner).otherwise(outer) - 1))
     return (
-        members.join(layout, "group")
+        join_summaries(members, layout, "group")
         .select("group", "row_id", "component", *named(block=block, partner=partner))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     )
