@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from buspulse.operators.rows import last_per_key
+from buspulse.operators.rows import all_of, last_per_key
 from buspulse.sources.folders import Location, OwnFolder
 
 BATCH = "batch"
@@ -240,9 +240,9 @@ class RevisionTable(_BatchedTable):
 
     def _in_range_of(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         """Skip the folders, and by their statistics the files, in which no key of ``rows`` can lie."""
-        for name, kind in rows.dtypes:
-            if name in self.keys and kind == "bigint":
-                stored = stored.where(F.col(name).between(*rows.agg(F.min(name), F.max(name)).first()))
+        if numbers := [name for name, kind in rows.dtypes if name in self.keys and kind == "bigint"]:
+            ranges = rows.agg(*[F.array(F.min(name), F.max(name)) for name in numbers]).first()
+            stored = stored.where(all_of(F.col(name).between(*ends) for name, ends in zip(numbers, ranges)))
         return self._in_partitions_of(stored, rows)
 
     def _batch_ids(self) -> set[int]:
