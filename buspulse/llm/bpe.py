@@ -1,7 +1,8 @@
 """Byte-level BPE over a corpus: encoding by prefix dynamic programming, decoding, and editing encoded texts."""
 
 import os
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
 
 from buspulse.llm.batches import PIECE_BYTES, map_texts, pieces
-from buspulse.llm.corpus import read_documents
-from buspulse.llm.vocabulary import Vocabulary
+from buspulse.llm.corpus import packed, read_documents, unpacked
+from buspulse.llm.vocabulary import PrefixTable, Vocabulary
 from buspulse.operators.rows import named
-from buspulse.schemas import INT
+from buspulse.schemas import INT, struct_of
 from buspulse.sources.folders import Location
 
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -25,9 +26,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # A piece ends at such a place whatever stands around it.
 _FIRM_BOUNDARY = r"(?<=\S)(?=\s)|\A|\Z"
-_REMEMBERED_BYTES = 64 * 2**20
+_REMEMBERED_BYTES = 96 * 2**20
 _BYTES_PER_ENTRY = 150
-_ID = np.dtype("<i4")
+_ROUND_TRIP = struct_of(token_ids=ArrayType(INT), packed_ids=BinaryType(), decoded=BinaryType())
 
 
 @dataclass(frozen=True)
@@ -48,8 +49,8 @@ class Tokenizer:
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add the ``token_ids`` of ``text``. Null and empty texts have none."""
-        encoder = _Encoder(self.vocabulary)
-        token_ids = map_texts(lambda texts: [encoder.encode(text) for text in texts], ArrayType(INT))
+        encoder = self._per_worker(docs.sparkSession)
+        token_ids = map_texts(lambda texts: list(map(encoder().encode, texts)), ArrayType(INT))
         return docs.withColumn("token_ids", token_ids)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
@@ -57,36 +58,57 @@ class Tokenizer:
         tokens = pa.array(self.vocabulary.tokens, pa.binary())
 
         def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for lists in _in_pieces(batches):
-                ids = lists.flatten()
-                known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
-                yield _joined(lists, tokens.take(pc.if_else(known, ids, None)))
+            for batch in batches:
+                for lists in pieces(batch, pc.list_value_length(batch), PIECE_BYTES):
+                    yield _decoded(lists, tokens)
 
         return encoded.withColumn("decoded", F.arrow_udf(decode_batches, BinaryType())("token_ids"))
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """``encode`` and ``decode`` in one Python worker. Also adds ``packed_ids``, four little-endian bytes each."""
+        encoder, tokens = self._per_worker(docs.sparkSession), pa.array(self.vocabulary.tokens, pa.binary())
+
+        def there_and_back(texts: list[str]) -> list[tuple]:
+            encoded = list(map(encoder().encode, texts))
+            decoded = _decoded(pa.array(encoded, pa.list_(pa.int32())), tokens).to_pylist()
+            return [(ids, ids.astype("<u4").tobytes(), text) for ids, text in zip(encoded, decoded)]
+
+        coded = packed(docs, coded=map_texts(there_and_back, _ROUND_TRIP))
+        return unpacked(coded, **{name: F.col("coded")[name] for name in _ROUND_TRIP.names})
+
     def edit(self, encoded: DataFrame, start: Column, end: Column, replacement: Column) -> DataFrame:
         """Update ``token_ids`` as if the code points from ``start`` up to ``end`` of the text had been replaced.
 
         Only the words that the edit touches are encoded again. Offsets are clamped to the text, and a null
         ``start`` appends. A null ``end`` inserts, a null ``replacement`` deletes, and null ids are an empty text.
         """
-        encoder = _Encoder(self.vocabulary)
+        encoder = self._per_worker(encoded.sparkSession)
 
         def edit_batch(ids: pa.Array, starts: pa.Array, ends: pa.Array, replacements: pa.Array) -> pa.Array:
             edits = zip(ids, starts.to_pylist(), ends.to_pylist(), replacements.to_pylist())
-            return pa.array([encoder.edit(own.as_py() or [], *change) for own, *change in edits], pa.list_(pa.int32()))
+            edited = [encoder().edit(own.as_py() or [], *change) for own, *change in edits]
+            return pa.array(edited, pa.list_(pa.int32()))
 
         start = F.greatest(F.coalesce(start, F.lit(2**31 - 1)), F.lit(0))
         change = start, F.greatest(start, end), F.coalesce(replacement, F.lit(""))
         return encoded.withColumn("token_ids", F.arrow_udf(edit_batch, ArrayType(INT))("token_ids", *change))
 
+    def _per_worker(self, spark: SparkSession) -> Callable[[], "_Encoder"]:
+        """The encoder of a Python worker. It lives in the broadcast vocabulary, and so from task to task."""
+        shared = spark.sparkContext.broadcast({"tokens": self.vocabulary.tokens, "halves": self.vocabulary.halves})
+
+        def encoder() -> _Encoder:
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = _Encoder(Vocabulary(**shared.value))
+            return shared.value["encoder"]
+
+        return encoder
+
 
 def token_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Per document, the number of tokens and digests of their ids and of the bytes that they decode to."""
-    tokenizer = Tokenizer.load(spark)
-    coded = tokenizer.decode(tokenizer.encode(read_documents(spark, tables).select("doc_id", "text")))
-    id_bytes = F.arrow_udf(_little_endian, BinaryType())("token_ids")
-    digests = named(ids_sha256=F.sha2(id_bytes, 256), decoded_sha256=F.sha2("decoded", 256))
+    coded = Tokenizer.load(spark).round_trip(read_documents(spark, tables).select("doc_id", "text"))
+    digests = named(ids_sha256=F.sha2("packed_ids", 256), decoded_sha256=F.sha2("decoded", 256))
     return coded.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), *digests)
 
 
@@ -95,13 +117,14 @@ class _Encoder(dict):
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
+        self.prefixes = PrefixTable(vocabulary)
         self.held_bytes = 0
 
     def __missing__(self, piece: str) -> bytes:
         if self.held_bytes > _REMEMBERED_BYTES:
             self.clear()
             self.held_bytes = 0
-        ids = self[piece] = np.array(self.vocabulary.encode_piece(piece.encode()), _ID).tobytes()
+        ids = self[piece] = array("i", self.prefixes.encode(piece.encode())).tobytes()
         self.held_bytes += len(piece) + len(ids) + _BYTES_PER_ENTRY
         return ids
 
@@ -109,9 +132,10 @@ class _Encoder(dict):
         stretches, start = [], 0
         while start < len(text):
             end = regex.search(_FIRM_BOUNDARY, text, pos=start + PIECE_BYTES).start()
-            stretches.append(b"".join(map(self.__getitem__, regex.findall(SPLIT_PATTERN, text[start:end]))))
+            found = regex.findall(SPLIT_PATTERN, text[start:end], concurrent=False)
+            stretches.append(b"".join(map(self.__getitem__, found)))
             start = end
-        return np.frombuffer(b"".join(stretches), _ID)
+        return np.frombuffer(b"".join(stretches), np.intc)
 
     def edit(self, ids: list[int], start: int, end: int, replacement: str) -> list[int]:
         tokens = [self.vocabulary.tokens[token] for token in ids]
@@ -124,18 +148,8 @@ class _Encoder(dict):
         return ids[:first] + self.encode(text[left:start] + replacement + text[end:right]).tolist() + ids[last:]
 
 
-def _little_endian(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for lists in _in_pieces(batches):
-        ids = lists.flatten().to_numpy().astype(_ID)
-        yield _joined(lists, pa.Array.from_buffers(pa.binary(4), len(ids), [None, pa.py_buffer(ids)]).cast(pa.binary()))
-
-
-def _in_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for batch in batches:
-        yield from pieces(batch, pc.list_value_length(batch), PIECE_BYTES)
-
-
-def _joined(lists: pa.Array, spellings: pa.Array) -> pa.Array:
-    """For each list, the ``spellings`` of its members end to end."""
+def _decoded(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    ids = lists.flatten()
+    spellings = tokens.take(pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None))
     offsets = np.append(0, np.cumsum(pc.list_value_length(lists).fill_null(0))).astype(np.int32)
     return pc.binary_join(pa.ListArray.from_arrays(offsets, spellings, mask=lists.is_null()), b"")

@@ -9,11 +9,10 @@ import base64
 import math
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
+from operator import getitem
 
-import ahocorasick
-
-# The pattern matcher works on text, so bytes are spelt as the characters of this encoding.
-_BYTES_AS_TEXT = "latin-1"
+_REMEMBERED_STEPS = 600_000
 
 
 @dataclass
@@ -33,24 +32,9 @@ class Vocabulary:
         halves = {rank: _last_merge(token, ranks) for token, rank in ranks.items() if len(token) > 1}
         return cls(sorted(ranks, key=ranks.get), halves)
 
-    def encode_piece(self, piece: bytes) -> list[int]:
-        last, ids, end = self.last_tokens(piece), [], len(piece)
-        while end:
-            ids.append(last[end - 1])
-            end -= len(self.tokens[ids[-1]])
-        return ids[::-1]
-
-    def last_tokens(self, piece: bytes) -> list[int]:
-        """For each non-empty prefix of ``piece``, the last token of its encoding. The time is linear."""
-        last = []
-        for end, (token, length) in self._matcher.iter(piece.decode(_BYTES_AS_TEXT)):
-            if end == len(last) and (length > end or self._stay_apart(last[end - length], token)):
-                last.append(token)
-        return last
-
-    def _stay_apart(self, left: int, right: int) -> bool:
+    def stay_apart(self, left: int, right: int) -> bool:
         """Undo the merges at the seam, latest first, and see whether one across it would have come sooner."""
-        tokens, halves, ranks, undone = self.tokens, self.halves, self._ranks, math.inf
+        tokens, halves, ranks, undone = self.tokens, self.halves, self.ranks, math.inf
         while ranks.get(tokens[left] + tokens[right], math.inf) >= undone:
             if left in halves and (left > right or right not in halves):
                 undone, left = left, halves[left][1]
@@ -62,16 +46,71 @@ class Vocabulary:
         return False
 
     @cached_property
-    def _ranks(self) -> dict[bytes, int]:
+    def ranks(self) -> dict[bytes, int]:
         return {token: rank for rank, token in enumerate(self.tokens)}
 
     @cached_property
-    def _matcher(self) -> ahocorasick.Automaton:
-        matcher = ahocorasick.Automaton()
-        for rank, token in enumerate(self.tokens):
-            matcher.add_word(token.decode(_BYTES_AS_TEXT), (rank, len(token)))
-        matcher.make_automaton()
-        return matcher
+    def beginnings(self) -> set[bytes]:
+        """All that can still grow into a token."""
+        return {token[:length] for token in self.tokens for length in range(len(token))}
+
+
+class PrefixTable:
+    """The entries of the dynamic programme. Prefixes that end alike share one, so most appends are one lookup."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._vocabulary = vocabulary
+        self._entries: dict[tuple, _Entry] = {}
+        self._steps = 0
+
+    def last_tokens(self, piece: bytes) -> list[int | None]:
+        """The last token of the encoding of each prefix of ``piece``, from the empty one on. The time is linear."""
+        return [entry.last[-1] for entry in accumulate(piece, getitem, initial=self._entry(b"", (None,)))]
+
+    def encode(self, piece: bytes) -> list[int]:
+        last, tokens, ids, end = self.last_tokens(piece), self._vocabulary.tokens, [], len(piece)
+        while end:
+            ids.append(last[end])
+            end -= len(tokens[last[end]])
+        return ids[::-1]
+
+    def append(self, entry: "_Entry", byte: int) -> "_Entry":
+        """The entry of a prefix that is one byte longer."""
+        self._steps += 1
+        if self._steps % _REMEMBERED_STEPS == 0:
+            while self._entries:
+                self._entries.popitem()[1].clear()
+        vocabulary, tail = self._vocabulary, entry.tail + byte.to_bytes()
+        for start, before in enumerate(entry.last):
+            token = vocabulary.ranks.get(tail[start:])
+            if token is not None and (before is None or vocabulary.stay_apart(before, token)):
+                break
+        settled = 0
+        while tail[settled:] not in vocabulary.beginnings:
+            settled += 1
+        return self._entry(tail[settled:], (*entry.last, token)[settled:])
+
+    def _entry(self, tail: bytes, last: tuple) -> "_Entry":
+        if (entry := self._entries.get((tail, last))) is None:
+            entry = self._entries[tail, last] = _Entry(self, tail, last)
+        return entry
+
+
+class _Entry(dict):
+    """All of a prefix that matters for appending. It maps a byte to the entry of the longer prefix.
+
+    ``tail`` is the longest end of the prefix that a later token could cover. ``last`` holds the last token
+    of the prefix before the tail, and of each longer one.
+    """
+
+    __slots__ = ("table", "tail", "last")
+
+    def __init__(self, table: PrefixTable, tail: bytes, last: tuple) -> None:
+        self.table, self.tail, self.last = table, tail, last
+
+    def __missing__(self, byte: int) -> "_Entry":
+        longer = self[byte] = self.table.append(self, byte)
+        return longer
 
 
 def _last_merge(token: bytes, ranks: dict[bytes, int]) -> tuple[int, int]:

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from buspulse.llm.bpe import SPLIT_PATTERN, Tokenizer, token_round_trip
-from buspulse.llm.vocabulary import Vocabulary
+from buspulse.llm.vocabulary import PrefixTable, Vocabulary
 from tests.comparing import table_rows
 from tests.llm.corpora import assert_clashes_survive, documents, numbered, prose, with_clashes
 
@@ -30,15 +30,23 @@ def greedy(tokenizer):
 @settings(deadline=None, database=None, max_examples=300)
 @given(word=st.text("aaaehlnst", min_size=1, max_size=40) | st.text("оаéü漢字の", min_size=1, max_size=12))
 def test_every_prefix_ends_in_the_token_that_greedy_merging_gives(tokenizer, greedy, word):
-    last = tokenizer.vocabulary.last_tokens(word.encode())
+    last = PrefixTable(tokenizer.vocabulary).last_tokens(word.encode())
     for length in range(1, len(word) + 1):
-        assert last[len(word[:length].encode()) - 1] == greedy(word[:length])[-1]
+        assert last[len(word[:length].encode())] == greedy(word[:length])[-1]
 
 
-def test_odd_rows_encode_greedily_and_decode_exactly(spark, tokenizer, greedy):
+def test_forgetting_entries_changes_no_encoding(tokenizer, greedy, monkeypatch):
+    monkeypatch.setattr("buspulse.llm.vocabulary._REMEMBERED_STEPS", 7)
+    piece = prose(0, 200).replace(" ", "")
+    assert PrefixTable(tokenizer.vocabulary).encode(piece.encode()) == greedy(piece)
+
+
+@pytest.mark.parametrize("at_once", [False, True], ids=["two_steps", "round_trip"])
+def test_odd_rows_encode_greedily_and_decode_exactly(spark, tokenizer, greedy, at_once):
     texts = [None, "", " ", "it's  they'll\r\n\n\t x\x1c\xa0\x00", "<|endoftext|> 😀 ２３ 漢字", "a" * 20_001, "=" * 999]
     rows = [*enumerate([*texts, prose(0, 400) * 500 + "  \n"]), (3, texts[3]), (None, "no id")]
-    coded = tokenizer.decode(tokenizer.encode(with_clashes(documents(spark, rows), "token_ids", "decoded"))).collect()
+    docs = with_clashes(documents(spark, rows), "token_ids", "decoded")
+    coded = (tokenizer.round_trip(docs) if at_once else tokenizer.decode(tokenizer.encode(docs))).collect()
     assert len(coded) == len(rows)
     assert_clashes_survive(coded)
     for row in coded:
