@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the tables folde
 Parquet and read again by the next, so a lost executor costs at most a part of one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from buspulse.llm.language import LanguageTagger, is_held_out, keep_identified
 from buspulse.llm.mixing import cycling_weights, fair_mix
 from buspulse.llm.near_duplicates import drop_near_duplicates
 from buspulse.llm.pii import configured_key, pseudonymize
+from buspulse.session import cluster_session
 from buspulse.sources.folders import materialize
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -47,8 +50,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's ``token_ids``, their number, and whether they decode to its text. A null text has no tokens."""
-    tokenizer = Tokenizer.load(spark)
-    return tokenizer.decode(tokenizer.encode(docs.select(DOCUMENT_COLUMNS))).selectExpr(
+    coded = Tokenizer.load(spark).round_trip(docs.select(DOCUMENT_COLUMNS))
+    return coded.selectExpr(
         "doc_id",
         "lang",
         "source",
@@ -73,3 +76,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the token ids")
+    args = parser.parse_args()
+    run(cluster_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
