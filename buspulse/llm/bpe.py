@@ -26,7 +26,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # A piece ends at such a place whatever stands around it.
 _FIRM_BOUNDARY = r"(?<=\S)(?=\s)|\A|\Z"
-_REMEMBERED_BYTES = 96 * 2**20
+_REMEMBERED_BYTES = 24 * 2**20
 _BYTES_PER_ENTRY = 150
 _ROUND_TRIP = struct_of(token_ids=ArrayType(INT), packed_ids=BinaryType(), decoded=BinaryType())
 
