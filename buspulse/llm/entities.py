@@ -33,7 +33,7 @@ _SHAPES = {
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4})(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
     "given_name": _GIVEN,
     "surname": _CAPITALISED,
-    "credential": "[A-Za-z0-9+/_.=-]{12,1024}",
+    "credential": "(?=[+/_.=-]{0,3}[A-Za-z0-9])[A-Za-z0-9+/_.=-]{12,1024}",
 }
 # What must hold where a shape starts for it to be personal data.
 _CONTEXTS = {
@@ -54,7 +54,8 @@ def mentions(text: Column) -> Column:
 
     def with_bare_names(found: Column) -> Column:
         names = F.array_distinct(F.filter(found, lambda value: value.rlike(f"^{_CAPITALISED}$")))
-        pattern = F.format_string(_STANDING_ALONE, F.concat_ws("|", F.lit(_IN_CONTEXT), names))
+        any_name = F.when(F.size(names) > 0, F.format_string(r"(?=\p{Lu})(?:%s)", F.array_join(names, "|")))
+        pattern = F.format_string(_STANDING_ALONE, F.concat_ws("|", F.lit(_IN_CONTEXT), any_name))
         return F.transform(matches(F.when(F.size(found) > 0, text).otherwise(""), pattern), identified)
 
     def identified(match: Column) -> Column:

@@ -22,7 +22,8 @@ _CHARACTER_CLASSES = {
     "[aeiouà-æè-ïò-öø-ü]": "aeiou",
     r"\p{L}": "bcdfghklmnprstvw",
 }
-# After so many collisions a surrogate may be longer than the original, whose format has then too few values.
+# Kinds of no fixed length. After so many collisions they grow, since their format has then too few values.
+_FREE_FORM = ["email", "surname", "credential"]
 _DRAWS_PER_LENGTH = 4
 
 
@@ -45,7 +46,7 @@ class Surrogates:
                 return F.pmod(F.xxhash64(seed, attempt, place), sides).cast("int")
 
             growth = F.floor(attempt / _DRAWS_PER_LENGTH).cast("int")
-            padding = F.when(kind.isin("email", "surname"), F.repeat(F.left(canonical, F.lit(1)), growth))
+            padding = F.when(kind.isin(_FREE_FORM), F.repeat(F.regexp_extract(canonical, r"[\p{L}\p{N}]", 0), growth))
             model = F.concat_ws("", padding, canonical)
             fixed_start = F.when(kind == "phone", F.when(canonical.rlike("^[17]"), 1).otherwise(2))
             fixed_start = fixed_start.when(kind == "card", 1).when(kind == "iban", 2).otherwise(0)
@@ -85,7 +86,7 @@ def in_format_of(mention: Column, surrogate: Column) -> Column:
     ending = F.when(kind == "surname", F.regexp_extract(value, GENDERED_ENDING, 0)).otherwise("")
     return (
         F.when(kind.isin("ipv4", "given_name"), surrogate)
-        .when(kind.isin("email", "surname", "credential"), F.concat(_by_character(surrogate, cased), ending))
+        .when(kind.isin(_FREE_FORM), F.concat(_by_character(surrogate, cased), ending))
         .otherwise(_by_character(value, refilled))
     )
 

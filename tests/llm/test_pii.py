@@ -16,7 +16,7 @@ TEXTS = {
     "credentials": 'token = "00c0ffee00c0ffee00c0ffee", PASSWORD: Made-Up_Pass42',
     "latin": "Mary Quibble met James Quibble. Then Mrs. Quibble left, and Mary slept.",
     "cyrillic": "Ольга Петрова и Иван Петров",
-    "clean": "Version 1.2.3.4.5 of 2024-01-15 cost 1234567 at 999.1.1.1; Mary had a lamb @ home.",
+    "clean": "Version 1.2.3.4.5 of 2024-01-15 cost 1234567 at 999.1.1.1; Mary was @ home. token=------------",
     "null": None,
     "empty": "",
     "long": prose(0, 50_000) + " 192.0.2.17" * 2_000 + " end",
