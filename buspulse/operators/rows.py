@@ -22,6 +22,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def precomputed(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``cached``, but compute all rows at once, so that concurrent readers do not each begin to."""
+    with cached(rows):
+        rows.count()
+        yield rows
+
+
 def named(**columns: Column) -> list[Column]:
     """The columns under their keyword names, for ``select``, ``groupBy``, ``agg`` and ``struct``."""
     return [column.alias(name) for name, column in columns.items()]

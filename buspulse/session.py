@@ -10,6 +10,8 @@ _COMMON_SETTINGS = {
     "spark.sql.files.openCostInBytes": "128k",
     # The JVM interprets methods longer than this, which is slower than running the operators unfused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One batch of a job compiles more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression triples the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from buspulse.functions.times import hour_slot
 from buspulse.operators.contacts import decode_contacts
 from buspulse.operators.ordered import SlicedOrder
-from buspulse.operators.rows import cached, named
+from buspulse.operators.rows import cached, named, precomputed
 from buspulse.operators.scans import RunningSum
 from buspulse.operators.windows import SlidingWindows
 from buspulse.sources.json_rows import stream_json_rows, write_json_rows
@@ -39,9 +39,8 @@ class WordTotalsJob(StreamJob):
 
     def _look_up(self, counts: DataFrame, batch_id: int) -> None:
         words = counts.join(self._dictionary, "word_id").groupBy("word_id", "word")
-        # Cached, the counts update Spark's state in full even if the join turns out not to need them.
-        with cached(counts):
-            counts.count()
+        # The counts must update Spark's state in full, even if the join turns out not to need them.
+        with precomputed(counts):
             self.totals.upsert(words.agg(F.sum("count").alias("occurrences")), batch_id)
 
 

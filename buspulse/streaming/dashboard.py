@@ -11,10 +11,10 @@ from buspulse.operators.frames import cells, dashboard_summaries, with_frames
 from buspulse.operators.health import raised_alarms
 from buspulse.operators.ordered import SlicedOrder
 from buspulse.operators.payloads import decode_summaries, is_complete
-from buspulse.operators.rows import cached, last_per_key, named, spread
+from buspulse.operators.rows import cached, last_per_key, named, precomputed, spread
 from buspulse.operators.scans import LastBefore, MaxBefore
 from buspulse.sources.outputs import AppendTable, SnapshotTable
-from buspulse.streaming.job import BEFORE_ALL, CarriedState, StreamJob, Workspace
+from buspulse.streaming.job import BEFORE_ALL, CarriedState, StreamJob, Workspace, side_by_side
 from buspulse.thresholds import ALARMS
 
 
@@ -47,16 +47,19 @@ class DashboardJob(StreamJob):
         is_finished = frame_no < last_frame_no
         row = ["record_id", "partition_no", (forgotten + frame_no).alias("frame_no"), *named(**cells())]
 
-        with cached(framed):
-            self.frames.append(framed.where(is_finished & ~F.col("shown")).select(*row), batch_id)
-
+        with precomputed(framed):
+            newly_finished = framed.where(is_finished & ~F.col("shown")).select(*row)
             on_board = framed.where(frame_no == last_frame_no - 1).select(*row)
             waiting = framed.where(last_frame_no == 1).select("partition_no").distinct()
-            self.board.replace(on_board.unionByName(waiting, allowMissingColumns=True).fillna(""), batch_id)
-
+            board = on_board.unionByName(waiting, allowMissingColumns=True).fillna("")
             progress = {"forgotten_frames": forgotten + F.greatest(last_frame_no - 2, F.lit(0)), "shown": is_finished}
             last_two = framed.where(frame_no >= last_frame_no - 1).withColumns(progress)
-            self._last_frames.save(last_two.select(*new.columns), batch_id)
+            side_by_side(
+                framed.sparkSession,
+                lambda: self.frames.append(newly_finished, batch_id),
+                lambda: self.board.replace(board, batch_id),
+                lambda: self._last_frames.save(last_two.select(*new.columns), batch_id),
+            )
 
 
 def live_dashboard(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The core job, which turns telemetry into one-minute health figures and alarms, and its archive."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,7 +25,7 @@ from buspulse.operators.windows import HEALTH_WINDOWS
 from buspulse.schemas import SUMMARY_PAYLOAD
 from buspulse.sources.outputs import AppendTable, RevisionTable
 from buspulse.sources.topics import FOLDER_PARTITIONS, FolderTopics, Topics
-from buspulse.streaming.job import LAST_BATCH, EventClock, StreamJob, Workspace
+from buspulse.streaming.job import LAST_BATCH, EventClock, StreamJob, Workspace, side_by_side
 from buspulse.streaming.open_windows import OpenWindows
 from buspulse.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
@@ -72,19 +74,21 @@ class WindowAlarmJob(StreamJob):
 
     def finish(self) -> None:
         if (left := self._open_windows.close_all()) is not None:
-            self._publish(self._results(left), LAST_BATCH)
+            side_by_side(left.sparkSession, *[partial(sink, left, LAST_BATCH) for sink in (self._publish, self._feed)])
 
     def _take(self, records: DataFrame, batch_id: int) -> None:
         with cached(records):
-            self.quarantine.append(rejects(records, F.col("fault")), batch_id)
-            self._update(records, *self._clock.advance(records.where("fault is null"), batch_id), batch_id)
+            before_ms, after_ms = self._clock.advance(records.where("fault is null"), batch_id)
+            side_by_side(
+                records.sparkSession,
+                lambda: self._update(records, before_ms, after_ms, batch_id),
+                lambda: self.quarantine.append(rejects(records, F.col("fault")), batch_id),
+            )
 
     def _update(self, records: DataFrame, before_ms: int, after_ms: int, batch_id: int) -> None:
         entries = self._accepted(records.where("fault is null"), before_ms)
-        with self._open_windows.updated_with(entries, merged_figures(), after_ms, batch_id) as windows:
-            results = self._results(windows)
-            self.windows.upsert(results.where("changed").select(*SUMMARY_PAYLOAD.names), batch_id)
-            self._publish(results, batch_id)
+        sinks = self._keep, self._publish, self._feed
+        self._open_windows.update(entries, merged_figures(), after_ms, batch_id, *sinks)
 
     def _accepted(self, figures: DataFrame, clock_ms: int) -> DataFrame:
         """The figures of a batch by window, for the windows that were open when it began."""
@@ -94,9 +98,16 @@ class WindowAlarmJob(StreamJob):
     def _results(self, windows: DataFrame) -> DataFrame:
         return summaries(with_measures(windows), self._thresholds, "changed", "fires", "closes")
 
-    def _publish(self, results: DataFrame, batch_id: int) -> None:
-        self.topics.publish(_summary_records(results.where("fires or closes"), self._boards, batch_id), batch_id)
-        self.alarm_feeds.append(raised_alarms(results.where("fires"), keep=SUMMARY_PAYLOAD.names), batch_id)
+    def _keep(self, windows: DataFrame, batch_id: int) -> None:
+        self.windows.upsert(self._results(windows).where("changed").select(*SUMMARY_PAYLOAD.names), batch_id)
+
+    def _publish(self, windows: DataFrame, batch_id: int) -> None:
+        results = self._results(windows).where("fires or closes")
+        self.topics.publish(_summary_records(results, self._boards, batch_id), batch_id)
+
+    def _feed(self, windows: DataFrame, batch_id: int) -> None:
+        alarms = raised_alarms(self._results(windows).where("fires"), keep=SUMMARY_PAYLOAD.names)
+        self.alarm_feeds.append(alarms, batch_id)
 
 
 def edge_window_alarms(spark: SparkSession, tables: str) -> DataFrame:

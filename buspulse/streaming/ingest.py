@@ -17,7 +17,7 @@ from buspulse.operators.windows import HEALTH_WINDOWS
 from buspulse.sources.outputs import AppendTable, SnapshotTable
 from buspulse.sources.tables import from_rows
 from buspulse.sources.topics import FOLDER_PARTITIONS, FolderTopics, Topics
-from buspulse.streaming.job import CarriedState, EventClock, StreamJob, Workspace
+from buspulse.streaming.job import CarriedState, EventClock, StreamJob, Workspace, side_by_side
 
 
 class _SessionMemories:
@@ -69,7 +69,6 @@ class IngestJob(StreamJob):
     def _forward(self, decoded: DataFrame, batch_id: int) -> None:
         fault = F.when(~F.col("is_object"), "corrupt").when(F.col("timestamp").isNull(), "no_time")
         with self._memories.screened(decoded, batch_id) as screened:
-            self.quarantine.append(rejects(decoded, fault, MESSAGE_ORIGIN), batch_id)
             passed = screened.where(fault.isNull() & ~F.col("dropped"))
             record = named(
                 record_id=F.col("message_id"),
@@ -79,7 +78,11 @@ class IngestJob(StreamJob):
                 broker_time=F.col("received_at"),
                 headers=json_headers(),
             )
-            self.topics.publish(passed.select(*record, "payload", "session_id"), batch_id)
+            side_by_side(
+                decoded.sparkSession,
+                lambda: self.topics.publish(passed.select(*record, "payload", "session_id"), batch_id),
+                lambda: self.quarantine.append(rejects(decoded, fault, MESSAGE_ORIGIN), batch_id),
+            )
 
 
 def ingest_bridge(spark: SparkSession, tables: str) -> DataFrame:

@@ -2,15 +2,17 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import ClassVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from buspulse.sources.folders import Location, check_locations, work_folder
+from buspulse.sources.folders import Location, OwnFolder, check_locations, work_folder
 from buspulse.sources.outputs import BATCH, SnapshotTable
 from buspulse.sources.tables import stream_table
 
@@ -152,19 +154,32 @@ class CarriedState:
 
 
 class EventClock:
-    """The greatest event time that a job has seen, across all buses and partitions. It starts at 0."""
+    """The greatest event time that a job has seen, across all buses and partitions. It starts at 0.
+
+    Each batch notes it in the name of an empty folder, which appears at once and costs no Spark job.
+    """
 
     def __init__(self, workspace: Workspace) -> None:
-        self._table = SnapshotTable(workspace.checkpoint / "carried" / "clock")
+        self._folder = workspace.checkpoint / "carried" / "clock"
+        self._notes: list[OwnFolder] = []
 
     def advance(self, events: DataFrame, batch_id: int) -> tuple[int, int]:
         """Move the clock by the ``event_ms`` of a batch; return its value before and after."""
-        before = self._table.read(before=batch_id).first().clock_ms if batch_id else 0
+        before = int(self._folder.matches(f"{batch_id - 1}-*")[0].split("-")[1]) if batch_id else 0
         after = max(before, events.agg(F.max("event_ms")).first()[0] or 0)
-        self._table.replace(events.sparkSession.range(after, after + 1, numPartitions=1).toDF("clock_ms"), batch_id)
+        self._notes.append(self._folder.new_subfolder(f"{batch_id}-{after}"))
+        if len(self._notes) > 2:
+            self._notes.pop(0).remove()
         return before, after
 
 
+def side_by_side(spark: SparkSession, *writes: Callable[[], None]) -> None:
+    """Run independent writes of a batch at once, so that it takes only as long as the slowest. All are awaited."""
+    with ThreadPoolExecutor(len(writes)) as threads:
+        for outcome in [threads.submit(inheritable_thread_target(spark)(write)) for write in writes]:
+            outcome.result()
+
+
 def await_all(queries: Sequence[StreamingQuery], on_poll: Callable[[], None] = lambda: None) -> None:
     """Wait for the queries to end. If one fails, stop the others and raise its error."""
     running = list(queries)

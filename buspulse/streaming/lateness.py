@@ -44,8 +44,10 @@ class LateAwareWindowJob(StreamJob):
         with cached(figures):
             before, after = self._clock.advance(figures, batch_id)
             entries = _accepted_entries(figures, before).select(*_WINDOW_FIGURES)
-            with self._open_windows.updated_with(entries, merged_figures(), after, batch_id) as windows:
-                self.windows.upsert(summaries(with_measures(windows.where("changed")), self._thresholds), batch_id)
+            self._open_windows.update(entries, merged_figures(), after, batch_id, self._keep)
+
+    def _keep(self, windows: DataFrame, batch_id: int) -> None:
+        self.windows.upsert(summaries(with_measures(windows.where("changed")), self._thresholds), batch_id)
 
 
 def late_aware_windows(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,15 +1,18 @@
 """Holding windows back from batch to batch until event time has passed them."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buspulse.operators.health import WINDOW_KEY
-from buspulse.operators.rows import cached, named
+from buspulse.operators.rows import named, precomputed
 from buspulse.operators.windows import SlidingWindows
-from buspulse.streaming.job import CarriedState, Workspace
+from buspulse.streaming.job import CarriedState, Workspace, side_by_side
+
+# Takes the flagged windows and the number of the batch.
+WindowSink = Callable[[DataFrame, int], None]
 
 
 class OpenWindows:
@@ -25,19 +28,19 @@ class OpenWindows:
         self._windows = windows
         self._ended = workspace.checkpoint / "input_ended"
 
-    @contextmanager
-    def updated_with(
-        self, entries: DataFrame, merges: Sequence[Column], clock_ms: int, batch_id: int
-    ) -> Iterator[DataFrame]:
-        """The carried windows merged with a batch's ``entries``, when event time has reached ``clock_ms``."""
+    def update(
+        self, entries: DataFrame, merges: Sequence[Column], clock_ms: int, batch_id: int, *sinks: WindowSink
+    ) -> None:
+        """Merge a batch's ``entries`` into the carried windows at event time ``clock_ms``, for the ``sinks``."""
         if self._ended.exists():
             raise ValueError("records arrived after the end of the input was declared; start a new workspace")
         is_due, is_open = self._windows.is_due(F.lit(clock_ms)), self._windows.is_open(F.lit(clock_ms))
         flags = named(changed=~F.every("carried"), fires=is_due & F.bool_or("waits"), closes=~is_open, waits=~is_due)
         entries = entries.withColumn("waits", F.lit(True))
-        with cached(self.state.plus(entries, batch_id).groupBy(*WINDOW_KEY).agg(*merges, *flags)) as windows:
-            yield windows
-            self.state.save(windows.where("not closes").select(*entries.columns), batch_id)
+        with precomputed(self.state.plus(entries, batch_id).groupBy(*WINDOW_KEY).agg(*merges, *flags)) as windows:
+            still_open = windows.where("not closes").select(*entries.columns)
+            writes = [partial(sink, windows, batch_id) for sink in sinks]
+            side_by_side(windows.sparkSession, partial(self.state.save, still_open, batch_id), *writes)
 
     def close_all(self) -> DataFrame | None:
         """The windows that are left at the end of the input; None if there never was a batch."""

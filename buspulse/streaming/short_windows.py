@@ -18,7 +18,7 @@ from buspulse.operators.payloads import usable_telemetry
 from buspulse.operators.rows import cached, named, spread
 from buspulse.operators.windows import SHORT_WINDOWS, arrival_rank
 from buspulse.sources.outputs import AppendTable, RevisionTable
-from buspulse.streaming.job import LAST_BATCH, EventClock, StreamJob, Workspace
+from buspulse.streaming.job import LAST_BATCH, EventClock, StreamJob, Workspace, side_by_side
 from buspulse.streaming.open_windows import OpenWindows
 
 # The inclusive limits of the five feeds: km/h, bar, two counts of poor statuses, and degrees Celsius.
@@ -43,7 +43,7 @@ class _FeedJob(StreamJob):
 
     def finish(self) -> None:
         if (left := self._waiting.close_all()) is not None:
-            self.feeds.append(self._feed_rows(left), LAST_BATCH)
+            self._feed(left, LAST_BATCH)
 
     @abstractmethod
     def _feed_rows(self, windows: DataFrame) -> DataFrame:
@@ -57,10 +57,15 @@ class _FeedJob(StreamJob):
     def _publish(self, revised: DataFrame, batch_id: int) -> None:
         latest = [F.min_by(name, "carried").alias(name) for name in revised.columns if name not in WINDOW_KEY]
         with cached(revised):
-            self.windows.upsert(revised, batch_id)
             _, clock_ms = self._clock.advance(revised, batch_id)
-            with self._waiting.updated_with(revised, latest, clock_ms, batch_id) as windows:
-                self.feeds.append(self._feed_rows(windows.where("fires")), batch_id)
+            side_by_side(
+                revised.sparkSession,
+                lambda: self._waiting.update(revised, latest, clock_ms, batch_id, self._feed),
+                lambda: self.windows.upsert(revised, batch_id),
+            )
+
+    def _feed(self, windows: DataFrame, batch_id: int) -> None:
+        self.feeds.append(self._feed_rows(windows.where("fires")), batch_id)
 
 
 class ShortWindowJob(_FeedJob):

@@ -12,11 +12,11 @@ from buspulse.functions.topics import on_topics
 from buspulse.operators.documents import ALARM, KINDS, PROCESSING, TELEMETRY, classify, to_documents
 from buspulse.operators.health import WINDOW_KEY
 from buspulse.operators.payloads import ARRIVAL_ORDER, decode_summaries, is_complete, rejects, summary_fault
-from buspulse.operators.rows import cached, last_per_key
+from buspulse.operators.rows import cached, last_per_key, precomputed
 from buspulse.schemas import SUMMARY_PAYLOAD
 from buspulse.sources.collections import Collections
 from buspulse.sources.outputs import AppendTable, RevisionTable
-from buspulse.streaming.job import StreamJob, Workspace
+from buspulse.streaming.job import StreamJob, Workspace, side_by_side
 
 
 class StorageJob(StreamJob):
@@ -46,9 +46,12 @@ class StorageJob(StreamJob):
         )
 
     def _store(self, classified: DataFrame, batch_id: int) -> None:
-        with cached(classified):
-            self.collections.insert(to_documents(classified), batch_id)
-            self.quarantine.append(rejects(classified, F.col("fault")), batch_id)
+        with precomputed(classified):
+            side_by_side(
+                classified.sparkSession,
+                lambda: self.collections.insert(to_documents(classified), batch_id),
+                lambda: self.quarantine.append(rejects(classified, F.col("fault")), batch_id),
+            )
 
     def _documents(self, meta_field: str, *sections: str) -> DataFrame:
         metadata = F.struct(f"metadata.{meta_field}").alias("metadata")

@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         # Far from UTC and with summer time, so that any reliance on the session's zone shows.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()
