@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from buspulse.functions.lookup import constant
 from buspulse.llm.batches import map_texts
 from buspulse.llm.corpus import packed, read_documents, unpacked
 from buspulse.llm.crf import ChainModel, Sequences
@@ -23,6 +24,7 @@ _VERDICT = struct_of(lang_pred=TEXT, score=DOUBLE, segments=ArrayType(_SEGMENT))
 # The bytes of text times the languages that a task works on at once.
 _WORKING_SET = 16 * 2**20
 
+_LOTS_PER_EXAMPLE = 2
 _TRAINING_BATCHES = 60
 _SEQUENCES_PER_BATCH = 128
 _STRETCHES_PER_SEQUENCE = 3
@@ -49,8 +51,12 @@ class LanguageTagger:
         """
         lot = F.xxhash64("doc_id", "text")
         start = 1 + F.pmod(lot, F.greatest(F.length("text") - excerpt_chars, F.lit(0)) + 1).cast("int")
+        labelled = docs.where("lang is not null")
+        sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_examples).collect()
+        # Only the least lots of a language can be drawn, so about twice its quota reaches the shuffle.
+        share = _LOTS_PER_EXAMPLE * per_language / constant(dict(sizes), "map<string,bigint>")[F.col("lang")]
         sample = (
-            docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+            labelled.where((lot / 2.0**64 + 0.5 <= share) & F.col("text").rlike(r"\p{L}"))
             .select("lang", *named(lot=lot, excerpt=F.substring("text", start, excerpt_chars)))
             .withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("lot")))
             .where(F.col("turn") <= per_language)

@@ -43,6 +43,11 @@ def test_code_switched_text_is_cut_where_the_language_changes(spark, tagger):
     assert (tagger.model.transitions.argmax(axis=1) == [0, 1, 2]).all()
 
 
+def test_a_rare_language_is_learned_beside_one_that_holds_nearly_all_rows(spark):
+    rows = [(no, prose(no, 20), "aa") for no in range(2_000)] + [(-1, prose(0, 200, "bb"), "bb")]
+    assert LanguageTagger.fit(documents(spark, rows), per_language=10).languages == ["aa", "bb"]
+
+
 def test_odd_rows(spark, tagger):
     mostly_late = prose(904, 2_000, "aa") + " " + prose(905, 30_000, "bb")
     twice = (5, prose(906, 9, "cc").upper(), "aa")
