@@ -65,6 +65,15 @@ def spread(rows: DataFrame, label: str, cases: Mapping[str, Mapping[str, Column]
     return spread_out.where(F.col("where")).drop("where") if "where" in spread_out.columns else spread_out
 
 
+def bounded_sample(rows: DataFrame, lot: Column, size: int) -> DataFrame:
+    """At most ``size`` rows: those with the least 64-bit hash ``lot``.
+
+    Every task would offer its own least rows, which add up to more as the input grows. So they are thinned first.
+    """
+    share = 2 * size / max(rows.count(), 1)
+    return rows.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot).limit(size)
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key in ``order``, which has no ties. Copies collapse before the shuffle."""
     return _one_per_key(rows, keys, order, F.min_by)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from buspulse.functions.lookup import count_up_to
 from buspulse.functions.times import SECOND_MS, floor_to
 from buspulse.operators.ordered import SlicedOrder
+from buspulse.operators.rows import bounded_sample
 from buspulse.operators.scans import MaxBefore
 
 # A task of a batch aggregation handles this many successive windows of a key.
@@ -114,7 +115,7 @@ def with_clock(events: DataFrame, sampled_from: DataFrame | None = None) -> Data
     arrivals = arrivals.select(arrival.alias("arrival"))
     partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = min(_SLICES_PER_PARTITION * partitions, _MOST_SLICES)
-    sample = sorted(arrivals.orderBy(F.xxhash64("arrival")).limit(slices * _SAMPLES_PER_SLICE).collect())
+    sample = sorted(bounded_sample(arrivals, F.xxhash64("arrival"), slices * _SAMPLES_PER_SLICE).collect())
     cuts = [row.arrival.asDict() for row in sample[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]]
     sliced = events.withColumn("arrival_slice", count_up_to(cuts, arrival, arrivals.schema["arrival"].dataType))
     return _ARRIVALS.scan(sliced, clock_ms=MaxBefore("event_ms")).drop("arrival_slice")
