@@ -20,7 +20,7 @@ from buspulse.llm.batches import map_texts
 from buspulse.llm.corpus import packed, read_documents, unpacked
 from buspulse.llm.expressions import record
 from buspulse.llm.license_texts import LOOKALIKES, TEMPLATES
-from buspulse.operators.rows import named
+from buspulse.operators.rows import bounded_sample, named
 from buspulse.schemas import DOUBLE, INT, TEXT, struct_of
 
 UNKNOWN = "unknown"
@@ -137,9 +137,9 @@ def _grams(text: str) -> list[bytes | tuple[bytes, bytes]]:
 
 def _excerpts(docs: DataFrame, limit: int) -> list[str]:
     lot = F.xxhash64("doc_id", "text")
-    excerpt = F.substring("text", 1 + F.pmod(lot, F.length("text")).cast("int"), _EXCERPT_CHARS)
-    sample = docs.where(F.col("text") != "").select(*named(lot=lot, excerpt=excerpt)).orderBy("lot").limit(limit)
-    return [row.excerpt for row in sample.collect()]
+    excerpt = F.substring("text", 1 + F.pmod(lot, F.greatest(F.length("text"), F.lit(1))).cast("int"), _EXCERPT_CHARS)
+    sample = bounded_sample(docs.select(*named(lot=lot, excerpt=excerpt)), F.col("lot"), limit)
+    return [row.excerpt for row in sample.collect() if row.excerpt]
 
 
 def _examples(templates: Mapping[str, Sequence[str]], excerpts: list[str]) -> Iterator[tuple[int, str]]:
