@@ -14,7 +14,7 @@ from buspulse.llm.annuli import NO_SCORE, Annuli, as_matrix, distances, search_s
 from buspulse.llm.corpus import read_embeddings
 from buspulse.llm.expressions import total
 from buspulse.llm.ranges import with_position
-from buspulse.operators.rows import named
+from buspulse.operators.rows import bounded_sample, named
 from buspulse.sources.folders import materialize
 
 _SAMPLES_PER_PIVOT = 64
@@ -54,7 +54,7 @@ class PivotIndex:
         """
         vectors = materialize(vectors.select("vec_id", "vector", F.monotonically_increasing_id().alias("row_id")))
         width = vectors.agg(F.max(F.size("vector"))).first()[0] or 1
-        sample = vectors.orderBy(F.xxhash64("row_id")).limit(max_sample).toArrow()["vector"].combine_chunks()
+        sample = bounded_sample(vectors, F.xxhash64("row_id"), max_sample).toArrow()["vector"].combine_chunks()
         pivots = _k_means(as_matrix(sample, width))
 
         keyed = materialize(vectors.select("*", F.inline(F.array(_pivot_key(pivots))), F.lit(1).alias("one")))
