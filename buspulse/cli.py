@@ -1,4 +1,4 @@
-"""The command line: run a streaming job, compute a report, or count words."""
+"""The command line: run a streaming job, compute a report, compact stored collections, or count words."""
 
 import argparse
 import inspect
@@ -11,6 +11,7 @@ from buspulse.catalog import REPORTS, STREAM_JOBS
 from buspulse.plans.words import count_words_in_files
 from buspulse.schemas import TABLES
 from buspulse.session import cluster_session, local_session
+from buspulse.sources.collections import Collections
 from buspulse.sources.folders import Location, check_locations
 from buspulse.sources.outputs import save
 from buspulse.sources.tables import from_latest, random_draws, stream_files
@@ -68,6 +69,12 @@ def _prepare_report(spark: SparkSession, args: argparse.Namespace, options: dict
     return lambda: save(args.target(spark, args.tables, **options), output / "result")
 
 
+def _prepare_compaction(spark: SparkSession, args: argparse.Namespace, options: dict) -> Callable[[], None]:
+    folder = Location(spark, args.collections)
+    check_locations(folder)
+    return lambda: print(f"compacted {len(Collections(folder).compact())} dates")
+
+
 def _prepare_word_count(spark: SparkSession, args: argparse.Namespace, options: dict) -> Callable[[], None]:
     check_locations(Location(spark, args.input), Location(spark, args.output))
     return lambda: count_words_in_files(spark, args.input, args.output, **options)
@@ -90,6 +97,10 @@ def _parser() -> argparse.ArgumentParser:
         report_parser.add_argument("--tables", required=True, help="folder of the input tables")
         report_parser.add_argument("--output", help="folder for the result; without it the first rows are printed")
 
+    compaction = commands.add_parser("compact", help="merge the small files of stored collections")
+    compaction.set_defaults(prepare=_prepare_compaction)
+    compaction.add_argument("--collections", required=True, help="the folder 'collections' in a storage job's output")
+
     words = commands.add_parser("word-count", help="count the words of text files")
     words.set_defaults(prepare=_prepare_word_count)
     words.add_argument("--input", required=True, help="text file or folder of text files")

@@ -4,15 +4,18 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from buspulse.functions.text import folder_name
+from buspulse.operators.rows import named
+from buspulse.schemas import LONG, TEXT, struct_of
+from buspulse.sources.compaction import FILE_BYTES, CompactableTable
 from buspulse.sources.folders import Location
-from buspulse.sources.outputs import AppendTable
+from buspulse.sources.tables import from_rows
 
 
 class Collections:
     """Documents by ``collection`` and ``doc_date``. A collection is created by its first document."""
 
     def __init__(self, folder: Location) -> None:
-        self._table = AppendTable(folder, partition_by=["folder", "doc_date"])
+        self._table = CompactableTable(folder, partition_by=["folder", "doc_date"])
 
     def create(self, documents: DataFrame) -> None:
         """Declare the columns of ``documents``, so that a store without any can be read too."""
@@ -33,6 +36,26 @@ class Collections:
         """The earliest document of a collection that meets ``condition``, if any does."""
         return self.read(collection).where(condition).orderBy("timestamp", "record_id").first()
 
+    def compact(self, file_bytes: int = FILE_BYTES) -> list[str]:
+        """Merge the small files of each collection and date, sorted by time, and return the folders rewritten.
+
+        No document changes, dates that are compact already stay untouched, and the storage job resumes as before.
+        """
+        return self._table.compact(["timestamp", "record_id"], file_bytes)
+
+    def inventory(self) -> DataFrame:
+        """Per collection and date: its documents, their distinct metadata and span of time, and its files and bytes."""
+        contents = named(
+            documents=F.count("*"),
+            meta_values=F.count_distinct(F.coalesce("metadata.type", "metadata.license_plate")),
+            first_time=F.min("timestamp"),
+            last_time=F.max("timestamp"),
+        )
+        sizes = [(partition, len(sizes), sum(sizes)) for partition, sizes in self._table.file_sizes().items()]
+        files = from_rows(self._table.folder.spark, sizes, struct_of(partition=TEXT, files=LONG, bytes=LONG))
+        dates = self._table.read().groupBy("folder", "collection", "doc_date").agg(*contents)
+        return dates.join(files, self._table.partition() == files["partition"]).drop("folder", "partition")
+
 
 def _with_folder(documents: DataFrame) -> DataFrame:
     return documents.withColumn("folder", folder_name(F.col("collection")))

@@ -47,10 +47,11 @@ class Location:
 
     def matches(self, pattern: str) -> list[str]:
         """The paths below this folder that match a glob pattern, relative to it."""
-        file_system, path = (self / pattern)._resolve()
-        depth = pattern.count("/") + 1
-        found = [status.getPath().toString() for status in file_system.globStatus(path) or ()]
-        return ["/".join(name.split("/")[-depth:]) for name in found]
+        return list(self._statuses(pattern))
+
+    def file_sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes of each file that ``matches`` a pattern."""
+        return {name: status.getLen() for name, status in self._statuses(pattern).items()}
 
     def read_text(self) -> str:
         file_system, path = self._resolve()
@@ -93,6 +94,12 @@ class Location:
         finally:
             folder.remove()
 
+    def _statuses(self, pattern: str) -> dict:
+        file_system, path = (self / pattern)._resolve()
+        depth = pattern.count("/") + 1
+        found = file_system.globStatus(path) or ()
+        return {"/".join(status.getPath().toString().split("/")[-depth:]): status for status in found}
+
     def _resolve(self) -> tuple:
         """Hadoop's file system and path objects."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

@@ -61,7 +61,7 @@ class _BatchedTable:
             rows.write.save(written.path, self.file_format, partitionBy=self.partition_by, **_WRITE_OPTIONS)
             for partition in written.matches(_pattern(self.partition_by)) if self.partition_by else [""]:
                 target = self._batch_folder(partition, batch_id)
-                if not target.exists():
+                if not self._holds(partition, batch_id):
                     (written / partition).move_to(target)
                     published[partition] = OwnFolder(target.spark, target.path)
         if log.isEnabledFor(logging.DEBUG):
@@ -69,6 +69,9 @@ class _BatchedTable:
             log.debug("%s\n%s", self.folder, batch.limit(_ECHO_ROWS).toPandas().to_string(index=False))
         return published
 
+    def _holds(self, partition: str, batch_id: int) -> bool:
+        return self._batch_folder(partition, batch_id).exists()
+
     def _batch_folder(self, partition: str, batch_id: int) -> Location:
         return self.folder / partition / f"{BATCH}={batch_id}"
 
