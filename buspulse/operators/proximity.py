@@ -56,12 +56,15 @@ def join_close(centres: DataFrame, points: DataFrame, reach: Reach, points_per_k
     This is an equi-join on a grid in space and time whose cells are twice the reach. The many points
     stay in their own cell, and each centre is copied to the sixteen cells that it can reach. Cells are
     salted so that even the most crowded, as a sample shows it, has about ``points_per_key`` points per salt.
+    A reach of no time joins equal instants, and needs eight copies only.
     """
-    for name, coordinate in _coordinates(F.col("site")).items():
-        points = points.withColumn(f"_{name}", F.floor(coordinate / (2 * reach.along(name))))
-    for name, coordinate in _coordinates(F.col("centre")).items():
-        first = F.floor((coordinate - reach.along(name)) / (2 * reach.along(name)))
-        centres = centres.withColumn(f"_{name}", F.explode(F.array(first, first + 1)))
+    sites, middles = _coordinates(F.col("site")), _coordinates(F.col("centre"))
+    for name in _DIMENSIONS:
+        own, reached = sites[name], middles[name]
+        if width := 2 * reach.along(name):
+            first = F.floor((reached - reach.along(name)) / width)
+            own, reached = F.floor(own / width), F.explode(F.array(first, first + 1))
+        points, centres = points.withColumn(f"_{name}", own), centres.withColumn(f"_{name}", reached)
     cell = [f"_{name}" for name in _DIMENSIONS]
     crowd = points.sample(_CROWD_SAMPLE, seed=0).groupBy(*cell).count().agg(F.max("count")).first()[0] or 1
     salts = math.ceil(crowd / _CROWD_SAMPLE / points_per_key)
