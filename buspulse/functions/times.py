@@ -74,9 +74,11 @@ def local_hour(instant: Column) -> Column:
 
 
 def local_time_text(instant: Column) -> Column:
-    """Local time in whole seconds with its offset, like ``2025-10-26 02:59:55+02:00``."""
+    """Local time with its offset, like ``2025-10-26 02:59:55+02:00``. A fraction of a second has six decimals."""
     local_seconds = F.unix_seconds(F.from_utc_timestamp(instant, LOCAL_TIME_ZONE))
     wall_clock = F.timestamp_add("SECOND", local_seconds, F.expr("timestamp_ntz '1970-01-01 00:00:00'"))
     offset_minutes = ((local_seconds - F.unix_seconds(instant)) / 60).cast("int")
     offset = F.format_string("%+03d:%02d", (offset_minutes / 60).cast("int"), F.abs(offset_minutes) % 60)
-    return F.concat(wall_clock.cast("string"), offset)
+    micros = F.pmod(F.unix_micros(instant), F.lit(SECOND_US))
+    fraction = F.when(micros > 0, F.format_string(".%06d", micros)).otherwise("")
+    return F.concat(wall_clock.cast("string"), fraction, offset)

@@ -5,7 +5,8 @@ from buspulse.operators.payloads_sql import DASHBOARD_SUMMARIES, FRAMED_SUMMARIE
 
 def _local_text(millis: str) -> str:
     local = f"timezone('Europe/Rome', timezone('UTC', epoch_ms({millis})))"
-    return f"strftime({local}, '%Y-%m-%d %H:%M:%S') || '+0' || date_diff('hour', epoch_ms({millis}), {local}) || ':00'"
+    wall_clock = f"replace(strftime({local}, '%Y-%m-%d %H:%M:%S.%f'), '.000000', '')"
+    return f"{wall_clock} || '+0' || date_diff('hour', epoch_ms({millis}), {local}) || ':00'"
 
 
 def _alarm_text(flag: str) -> str:
@@ -32,6 +33,20 @@ SELECT record_id, partition_no, frame_no,
 FROM {FRAMED_SUMMARIES} WHERE shown
 """
 
+FLEET_WIDE_DASHBOARD_SQL = f"""
+WITH winners AS (
+    FROM {DASHBOARD_SUMMARIES} WHERE complete
+    QUALIFY window_end < max(window_end) OVER () AND row_number() OVER (
+        PARTITION BY window_start, window_end, license_plate ORDER BY broker_time DESC, record_id DESC) = 1)
+SELECT record_id, window_start, window_end,
+    {", ".join(f"coalesce({cell}, '') AS {name}" for name, cell in _CELLS.items())},
+    count(*) OVER frame AS frame_buses,
+    count(*) FILTER (alarm_tyre_press OR alarm_engine_stat OR alarm_brake_stat OR alarm_battery_temp) OVER frame
+        AS frame_alarmed,
+    rank() OVER (ORDER BY window_end DESC, window_start DESC) = 1 AS is_current
+FROM winners WINDOW frame AS (PARTITION BY window_start, window_end)
+"""
+
 _PER_ALARM = """unnest(['tyre', 'engine', 'brake', 'battery']) AS alarm,
     unnest([alarm_tyre_press, alarm_engine_stat, alarm_brake_stat, coalesce(alarm_battery_temp, false)]) AS raised"""
 

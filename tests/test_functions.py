@@ -91,6 +91,7 @@ def test_instants_are_the_nearest_microsecond(spark):
 def test_calendar_fields_around_the_changes_of_the_clocks(spark):
     days = [(2025, 3, 9), (2025, 3, 30), (2025, 10, 26), (1969, 12, 31)]
     instants = [datetime(*day, hour, 59, 55, tzinfo=UTC) for day in days for hour in (0, 1, 2, 22, 23)]
+    instants += [instant.replace(microsecond=50_000) for instant in instants]
     local = [instant.astimezone(ZoneInfo("Europe/Rome")) for instant in instants]
     assert apply(spark, local_time_text, instants, "timestamp") == [str(time) for time in local]
     assert apply(spark, local_date, instants, "timestamp") == [time.date() for time in local]
