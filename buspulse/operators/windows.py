@@ -59,6 +59,18 @@ class SlidingWindows:
         """The starts of all windows that hold ``time_ms``."""
         return F.sequence(self._first_start(time_ms), floor_to(time_ms, self.slide_ms), F.lit(self.slide_ms))
 
+    def watermark(self, clock_ms: Column) -> Column:
+        """The last millisecond that is thought complete."""
+        return clock_ms - self.disorder_ms - 1
+
+    def accepted(self, clocked: DataFrame) -> DataFrame:
+        """One row per record and window that was still open at the record's ``clock_ms``, which starts at 0."""
+        return (
+            clocked.withColumn("clock_ms", F.zeroifnull("clock_ms"))
+            .withColumn("window_start", F.explode(self.starts(F.col("event_ms"))))
+            .where(self.is_open(F.col("clock_ms")))
+        )
+
     def aggregate_stream(self, stream: DataFrame, key: str, time_ms: str, aggregates: Sequence[Column]) -> DataFrame:
         """``aggregates`` per key and ``window_start``, with state that ends with each window's grace."""
         window = F.window("event_time", f"{self.size_ms} milliseconds", f"{self.slide_ms} milliseconds")
@@ -121,9 +133,14 @@ def with_clock(events: DataFrame, sampled_from: DataFrame | None = None) -> Data
     return _ARRIVALS.scan(sliced, clock_ms=MaxBefore("event_ms")).drop("arrival_slice")
 
 
+def with_clock_since(events: DataFrame, clock_ms: int) -> DataFrame:
+    """Like ``with_clock``, for a batch whose predecessors left the clock at ``clock_ms``; that is 0 if none did."""
+    return with_clock(events).withColumn("clock_ms", F.greatest("clock_ms", F.lit(clock_ms or None)))
+
+
 def watermark_columns() -> dict[str, Column]:
     """From ``clock_ms``: the last millisecond that was thought complete, and how late a record was against it."""
-    watermark = F.col("clock_ms") - HEALTH_WINDOWS.disorder_ms - 1
+    watermark = HEALTH_WINDOWS.watermark(F.col("clock_ms"))
     return {
         "watermark_ms": watermark,
         "behind_ms": F.greatest(F.col("clock_ms") - F.col("event_ms"), F.lit(0)),

@@ -4,16 +4,17 @@ Spark's watermark moves between batches only, so what it drops depends on the ba
 give each record the clock that it met on arrival, and so yield the same rows under any batching.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from buspulse.fleet import PROCESSING_TOPICS
 from buspulse.operators.health import FIGURES, WINDOW_KEY, merged_figures, record_figures, summaries, with_measures
 from buspulse.operators.payloads import ARRIVAL_ORDER, usable_telemetry
-from buspulse.operators.rows import cached, last_per_key, named
-from buspulse.operators.windows import HEALTH_WINDOWS, watermark_columns, with_clock
+from buspulse.operators.rows import cached, named
+from buspulse.operators.windows import HEALTH_WINDOWS, watermark_columns, with_clock_since
 from buspulse.sources.outputs import AppendTable, RevisionTable
+from buspulse.streaming.firings import FiringJob
 from buspulse.streaming.health import WindowAlarmJob
 from buspulse.streaming.job import CarriedState, EventClock, StreamJob, Workspace
 from buspulse.streaming.open_windows import OpenWindows
@@ -78,70 +79,33 @@ def due_window_alarms(spark: SparkSession, tables: str) -> DataFrame:
     return DueWindowAlarmJob.result_for(spark, tables)
 
 
-class WindowFiringJob(StreamJob):
+class WindowFiringJob(FiringJob):
     """Log every emission of a window: once when it is due, and again for each late record that it accepts."""
 
-    subscription = (PROCESSING_TOPICS,)
-    _TOTALS = ("records", "tyre_sum", "tyre_count", "count_engine_stat", "count_brake_stat")
+    windows = HEALTH_WINDOWS
+    merges = dict.fromkeys(("records", "tyre_sum", "tyre_count", "count_engine_stat", "count_brake_stat"), F.sum)
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
         self.firings = AppendTable(workspace.output / "firings")
-        self._clock = EventClock(workspace)
-        self._open_windows = CarriedState(workspace, "open_windows")
-
-    def start(self, stream: DataFrame) -> list[StreamingQuery]:
-        figures = record_figures(stream).select("license_plate", "event_ms", *ARRIVAL_ORDER, *self._TOTALS)
-        return [self.workspace.start("firings", figures, self._fire)]
 
     def result(self) -> DataFrame:
         return self.firings.read()
 
-    def _fire(self, figures: DataFrame, batch_id: int) -> None:
-        with cached(figures):
-            before, after = self._clock.advance(figures, batch_id)
-            steps = self._open_windows.plus(self._steps(_accepted_entries(figures, before)), batch_id)
-            with cached(self._accumulated(steps, after)) as states:
-                firings = states.where("fires").selectExpr(
-                    *WINDOW_KEY,
-                    "firing_no",
-                    "late_record_id",
-                    "records",
-                    "try_divide(tyre_sum, tyre_count) as avg_tyre_press",
-                    "count_engine_stat",
-                    "count_brake_stat",
-                )
-                self.firings.append(firings, batch_id)
-                latest = last_per_key(states.where(HEALTH_WINDOWS.is_open(F.lit(after))), WINDOW_KEY, ["records"])
-                first_step = {name: F.lit(None).cast("bigint") for name in ("late_arrival_us", "late_record_id")}
-                self._open_windows.save(latest.withColumns(first_step), batch_id)
-
-    def _steps(self, entries: DataFrame) -> DataFrame:
-        """Name the step by which a record enters a window: its own if it is late, else the shared first."""
-        is_late = HEALTH_WINDOWS.is_due(F.col("clock_ms"))
-        step = named(
-            late_arrival_us=F.when(is_late, F.unix_micros("broker_time")),
-            late_record_id=F.when(is_late, F.col("record_id")),
-            firing_no=F.lit(0).cast("bigint"),
-        )
-        return entries.select(*WINDOW_KEY, *step, *self._TOTALS)
-
-    def _accumulated(self, steps: DataFrame, clock_ms: int) -> DataFrame:
-        """Each window's totals after each step, whether the step ``fires``, and the firings so far."""
-        so_far = (
-            Window.partitionBy(*WINDOW_KEY)
-            .orderBy("late_arrival_us", "late_record_id")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        falls_due = (F.col("firing_no") == 0) & HEALTH_WINDOWS.is_due(F.lit(clock_ms))
-        running = {name: F.sum(name).over(so_far) for name in self._TOTALS}
-        running["firing_no"] = F.sum(F.col("firing_no") + F.col("fires").cast("int")).over(so_far)
-        return (
-            steps.groupBy(*WINDOW_KEY, "late_arrival_us", "late_record_id")
-            .agg(*[F.sum(name).alias(name) for name in running])
-            .withColumn("fires", F.col("late_record_id").isNotNull() | falls_due)
-            .withColumns(running)
+    def _figures(self, stream: DataFrame) -> DataFrame:
+        return record_figures(stream)
+
+    def _emit(self, firings: DataFrame, batch_id: int) -> None:
+        results = firings.selectExpr(
+            *WINDOW_KEY,
+            "firing_no",
+            "late_record_id",
+            "records",
+            "try_divide(tyre_sum, tyre_count) as avg_tyre_press",
+            "count_engine_stat",
+            "count_brake_stat",
         )
+        self.firings.append(results, batch_id)
 
 
 def window_firings(spark: SparkSession, tables: str) -> DataFrame:
@@ -169,7 +133,7 @@ class WatermarkInspectorJob(StreamJob):
     def _inspect(self, events: DataFrame, batch_id: int) -> None:
         with cached(events):
             before, _ = self._clock.advance(events, batch_id)
-            clocked = with_clock(events).withColumn("clock_ms", F.greatest("clock_ms", F.lit(before or None)))
+            clocked = with_clock_since(events, before)
             trace = named(**watermark_columns(), processed_at=F.current_timestamp())
             self.trace.append(clocked.select("record_id", "license_plate", "event_ms", *trace), batch_id)
 
@@ -181,9 +145,4 @@ def live_watermark_trace(spark: SparkSession, tables: str) -> DataFrame:
 
 def _accepted_entries(figures: DataFrame, clock_ms: int) -> DataFrame:
     """One row per record and window that was still open when it arrived; ``clock_ms`` precedes the batch."""
-    return (
-        with_clock(figures)
-        .withColumn("clock_ms", F.greatest("clock_ms", F.lit(clock_ms)))
-        .withColumn("window_start", F.explode(HEALTH_WINDOWS.starts(F.col("event_ms"))))
-        .where(HEALTH_WINDOWS.is_open(F.col("clock_ms")))
-    )
+    return HEALTH_WINDOWS.accepted(with_clock_since(figures, clock_ms))

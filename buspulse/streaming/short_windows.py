@@ -14,10 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 from buspulse.fleet import POOR_STATUSES, PROCESSING_TOPICS
 from buspulse.functions.metrics import is_failing, metric, powertrain
 from buspulse.operators.health import HEALTH_METRICS, WINDOW_KEY, reaches
-from buspulse.operators.payloads import usable_telemetry
+from buspulse.operators.payloads import ARRIVAL_ORDER, usable_telemetry
 from buspulse.operators.rows import cached, named, spread
 from buspulse.operators.windows import SHORT_WINDOWS, arrival_rank
 from buspulse.sources.outputs import AppendTable, RevisionTable
+from buspulse.streaming.firings import FiringJob
 from buspulse.streaming.job import LAST_BATCH, EventClock, StreamJob, Workspace, side_by_side
 from buspulse.streaming.open_windows import OpenWindows
 
@@ -75,16 +76,6 @@ class ShortWindowJob(_FeedJob):
         super().__init__(workspace, AppendTable(workspace.output / "feeds", partition_by=["feed"]))
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
-        values = named(
-            speed=metric("speed"),
-            tyre=metric("tyre_pressure"),
-            engine=is_failing("engine", POOR_STATUSES),
-            brake=is_failing("brake", POOR_STATUSES),
-            hybrid=metric("hybrid.battery_temperature"),
-            electric=metric("electric.battery_temperature"),
-            has_battery=powertrain() != "termic",
-            rank=arrival_rank(),
-        )
         # A record with both battery sections contributes both temperatures.
         battery = "try_divide(zeroifnull(sum(hybrid)) + zeroifnull(sum(electric)), count(hybrid) + count(electric))"
         measures = named(
@@ -94,15 +85,10 @@ class ShortWindowJob(_FeedJob):
             brake=F.count_if("brake"),
             battery=F.when(F.max_by("has_battery", "rank"), F.expr(battery)),
         )
-        readings = usable_telemetry(stream, "speed", *HEALTH_METRICS).select("license_plate", "event_ms", *values)
-        return self._start_windows(readings, measures)
+        return self._start_windows(_feed_values(stream), measures)
 
     def _feed_rows(self, windows: DataFrame) -> DataFrame:
-        tests = {
-            feed: {"measure": F.col(feed).cast("double"), "where": reaches(F.col(feed), limit, when_low=feed == "tyre")}
-            for feed, limit in FEED_LIMITS.items()
-        }
-        return spread(windows.withColumn("window_end", SHORT_WINDOWS.end()), "feed", tests, [*WINDOW_KEY, "window_end"])
+        return _passed_tests(windows)
 
 
 def short_window_filters(spark: SparkSession, tables: str) -> DataFrame:
@@ -110,6 +96,62 @@ def short_window_filters(spark: SparkSession, tables: str) -> DataFrame:
     return ShortWindowJob.result_for(spark, tables)
 
 
+class DueShortWindowJob(FiringJob):
+    """Feed every firing of a ten-second window, with lateness judged per record, and log the watermark.
+
+    ``firing_no`` also counts the firings that reached no feed. The last windows of a backlog wait for further
+    records. ``watermarks`` has the watermark that each record met, null for the first, and when it was processed.
+    """
+
+    windows = SHORT_WINDOWS
+    _MEANS = ("speed", "tyre", "battery")
+    merges = {
+        **dict.fromkeys(("records", "engine", "brake"), F.sum),
+        **{f"{name}_{part}": F.sum for name in _MEANS for part in ("sum", "count")},
+        **dict.fromkeys(("arrival", "battery_arrival"), F.max),
+    }
+
+    def __init__(self, workspace: Workspace) -> None:
+        super().__init__(workspace)
+        self.feeds = AppendTable(workspace.output / "feeds", partition_by=["feed"])
+        self.watermarks = AppendTable(workspace.output / "watermarks")
+
+    def result(self) -> DataFrame:
+        return self.feeds.read().select(*WINDOW_KEY, "window_end", "firing_no", "feed", "late_record_id", "measure")
+
+    def _figures(self, stream: DataFrame) -> DataFrame:
+        return _feed_values(stream).selectExpr(
+            "license_plate",
+            "event_ms",
+            *ARRIVAL_ORDER,
+            "1L as records",
+            "bigint(engine) as engine",
+            "bigint(brake) as brake",
+            "speed as speed_sum",
+            "bigint(speed is not null) as speed_count",
+            "tyre as tyre_sum",
+            "bigint(tyre is not null) as tyre_count",
+            "zeroifnull(hybrid) + zeroifnull(electric) as battery_sum",
+            "bigint(hybrid is not null) + bigint(electric is not null) as battery_count",
+            "rank as arrival",
+            "if(has_battery, rank, null) as battery_arrival",
+        )
+
+    def _emit(self, firings: DataFrame, batch_id: int) -> None:
+        means = {name: F.try_divide(f"{name}_sum", f"{name}_count") for name in self._MEANS}
+        means["battery"] = F.when(F.col("battery_arrival") == F.col("arrival"), means["battery"])
+        self.feeds.append(_passed_tests(firings.withColumns(means), "firing_no", "late_record_id"), batch_id)
+
+    def _observe(self, clocked: DataFrame, batch_id: int) -> None:
+        times = named(processed_at=F.current_timestamp(), watermark_ms=self.windows.watermark(F.col("clock_ms")))
+        self.watermarks.append(clocked.select("record_id", "license_plate", *times), batch_id)
+
+
+def due_short_window_feeds(spark: SparkSession, tables: str) -> DataFrame:
+    """All that the five feeds get from due windows and late records over the broker log."""
+    return DueShortWindowJob.result_for(spark, tables)
+
+
 class SpeedWindowJob(_FeedJob):
     """Report the ten-second windows in which a bus averages at least ``min_speed`` km/h."""
 
@@ -129,3 +171,29 @@ class SpeedWindowJob(_FeedJob):
 def speed_window_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Every bus and ten-second window with a mean speed of at least 15 km/h."""
     return SpeedWindowJob.result_for(spark, tables)
+
+
+def _feed_values(stream: DataFrame) -> DataFrame:
+    """What each usable record contributes to the five feeds."""
+    values = named(
+        speed=metric("speed"),
+        tyre=metric("tyre_pressure"),
+        engine=is_failing("engine", POOR_STATUSES),
+        brake=is_failing("brake", POOR_STATUSES),
+        hybrid=metric("hybrid.battery_temperature"),
+        electric=metric("electric.battery_temperature"),
+        has_battery=powertrain() != "termic",
+        rank=arrival_rank(),
+    )
+    readings = usable_telemetry(stream, "speed", *HEALTH_METRICS)
+    return readings.select("license_plate", "event_ms", *ARRIVAL_ORDER, *values)
+
+
+def _passed_tests(windows: DataFrame, *keep: str) -> DataFrame:
+    """One row per window and ``feed`` whose limit the ``measure`` of that name reaches."""
+    tests = {
+        feed: {"measure": F.col(feed).cast("double"), "where": reaches(F.col(feed), limit, when_low=feed == "tyre")}
+        for feed, limit in FEED_LIMITS.items()
+    }
+    bounded = windows.withColumn("window_end", SHORT_WINDOWS.end())
+    return spread(bounded, "feed", tests, [*WINDOW_KEY, "window_end", *keep])

@@ -11,6 +11,7 @@ from buspulse.streaming import (
     counters_sql,
     dashboard,
     dashboard_sql,
+    fleet_board,
     health,
     health_sql,
     ingest,
@@ -33,10 +34,12 @@ ANY_DELAY = {
     counters.SlidingCountJob: counters_sql.SLIDING_EVENT_COUNT_SQL,
     dashboard.AlarmFeedJob: dashboard_sql.ALARM_FEEDS_SQL,
     dashboard.AlarmTransitionJob: dashboard_sql.ALARM_TRANSITIONS_SQL,
+    fleet_board.FleetBoardJob: dashboard_sql.FLEET_WIDE_DASHBOARD_SQL,
     lateness.DueWindowAlarmJob: lateness_sql.DUE_WINDOW_ALARMS_SQL,
     lateness.LateAwareWindowJob: lateness_sql.LATE_AWARE_WINDOWS_SQL,
     lateness.WatermarkInspectorJob: delays_sql.WATERMARK_TRACE_SQL,
     lateness.WindowFiringJob: lateness_sql.WINDOW_FIRINGS_SQL,
+    short_windows.DueShortWindowJob: short_windows_sql.DUE_SHORT_WINDOW_FEEDS_SQL,
     storage.StorageJob: storage_sql.STORED_DOCUMENTS_SQL,
     storage.WindowUpsertJob: storage_sql.CURRENT_WINDOWS_SQL,
     tracking.LatestStateJob: tracking_sql.VEHICLE_LATEST_STATE_SQL,
