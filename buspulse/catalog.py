@@ -4,6 +4,7 @@ from buspulse.plans import (
     alarms,
     archive,
     broker_log,
+    bunching,
     condition,
     contacts,
     delays,
@@ -14,6 +15,7 @@ from buspulse.plans import (
     models,
     occupancy,
     quality,
+    reliability,
     routes,
     tracks,
     trips,
@@ -21,11 +23,12 @@ from buspulse.plans import (
 from buspulse.streaming.consumers import OffsetJob, RecordLogJob
 from buspulse.streaming.counters import RunningSumJob, SlidingCountJob, WordTotalsJob
 from buspulse.streaming.dashboard import AlarmFeedJob, AlarmTransitionJob, DashboardJob
+from buspulse.streaming.fleet_board import FleetBoardJob
 from buspulse.streaming.health import ClosedWindowJob, WindowAlarmJob
 from buspulse.streaming.ingest import ChattyPlatesJob, EventDedupJob, IngestJob, RedeliveryMonitor
 from buspulse.streaming.lateness import DueWindowAlarmJob, LateAwareWindowJob, WatermarkInspectorJob, WindowFiringJob
 from buspulse.streaming.monitor import MonitoredWindowAlarmJob
-from buspulse.streaming.short_windows import ShortWindowJob, SpeedWindowJob
+from buspulse.streaming.short_windows import DueShortWindowJob, ShortWindowJob, SpeedWindowJob
 from buspulse.streaming.storage import (
     AlarmStorageJob,
     StorageJob,
@@ -51,6 +54,7 @@ STREAM_JOBS = {
     "window-firings": WindowFiringJob,
     "watermark-inspector": WatermarkInspectorJob,
     "short-windows": ShortWindowJob,
+    "due-short-windows": DueShortWindowJob,
     "speed-windows": SpeedWindowJob,
     "storage": StorageJob,
     "telemetry-storage": TelemetryStorageJob,
@@ -58,6 +62,7 @@ STREAM_JOBS = {
     "window-storage": WindowStorageJob,
     "window-upsert": WindowUpsertJob,
     "dashboard": DashboardJob,
+    "fleet-dashboard": FleetBoardJob,
     "alarm-feeds": AlarmFeedJob,
     "alarm-transitions": AlarmTransitionJob,
     "latest-state": LatestStateJob,
@@ -85,6 +90,7 @@ _REPORTS = (
     broker_log.payload_quarantine,
     broker_log.telemetry_parse,
     broker_log.topic_copy_check,
+    bunching.bus_bunching,
     condition.fleet_health_rollup,
     condition.metric_quantiles,
     condition.status_failure_outlook,
@@ -122,8 +128,10 @@ _REPORTS = (
     quality.sensor_completeness,
     quality.status_step_check,
     quality.stuck_sensors,
+    reliability.engine_light_survival,
+    reliability.fault_code_report,
     routes.bus_line_stops,
-        routes.route_agreement,
+    routes.route_agreement,
     routes.route_discovery,
     tracks.direction_reversals,
     tracks.service_area_exits,
