@@ -56,7 +56,7 @@ class LanguageTagger:
         # Only the least lots of a language can be drawn, so about twice its quota reaches the shuffle.
         share = _LOTS_PER_EXAMPLE * per_language / constant(dict(sizes), "map<string,bigint>")[F.col("lang")]
         sample = (
-            labelled.where((lot / 2.0**64 + 0.5 <= share) & F.col("text").rlike(r"\p{L}"))
+            labelled.where((lot / 2.0**64 + 0.5 <= share) & _has_letter())
             .select("lang", *named(lot=lot, excerpt=F.substring("text", start, excerpt_chars)))
             .withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("lot")))
             .where(F.col("turn") <= per_language)
@@ -104,7 +104,12 @@ def is_held_out() -> Column:
 
 
 def keep_identified(docs: DataFrame, tagger: LanguageTagger, min_score: float = 0.65) -> DataFrame:
-    """The rows, unchanged, of which at least ``min_score`` of the words are in one language."""
+    """The rows, unchanged, of which at least ``min_score`` of the words are in one language.
+
+    A tagger that learned nothing has no grounds to reject a text, so then all rows with a letter stay.
+    """
+    if tagger.model is None:
+        return docs.where(_has_letter())
     tagged = tagger.tag(packed(docs, text=F.col("text")))
     return unpacked(tagged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)))
 
@@ -129,6 +134,10 @@ def split_words(texts: list[str]) -> tuple[Sequences, np.ndarray]:
     return Sequences(words.to_pylist(), word_no[is_word], lengths[lengths > 0]), np.flatnonzero(lengths)
 
 
+def _has_letter() -> Column:
+    return F.col("text").rlike(r"\p{L}")
+
+
 def _train(examples: list[list[np.ndarray]], words: list[str]) -> ChainModel:
     """``examples`` holds, for each language, its excerpts as numbers of ``words``."""
     common_in = defaultdict(list)

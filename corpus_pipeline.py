@@ -24,7 +24,8 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are mostly in one learned language. Null, empty and letterless texts go.
 
-    A null ``lang`` only keeps a row from being learned from. Like every stage, it drops extra columns.
+    A null ``lang`` only keeps a row from being learned from; if nothing is learned, all texts with a letter stay.
+    Like every stage, it takes long texts whole, drops extra columns, and gives no rows for none.
     """
     docs = docs.select(DOCUMENT_COLUMNS)
     return keep_identified(docs, LanguageTagger.fit(docs.where(~is_held_out())))

@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from buspulse.llm.bpe import Tokenizer
 from buspulse.sources.folders import materialize
@@ -30,6 +32,29 @@ def test_each_stage_takes_effect_on_odd_rows(spark):
     assert decoded and all("@" in text and ADDRESS not in text for text in decoded)
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", [3, 3, 4, 5, None]),
+        ("near_dedup", [0, 1, 2, 3, 5, None, None]),
+        ("pii", [0, 1, 2, 3, 3, 4, 5, None, None]),
+        ("mixing", [3, 3, 4, 5, None]),
+        ("bpe", [0, 1, 2, 3, 3, 4, 5, None, None]),
+    ],
+)
+def test_a_stage_needs_no_other_to_clean_its_input(spark, name, kept):
+    wordless = [(0, None), (1, ""), (2, " \n"), (None, None)]
+    copies = [(doc_id, prose(3, 30), "aa") for doc_id in (3, 3, 4)]
+    docs = with_clashes(documents(spark, [*wordless, *copies, (5, prose(5, 20_000), "aa"), (None, prose(6, 30))]))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    assert Counter(row.doc_id for row in result.collect()) == Counter(kept)
+
+
+def test_a_corpus_without_labels_keeps_its_texts(spark):
+    docs = documents(spark, [(1, prose(1, 30)), (2, prose(2, 30, "cc")), (3, "1 2 3"), (4, None)])
+    assert sorted(row.doc_id for row in corpus_pipeline.identify_languages(spark, docs, "").collect()) == [1, 2]
+
+
 def test_no_rows(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
