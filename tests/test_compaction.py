@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from buspulse import cli
 from buspulse.fleet import TELEMETRY_TOPICS
 from buspulse.sources.compaction import RETIRED, CompactableTable
 from buspulse.sources.folders import Location
@@ -88,13 +89,15 @@ def test_files_that_differ_from_the_old_ones_are_never_used(table, monkeypatch):
     assert not Path(table.folder.path, RETIRED).exists()
 
 
-def test_a_batch_that_is_replayed_after_a_compaction_is_not_stored_again(workspace):
+def test_a_batch_that_is_replayed_after_a_compaction_is_not_stored_again(spark, workspace, monkeypatch, capsys):
     fields = {"license_plate": "A", "timestamp": ORIGIN_MS, "firmware": "2.1"}
     records = [record(TELEMETRY_TOPICS + "termic", fields) for _ in range(3)]
     deliver(StorageJob(workspace), records[:1])
     with pytest.raises(StreamingQueryException, match="crash staged by the test"):
         deliver(StorageJob(CrashingWorkspace(workspace.output, workspace.checkpoint)), records[1:2])
-    assert len(StorageJob(workspace).collections.compact()) == 1
+    monkeypatch.setattr(cli, "cluster_session", lambda: spark)
+    cli.main(["compact", "--collections", (workspace.output / "collections").path])
+    assert "compacted 1 dates" in capsys.readouterr().out
 
     collections = deliver(StorageJob(workspace), records[2:]).collections
     stored = sorted(collections.read().select("record_id", "original").collect())

@@ -2,14 +2,16 @@
 
 import pytest
 
-from buspulse.plans import archive, incidents, maps, models, occupancy, quality
-from buspulse.streaming import system
+from buspulse.plans import archive, bunching, incidents, maps, models, occupancy, quality, reliability
+from buspulse.streaming import fleet_board, short_windows, system
 
 
 @pytest.mark.parametrize(
     "job",
     [
         archive.minute_rollup_refresh,
+        bunching.bus_bunching,
+        fleet_board.fleet_wide_dashboard,
         incidents.incident_clusters,
         maps.travel_times_from_hub,
         models.battery_temperature_model,
@@ -17,6 +19,9 @@ from buspulse.streaming import system
         models.vehicle_usage_clusters,
         occupancy.occupancy_forecast,
         quality.drift_check,
+        reliability.engine_light_survival,
+        reliability.fault_code_report,
+        short_windows.due_short_window_feeds,
         system.fleet_end_to_end,
     ],
     ids=lambda job: job.__name__,
