@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ from buspulse.sources.folders import materialize
 
 _SAMPLES_PER_PIVOT = 64
 _LLOYD_PASSES = 8
+_BLOCKS_PER_LANE = 16
+_LANES_PER_TASK = 4
 _HITS = "query_no bigint, query_id bigint, vec_id bigint, score bigint"
 
 
@@ -58,15 +61,17 @@ class PivotIndex:
         pivots = _k_means(as_matrix(sample, width))
 
         keyed = materialize(vectors.select("*", F.inline(F.array(_pivot_key(pivots))), F.lit(1).alias("one")))
-        placed = with_position(keyed, ["pivot", "distance", "row_id"], "one")
-        segment_rows = max(segment_values // width, 1)
-        segment = F.floor(F.col("rows_before") / segment_rows).alias("segment")
-        entries = F.sort_array(F.collect_list(F.struct("pivot", "distance", "vec_id", "vector"))).alias("entries")
-        segments = materialize(placed.groupBy(segment).agg(entries))
-
         extents = keyed.groupBy("pivot").agg(F.min("distance"), F.max("distance"), F.max("norm"), F.count("*"))
         used, inner, outer, longest, rows = np.array(sorted(extents.collect())).reshape(-1, 5).T
+        segment_rows = max(segment_values // width, 1)
         spans = np.stack([np.cumsum(rows) - rows, np.cumsum(rows) - 1], axis=1).astype(int) // segment_rows
+
+        placed = with_position(keyed, ["pivot", "distance", "row_id"], "one")
+        placed = placed.withColumn("segment", F.floor(F.col("rows_before") / segment_rows))
+        entries = F.sort_array(F.collect_list(F.struct("pivot", "distance", "vec_id", "vector"))).alias("entries")
+        # A reader unpacks all segments of a file at once, so each file gets only a few.
+        files = int(spans.max(initial=0)) + 1
+        segments = materialize(placed.repartition(files, "segment").groupBy("segment").agg(entries))
         return cls(pivots, Annuli(pivots[used.astype(int)], inner, outer, longest), spans, segments)
 
     def search(self, queries: DataFrame, k: int = 20, block_rows: int = 1_024) -> DataFrame:
@@ -74,7 +79,7 @@ class PivotIndex:
 
         ``queries`` are ``quantized`` vectors. Each first searches one segment of its nearest pivot. The k-th
         score found there is a floor, and only segments whose bound reaches it are searched next, each by
-        blocks of about ``block_rows`` queries at most. The result is exact.
+        blocks of ``block_rows`` queries at most. The result is exact.
 
         Rows with the query's own id are no candidates; with fewer than ``k`` others, all are returned. Ties go
         to the smaller id. Repeated rows count separately, as candidates and as queries. Vectors of different
@@ -86,17 +91,17 @@ class PivotIndex:
         queries = materialize(queries.select(*numbered))
         if not len(self.spans):
             return _leading(queries.sparkSession.createDataFrame([], _HITS), k).drop("query_no")
-        block = F.pmod(F.xxhash64("query_no"), F.lit(max(math.ceil(queries.count() / block_rows), 1)))
         span = constant(self.spans.tolist(), "array<array<bigint>>")[_pivot_key(self.shells.centres).pivot]
         home = span[0] + F.pmod(F.xxhash64("query_no", "query_id"), span[1] - span[0] + 1)
-        queries = queries.withColumns({"block": block, "home": home})
+        queries = materialize(queries.withColumn("home", home))
 
         first_visits = queries.withColumns({"segment": F.col("home"), "floor": F.lit(NO_SCORE)})
-        at_home = materialize(self._visit(first_visits, k))
+        at_home = materialize(self._visit(first_visits, k, block_rows))
         floors = at_home.groupBy("query_no").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
         bounded = queries.join(floors, "query_no", "left").withColumn("floor", F.coalesce("floor", F.lit(NO_SCORE)))
-        further = bounded.withColumn("segment", F.explode(self._segments_in_reach())).where("segment != home")
-        return _leading(at_home.unionByName(self._visit(further, k)), k).drop("query_no")
+        routed = materialize(bounded.withColumn("in_reach", self._segments_in_reach()))
+        further = routed.withColumn("segment", F.explode("in_reach")).where("segment != home")
+        return _leading(at_home.unionByName(self._visit(further, k, block_rows)), k).drop("query_no")
 
     def _segments_in_reach(self) -> Column:
         shells = self.shells
@@ -109,20 +114,38 @@ class PivotIndex:
         reached = F.arrow_udf(shells_in_reach, "array<bigint>")("vector", "floor")
         return F.array_distinct(F.flatten(F.transform(reached, lambda no: F.sequence(spans[no][0], spans[no][1]))))
 
-    def _visit(self, visits: DataFrame, k: int) -> DataFrame:
-        """Search each ``segment`` for each ``block`` of the queries that visit it."""
+    def _visit(self, visits: DataFrame, k: int, block_rows: int) -> DataFrame:
+        """Search each ``segment`` for the queries that visit it. Only one count per segment is collected.
+
+        A segment's visitors are dealt into lanes of bounded length, and each lane is sorted behind one copy of
+        the segment. A join would not do: the planner takes the visits for as few as the queries, and broadcasts them.
+        """
         pivots = self.pivots
 
-        def search_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def search_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for entries, queries in zip(batch["entries"], batch["queries"]):
-                    yield search_segment(entries.values, queries.values, pivots, k)
-
-        queries = F.collect_list(F.struct("query_no", "query_id", "vector", "floor")).alias("queries")
-        cells = visits.groupBy("segment", "block").agg(queries).join(self.segments, "segment")
-        # A cell costs far more than its bytes suggest, so the partitions are counted out and not coalesced.
+                heads = np.flatnonzero(batch["entries"].is_valid()).tolist()
+                for head, end in pairwise([-1, *heads, len(batch)]):
+                    if head >= 0:
+                        entries = batch["entries"][head].values
+                    for start in range(head + 1, end, block_rows):
+                        yield search_segment(entries, batch["query"][start : min(start + block_rows, end)], pivots, k)
+
+        lanes = [0] * (self.spans.max() + 1)
+        for segment, visitors in visits.groupBy("segment").count().collect():
+            lanes[segment] = math.ceil(visitors / (_BLOCKS_PER_LANE * block_rows))
+        own_lanes = constant(lanes, "array<bigint>")[F.col("segment")]
+        copies = self.segments.where(own_lanes > 0).withColumn("lane", F.explode(F.sequence(F.lit(0), own_lanes - 1)))
+        query = F.struct("query_no", "query_id", "vector", "floor")
+        queued = visits.select("segment", *named(lane=F.pmod(F.xxhash64("query_no"), own_lanes), query=query))
+        # A lane costs far more than its bytes suggest, so the partitions are counted out and not coalesced.
         partitions = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return cells.repartition(partitions, "block", "segment").mapInArrow(search_cells, _HITS)
+        return (
+            copies.unionByName(queued, allowMissingColumns=True)
+            .repartition(max(partitions, sum(lanes) // _LANES_PER_TASK), "segment", "lane")
+            .sortWithinPartitions("segment", "lane", F.col("entries").isNull())
+            .mapInArrow(search_lanes, _HITS)
+        )
 
 
 def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:

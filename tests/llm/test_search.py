@@ -42,6 +42,19 @@ def test_search_over_many_segments_equals_brute_force(clustered, index):
     assert sorted(hits) == brute_force(clustered.collect(), queries.collect(), 20)
 
 
+def test_neither_visits_nor_segments_are_broadcast(clustered, index, capsys):
+    index.search(clustered.where("vec_id % 20 = 0")).explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "Broadcast" not in plan
+
+
+def test_lanes_that_span_arrow_batches_equal_brute_force(clustered, index, setting):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    queries = clustered.where("vec_id % 20 = 0")
+    hits = index.search(queries, 20, block_rows=1).collect()
+    assert sorted(hits) == brute_force(clustered.collect(), queries.collect(), 20)
+
+
 def test_bounds_hold_and_rule_out_other_clusters(clustered, index):
     points = np.array([row.vector for row in clustered.collect()])
     scores, bounds = points @ points.T, index.shells.best_possible(points)
