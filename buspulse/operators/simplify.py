@@ -9,7 +9,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,24 +23,38 @@ def simplify_tracks(fixes: DataFrame, tolerance_m: float, piece_rows: int = 20_0
     """The fixes to keep so that no other is off by more than ``tolerance_m``. Both ends of a track stay.
 
     A bus's fixes are handled in pieces of ``piece_rows``, at a price of at most two more fixes per piece.
+    They stream through Python in order, so a worker holds one Arrow batch and one unfinished piece at a time.
     """
-    numbered = BUS_HISTORY.scan(fixes, fix_no=RunningSum(F.lit(1)))
-    pieces = numbered.groupBy("license_plate", F.ceil(F.col("fix_no") / piece_rows)).agg(
-        F.collect_list(F.struct(*_FIX)).alias("fixes")
+    columns = [*_FIX, "license_plate"]
+    in_order = (
+        BUS_HISTORY.scan(fixes, fix_no=RunningSum(F.lit(1)))
+        .repartition("license_plate", F.ceil(F.col("fix_no") / piece_rows))
+        .sortWithinPartitions("license_plate", "fix_no")
+        .select(*columns, ((F.col("fix_no") - 1) % piece_rows == 0).alias("opens_piece"))
     )
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            piece = pc.list_parent_indices(batch["fixes"]).to_numpy()
-            rows = pa.RecordBatch.from_struct_array(batch["fixes"].flatten())
-            rows = rows.take(np.lexsort((rows["time_us"].to_numpy(), piece)))
+        for rows in _whole_pieces(batches):
             time_us = rows["time_us"].to_numpy()
-            opens_track = (np.diff(piece, prepend=-1) != 0) | (np.diff(time_us, prepend=0) > MAX_PAUSE_US)
+            opens_track = rows["opens_piece"].to_numpy() | (np.diff(time_us, prepend=0) > MAX_PAUSE_US)
             radians = np.radians([rows["latitude"].to_numpy(), rows["longitude"].to_numpy()])
             keep = _essential(time_us, radians, opens_track | np.roll(opens_track, -1), tolerance_m)
-            yield rows.append_column("license_plate", batch["license_plate"].take(piece)).filter(keep)
+            yield from rows.select(columns).filter(keep).to_batches()
 
-    return pieces.select("license_plate", "fixes").mapInArrow(thin_out, fixes.select(*_FIX, "license_plate").schema)
+    return in_order.mapInArrow(thin_out, fixes.select(columns).schema)
+
+
+def _whole_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows, cut only where one ``opens_piece``."""
+    held = []
+    for batch in batches:
+        if (openings := np.flatnonzero(batch["opens_piece"])).size:
+            if finished := pa.Table.from_batches([*held, batch[: openings[-1]]]):
+                yield finished
+            held, batch = [], batch[openings[-1] :]
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def _essential(time_us: np.ndarray, radians: np.ndarray, ends: np.ndarray, tolerance_m: float) -> np.ndarray:

@@ -7,6 +7,7 @@ from itertools import combinations, groupby, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from buspulse.operators import simplify
 from buspulse.operators.graph import connected_components, grid_shortest_paths
 from buspulse.operators.lookback import trailing_aggregates
 from buspulse.operators.ordered import SlicedOrder
@@ -121,6 +122,28 @@ def test_batch_windows_add_up_across_slices(spark):
     assert_same_rows(found, [{"key": "k", "window_start": start, "n": n} for start, n in counts.items() if n])
 
 
+@pytest.mark.parametrize("batch_rows", [30, 100, 250])
+def test_tracks_are_thinned_one_batch_and_one_piece_at_a_time(spark, setting, monkeypatch, batch_rows):
+    fixes = spark.range(6_000).selectExpr(
+        "string(id % 2) as license_plate",
+        "id * 1000000 as time_us",
+        "id as reading_id",
+        "44 + sin(id / 40) / 100 as latitude",
+        "11 + id / 1e5 as longitude",
+    )
+    expected, essential = sorted(simplify.simplify_tracks(fixes, 25.0, piece_rows=100).collect()), simplify._essential
+
+    def within_bound(time_us, *others):
+        if len(time_us) > batch_rows + 100:
+            raise ValueError(f"{len(time_us)} fixes at once")
+        return essential(time_us, *others)
+
+    monkeypatch.setattr(simplify, "_essential", within_bound)
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    assert sorted(simplify.simplify_tracks(fixes, 25.0, piece_rows=100).collect()) == expected
+    assert 120 < len(expected) < 6_000
+
+
 @pytest.mark.parametrize("batch_edges", [20, 10_000], ids=["many_batches", "one_batch"])
 def test_components_of_a_chain_a_star_and_scraps(spark, setting, batch_edges):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", batch_edges)
