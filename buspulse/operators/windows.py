@@ -1,5 +1,6 @@
 """Sliding event-time windows, and the clock that decides what is late."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,7 @@ from buspulse.operators.scans import MaxBefore
 
 # A task of a batch aggregation handles this many successive windows of a key.
 _WINDOWS_PER_SLICE = 720
+_ROWS_PER_TASK = 400_000
 
 _ARRIVALS = SlicedOrder(keys=(), order=("arrival_slice", "broker_time", "record_id"), slice_width=1)
 _SLICES_PER_PARTITION = 16
@@ -88,6 +90,7 @@ class SlidingWindows:
 
         Rows are first merged into panes of one slide, so a key's rate no longer matters. Panes are
         then shuffled by stretches of time, and copied into their windows only where they are merged.
+        A task holds all of its windows in memory, so the rows are counted first and more rows get more tasks.
         """
         if self.size_ms % self.slide_ms:
             raise ValueError("a batch aggregation needs a window size that is a multiple of the slide")
@@ -97,11 +100,12 @@ class SlidingWindows:
         slices = F.sequence(floor_to(first, slice_ms), floor_to(pane, slice_ms), F.lit(slice_ms))
         last_in_slice = slice_start + (slice_ms - self.slide_ms)
         starts = F.sequence(F.greatest(first, slice_start), F.least(pane, last_in_slice), F.lit(self.slide_ms))
+        tasks = max(math.ceil(rows.count() / _ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
         return (
             rows.groupBy(key, floor_to(F.col(time_ms), self.slide_ms).alias("_pane"))
             .agg(*merges)
             .withColumn("_slice_start", F.explode(slices))
-            .repartition(key, "_slice_start")
+            .repartition(tasks, key, "_slice_start")
             .withColumn("window_start", F.explode(starts))
             .groupBy(key, "_slice_start", "window_start")
             .agg(*merges)
