@@ -1,7 +1,6 @@
 """Byte-level BPE over a corpus: encoding by prefix dynamic programming, decoding, and editing encoded texts."""
 
 import os
-from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -15,7 +14,8 @@ from pyspark.sql.types import ArrayType, BinaryType
 
 from buspulse.llm.batches import PIECE_BYTES, map_texts, pieces
 from buspulse.llm.corpus import packed, read_documents, unpacked
-from buspulse.llm.vocabulary import PrefixTable, Vocabulary
+from buspulse.llm.lockstep import LockstepTable
+from buspulse.llm.vocabulary import Vocabulary
 from buspulse.operators.rows import named
 from buspulse.schemas import INT, struct_of
 from buspulse.sources.folders import Location
@@ -26,8 +26,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # A piece ends at such a place whatever stands around it.
 _FIRM_BOUNDARY = r"(?<=\S)(?=\s)|\A|\Z"
-_REMEMBERED_BYTES = 24 * 2**20
-_BYTES_PER_ENTRY = 150
 _ROUND_TRIP = struct_of(token_ids=ArrayType(INT), packed_ids=BinaryType(), decoded=BinaryType())
 
 
@@ -50,7 +48,7 @@ class Tokenizer:
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add the ``token_ids`` of ``text``. Null and empty texts have none."""
         encoder = self._per_worker(docs.sparkSession)
-        token_ids = map_texts(lambda texts: list(map(encoder().encode, texts)), ArrayType(INT))
+        token_ids = map_texts(lambda texts: encoder().encode(texts), ArrayType(INT))
         return docs.withColumn("token_ids", token_ids)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
@@ -69,7 +67,7 @@ class Tokenizer:
         encoder, tokens = self._per_worker(docs.sparkSession), pa.array(self.vocabulary.tokens, pa.binary())
 
         def there_and_back(texts: list[str]) -> list[tuple]:
-            encoded = list(map(encoder().encode, texts))
+            encoded = encoder().encode(texts)
             decoded = _decoded(pa.array(encoded, pa.list_(pa.int32())), tokens).to_pylist()
             return [(ids, ids.astype("<u4").tobytes(), text) for ids, text in zip(encoded, decoded)]
 
@@ -112,30 +110,19 @@ def token_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     return coded.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), *digests)
 
 
-class _Encoder(dict):
-    """Encodes texts in a task, and remembers the packed ids of recent pieces in bounded memory."""
+class _Encoder:
+    """Encodes texts in a task. Each distinct piece of one call is encoded once, and none is kept for the next."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
-        self.prefixes = PrefixTable(vocabulary)
-        self.held_bytes = 0
-
-    def __missing__(self, piece: str) -> bytes:
-        if self.held_bytes > _REMEMBERED_BYTES:
-            self.clear()
-            self.held_bytes = 0
-        ids = self[piece] = array("i", self.prefixes.encode(piece.encode())).tobytes()
-        self.held_bytes += len(piece) + len(ids) + _BYTES_PER_ENTRY
-        return ids
-
-    def encode(self, text: str) -> np.ndarray:
-        stretches, start = [], 0
-        while start < len(text):
-            end = regex.search(_FIRM_BOUNDARY, text, pos=start + PIECE_BYTES).start()
-            found = regex.findall(SPLIT_PATTERN, text[start:end], concurrent=False)
-            stretches.append(b"".join(map(self.__getitem__, found)))
-            start = end
-        return np.frombuffer(b"".join(stretches), np.intc)
+        self.table = LockstepTable(vocabulary)
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        split = [_split(text) for text in texts]
+        coded = pa.concat_arrays(split).dictionary_encode()
+        ids = self.table.encode(coded.dictionary).take(coded.indices)
+        text_ends = ids.offsets.to_numpy()[np.cumsum([len(own) for own in split])]
+        return np.split(ids.values.to_numpy(), text_ends[:-1])
 
     def edit(self, ids: list[int], start: int, end: int, replacement: str) -> list[int]:
         tokens = [self.vocabulary.tokens[token] for token in ids]
@@ -145,7 +132,17 @@ class _Encoder(dict):
         left, right = before.start() if before else 0, regex.search(_FIRM_BOUNDARY, text, pos=end + 1).start()
         token_ends = np.cumsum([len(token) for token in tokens])
         first, last = np.searchsorted(token_ends, [len(text[:cut].encode()) for cut in (left, right)], "right")
-        return ids[:first] + self.encode(text[left:start] + replacement + text[end:right]).tolist() + ids[last:]
+        return ids[:first] + self.encode([text[left:start] + replacement + text[end:right]])[0].tolist() + ids[last:]
+
+
+def _split(text: str) -> pa.LargeStringArray:
+    """The pieces of a text. Only those of one stretch are Python strings at a time."""
+    stretches, start = [], 0
+    while start < len(text) or not stretches:
+        end = regex.search(_FIRM_BOUNDARY, text, pos=start + PIECE_BYTES).start()
+        stretches.append(pa.array(regex.findall(SPLIT_PATTERN, text[start:end], concurrent=False), pa.large_string()))
+        start = end
+    return pa.concat_arrays(stretches)
 
 
 def _decoded(lists: pa.Array, tokens: pa.Array) -> pa.Array:

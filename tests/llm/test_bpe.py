@@ -1,6 +1,7 @@
 import base64
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from buspulse.llm.bpe import SPLIT_PATTERN, Tokenizer, token_round_trip
+from buspulse.llm.bpe import SPLIT_PATTERN, Tokenizer, _Encoder, token_round_trip
 from buspulse.llm.vocabulary import PrefixTable, Vocabulary
 from tests.comparing import table_rows
 from tests.llm.corpora import assert_clashes_survive, documents, numbered, prose, with_clashes
@@ -41,6 +42,30 @@ def test_forgetting_entries_changes_no_encoding(tokenizer, greedy, monkeypatch):
     assert PrefixTable(tokenizer.vocabulary).encode(piece.encode()) == greedy(piece)
 
 
+def random_words(letters: str, words: int, longest: int) -> str:
+    dice = random.Random(0)
+    return " ".join("".join(dice.choices(letters, k=dice.randint(1, longest))) for _ in range(words))
+
+
+@pytest.mark.parametrize("letters", ["aaaehlnst", "ab", "оаéü漢字の", "=-.*😀", "0012"])
+def test_many_pieces_in_step_encode_greedily(tokenizer, greedy, letters):
+    texts = ["", random_words(letters, 3_000, 12), "", random_words(letters, 600, 90), letters * 300, ""]
+    assert [ids.tolist() for ids in _Encoder(tokenizer.vocabulary).encode(texts)] == list(map(greedy, texts))
+
+
+def test_new_words_take_no_python_step_per_byte_and_are_not_kept(tokenizer, monkeypatch):
+    encoder, texts = _Encoder(tokenizer.vocabulary), [random_words("aehilnorstué", 20_000, 12)]
+    encoder.encode(["warm"])
+    monkeypatch.delattr(PrefixTable, "last_tokens")
+    tracemalloc.start()
+    try:
+        encoder.encode(texts)
+        kept_bytes, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert kept_bytes < 2**19
+
+
 @pytest.mark.parametrize("at_once", [False, True], ids=["two_steps", "round_trip"])
 def test_odd_rows_encode_greedily_and_decode_exactly(spark, tokenizer, greedy, at_once):
     texts = [None, "", " ", "it's  they'll\r\n\n\t x\x1c\xa0\x00", "<|endoftext|> 😀 ２３ 漢字", "a" * 20_001, "=" * 999]
