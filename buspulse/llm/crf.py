@@ -12,6 +12,8 @@ _FEATURES = 2**17
 # With a space on either side of a word, this covers its prefixes and suffixes of up to three letters.
 _LONGEST_GRAM = 4
 _STEP_SIZE = 0.2
+# The features of a word take about a kilobyte, so only so many words are scored at once.
+_WORDS_AT_ONCE = 2**13
 
 
 @dataclass(frozen=True)
@@ -46,7 +48,8 @@ class ChainModel:
 
     def marginals(self, sequences: Sequences) -> np.ndarray:
         """The probability of each label at each place, given the whole sequence."""
-        scores = self._word_scores(*self._features(sequences.words))
+        parts = (sequences.words[at : at + _WORDS_AT_ONCE] for at in range(0, len(sequences.words), _WORDS_AT_ONCE))
+        scores = np.concatenate([self._word_scores(*self._features(words)) for words in parts])
         return forward_backward(scores, sequences, self.transitions)[0]
 
     def _gradients(self, sequences: Sequences, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

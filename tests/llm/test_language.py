@@ -1,10 +1,11 @@
+import tracemalloc
 import zlib
 from itertools import pairwise, product
 
 import numpy as np
 import pytest
 
-from buspulse.llm.crf import Sequences, forward_backward
+from buspulse.llm.crf import ChainModel, Sequences, forward_backward
 from buspulse.llm.language import LanguageTagger, keep_identified, language_predictions
 from tests.comparing import table_rows
 from tests.llm.corpora import SYLLABLES, assert_clashes_survive, documents, numbered, prose, with_clashes
@@ -19,6 +20,24 @@ def tagger(spark):
     return LanguageTagger.fit(documents(spark, labelled + useless))
 
 
+def test_many_different_words_are_scored_in_little_memory():
+    words = ["".join(syllables) for syllables in product(SYLLABLES["bb"], repeat=5)]
+    weights = np.random.default_rng(0).normal(0, 0.1, (2**17, 2)).astype(np.float32)
+    model = ChainModel(weights, np.zeros((2, 2), np.float32), {})
+
+    def each_alone(some: list[str]) -> np.ndarray:
+        return model.marginals(Sequences(some, np.arange(len(some)), np.ones(len(some), int)))
+
+    tracemalloc.start()
+    try:
+        marginals = each_alone(words)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < 32 * 2**20
+    np.testing.assert_allclose(marginals[::97], each_alone(words[::97]), rtol=1e-6)
+
+
 def test_forward_backward_equals_summing_over_all_labellings():
     random = np.random.default_rng(0)
     scores, transitions = random.normal(size=(4, 3)).astype(np.float32), random.normal(size=(3, 3)).astype(np.float32)
