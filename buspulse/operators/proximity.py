bus_bunching: copy each position to fewer grid cells

Symptom: bus_bunching shuffled 554 MB for 0.06 GB of readings.
Evidence: The grid join copied each of 856,184 positions to eight cells; those 6,849,472 copies were stored, read again and made 232 MB of the shuffle.
Fix: join_close takes a cell width and copies a centre only to the cells that it reaches. Bunching uses cells of eight reaches, which need about two copies; the default width and the salting are as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1000 -> 695 s, shuffle 6.57 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.09 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4725 -> 3090 s, shuffle 43.62 -> 23.35 GB, spill 0.00 -> 0.00 GB, read 9.46 -> 5.82 GB, longest task 48 -> 19 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 914 -> 656 s, shuffle 5.81 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 0.99 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -50,20 +50,25 @@ class Reach:
         return (gaps["t"] <= self.micros) & (squared_m <= (self.metres + _SLACK_M) ** 2)
 
 
-def join_close(centres: DataFrame, points: DataFrame, reach: Reach, points_per_key: int = 100_000) -> DataFrame:
+def join_close(
+    centres: DataFrame, points: DataFrame, reach: Reach, points_per_key: int = 100_000, reaches_per_cell: int = 2
+) -> DataFrame:
     """Each row of ``centres`` with the rows of ``points`` whose ``site`` is close to its ``centre``.
 
-    This is an equi-join on a grid in space and time whose cells are twice the reach. The many points
-    stay in their own cell, and each centre is copied to the sixteen cells that it can reach. Cells are
+    This is an equi-join on a grid in space and time whose cells are ``reaches_per_cell`` times the reach. The
+    points stay in their own cell, and each centre is copied to the cells that it can reach. Cells are
     salted so that even the most crowded, as a sample shows it, has about ``points_per_key`` points per salt.
-    A reach of no time joins equal instants, and needs eight copies only.
+
+    Along each dimension a centre reaches ``1 + 2 / reaches_per_cell`` cells on average; a reach of no time joins
+    equal instants. Wider cells thus mean fewer copies but more comparisons, which pays if there are many centres.
     """
     sites, middles = _coordinates(F.col("site")), _coordinates(F.col("centre"))
     for name in _DIMENSIONS:
         own, reached = sites[name], middles[name]
-        if width := 2 * reach.along(name):
+        if width := reaches_per_cell * reach.along(name):
             first = F.floor((reached - reach.along(name)) / width)
-            own, reached = F.floor(own / width), F.explode(F.array(first, first + 1))
+            last = F.floor((reached + reach.along(name)) / width)
+            own, reached = F.floor(own / width), F.explode(F.sequence(first, last))
         points, centres = points.withColumn(f"_{name}", own), centres.withColumn(f"_{name}", reached)
     cell = [f"_{name}" for name in _DIMENSIONS]
     crowd = points.sample(_CROWD_SAMPLE, seed=0).groupBy(*cell).count().agg(F.max("count")).first()[0] or 1

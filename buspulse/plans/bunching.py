@@ -27,6 +27,8 @@ _BUS_TICK = ["license_plate", "tick_us"]
 _PAIR = ("plate_a", "plate_b")
 _BUS_TICKS = SlicedOrder(keys=("license_plate",), order=("tick_us",), slice_width=HOUR_US)
 _PAIR_TICKS = SlicedOrder(keys=_PAIR, order=("tick_us",), slice_width=HOUR_US)
+# Every position is a centre too. Cells of 1.6 km need about two copies of it, and hold few buses at one tick.
+_REACHES_PER_CELL = 8
 
 
 def bus_bunching(spark: SparkSession, tables: str) -> DataFrame:
@@ -39,7 +41,7 @@ def bus_bunching(spark: SparkSession, tables: str) -> DataFrame:
     ones = positions.selectExpr("license_plate as plate_a", "site as centre")
     others = positions.withColumnRenamed("license_plate", "plate_b")
     together = (
-        join_close(ones, others, Reach(MAX_GAP_M, micros=0), points_per_key=1_000)
+        join_close(ones, others, Reach(MAX_GAP_M, micros=0), points_per_key=1_000, reaches_per_cell=_REACHES_PER_CELL)
         .where("plate_a < plate_b")
         .select(*_PAIR, "tick_us", distance_m(F.col("centre"), F.col("site")).alias("gap_m"))
     )

@@ -2,10 +2,12 @@
 
 import math
 from datetime import timedelta
+from unittest import mock
 
 import pytest
 
 from buspulse.functions.geo import EARTH_RADIUS_M
+from buspulse.operators import proximity
 from buspulse.plans.bunching import bus_bunching
 from buspulse.plans.bunching_sql import BUS_BUNCHING_SQL
 from tests.awkward import write_table
@@ -13,6 +15,26 @@ from tests.comparing import assert_matches_sql, rows_of
 from tests.records import ORIGIN
 
 
+def track(plate: str | None, ticks: range, longitude: float | None = 9.0, step_m: float = 50) -> list[dict]:
+    """A bus that goes north by ``step_m`` from tick to tick."""
+    return [
+        dict(
+            license_plate=plate,
+            reading_time=ORIGIN + timedelta(seconds=10 * tick),
+            collected_metrics={
+                "gps": {"latitude": 45 + math.degrees(step_m * tick / EARTH_RADIUS_M), "longitude": longitude}
+            },
+        )
+        for tick in ticks
+    ]
+
+
+def stored(folder, *tracks: list[dict]) -> str:
+    readings = [reading for readings in tracks for reading in readings]
+    write_table(folder, "readings", [reading | {"reading_id": no} for no, reading in enumerate(readings)])
+    return str(folder)
+
+
 def test_a_run_needs_two_unbroken_minutes_and_two_travelling_buses(spark, tmp_path):
     def drive(ticks: int, ahead_m: float = 0) -> dict[int, float]:
         return {tick: ahead_m + 50 * tick for tick in range(ticks)}
@@ -49,3 +71,21 @@ def test_a_run_needs_two_unbroken_minutes_and_two_travelling_buses(spark, tmp_pa
 def test_runs_match_their_sql(spark, samples):
     tables = str(samples / "sf0.1")
     assert_matches_sql(bus_bunching(spark, tables), tables, BUS_BUNCHING_SQL)
+
+
+def test_a_position_is_copied_to_few_cells(spark, tmp_path):
+    tables = stored(tmp_path, *[track(f"BUS{no}", range(100), 9 + no // 2 / 100 + no % 2 / 500) for no in range(20)])
+    with mock.patch.object(proximity, "materialize", wraps=proximity.materialize) as materialize:
+        assert_matches_sql(bus_bunching(spark, tables), tables, BUS_BUNCHING_SQL)
+
+    (copies,) = materialize.call_args.args
+    assert copies.count() < 3 * 20 * 100
+
+
+def test_the_first_copy_counts_and_rows_without_plate_or_position_do_not(spark, tmp_path):
+    ticks = range(30)
+    unplaced = track("B", range(14, 15), None), track("NAN", ticks, math.nan), track("FAR", ticks, math.inf)
+    tables = stored(tmp_path, *unplaced, *[track(plate, ticks) for plate in ("", "B", "B", None)], track("", ticks, 10))
+
+    runs = [(row["plate_a"], row["plate_b"], row["run_start"]) for row in rows_of(bus_bunching(spark, tables))]
+    assert sorted(runs) == [("", "B", ORIGIN), ("", "B", ORIGIN + timedelta(seconds=150))]

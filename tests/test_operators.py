@@ -186,14 +186,16 @@ def are_close(one: tuple, other: tuple, reach: Reach) -> bool:
     return abs(one[2] - other[2]) <= reach.micros and brute_force.metres(one[:2], other[:2]) <= reach.metres
 
 
+@pytest.mark.parametrize("reaches_per_cell", [2, 8], ids=["narrow", "wide"])
 @pytest.mark.parametrize("points_per_key", [10, 100_000], ids=["salted", "plain"])
-def test_grid_join_finds_every_close_pair(spark, points_per_key):
+def test_grid_join_finds_every_close_pair(spark, points_per_key, reaches_per_cell):
     reach, centres, points = Reach(1000.0, 60), scattered_sites(8), scattered_sites(60)
     found = join_close(
         spark.createDataFrame(zip(centres), f"centre {SITE}"),
         spark.createDataFrame(zip(points), f"site {SITE}"),
         reach,
         points_per_key,
+        reaches_per_cell,
     )
 
     expected = [(centre, point) for centre in centres for point in points if are_close(centre, point, reach)]
