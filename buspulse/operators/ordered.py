bus_bunching: leave out parked buses in one narrow shuffle

Symptom: With the wider grid, bus_bunching still shuffled 382 MB for 0.06 GB of readings.
Evidence: Leaving out parked buses took 93 MB: all positions were shuffled once with six derived coordinates and once more for a join, whose other side had a row for every tick.
Fix: Positions are kept as plain latitude and longitude and shuffled once by bus and hour. That shuffle feeds both the search for stretches and the join, which now gets one row per stretch and hour.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1000 -> 695 s, shuffle 6.57 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.09 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4725 -> 3090 s, shuffle 43.62 -> 23.35 GB, spill 0.00 -> 0.00 GB, read 9.46 -> 5.82 GB, longest task 48 -> 19 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 914 -> 656 s, shuffle 5.81 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 0.99 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -43,6 +43,10 @@ class SlicedOrder:
         """The same order, separately for each value of ``more_keys``."""
         return replace(self, keys=self.keys + more_keys)
 
+    def slice_at(self, rows: DataFrame, position: str) -> Column:
+        """The slice that a column of ``rows`` falls in. ``runs`` reuses a partitioning by keys and slice."""
+        return _slice_of(F.col(position), self._width(rows))
+
     def with_previous(self, rows: DataFrame, *columns: str, within: int) -> DataFrame:
         """Add ``previous_<column>`` for ``columns`` and for the position.
 

@@ -6,7 +6,7 @@ from operator import add
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buspulse.functions.geo import AXES, cartesian_m, distance_m
+from buspulse.functions.geo import AXES, cartesian_m, distance_m, position
 from buspulse.functions.times import HOUR_US, SECOND_US, floor_to
 from buspulse.operators.history import distinct_fixes
 from buspulse.operators.ordered import SlicedOrder
@@ -38,12 +38,12 @@ def bus_bunching(spark: SparkSession, tables: str) -> DataFrame:
     get over 200 metres from where the run found them, so parked ones do not count. Three buses give three pairs.
     """
     positions = materialize(_on_the_road(materialize(_tick_positions(read_table(spark, tables, "readings")))))
-    ones = positions.selectExpr("license_plate as plate_a", "site as centre")
-    others = positions.withColumnRenamed("license_plate", "plate_b")
+    sites = positions.selectExpr("license_plate", "struct(latitude, longitude, tick_us as time_us)")
+    ones, others = sites.toDF("plate_a", "centre"), sites.toDF("plate_b", "site")
     together = (
         join_close(ones, others, Reach(MAX_GAP_M, micros=0), points_per_key=1_000, reaches_per_cell=_REACHES_PER_CELL)
         .where("plate_a < plate_b")
-        .select(*_PAIR, "tick_us", distance_m(F.col("centre"), F.col("site")).alias("gap_m"))
+        .select(*_PAIR, *named(tick_us=F.col("site.time_us"), gap_m=distance_m(F.col("centre"), F.col("site"))))
     )
     runs = materialize(_PAIR_TICKS.runs(together, _MISSED_TICK, _MIN_TICKS, gap_m=F.sum))
     departures = materialize(_departures(runs, positions))
@@ -59,33 +59,44 @@ def bus_bunching(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _tick_positions(readings: DataFrame) -> DataFrame:
-    """The ``site`` of a bus at each tick: its latest fix since the tick before."""
+    """The ``latitude`` and ``longitude`` of a bus at each tick: its latest fix since the tick before."""
     fixes = distinct_fixes(readings).withColumn("tick_us", floor_to(F.col("time_us") + (TICK_US - 1), TICK_US))
-    latest = last_per_key(fixes, _BUS_TICK, ["time_us"])
-    return latest.selectExpr(*_BUS_TICK, "struct(latitude, longitude, tick_us as time_us) as site")
+    return last_per_key(fixes, _BUS_TICK, ["time_us"]).select(*_BUS_TICK, "latitude", "longitude")
 
 
 def _on_the_road(positions: DataFrame) -> DataFrame:
-    """Leave out unbroken stretches of ticks too short or too confined to hold a run, so a depot yields no pairs."""
-    coordinates = cartesian_m(F.col("site"))
+    """Leave out unbroken stretches of ticks too short or too confined to hold a run, so a depot yields no pairs.
+
+    One shuffle by bus and slice serves both to find the stretches and to pick their positions.
+    """
+    # The join implies this filter on one side only, and the two sides share a shuffle only if they are alike.
+    positions = positions.where("license_plate is not null and tick_us is not null")
+    own_slice = _BUS_TICKS.slice_at(positions, "tick_us")
+    positions = positions.repartition("license_plate", own_slice)
+    coordinates = cartesian_m(position())
     corners = {f"{side}_{axis}": coordinates[axis] for axis in AXES for side in ("low", "high")}
     merges = {name: F.min if name.startswith("low") else F.max for name in corners}
     stretches = _BUS_TICKS.runs(positions.select(*_BUS_TICK, *named(**corners)), _MISSED_TICK, _MIN_TICKS, **merges)
     diagonal = F.sqrt(reduce(add, [(F.col(f"high_{axis}") - F.col(f"low_{axis}")) ** 2 for axis in AXES]))
     # A metre of slack covers rounding, and what the arc is longer than the straight line.
-    ticks = _with_ticks(stretches.where(diagonal > MIN_TRAVEL_M - 1))
-    return positions.join(ticks.hint("merge"), _BUS_TICK, "left_semi")
+    travelled = stretches.where(diagonal > MIN_TRAVEL_M - 1)
+    slices = F.sequence(_BUS_TICKS.slice_at(travelled, "first"), _BUS_TICKS.slice_at(travelled, "last"))
+    spans = travelled.select(*named(plate=F.col("license_plate"), slice=F.explode(slices)), "first", "last")
+    same_slice = (F.col("license_plate") == F.col("plate")) & (own_slice == F.col("slice"))
+    is_within = F.col("tick_us").between(F.col("first"), F.col("last"))
+    # Stretches do not overlap, so no position is repeated. A semi-join would be planned with a shuffle of its own.
+    return positions.join(spans.hint("merge"), same_slice & is_within).select(*positions.columns)
 
 
 def _departures(runs: DataFrame, positions: DataFrame) -> DataFrame:
     """For a bus and the ``first`` tick of any of its runs, the tick at which it had travelled far enough from there."""
     members = runs.select(F.explode(F.array(*_PAIR)).alias("license_plate"), "first", "last")
     spans = members.groupBy("license_plate", "first").agg(F.max("last").alias("last"))
-    origins = positions.selectExpr("license_plate", "tick_us as first", "site as origin")
+    origins = spans.withColumn("tick_us", F.col("first")).join(positions, _BUS_TICK)
     return (
-        _with_ticks(spans.join(origins, ["license_plate", "first"]))
+        _with_ticks(origins.select(*spans.columns, position().alias("origin")))
         .join(positions.hint("merge"), _BUS_TICK)
-        .where(distance_m(F.col("origin"), F.col("site")) > MIN_TRAVEL_M)
+        .where(distance_m(F.col("origin"), position()) > MIN_TRAVEL_M)
         .groupBy("license_plate", "first")
         .agg(F.min("tick_us").alias("departure_us"))
     )

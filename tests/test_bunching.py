@@ -1,6 +1,7 @@
 """Runs of buses that travel together. All tracks are made up."""
 
 import math
+from collections import Counter
 from datetime import timedelta
 from unittest import mock
 
@@ -8,11 +9,15 @@ import pytest
 
 from buspulse.functions.geo import EARTH_RADIUS_M
 from buspulse.operators import proximity
-from buspulse.plans.bunching import bus_bunching
+from buspulse.operators.ordered import SLICE_DIVISOR_SETTING
+from buspulse.plans.bunching import _on_the_road, _tick_positions, bus_bunching
 from buspulse.plans.bunching_sql import BUS_BUNCHING_SQL
+from buspulse.sources.folders import materialize
+from buspulse.sources.tables import read_table
 from tests.awkward import write_table
 from tests.comparing import assert_matches_sql, rows_of
 from tests.records import ORIGIN
+from tests.test_plans import final_plan
 
 
 def track(plate: str | None, ticks: range, longitude: float | None = 9.0, step_m: float = 50) -> list[dict]:
@@ -89,3 +94,15 @@ def test_the_first_copy_counts_and_rows_without_plate_or_position_do_not(spark,
 
     runs = [(row["plate_a"], row["plate_b"], row["run_start"]) for row in rows_of(bus_bunching(spark, tables))]
     assert sorted(runs) == [("", "B", ORIGIN), ("", "B", ORIGIN + timedelta(seconds=150))]
+
+
+@pytest.mark.parametrize("divisor", [1, 1000], ids=["hours", "less_than_a_tick"])
+def test_stretches_across_slices_are_picked_in_one_shuffle_of_the_positions(spark, tmp_path, setting, divisor):
+    setting(SLICE_DIVISOR_SETTING, divisor)
+    hours = range(-400, 400)
+    broken = [track("BROKEN", ticks) for ticks in (range(-6, 7), range(8, 20), range(21, 35))]
+    tables = stored(tmp_path, track("CREEPING", hours, step_m=0.3), track("PARKED", hours, step_m=0), *broken)
+    kept = _on_the_road(materialize(_tick_positions(read_table(spark, tables, "readings"))))
+
+    assert final_plan(kept).count("FileScan") == 1
+    assert Counter(row.license_plate for row in kept.collect()) == {"CREEPING": 800, "BROKEN": 13 + 14}
