@@ -65,7 +65,7 @@ def screen_redeliveries(
     """
     if capacity < 1:
         raise ValueError("a memory must hold at least one packet number")
-    chunked = _with_chunk(messages.select("session_id", *_MESSAGE), chunk_rows)
+    chunked = _with_chunk(messages.select("session_id", *_MESSAGE), chunk_rows, scratch)
     starts = memories.select("session_id", F.lit(0).cast("bigint").alias("chunk"), "memory")
     outcomes = _run_until_consistent(chunked, starts, capacity, scratch)
 
@@ -74,7 +74,7 @@ def screen_redeliveries(
     return Screening(outcomes.select(F.explode("dropped").alias("message_id")), latest.drop("chunk"))
 
 
-def _with_chunk(messages: DataFrame, chunk_rows: int) -> DataFrame:
+def _with_chunk(messages: DataFrame, chunk_rows: int, scratch: Location) -> DataFrame:
     """Number the chunks of each session from 0, without gaps. Ids are unique, so none exceeds 2 * ``chunk_rows``."""
     in_blocks = messages.withColumn("block", F.floor(F.col("message_id") / chunk_rows))
     rows_before = F.sum("count").over(Window.partitionBy("session_id").orderBy("block")) - F.col("count")
@@ -85,7 +85,9 @@ def _with_chunk(messages: DataFrame, chunk_rows: int) -> DataFrame:
         .withColumn("stretch", F.floor(rows_before / chunk_rows))
         .select("session_id", "block", chunk.cast("bigint").alias("chunk"))
     )
-    return in_blocks.join(blocks, ["session_id", "block"]).drop("block")
+    # The two sides of a join start at once, and each would read and decode the messages that are not cached yet.
+    # Storing the blocks first fills that cache in one pass, and lets Spark choose the join by their true size.
+    return in_blocks.join(materialize(blocks, scratch), ["session_id", "block"]).drop("block")
 
 
 def _run_until_consistent(chunked: DataFrame, starts: DataFrame, capacity: int, scratch: Location) -> DataFrame:

@@ -30,6 +30,7 @@ from tests.awkward import write_table
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, table_rows
 from tests.records import ORIGIN, telemetry
 from tests.restarting import CrashingWorkspace, deliver, run_with_crash
+from tests.test_plans import final_plan
 
 
 def test_ingest_forwards_what_the_memory_lets_pass(spark, workspace, tables):
@@ -92,6 +93,24 @@ def test_a_stamp_in_milliseconds_outlasts_many_chunks_in_few_passes(spark, works
     assert passes.call_count <= 3
 
 
+def test_messages_are_dealt_into_chunks_in_one_scan(spark, workspace):
+    columns = ("id % 3 as session_id", "id as message_id", "int(id % 7) as mid", "false as dup", "double(id) as stamp")
+    messages = spark.range(300).selectExpr(*columns)
+    with mock.patch.object(redelivery, "_run_chunks", wraps=redelivery._run_chunks) as run_chunks:
+        screen_redeliveries(messages, from_rows(spark, [], MEMORIES), 8, workspace.checkpoint)
+
+    assert final_plan(run_chunks.call_args.args[0]).count("Range (") == 1
+
+
+def test_screening_takes_repeated_ids_and_skips_messages_without_a_session(spark, workspace):
+    rows = [(1, 1, 5, False, 1.0), (1, 2, 5, True, 1.0), (1, 3, 6, True, 2.0), (None, 4, 5, True, 1.0)]
+    messages = spark.createDataFrame(rows * 2, "session_id long, message_id long, mid int, dup boolean, stamp double")
+    screening = screen_redeliveries(messages, from_rows(spark, [], MEMORIES), 8, workspace.checkpoint)
+
+    assert sorted(row.message_id for row in screening.dropped.collect()) == [2, 2, 3]
+    assert [row.session_id for row in screening.memories.collect()] == [1]
+
+
 def test_a_repeat_from_beyond_the_memory_is_quarantined(workspace):
     def message(number: int, second: int) -> dict:
         payload = json.dumps({"license_plate": "AA111AA", "timestamp": ORIGIN.timestamp() + second})
