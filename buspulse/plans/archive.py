@@ -25,7 +25,8 @@ class ReadingArchive:
     repeated or resumed at will.
     """
 
-    _KEY = ["license_plate", "reading_time"]
+    # The date follows from the time. With it in front, rows that are sorted by key need no second sort to be filed.
+    _KEY = ["reading_date", "license_plate", "reading_time"]
 
     def __init__(self, folder: Location) -> None:
         self.readings = AppendTable(folder / "readings", partition_by=["reading_date"])
@@ -34,7 +35,7 @@ class ReadingArchive:
     def load_stored(self, readings: DataFrame) -> None:
         """Take over the stored history; of copies, the first one stored."""
         stored = with_plate(readings).withColumnRenamed("reading_id", "source_id")
-        self._insert(first_per_key(stored, self._KEY, ["source_id"]), origin="archive")
+        self._insert(stored, ["source_id"], origin="archive")
 
     def merge_log(self, records: DataFrame) -> None:
         """Add the new telemetry in a broker log; of copies, the first one to arrive."""
@@ -43,11 +44,14 @@ class ReadingArchive:
             self.quarantine.insert_missing(rejects(decoded, event_fault()), ["record_id"])
             source = named(reading_time=epoch_instant(F.col("timestamp")), source_id=F.col("record_id"))
             logged = decoded.where(is_usable()).select("license_plate", *source, "broker_time", "collected_metrics")
-            self._insert(first_per_key(logged, self._KEY, ["broker_time", "source_id"]), origin="log")
-
-    def _insert(self, readings: DataFrame, origin: str) -> None:
-        filing = named(origin=F.lit(origin), reading_date=utc_date(F.col("reading_time")))
-        self.readings.insert_missing(readings.select(*self._KEY, "source_id", "collected_metrics", *filing), self._KEY)
+            self._insert(logged, ["broker_time", "source_id"], origin="log")
+
+    def _insert(self, readings: DataFrame, order: list[str], origin: str) -> None:
+        """Of each key that is not stored yet, add the first reading in ``order``."""
+        dated = readings.withColumn("reading_date", utc_date(F.col("reading_time")))
+        firsts = first_per_key(dated, self._KEY, order).withColumn("origin", F.lit(origin))
+        columns = ("license_plate", "reading_time", "source_id", "collected_metrics", "origin", "reading_date")
+        self.readings.insert_missing(firsts.select(*columns), self._KEY)
 
 
 def archive_merge(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

@@ -1,11 +1,12 @@
 """Output tables, folders, topics, and the batch jobs that keep a table from run to run."""
 
 from datetime import timedelta
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from buspulse.fleet import ALARM_TOPICS, STORAGE_TOPIC
+from buspulse.fleet import ALARM_TOPICS, STORAGE_TOPIC, TELEMETRY_TOPICS
 from buspulse.plans import alarms, archive, archive_sql, broker_log, broker_log_sql, quality
 from buspulse.sources.folders import Location, check_locations, work_folder
 from buspulse.sources.json_rows import publish_rows, subscribe_rows
@@ -16,8 +17,9 @@ from buspulse.streaming.job import Workspace, await_all
 from buspulse.streaming.storage import WindowUpsertJob
 from tests.awkward import write_table
 from tests.comparing import assert_matches_sql, table_rows
-from tests.records import ORIGIN, summary
+from tests.records import ORIGIN, summary, telemetry
 from tests.restarting import deliver
+from tests.test_plans import final_plan
 
 
 @pytest.fixture
@@ -194,6 +196,33 @@ def test_archive_merge_resumes_and_leaves_other_dates_alone(spark, tables, works
     assert not any("reading_date=2025-10-1" in file for file in files_after - files_before)
 
 
+def test_filing_readings_by_date_takes_no_sort_of_its_own(spark, tables, workspace):
+    merged = archive.ReadingArchive(workspace.output)
+    with mock.patch.object(merged.readings, "append") as append:
+        merged.load_stored(read_table(spark, tables, "readings"))
+
+    (firsts,) = append.call_args.args
+    assert final_plan(firsts.sortWithinPartitions("reading_date")).count("Sort [") == final_plan(firsts).count("Sort [")
+
+
+def test_archive_keeps_one_copy_around_midnight_and_nothing_without_a_plate(spark, tmp_path, workspace):
+    # Made-up readings and records, each of which comes twice.
+    stored = enumerate([("A", -1), ("A", 0), ("A", 0), (None, 0)])
+    readings = [
+        dict(reading_id=no, license_plate=plate, reading_time=ORIGIN + timedelta(seconds=second))
+        for no, (plate, second) in stored
+    ]
+    logged = [("A", -1), ("A", 0), ("A", 1), ("A", 1), ("", -1), (None, 2)]
+    records = [telemetry(second, plate) | {"topic": TELEMETRY_TOPICS + "termic"} for plate, second in logged]
+    write_table(tmp_path / "tables", "readings", readings * 2)
+    write_table(tmp_path / "tables", "topic_records", records * 2)
+
+    merged = archive.archive_merge(spark, str(tmp_path / "tables"), workspace.output.path)
+    new = [("log", records[place]["record_id"]) for place in (2, 4)]
+    assert content(merged.select("origin", "source_id")) == [("archive", 0), ("archive", 1), *new]
+    assert content(archive.ReadingArchive(workspace.output).quarantine.read().select("reason")) == [("no_plate",)] * 2
+
+
 def test_loading_increments_again_and_cut_elsewhere_changes_nothing(spark, tables, workspace):
     first_increment = read_table(spark, tables, "readings").where("reading_id < 1400000")
     archive.MinuteRollup(workspace.output / "minutes").load(first_increment)
